@@ -1,0 +1,44 @@
+"""A stored regressor as a column expression, so that scoring never leaves the JVM."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dockcast.functions import ColumnOrName, as_column
+from dockcast.functions.numeric import all_present, present, standardized
+
+
+def load_regressor(n_features: int) -> Column:
+    """A registry row's weight columns as one struct; null if any weight is missing or misshapen."""
+
+    def holds(values: ColumnOrName, size: Column | int) -> Column:
+        return all_present(values) & (F.size(values) == size)
+
+    loads = (
+        holds("means", n_features)
+        & holds("scales", n_features)
+        & ~F.array_contains("scales", 0.0)
+        & F.forall("w1", lambda unit: holds(unit, n_features))
+        & holds("b1", F.size("w1"))
+        & holds("w2", F.size("w1"))
+        & present("b2").isNotNull()
+    )
+    # A unit is its input weights, then its bias, then its output weight.
+    units = F.transform("w1", lambda inputs, j: F.concat(inputs, F.array(F.col("b1")[j], F.col("w2")[j])))
+    return F.when(loads, F.struct("means", "scales", units.alias("units"), "b2"))
+
+
+def predict(model: ColumnOrName, features: Sequence[str]) -> Column:
+    """What a loaded model predicts from the row's features, neither rounded nor clamped."""
+    model, n = as_column(model), len(features)
+    inputs = F.array(*[standardized(feature, model.means[i], model.scales[i]) for i, feature in enumerate(features)])
+
+    def output(z: Column) -> Column:
+        def add_unit(total: Column, unit: Column) -> Column:
+            return total + unit[n + 1] * F.greatest(F.lit(0.0), sum((unit[i] * z[i] for i in range(n)), unit[n]))
+
+        return F.aggregate(model.units, model.b2, add_unit)
+
+    # Binding the inputs to a lambda variable computes them once per row instead of once per unit.
+    return F.transform(F.array(inputs), output)[0]

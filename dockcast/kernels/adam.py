@@ -5,6 +5,9 @@ import math
 import numpy as np
 
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
+# The moments of a weight that has no gradient decay into subnormal numbers, on which arithmetic is many
+# times slower. Moments this small move no weight, so they are cleared at intervals.
+_NEGLIGIBLE, _CLEAR_EVERY = 1e-30, 64
 
 
 def glorot(rng: np.random.Generator, fan_in: int, fan_out: int, size: int) -> np.ndarray:
@@ -13,15 +16,22 @@ def glorot(rng: np.random.Generator, fan_in: int, fan_out: int, size: int) -> np
 
 
 class Adam:
-    """Updates a flat weight vector in place."""
+    """Updates an array of weights in place."""
 
-    def __init__(self, weights: np.ndarray, rate: float):
-        self.weights, self.rate, self.steps = weights, rate, 0
+    def __init__(self, weights: np.ndarray):
+        self.weights, self.steps = weights, 0
         self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def step(self, gradient: np.ndarray) -> None:
+    def step(self, gradient: np.ndarray, rate: float | np.ndarray) -> None:
         self.steps += 1
         self.mean += (1 - BETA_1) * (gradient - self.mean)
         self.square += (1 - BETA_2) * (gradient * gradient - self.square)
-        rate = self.rate * math.sqrt(1 - BETA_2**self.steps) / (1 - BETA_1**self.steps)
-        self.weights -= rate * self.mean / (np.sqrt(self.square) + EPSILON)
+        correction = math.sqrt(1 - BETA_2**self.steps) / (1 - BETA_1**self.steps)
+        self.weights -= rate * correction * self.mean / (np.sqrt(self.square) + EPSILON)
+        if self.steps % _CLEAR_EVERY == 0:
+            for moment in (self.mean, self.square):
+                moment[np.abs(moment) < _NEGLIGIBLE] = 0
+
+    def keep(self, rows: np.ndarray) -> None:
+        """Go on with some rows of the weights only."""
+        self.weights, self.mean, self.square = self.weights[rows], self.mean[rows], self.square[rows]

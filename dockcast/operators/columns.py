@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType
 
 from dockcast.functions.numeric import present
+from dockcast.schemas import STATION_TIME
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
@@ -46,6 +47,11 @@ def select_features(
     return rows.select(*keep, *[present(column).alias(column) for column in values])
 
 
+def labelled_rows(hours: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """Station, time, features and target of the hourly rows that have a target."""
+    return select_features(hours, features, target, STATION_TIME).where(F.col(target).isNotNull())
+
+
 def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in rows.schema if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
@@ -53,5 +59,7 @@ def numeric_columns(rows: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 def numeric_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One ``column_name`` and ``value`` per present number, so a gap drops a cell and never a row."""
     columns = numeric_columns(rows, exclude=keys)
-    values = select_features(rows, columns, keep=keys).unpivot(list(keys), columns, "column_name", "value")
-    return values.where(F.col("value").isNotNull())
+    # Unlike unpivot, a generator keeps the rows' partitioning by key.
+    cells = rows.select(*keys, F.posexplode(F.array(*map(present, columns))).alias("index", "value"))
+    name = F.lit(columns)[F.col("index")].alias("column_name")
+    return cells.where(F.col("value").isNotNull()).select(*keys, name, "value")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from dockcast.config import RegressorConfig
 from dockcast.functions.metrics import Errors
-from dockcast.functions.regressor import load_regressor, predict
-from dockcast.operators.columns import select_features
+from dockcast.operators.columns import labelled_rows
 from dockcast.operators.groups import attach
+from dockcast.operators.inference import load_regressor, with_predictions
 from dockcast.operators.merging import keep_last, pool
 from dockcast.runtime import checkpoint
-from dockcast.schemas import ARCHIVED, CANDIDATE, POOLED_MODEL, PRODUCTION
+from dockcast.schemas import ARCHIVED, BY_STATION, CANDIDATE, POOLED_MODEL, PRODUCTION
 
 FIRST = "first"
 PROMOTED = "promoted"
@@ -82,10 +82,6 @@ def _metrics(errors: Errors, prefix: str = "") -> list[Column]:
     return [*errors.named("mae", "mse", prefix=prefix), errors.explained_variance.alias(f"{prefix}evs")]
 
 
-def _labelled(test: DataFrame, keys: Sequence[str], config: RegressorConfig) -> DataFrame:
-    return select_features(test, config.features, config.target, keys).where(F.col(config.target).isNotNull())
-
-
 def compare_models(
     registry: DataFrame, test: DataFrame, keys: Sequence[str], config: RegressorConfig = RegressorConfig()
 ) -> DataFrame:
@@ -98,9 +94,9 @@ def compare_models(
     contests = _contenders(versions.withColumn("loads", F.col("model").isNotNull()), "version", "loads", "model")
     contests = contests.withColumns({key: F.col("name") for key in keys})
 
-    models = [f"{role}_model" for role in _ROLES]
-    rows = attach(_labelled(test, keys, config), contests.select(*keys, *models), keys)
-    scored = rows.withColumns({role: predict(f"{role}_model", config.features) for role in _ROLES})
+    models = {f"{role}_model": role for role in _ROLES}
+    rows = labelled_rows(test, config.features, config.target)
+    scored = with_predictions(rows, contests.select(*keys, *models), keys, config.features, models)
     scores = scored.groupBy(*keys).agg(
         (F.count("*") > 0).alias("has_test_rows"),
         *[metric for role in _ROLES for metric in _metrics(Errors(config.target, role), f"{role}_")],
@@ -139,9 +135,9 @@ def _score_versions(registry: DataFrame, tests: DataFrame, config: RegressorConf
         "name", "version", "stage", load_regressor(len(config.features)).alias("model")
     )
     versions = versions.withColumn("fingerprint", F.xxhash64("model"))
-    scored = tests.join(versions.select("name", "fingerprint", "model").distinct(), "name")
-    scores = scored.withColumn("predicted", predict("model", config.features)).groupBy("name", "fingerprint")
-    metrics = scores.agg(*_metrics(Errors(config.target, "predicted")))
+    models = versions.select("name", "fingerprint", "model").distinct()
+    scored = with_predictions(tests, models, ["name"], config.features, {"model": "predicted"})
+    metrics = scored.groupBy("name", "fingerprint").agg(*_metrics(Errors(config.target, "predicted")))
     loads = F.col("model").isNotNull().alias("loads")
     return versions.join(metrics, ["name", "fingerprint"]).select("name", "version", "stage", loads, "mse", "evs")
 
@@ -153,9 +149,10 @@ def drain_candidates(
 
     Every version is scored once. The passes then only compare those scores.
     """
+    by_station, pooled = (labelled_rows(test, config.features, config.target) for test in (station_test, pooled_test))
     tests = pool(
-        _labelled(station_test.withColumn("name", F.col("station")), ["name"], config).where(in_scope("name", ["name"])),
-        _labelled(pooled_test.withColumn("name", F.lit(POOLED_MODEL)), ["name"], config),
+        by_station.where(in_scope("station", BY_STATION)).withColumn("name", F.col("station")),
+        pooled.withColumn("name", F.lit(POOLED_MODEL)),
     )
     versions = checkpoint(_score_versions(registry, tests, config).withColumn("changed_in", F.lit(None).cast("int")))
     for number in itertools.count(1):

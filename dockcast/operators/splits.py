@@ -68,8 +68,8 @@ def side(dataset: DataFrame, split: str) -> DataFrame:
 def ordered_split(
     rows: DataFrame, keys: Sequence[str], ratio: float = 0.1, min_test: int = 1, oldest: bool = False
 ) -> DataFrame:
-    """:func:`time_split` with each row's ``position``, sorted so that stored files are in time order."""
-    placed = sort_by_time(with_position(rows, keys), keys) if keys else numbered(sort_by_time(rows, keys))
+    """:func:`time_split` with each row's ``position`` in its key or, pooled, in the whole table."""
+    placed = with_position(rows, keys) if keys else numbered(sort_by_time(rows, keys))
     return placed.select(*rows.columns, "position", _label(_is_test_position(ratio, min_test, oldest)))
 
 

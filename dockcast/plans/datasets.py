@@ -73,6 +73,15 @@ def snapshot(
     return pool(*concurrently(spark, *[partial(freeze, name) for name in names]))
 
 
+def compact_table(spark: SparkSession, table: str) -> DataFrame:
+    """Rewrite a table that many small writes have built in one piece, and log the folders it no longer needs."""
+    stored = Table(spark, table)
+    stored.compact()
+    for folder in stored.superseded():
+        logger.info("no longer read: %s", folder)
+    return stored.read()
+
+
 def merge_station_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Pool a folder of ``<station>.csv`` files into one CSV dataset. Without rows, nothing is written."""
     rows = nan_to_null(read_station_files(spark, folder))

@@ -42,3 +42,10 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for left, right in zip(got, wanted):
         assert same(left, right, tolerance), f"\n{left}\ninstead of\n{right}"
+
+
+def tuples(rows: DataFrame, *columns) -> list[tuple]:
+    """All columns, or the chosen ones, as sorted tuples with nulls first."""
+    chosen = rows.select(*columns) if columns else rows
+    found = zip(*[column.to_pylist() for column in chosen.toArrow().columns])
+    return sorted(found, key=lambda row: [(v is not None, str(v) if isinstance(v, (list, dict)) else v) for v in row])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.config import DriftConfig
-from dockcast.functions.significance import chi_square_tail, ks_tail
+from dockcast.functions.significance import chi_square_tail, ks_rejects
 from dockcast.functions.times import utc_day
 from dockcast.operators.columns import nan_to_null, numeric_columns
 from dockcast.operators.distributions import MIN_SPREAD
@@ -19,7 +19,7 @@ from dockcast.operators.drift import BINARY_VALUES, CATEGORICAL_VALUES
 from dockcast.operators.gates import FAILED_DRIFT, FAILED_KS, FAILED_VALIDATION, PASSED, quality_gate
 from dockcast.operators.merging import pool
 from dockcast.operators.validation import suite_passes
-from dockcast.runtime import checkpoint, task_count
+from dockcast.runtime import broadcast_if_small, checkpoint, spread
 from dockcast.schemas import BY_STATION
 
 FIRST = "first"
@@ -47,51 +47,55 @@ def _has_moved(values: np.ndarray, before: np.ndarray, now: np.ndarray, config:
     return variance > 0 and chi_square_tail((p[-1] - q[-1]) ** 2 / variance, 1) < config.p_threshold
 
 
-class _Histogram:
-    """One column's value counts in the carried baseline and in the rows so far."""
+class _Histograms:
+    """A station's value counts in the carried baseline and in its rows so far, column after column."""
 
-    def __init__(self, column: np.ndarray):
-        self.values, self.codes = np.unique(column, return_inverse=True)
+    def __init__(self, columns: list[np.ndarray]):
+        values, codes = zip(*[np.unique(column, return_inverse=True) for column in columns])
+        self.sizes = np.array([len(distinct) for distinct in values])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.values, self.codes = np.concatenate(values), np.column_stack(codes) + self.starts
         self.present = ~np.isnan(self.values)
         self.baseline = self.current = np.zeros(len(self.values), dtype=np.int64)
 
     def add(self, rows: slice) -> None:
-        self.current = self.current + np.bincount(self.codes[rows], minlength=len(self.values)) * self.present
-
-    def test(self, config: DriftConfig) -> tuple[bool, bool]:
-        """Whether the column has drifted, and whether it fails the Kolmogorov-Smirnov test."""
-        seen = self.current > 0
-        values, before, now = self.values[seen], self.baseline[seen], self.current[seen]
-        n, m = before.sum(), now.sum()
-        ks_failed = ks_tail(np.abs(np.cumsum(before * m - now * n)).max() / (n * m), n, m) < config.p_threshold
-        uses_ks = n <= config.small_sample and len(values) > CATEGORICAL_VALUES
-        return ks_failed if uses_ks else _has_moved(values, before, now, config), ks_failed
-
-
-def _verdict(histograms: list[_Histogram], config: DriftConfig) -> str:
-    outcomes = [histogram.test(config) for histogram in histograms if histogram.baseline.any()]
-    drifted = sum(has_drifted for has_drifted, _ in outcomes)
-    if drifted and drifted / len(outcomes) >= config.dataset_share:
-        return FAILED_DRIFT
-    return FAILED_KS if any(ks_failed for _, ks_failed in outcomes) else PASSED
+        self.current = self.current + np.bincount(self.codes[rows].ravel(), minlength=len(self.values)) * self.present
+
+    def verdict(self, config: DriftConfig) -> str:
+        n, m, distinct = np.add.reduceat([self.baseline, self.current, self.current > 0], self.starts, axis=1)
+        # A column's differences add up to zero, so one running sum serves all columns.
+        gaps = np.abs((self.baseline * m.repeat(self.sizes) - self.current * n.repeat(self.sizes)).cumsum())
+        columns = np.column_stack([self.starts, self.sizes, n, m, distinct, np.maximum.reduceat(gaps, self.starts)])
+        outcomes = [self._test(*column, config) for column in columns[n > 0].tolist()]
+        drifted = sum(has_drifted for has_drifted, _ in outcomes)
+        if drifted and drifted / len(outcomes) >= config.dataset_share:
+            return FAILED_DRIFT
+        return FAILED_KS if any(ks_failed for _, ks_failed in outcomes) else PASSED
+
+    def _test(
+        self, start: int, size: int, n: int, m: int, distinct: int, gap: int, config: DriftConfig
+    ) -> tuple[bool, bool]:
+        """Whether one column has drifted, and whether it fails the Kolmogorov-Smirnov test."""
+        ks_failed = ks_rejects(gap / (n * m), n, m, config.p_threshold)
+        if gap == 0 or (n <= config.small_sample and distinct > CATEGORICAL_VALUES):
+            return ks_failed, ks_failed
+        seen = start + self.current[start : start + size].nonzero()[0]
+        return _has_moved(self.values[seen], self.baseline[seen], self.current[seen], config), ks_failed
 
 
 def _walk_in_tasks(rows: DataFrame, columns: list[str], config: DriftConfig) -> DataFrame:
     def walk(history: pd.DataFrame) -> pd.DataFrame:
         history = history.sort_values("day_number")
         numbers, starts = np.unique(history["day_number"], return_index=True)
-        histograms = [_Histogram(history[column].to_numpy(float)) for column in columns]
-        verdicts = []
+        histograms, verdicts = _Histograms([history[column].to_numpy(float) for column in columns]), []
         for start, end in zip(starts, [*starts[1:], None]):
-            for histogram in histograms:
-                histogram.add(slice(start, end))
-            verdicts.append(_verdict(histograms, config) if verdicts else FIRST)
+            histograms.add(slice(start, end))
+            verdicts.append(histograms.verdict(config) if verdicts else FIRST)
             if verdicts[-1] in (FIRST, PASSED):
-                for histogram in histograms:
-                    histogram.baseline = histogram.current
+                histograms.baseline = histograms.current
         return pd.DataFrame({"station": history["station"].iloc[0], "day_number": numbers, "verdict": verdicts})
 
-    stations = rows.select("station", "day_number", *columns).repartition(task_count(rows.sparkSession), "station")
+    stations = spread(rows.select("station", "day_number", *columns), BY_STATION)
     return stations.groupBy("station").applyInPandas(walk, "station string, day_number int, verdict string")
 
 
@@ -126,7 +130,7 @@ def daily_gates(hours: DataFrame, config: DriftConfig = DriftConfig()) -> DataFr
     days = checkpoint(daily.withColumn("too_long", n_valid > WALK_ROWS))
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        return dated.join(chosen.select(*_STATION_DAY, "day_number"), _STATION_DAY)
+        return dated.join(broadcast_if_small(chosen.select(*_STATION_DAY, "day_number")), _STATION_DAY)
 
     verdicts = _walk_in_tasks(rows_of(days.where("valid and not too_long")), columns, config)
     long_days = days.where("valid and too_long")
@@ -142,4 +146,4 @@ def daily_gates(hours: DataFrame, config: DriftConfig = DriftConfig()) -> DataFr
 def final_baseline(hours: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each station's rows up to the end of the last day that :func:`daily_gates` accepted."""
     accepted = verdicts.where(F.col("verdict").isin(FIRST, PASSED)).groupBy("station").agg(F.max("day").alias("day"))
-    return hours.join(accepted, "station").where(utc_day("timestamp") <= F.col("day")).select(*hours.columns)
+    return hours.join(broadcast_if_small(accepted), "station").where(utc_day("timestamp") <= F.col("day")).select(*hours.columns)

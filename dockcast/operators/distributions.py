@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockcast.operators.columns import numeric_columns, numeric_values
 from dockcast.operators.groups import largest_group
 from dockcast.operators.merging import pool
-from dockcast.runtime import checkpoint, task_count
+from dockcast.runtime import checkpoint, spread
 
 # A key with more rows than this has its values spread over several tasks.
 TASK_ROWS = 50_000
@@ -27,11 +27,13 @@ def both_sides(baseline: DataFrame, current: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def side_counts() -> list[Column]:
+    return [F.count_if(~F.col("is_current")).alias("in_baseline"), F.count_if("is_current").alias("in_current")]
+
+
 def count_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How often each ``value`` of each key and column occurs ``in_baseline`` and ``in_current``."""
-    return values.groupBy(*keys, "column_name", "value").agg(
-        F.count_if(~F.col("is_current")).alias("in_baseline"), F.count_if("is_current").alias("in_current")
-    )
+    return values.groupBy(*keys, "column_name", "value").agg(*side_counts())
 
 
 def compare_distributions(baseline: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,13 +42,14 @@ def compare_distributions(baseline: DataFrame, current: DataFrame, keys: Sequenc
     While every key is small, one shuffle of the rows serves all steps. Otherwise values are counted before
     they are shuffled, and are accumulated range by range.
     """
-    rows = both_sides(baseline, current, keys)
-    small_keys = bool(keys) and largest_group(rows, keys) <= TASK_ROWS
-    if small_keys:
-        rows = rows.repartition(task_count(rows.sparkSession), *keys)
-    counts = count_values(numeric_values(rows, [*keys, "is_current"]), keys)
-    groups = [*keys, "column_name"]
-    return summarize(accumulate(counts, groups) if small_keys else _accumulate_by_range(counts, groups), groups)
+    rows, groups = both_sides(baseline, current, keys), [*keys, "column_name"]
+
+    def counts(sides: DataFrame) -> DataFrame:
+        return count_values(numeric_values(sides, [*keys, "is_current"]), keys)
+
+    if keys and largest_group(rows, keys) <= TASK_ROWS:
+        return summarize(accumulate(counts(spread(rows, keys)), groups), groups)
+    return spread(summarize(_accumulate_by_range(counts(rows), groups), groups), groups)
 
 
 def accumulate(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -87,7 +90,7 @@ def _accumulate_by_range(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     in_range = Window.partitionBy(*ranges).orderBy("value")
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(starts, ranges).withColumns(
+    return ranged.join(starts.hint("shuffle_hash"), ranges).withColumns(
         {
             "baseline_so_far": F.col("baseline_before") + F.sum("in_baseline").over(so_far),
             "current_so_far": F.col("current_before") + F.sum("in_current").over(so_far),
@@ -102,7 +105,7 @@ def summarize(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
     in_baseline, in_current, value = F.col("in_baseline"), F.col("in_current"), F.col("value")
     gap = F.abs(F.col("baseline_so_far") * m - F.col("current_so_far") * n) / (n * m)
     area = F.coalesce(F.sum(gap * (F.col("next_value") - value)), F.lit(0.0))
-    spread = F.sqrt(F.sum(in_baseline / n * F.pow(value - F.col("baseline_sum") / n, 2)))
+    deviation = F.sqrt(F.sum(in_baseline / n * F.pow(value - F.col("baseline_sum") / n, 2)))
 
     def divergence(share: Column) -> Column:
         return F.when(share > 0, share * F.log(2 * share / (in_baseline / n + in_current / m))).otherwise(0.0)
@@ -119,7 +122,7 @@ def summarize(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.count("*").alias("n_distinct"),
             F.max(gap).alias("ks_statistic"),
             area.alias("wasserstein_distance"),
-            (area / F.greatest(spread, F.lit(MIN_SPREAD))).alias("wasserstein_score"),
+            (area / F.greatest(deviation, F.lit(MIN_SPREAD))).alias("wasserstein_score"),
             F.sqrt(F.greatest(jensen_shannon, F.lit(0.0))).alias("jensen_shannon_score"),
             F.when(F.min(in_baseline) > 0, chi_square).alias("chi_square_statistic"),
             F.coalesce(F.max_by(z, value), F.lit(0.0)).alias("z_statistic"),

@@ -41,7 +41,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrN
 
 def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose keys are not stored."""
-    return incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*incoming.columns)
+    return incoming.join(stored.select(*keys).distinct().hint("merge"), list(keys), "left_anti").select(*incoming.columns)
 
 
 def overlapping(stored: DataFrame, incoming: DataFrame, column: str, width: int) -> DataFrame:
@@ -71,7 +71,7 @@ def union_keep_stored(stored: DataFrame, incoming: DataFrame, keys: Sequence[str
     """
     return pool(
         stored.withColumn("origin", F.lit("stored")),
-        incoming.join(stored, list(keys), "left_anti").withColumn("origin", F.lit("incoming")),
+        incoming.join(stored.hint("merge"), list(keys), "left_anti").withColumn("origin", F.lit("incoming")),
     )
 
 

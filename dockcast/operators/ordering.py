@@ -32,6 +32,19 @@ def sort_by_time(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*keys, time_block()).sortWithinPartitions(*keys, "timestamp")
 
 
+def _block_starts(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and block: the ``rows_before`` it, and the key's ``n_rows``."""
+    whole_key = Window.partitionBy(*keys)
+    starts = blocked.groupBy(*keys, "order_block").count().select(
+        *keys,
+        "order_block",
+        (F.sum("count").over(whole_key.orderBy("order_block")) - F.col("count")).alias("rows_before"),
+        F.sum("count").over(whole_key).alias("n_rows"),
+    )
+    # The rows are shuffled by block anyway, so a join on that partitioning comes free.
+    return starts.hint("shuffle_hash")
+
+
 def with_position(
     rows: DataFrame,
     keys: Sequence[str],
@@ -44,18 +57,21 @@ def with_position(
     """
     blocks = [*keys, "order_block"]
     blocked = rows.withColumn("order_block", time_block() if block is None else block)
-    whole_key = Window.partitionBy(*keys)
-    starts = (
-        blocked.groupBy(*blocks)
-        .count()
-        .select(
-            *blocks,
-            (F.sum("count").over(whole_key.orderBy("order_block")) - F.col("count")).alias("rows_before"),
-            F.sum("count").over(whole_key).alias("n_rows"),
-        )
-    )
     position = F.col("rows_before") + F.row_number().over(Window.partitionBy(*blocks).orderBy(*order_by))
-    return blocked.join(starts, blocks).select(*rows.columns, position.alias("position"), "n_rows")
+    return blocked.join(_block_starts(blocked, keys), blocks).select(*rows.columns, position.alias("position"), "n_rows")
+
+
+def time_at(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+    """Per key, the ``timestamp`` at a ``position`` that may depend on its ``n_rows``, if there is such a row.
+
+    Only timestamps are shuffled, packed into one list per block.
+    """
+    blocks = [*keys, "order_block"]
+    blocked = rows.select(*keys, "timestamp", time_block().alias("order_block"))
+    packed = blocked.groupBy(*blocks).agg(F.collect_list("timestamp").alias("times"))
+    in_block = position - F.col("rows_before")
+    holding = packed.join(_block_starts(blocked, keys), blocks).where(in_block.between(1, F.size("times")))
+    return holding.select(*keys, F.element_at(F.sort_array("times"), in_block.cast("int")).alias("timestamp"))
 
 
 def numbered(rows: DataFrame) -> DataFrame:

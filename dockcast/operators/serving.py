@@ -16,9 +16,8 @@ from dockcast.operators.forecasting import NO_MODEL, OK, SHORT_HISTORY, forecast
 from dockcast.operators.groups import with_shards
 from dockcast.operators.merging import keep_first
 from dockcast.operators.readings import current_readings
-from dockcast.operators.shards import spread
 from dockcast.operators.windows import last_rows, latest_windows
-from dockcast.runtime import checkpoint
+from dockcast.runtime import checkpoint, spread
 from dockcast.schemas import BY_STATION, MEASURES, STATION_TIME
 
 # The cells of one row of a forecast request.

@@ -9,13 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.runtime import task_count
-
-
-def spread(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Partition rows by group for work that is heavy in computation rather than in bytes."""
-    return rows.repartition(task_count(rows.sparkSession), *groups)
-
 
 def apply_with_models(
     rows: DataFrame,
@@ -27,7 +20,7 @@ def apply_with_models(
     """Call ``function(rows, models)`` once per group. Weights travel once per group and never once per row."""
     # New aliases keep the two sides apart when one derives from the other.
     models = models.select(*[F.col(column).alias(column) for column in models.columns])
-    return rows.groupBy(*groups).cogroup(spread(models, groups).groupBy(*groups)).applyInArrow(function, schema)
+    return rows.groupBy(*groups).cogroup(models.groupBy(*groups)).applyInArrow(function, schema)
 
 
 def to_numpy(lists: pa.ChunkedArray, *shape: int) -> np.ndarray:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.config import DriftConfig
+from dockcast.functions.numeric import present
 from dockcast.operators.columns import numeric_columns, numeric_values, select_features
-from dockcast.operators.distributions import MIN_SPREAD, accumulate, both_sides, count_values, summarize
+from dockcast.operators.distributions import MIN_SPREAD, accumulate, both_sides, count_values, side_counts, summarize
 from dockcast.runtime import checkpoint
 from dockcast.schemas import POOLED
 
@@ -14,7 +15,9 @@ SKETCH_ACCURACY = 2000
 # Evenly spaced quantiles that stand in for a sample.
 QUANTILE_POINTS = 500
 # Width of a histogram cell near the mean, in standard deviations.
-CELL_WIDTH = 0.004
+CELL_WIDTH = 0.001
+# The error allowed in an estimated Kolmogorov-Smirnov statistic.
+KS_TOLERANCE = 0.003
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 
@@ -43,47 +46,45 @@ def column_profiles(rows: DataFrame) -> DataFrame:
     return profiles.select(F.inline("profiles"))
 
 
-def _compare(values: DataFrame) -> DataFrame:
-    """The exact statistics of stand-in values, of which a column has a bounded number."""
-    return summarize(accumulate(count_values(values, POOLED), _BY_COLUMN), _BY_COLUMN)
+def _histograms(rows: DataFrame, baseline: DataFrame, columns: list[str]) -> DataFrame:
+    """Counts per cell of an inverse hyperbolic sine grid, whose cells widen in the tails.
+
+    A cell's lowest value stands for it, and ``mixed`` says whether it holds any other.
+    """
+    moments = [F.struct(F.avg(column), F.stddev_pop(column)) for column in columns]
+    means, deviations = zip(*select_features(baseline, columns).agg(*moments).first())
+    cells = rows.select("is_current", F.posexplode(F.array(*map(present, columns)))).where(F.col("col").isNotNull())
+    index = F.col("pos")
+    mean = F.lit([mean or 0.0 for mean in means])[index]
+    z = (F.col("col") - mean) / F.lit([max(deviation or 0.0, MIN_SPREAD) for deviation in deviations])[index]
+    counted = cells.groupBy(index, F.floor(F.signum(z) * F.asinh(F.abs(z)) / CELL_WIDTH)).agg(
+        F.min("col").alias("value"), (F.min("col") < F.max("col")).alias("mixed"), *side_counts()
+    )
+    return counted.select(F.lit(columns)[index].alias("column_name"), "value", "mixed", "in_baseline", "in_current")
+
+
+def _ks_from_sketches(rows: DataFrame) -> DataFrame:
+    levels = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
+    quantiles = F.percentile_approx("value", F.expr(f"array({levels})"), SKETCH_ACCURACY).alias("quantiles")
+    sketches = numeric_values(rows, ["is_current"]).groupBy("is_current", "column_name").agg(quantiles)
+    points = sketches.select("is_current", "column_name", F.explode("quantiles").alias("value"))
+    statistics = summarize(accumulate(count_values(points, POOLED), _BY_COLUMN), _BY_COLUMN)
+    return statistics.select("column_name", F.col("ks_statistic").alias("sketched"))
 
 
 def approx_drift(baseline: DataFrame, current: DataFrame, config: DriftConfig = DriftConfig()) -> DataFrame:
     """Estimates of the pooled Kolmogorov-Smirnov statistic and Wasserstein score, with proven error bounds.
 
-    The statistic compares quantile sketches, each within 0.0015 of its true distribution function. The
-    score compares histograms on an inverse hyperbolic sine grid, whose cells widen in the tails: a value z
-    deviations from the mean moves by at most 0.002 * sqrt(1 + z^2), so the score is off by less than 0.006
-    plus 0.21% of itself.
+    Both come from histograms. A value z deviations from the mean moves by under 0.001 * sqrt(1 + z^2), so
+    the score is off by less than 0.003 plus 0.3% of itself. The statistic is off by at most the share of a
+    mixed cell. Where that exceeds 0.003, it is taken from quantile sketches, which keep the same bound.
     """
-    values = numeric_values(both_sides(baseline, current, POOLED), ["is_current"])
-    levels = ", ".join(f"{(point + 0.5) / QUANTILE_POINTS}D" for point in range(QUANTILE_POINTS))
-    sketches = checkpoint(
-        values.groupBy("is_current", "column_name").agg(
-            F.count("*").alias("n"),
-            F.avg("value").alias("mean"),
-            F.greatest(F.stddev_pop("value"), F.lit(MIN_SPREAD)).alias("spread"),
-            F.percentile_approx("value", F.expr(f"array({levels})"), SKETCH_ACCURACY).alias("quantiles"),
-        )
-    )
-    by_quantile = _compare(sketches.select("is_current", "column_name", F.explode("quantiles").alias("value")))
-
-    # One row per column, so its size is bounded by the schema.
-    scales = F.broadcast(sketches.where(~F.col("is_current")).select("column_name", "mean", "spread"))
-    z = (F.col("value") - F.col("mean")) / F.col("spread")
-    cell = F.signum(z) * F.sinh(F.rint(F.asinh(F.abs(z)) / CELL_WIDTH) * CELL_WIDTH)
-    by_cell = _compare(values.join(scales, "column_name").withColumn("value", cell))
-
-    score = F.col("wasserstein_distance")
-    return (
-        by_cell.drop("ks_statistic")
-        .join(by_quantile.select("column_name", "ks_statistic"), "column_name")
-        .select(
-            "column_name",
-            "n_baseline",
-            "n_current",
-            "ks_statistic",
-            score.alias("wasserstein_score"),
-            (score >= config.distance_threshold).alias("drifted"),
-        )
-    )
+    rows = both_sides(baseline, current, POOLED)
+    cells = checkpoint(accumulate(_histograms(rows, baseline, numeric_columns(rows)), _BY_COLUMN))
+    estimates = summarize(cells, _BY_COLUMN)
+    heavy = [F.col(f"in_{side}") > KS_TOLERANCE * F.col(f"n_{side}") for side in ("baseline", "current")]
+    if coarse := cells.where(F.col("mixed") & (heavy[0] | heavy[1])).agg(F.collect_set("column_name")).first()[0]:
+        refined = estimates.join(_ks_from_sketches(rows.select("is_current", *coarse)), "column_name", "left")
+        estimates = refined.withColumn("ks_statistic", F.coalesce("sketched", "ks_statistic"))
+    drifted = (F.col("wasserstein_score") >= config.distance_threshold).alias("drifted")
+    return estimates.select("column_name", "n_baseline", "n_current", "ks_statistic", "wasserstein_score", drifted)

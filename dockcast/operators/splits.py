@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.operators.groups import attach
-from dockcast.operators.ordering import Ranking, numbered, sort_by_time, with_position
+from dockcast.operators.ordering import Ranking, numbered, sort_by_time, time_at, with_position
+from dockcast.runtime import broadcast_if_small
 from dockcast.schemas import POOLED, POOLED_ORDER, STATION_TIME
 
 TRAIN = "train"
@@ -23,21 +24,27 @@ def _label(is_test: Column) -> Column:
     return F.when(is_test, TEST).otherwise(TRAIN).alias("split")
 
 
-def _is_test_position(ratio: float, min_test: int, oldest: bool) -> Column:
+def _older_rows(ratio: float, min_test: int, oldest: bool) -> Column:
+    """How many of a key's ``n_rows`` lie before its cut."""
     _check_ratio(ratio)
-    n_test = F.greatest(F.lit(min_test), F.floor(F.col("n_rows") * ratio))
-    return F.col("position") <= n_test if oldest else F.col("position") > F.col("n_rows") - n_test
+    n_test = F.least(F.greatest(F.lit(min_test), F.floor(F.col("n_rows") * ratio)), "n_rows")
+    return n_test if oldest else F.col("n_rows") - n_test
 
 
 def _mark_test(
     rows: DataFrame, keys: Sequence[str], ratio: float, min_test: int, oldest: bool = False
 ) -> tuple[DataFrame, Column]:
-    if keys:
-        return with_position(rows, keys), _is_test_position(ratio, min_test, oldest)
+    """The rows, and a condition on them that holds for test rows. The cut is found first, from the keys alone."""
     _check_ratio(ratio)
-    ranking = Ranking(rows, POOLED_ORDER)
-    n_test = max(min_test, int(ranking.size * ratio))
-    return rows, ~ranking.after(n_test) if oldest else ranking.after(ranking.size - n_test)
+    if keys:
+        cuts = time_at(rows, keys, _older_rows(ratio, min_test, oldest)).withColumnRenamed("timestamp", "cut")
+        rows = attach(rows, broadcast_if_small(cuts), keys)
+        newer = F.col("cut").isNull() | (F.col("timestamp") > F.col("cut"))
+    else:
+        ranking = Ranking(rows, POOLED_ORDER)
+        n_test = max(min_test, int(ranking.size * ratio))
+        newer = ranking.after(n_test if oldest else ranking.size - n_test)
+    return rows, ~newer if oldest else newer
 
 
 def time_split(
@@ -70,7 +77,8 @@ def ordered_split(
 ) -> DataFrame:
     """:func:`time_split` with each row's ``position`` in its key or, pooled, in the whole table."""
     placed = with_position(rows, keys) if keys else numbered(sort_by_time(rows, keys))
-    return placed.select(*rows.columns, "position", _label(_is_test_position(ratio, min_test, oldest)))
+    newer = F.col("position") > _older_rows(ratio, min_test, oldest)
+    return placed.select(*rows.columns, "position", _label(~newer if oldest else newer))
 
 
 def approx_time_split(rows: DataFrame, ratio: float = 0.1) -> DataFrame:

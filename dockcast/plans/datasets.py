@@ -12,7 +12,7 @@ from dockcast.operators.readings import first_feed_readings, first_forecasts
 from dockcast.operators.resample import combine, hourly_status, weather_means
 from dockcast.operators.splits import approx_time_split, ordered_split, time_split
 from dockcast.plans import keys_for
-from dockcast.runtime import checkpoint, concurrently
+from dockcast.runtime import checkpoint, concurrently, over_all_cores
 from dockcast.schemas import BY_STATION, STATION_HOURS, STATION_TIME
 from dockcast.sources.feeds import parse_station_feed, parse_weather_feed
 from dockcast.sources.station_csv import read_station_files, read_station_folders, write_station_folders
@@ -52,8 +52,8 @@ def preprocess(
 
 def prepare_dataset(polls: DataFrame, answers: DataFrame, ratio: float = 0.1) -> DataFrame:
     """From both feeds' payloads straight to combined hours with their ``split``, using no stored state."""
-    status = hourly_status(first_feed_readings(parse_station_feed(polls)))
-    weather = first_forecasts(parse_weather_feed(answers))
+    status = hourly_status(first_feed_readings(parse_station_feed(over_all_cores(polls))))
+    weather = first_forecasts(parse_weather_feed(over_all_cores(answers)))
     return time_split(checkpoint(combine(status, weather)), BY_STATION, ratio)
 
 

@@ -16,7 +16,7 @@ from dockcast.operators.readings import (
     unseen_readings,
 )
 from dockcast.operators.resample import hourly_status
-from dockcast.runtime import checkpoint, concurrently
+from dockcast.runtime import checkpoint, concurrently, over_all_cores
 from dockcast.schemas import POSITION, STATION_TIME, STATUS_MEASURES, WEATHER_MEASURES
 from dockcast.sources.feeds import parse_station_feed, parse_weather_feed
 from dockcast.sources.fetch import Provider, fetch_payloads, http_provider, weather_query
@@ -55,7 +55,7 @@ def ingest_station_feed(
 
     Stored readings never change. Polls that failed or cannot be read are listed in ``rejected``.
     """
-    parsed = parse_station_feed(read_table(spark, polls), keep_failed=True)
+    parsed = parse_station_feed(over_all_cores(read_table(spark, polls)), keep_failed=True)
     parsed = checkpoint(parsed.select("poll_id", "element", "problem", *STATION_TIME, *READING_FIELDS))
     added, _ = concurrently(
         spark,
@@ -72,7 +72,7 @@ def ingest_weather_feed(
 
     Times are stored as the text that was sent. Failed and empty answers are listed in ``rejected``.
     """
-    parsed = parse_weather_feed(read_table(spark, answers), keep_failed=True)
+    parsed = parse_weather_feed(over_all_cores(read_table(spark, answers)), keep_failed=True)
     as_sent = F.col("time_text").alias("timestamp")
     parsed = checkpoint(parsed.select("fetch_id", "element", "problem", "station", as_sent, *WEATHER_MEASURES))
     added, _ = concurrently(
@@ -138,7 +138,7 @@ def backfill_hourly_status(
     for start in range(0, len(days), days_per_commit):
         run = days[start : start + days_per_commit]
         label = f"{_THROUGH}{run[-1]}"
-        elements = parse_station_feed(dated.where(F.col("stored_on").between(run[0], run[-1])))
+        elements = parse_station_feed(over_all_cores(dated.where(F.col("stored_on").between(run[0], run[-1]))))
         readings = first_feed_readings(elements, ["stored_on", "poll_id", "element"])
         if raw_table.exists():
             readings = checkpoint(readings)

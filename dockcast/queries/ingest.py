@@ -6,7 +6,7 @@ from dockcast.operators import readings
 from dockcast.operators.readings import READING_FIELDS
 from dockcast.plans import ingest
 from dockcast.queries import working_copies
-from dockcast.runtime import scratch_folder
+from dockcast.runtime import over_all_cores, scratch_folder
 from dockcast.schemas import STATION_TIME, WEATHER_MEASURES
 from dockcast.sources import feeds
 from dockcast.sources.open_schema import field_usage
@@ -22,7 +22,7 @@ def parse_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per readable weather answer and time."""
-    parsed = feeds.parse_weather_feed(load(spark, data_dir, "weather_polls"))
+    parsed = feeds.parse_weather_feed(over_all_cores(load(spark, data_dir, "weather_polls")))
     return parsed.select("fetch_id", "element", "station", "time_text", "timestamp", *WEATHER_MEASURES)
 
 

@@ -7,7 +7,7 @@ from dockcast.operators import registry, regressors, scoring
 from dockcast.operators.splits import TRAIN, side, time_split, train_and_test
 from dockcast.plans import keys_for, models
 from dockcast.queries import RUN_ID, working_copies
-from dockcast.runtime import checkpoint, concurrently, scratch_folder
+from dockcast.runtime import concurrently, scratch_folder
 from dockcast.schemas import BY_STATION, POOLED, REGRESSOR_WEIGHTS
 from dockcast.sources.tables import load
 
@@ -44,7 +44,7 @@ def fit_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated score of each of the four settings for every station."""
-    train = checkpoint(_train_rows(spark, data_dir, BY_STATION))
+    train = _train_rows(spark, data_dir, BY_STATION)
     return regressors.grid_search(train, BY_STATION).withColumnRenamed("name", "station")
 
 

@@ -1,12 +1,13 @@
-"""Session settings, the shared scratch folder and lineage cuts."""
+"""Session settings, the shared scratch folder, lineage cuts and the placing of work."""
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -17,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The largest table that is broadcast, measured as JSON text.
+BROADCAST_BYTES = 32 * 2**20
+
 
 def session_builder(name: str = "dockcast") -> SparkSession.Builder:
     """A builder with the recommended settings. Results do not depend on any of them."""
@@ -52,6 +56,23 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for compute-heavy stages, which Spark would otherwise merge for being small in bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Compute a join side once and measure it: broadcast it if it is small, and otherwise merge-join it."""
+    computed = checkpoint(summary)
+    size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return computed.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), per_core * spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, groups: Sequence[str], per_core: int = 1) -> DataFrame:
+    """Partition by group for heavy computation, which Spark would merge into few tasks if it is small in bytes."""
+    return rows.repartition(task_count(rows.sparkSession, per_core), *groups)
+
+
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores. A larger one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

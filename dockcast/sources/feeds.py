@@ -1,7 +1,9 @@
 """The payloads of the station feed and the weather feed as typed rows.
 
-Both parsers are plain projections and work on batches and streams alike. A bad answer never raises: it
-gives no rows, or with ``keep_failed`` a single row that says what is wrong in ``problem``.
+Both parsers are plain projections and work on batches and streams alike. A payload is read in one pass
+under its declared schema. Only one that does not fit is read again value by value, so that a stray string
+costs that value and not its whole array. A bad answer never raises: it gives no rows, or with
+``keep_failed`` a single row that says what is wrong in ``problem``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +16,9 @@ from dockcast.operators.columns import conform_columns, flatten_struct
 
 # Integers are declared as doubles so that 5.0 is read as well as 5.
 STATION_INTEGERS = ("number", "last_update", "bike_stands", "available_bike_stands", "available_bikes")
-STATION_ELEMENT = "name string, address string, status string, position struct<lat: double, lng: double>, " + (
-    ", ".join(f"{field} double" for field in STATION_INTEGERS)
+STATION_ELEMENT = (
+    "struct<name: string, address: string, status: string, position: struct<lat: double, lng: double>, "
+    f"{', '.join(f'{field}: double' for field in STATION_INTEGERS)}>"
 )
 
 # The weather feed's name for each measure.
@@ -26,17 +29,32 @@ WEATHER_FIELDS = {
     "apparent_temperature": "apparent_temperature",
     "precipitation": "precipitation",
 }
-# Entries are variants because one stray string would void a whole array of doubles.
-WEATHER_PAYLOAD = "hourly struct<time: array<string>, {}>".format(
-    ", ".join(f"{field}: array<variant>" for field in WEATHER_FIELDS.values())
-)
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+
+
+def _weather_payload(entry_type: str) -> str:
+    measures = ", ".join(f"{field}: array<{entry_type}>" for field in WEATHER_FIELDS.values())
+    return f"struct<hourly: struct<time: array<string>, {measures}>>"
 
 
-def _body(schema: str) -> Column:
-    usable = (F.col("http_status") == 200) & is_json("payload")
-    return F.from_json(F.when(usable, F.col("payload")), schema, _STRICT_JSON)
+def _answered() -> Column:
+    return F.when(F.col("http_status") == 200, F.col("payload"))
+
+
+def _well_formed(schema: str) -> Column:
+    return F.from_json(F.when(is_json(_answered()), F.col("payload")), schema, _STRICT_JSON)
+
+
+def _with_body(answers: DataFrame, schema: str, value_by_value: Column) -> DataFrame:
+    """Replace ``payload`` by ``body``: the payload under ``schema``, or ``value_by_value`` if it does not fit."""
+    # The closing field is only reached if the payload is exactly one JSON value.
+    enclosed = F.concat(F.lit('{"body":'), _answered(), F.lit(',"whole":true}'))
+    parsed = F.from_json(enclosed, f"body {schema}, whole boolean, misfit string", _STRICT_JSON)
+    fits = F.col("whole") & F.col("misfit").isNull()
+    # A generator keeps later filters from being pushed into repeated copies of the parse.
+    read = answers.select("*", F.inline(F.array(parsed)))
+    return read.withColumn("body", F.when(fits, F.col("body")).otherwise(value_by_value)).drop("payload", "whole", "misfit")
 
 
 def _problem(entries: Column) -> Column:
@@ -54,8 +72,7 @@ def _explode(answers: DataFrame, entries: Column, name: str, keep_failed: bool)
     if keep_failed:
         answers = answers.withColumn("problem", _problem(entries))
     explode = F.posexplode_outer if keep_failed else F.posexplode
-    exploded = answers.drop("payload").select("*", explode(entries).alias("element", name))
-    return exploded.withColumn("element", F.col("element") + 1)
+    return answers.select("*", explode(entries).alias("element", name)).withColumn("element", F.col("element") + 1)
 
 
 def _whole(value: Column) -> Column:
@@ -63,22 +80,25 @@ def _whole(value: Column) -> Column:
 
 
 def _number(variant: Column) -> Column:
-    is_number = ~F.schema_of_variant(variant).isin("STRING", "BOOLEAN")
-    return F.when(is_number, finite(variant.try_cast("double")))
+    return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))
+
 
+def _typed_weather(body: Column) -> Column:
+    measures = [F.transform(body.hourly[field], _number).alias(field) for field in WEATHER_FIELDS.values()]
+    return F.struct(F.struct(body.hourly.time.alias("time"), *measures).alias("hourly"))
 
-def station_elements(polls: DataFrame, keep_failed: bool = False) -> DataFrame:
-    """One row per element of each poll's JSON array, as text in ``json``, with the poll's other columns."""
-    split = polls.withColumn("elements", _body("array<string>"))
-    return _explode(split, F.col("elements"), "json", keep_failed).drop("elements")
+
+def station_elements() -> Column:
+    """The elements of a poll's JSON array, each as text; null if the poll failed or is not such an array."""
+    return _well_formed("array<string>")
 
 
 def parse_station_feed(polls: DataFrame, keep_failed: bool = False) -> DataFrame:
-    """One typed row per station and poll. Elements are parsed apart, so a bad one spoils no other."""
-    # A generator keeps later filters from being pushed into repeated copies of the parse.
-    fields = F.inline(F.array(F.from_json("json", STATION_ELEMENT)))
-    parsed = flatten_struct(station_elements(polls, keep_failed).select("*", fields), "position")
-    typed = conform_columns(parsed, drop=["json"], rename={"name": "station"}).withColumns(
+    """One typed row per element of each poll's array, with the poll's other columns."""
+    one_by_one = F.transform(station_elements(), lambda text: F.from_json(text, STATION_ELEMENT))
+    elements = _explode(_with_body(polls, f"array<{STATION_ELEMENT}>", one_by_one), F.col("body"), "fields", keep_failed)
+    flat = flatten_struct(elements.select("*", "fields.*"), "position")
+    typed = conform_columns(flat, drop=["body", "fields"], rename={"name": "station"}).withColumns(
         {field: _whole(F.col(field)) for field in STATION_INTEGERS}
         | {field: finite(F.col(field)) for field in ("position_lat", "position_lng")}
     )
@@ -88,10 +108,10 @@ def parse_station_feed(polls: DataFrame, keep_failed: bool = False) -> DataFrame
 
 def parse_weather_feed(answers: DataFrame, keep_failed: bool = False) -> DataFrame:
     """One row per answer and entry of ``hourly.time``; an absent or short measure array gives nulls."""
-    parsed = answers.select("*", F.inline(F.array(_body(WEATHER_PAYLOAD))))
-    entries = _explode(parsed, F.col("hourly.time"), "time_text", keep_failed)
+    one_by_one = F.transform(F.array(_well_formed(_weather_payload("variant"))), _typed_weather)[0]
+    parsed = _with_body(answers, _weather_payload("double"), one_by_one)
+    entries = _explode(parsed, F.col("body.hourly.time"), "time_text", keep_failed)
     measures = {
-        measure: _number(F.get(f"hourly.{field}", F.col("element") - 1))
-        for measure, field in WEATHER_FIELDS.items()
+        measure: finite(F.get(f"body.hourly.{field}", F.col("element") - 1)) for measure, field in WEATHER_FIELDS.items()
     }
-    return entries.withColumns({"timestamp": parse_time("time_text", [MINUTE_FORMAT]), **measures}).drop("hourly")
+    return entries.withColumns({"timestamp": parse_time("time_text", [MINUTE_FORMAT]), **measures}).drop("body")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.plans.ingest import add_forecasts, add_readings
+from dockcast.runtime import over_all_cores
 from dockcast.schemas import STATION_POLLS, WEATHER_POLLS
 from dockcast.sources.feeds import parse_station_feed, parse_weather_feed
 from dockcast.sources.streams import read_stream
@@ -21,10 +22,10 @@ def stream_station_feed(
     """Store each reading of arriving station feed polls once."""
 
     def store(batch: DataFrame, label: str) -> None:
-        with cached(batch) as elements:
+        with cached(parse_station_feed(over_all_cores(batch))) as elements:
             add_readings(Table(batch.sparkSession, table), elements, label)
 
-    return start(parse_station_feed(read_stream(spark, polls, STATION_POLLS)), store, progress, interval)
+    return start(read_stream(spark, polls, STATION_POLLS), store, progress, interval)
 
 
 def stream_weather_feed(
@@ -33,7 +34,7 @@ def stream_weather_feed(
     """Store the first forecast that arrives for each station and time."""
 
     def store(batch: DataFrame, label: str) -> None:
-        with cached(batch) as entries:
+        with cached(parse_weather_feed(over_all_cores(batch))) as entries:
             add_forecasts(Table(batch.sparkSession, table), entries, label)
 
-    return start(parse_weather_feed(read_stream(spark, answers, WEATHER_POLLS)), store, progress, interval)
+    return start(read_stream(spark, answers, WEATHER_POLLS), store, progress, interval)

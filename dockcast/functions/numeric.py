@@ -35,6 +35,11 @@ def exact_mean(value: ColumnOrName) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
 
 
+def array_mean(values: ColumnOrName) -> Column:
+    """The mean of an array of doubles; null if it is empty or has a missing entry."""
+    return present(F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values)))
+
+
 def standardized(value: ColumnOrName, mean: Column, scale: Column) -> Column:
     """``(value - mean) / scale``; a missing value stands for the mean and so is 0."""
     return F.coalesce((present(value) - mean) / scale, F.lit(0.0))

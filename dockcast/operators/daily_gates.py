@@ -138,7 +138,8 @@ def daily_gates(hours: DataFrame, config: DriftConfig = DriftConfig()) -> DataFr
         verdicts = pool(verdicts, _walk_day_by_day(rows_of(long_days), last_day, config))
 
     untested = F.when(F.col("day_number") == 1, FIRST).otherwise(FAILED_VALIDATION)
-    judged = days.join(verdicts, ["station", "day_number"], "left").withColumn("verdict", F.coalesce("verdict", untested))
+    judged = days.join(verdicts, ["station", "day_number"], "left")
+    judged = judged.withColumn("verdict", F.coalesce("verdict", untested))
     n_baseline = F.max(F.when(F.col("verdict").isin(FIRST, PASSED), F.col("n_current"))).over(so_far)
     return judged.select(*_STATION_DAY, "verdict", "n_current", n_baseline.alias("n_baseline"))
 
@@ -146,4 +147,5 @@ def daily_gates(hours: DataFrame, config: DriftConfig = DriftConfig()) -> DataFr
 def final_baseline(hours: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each station's rows up to the end of the last day that :func:`daily_gates` accepted."""
     accepted = verdicts.where(F.col("verdict").isin(FIRST, PASSED)).groupBy("station").agg(F.max("day").alias("day"))
-    return hours.join(broadcast_if_small(accepted), "station").where(utc_day("timestamp") <= F.col("day")).select(*hours.columns)
+    with_day = hours.join(broadcast_if_small(accepted), "station")
+    return with_day.where(utc_day("timestamp") <= F.col("day")).select(*hours.columns)

@@ -41,7 +41,9 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrN
 
 def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose keys are not stored."""
-    return incoming.join(stored.select(*keys).distinct().hint("merge"), list(keys), "left_anti").select(*incoming.columns)
+    # Keys compress so well that Spark, going by file size, would broadcast millions of them.
+    known = stored.select(*keys).distinct().hint("merge")
+    return incoming.join(known, list(keys), "left_anti").select(*incoming.columns)
 
 
 def overlapping(stored: DataFrame, incoming: DataFrame, column: str, width: int) -> DataFrame:

@@ -58,7 +58,8 @@ def with_position(
     blocks = [*keys, "order_block"]
     blocked = rows.withColumn("order_block", time_block() if block is None else block)
     position = F.col("rows_before") + F.row_number().over(Window.partitionBy(*blocks).orderBy(*order_by))
-    return blocked.join(_block_starts(blocked, keys), blocks).select(*rows.columns, position.alias("position"), "n_rows")
+    with_starts = blocked.join(_block_starts(blocked, keys), blocks)
+    return with_starts.select(*rows.columns, position.alias("position"), "n_rows")
 
 
 def time_at(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:

@@ -125,7 +125,10 @@ def apply_promotions(registry: DataFrame, decisions: DataFrame) -> DataFrame:
 def promote_latest(registry: DataFrame, archive_previous: bool = True) -> DataFrame:
     """Put every name's newest candidate into production without testing it."""
     contests = _contenders(registry, "version").where(F.col("candidate_version").isNotNull())
-    stages = {"candidate_stage": F.lit(PRODUCTION), "production_stage": F.lit(ARCHIVED if archive_previous else PRODUCTION)}
+    stages = {
+        "candidate_stage": F.lit(PRODUCTION),
+        "production_stage": F.lit(ARCHIVED if archive_previous else PRODUCTION),
+    }
     return apply_promotions(registry, contests.withColumns(stages))
 
 

@@ -38,9 +38,8 @@ def live_status(requests: DataFrame, readings: DataFrame) -> DataFrame:
     current = current_readings(readings.select("station", "reading_id", "last_update", *counts), first_stored)
     stations = keep_first(current.withColumn("lookup", F.lower("station")), ["lookup"], ["first_stored"])
     asked = requests_for(requests, "live", "location").withColumn("lookup", F.lower("location"))
-    return asked.join(stations, "lookup", "left").select(
-        "request_id", F.col("station").isNotNull().alias("found"), "station", *counts, F.col("last_update").alias("timestamp")
-    )
+    found, timestamp = F.col("station").isNotNull().alias("found"), F.col("last_update").alias("timestamp")
+    return asked.join(stations, "lookup", "left").select("request_id", found, "station", *counts, timestamp)
 
 
 def station_history(requests: DataFrame, hours: DataFrame, length: int = 12) -> DataFrame:
@@ -66,7 +65,9 @@ def coerce_rows(requests: DataFrame) -> DataFrame:
     )
 
 
-def answer_forecasts(requests: DataFrame, models: DataFrame, config: ForecasterConfig = ForecasterConfig()) -> DataFrame:
+def answer_forecasts(
+    requests: DataFrame, models: DataFrame, config: ForecasterConfig = ForecasterConfig()
+) -> DataFrame:
     """Per forecast request: its ``status``, unrounded ``outputs`` and the ``features`` of its newest row.
 
     Rows are taken in the order sent, whatever their times say.

@@ -13,6 +13,9 @@ from dockcast.schemas import POOLED, POOLED_ORDER, STATION_TIME
 
 TRAIN = "train"
 TEST = "test"
+VALIDATION = "validation"
+FIT = "fit"
+HOLDOUT = "holdout"
 
 
 def _check_ratio(ratio: float) -> None:
@@ -114,7 +117,7 @@ def holdout_split(
         ranking = Ranking(drawn, ["draw", *STATION_TIME])
         count = math.ceil(ranking.size * ratio)
         held, n_holdout, numbering = ~ranking.after(count), F.lit(count).cast("bigint"), []
-    subset = F.when(held, "holdout").otherwise("fit")
+    subset = F.when(held, HOLDOUT).otherwise(FIT)
     return drawn.select(*rows.columns, subset.alias("subset"), n_holdout.alias("n_holdout"), *numbering)
 
 
@@ -142,4 +145,4 @@ def mark_validation(samples: DataFrame, ratio: float = 0.2) -> DataFrame:
     """:func:`validation_tail` for samples that already have ``position`` and ``n_samples``."""
     _check_ratio(ratio)
     trains = F.col("position") <= F.floor(F.col("n_samples") * (1 - ratio))
-    return samples.withColumn("subset", F.when(trains, TRAIN).otherwise("validation"))
+    return samples.withColumn("subset", F.when(trains, TRAIN).otherwise(VALIDATION))

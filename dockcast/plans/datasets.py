@@ -16,11 +16,17 @@ from dockcast.runtime import checkpoint, concurrently, over_all_cores
 from dockcast.schemas import BY_STATION, STATION_HOURS, STATION_TIME
 from dockcast.sources.feeds import parse_station_feed, parse_weather_feed
 from dockcast.sources.station_csv import read_station_files, read_station_folders, write_station_folders
-from dockcast.sources.tables import Source, Table, has_data, read_table
+from dockcast.sources.tables import Source, Table, read_if_present, read_table
 
 logger = logging.getLogger(__name__)
 
 
+def _is_skipped(rows: DataFrame) -> bool:
+    if empty := rows.isEmpty():
+        logger.warning("the input has no rows, so nothing is written")
+    return empty
+
+
 def preprocess(
     spark: SparkSession, status: Source, weather: Source, output: str, run_id: str | None = None
 ) -> DataFrame:
@@ -42,9 +48,10 @@ def preprocess(
     )
     coverage = key_coverage({"has_status": status_hours, "has_weather": weather_hours}, "station")
     skipped = coverage.where(~F.col("has_weather")).select("station", F.lit("no_weather").alias("reason"))
+    combined = combine(status_hours, weather_hours)
     added, _ = concurrently(
         spark,
-        lambda: Table(spark, f"{output}/combined").append_new(combine(status_hours, weather_hours), STATION_TIME, run_id),
+        lambda: Table(spark, f"{output}/combined").append_new(combined, STATION_TIME, run_id),
         lambda: Table(spark, f"{output}/skipped_stations", "json").replace(skipped, run_id),
     )
     return added
@@ -85,10 +92,7 @@ def compact_table(spark: SparkSession, table: str) -> DataFrame:
 def merge_station_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Pool a folder of ``<station>.csv`` files into one CSV dataset. Without rows, nothing is written."""
     rows = nan_to_null(read_station_files(spark, folder))
-    if rows.isEmpty():
-        logger.warning("%s holds no rows, so nothing is written", folder)
-        return rows
-    return Table(spark, output, "csv").replace(rows).fillna("", "station")
+    return rows if _is_skipped(rows) else Table(spark, output, "csv").replace(rows).fillna("", "station")
 
 
 def export_station_csv(spark: SparkSession, hours: Source, folder: str) -> DataFrame:
@@ -97,11 +101,9 @@ def export_station_csv(spark: SparkSession, hours: Source, folder: str) -> DataF
     return read_station_folders(spark, folder)
 
 
-def _rows_to_split(spark: SparkSession, hours: Source) -> tuple[DataFrame, bool]:
-    rows = read_table(spark, hours) if has_data(spark, hours) else spark.createDataFrame([], STATION_HOURS).limit(0)
-    if skip := rows.isEmpty():
-        logger.warning("there are no rows to split, so nothing is written")
-    return rows, skip
+def _hours_if_present(spark: SparkSession, hours: Source) -> DataFrame:
+    rows = read_if_present(spark, hours)
+    return spark.createDataFrame([], STATION_HOURS).limit(0) if rows is None else rows
 
 
 def split_dataset(
@@ -112,6 +114,7 @@ def split_dataset(
     ratio: float = 0.1,
     min_test: int = 1,
     oldest: bool = False,
+    skip_empty: bool = True,
     run_id: str | None = None,
 ) -> DataFrame:
     """Split by time into train and test datasets, stored in time order. A missing or empty input is skipped.
@@ -119,14 +122,15 @@ def split_dataset(
     The two datasets are the partitions ``split=train`` and ``split=test`` of one table, so they are written
     in one pass and replaced together.
     """
-    rows, skip = _rows_to_split(spark, hours)
-    keys = keys_for(pooled)
+    rows, keys = _hours_if_present(spark, hours), keys_for(pooled)
     ordered = ordered_split(rows, keys, ratio, min_test, oldest).sortWithinPartitions("split", *keys, "position")
-    return ordered if skip else Table(spark, output).replace(ordered, run_id, partition_by=["split"])
+    if skip_empty and _is_skipped(rows):
+        return ordered
+    return Table(spark, output).replace(ordered, run_id, partition_by=["split"])
 
 
 def split_dataset_approx(spark: SparkSession, hours: Source, output: str, ratio: float = 0.1) -> DataFrame:
     """Split all stations at an estimated hour, without sorting or shuffling them."""
-    rows, skip = _rows_to_split(spark, hours)
+    rows = _hours_if_present(spark, hours)
     labelled = approx_time_split(rows, ratio)
-    return labelled if skip else Table(spark, output).replace(labelled, partition_by=["split"])
+    return labelled if _is_skipped(rows) else Table(spark, output).replace(labelled, partition_by=["split"])

@@ -1,6 +1,7 @@
 """Jobs that bring the two feeds into the raw tables."""
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,31 +120,33 @@ def fetch_weather(
     return Table(spark, answers).append_numbered(fetched.withColumn("fetched_at", F.current_timestamp()), "fetch_id")
 
 
-def backfill_hourly_status(
-    spark: SparkSession, polls: Source, raw: str, hourly: str, days_per_commit: int = 7
-) -> DataFrame:
-    """Catch up on daily runs of ingest and hourly resampling, going on after the last finished day.
+def _catch_up(polls: DataFrame, raw: Table, hourly: Table, first_day: date, last_day: date) -> None:
+    """The runs of several days in one pass.
 
     A daily run never revises an hour, so an hour holds the readings of the first day that had any for it.
-    That lets several days be computed in one pass, with the result of running them one by one.
     """
-    raw_table, hourly_table = Table(spark, raw), Table(spark, hourly)
+    label, in_run = f"{_THROUGH}{last_day}", F.col("stored_on").between(first_day, last_day)
+    elements = parse_station_feed(over_all_cores(polls.where(in_run)))
+    readings = first_feed_readings(elements, ["stored_on", "poll_id", "element"])
+    if raw.exists():
+        readings = checkpoint(readings)
+        readings = unseen_readings(readings, same_days(raw.read(), readings))
+    raw.append(readings, label)
+    by_day = hourly_status(raw.read().where(in_run), ["station", "stored_on"])
+    hours = keep_first(by_day, STATION_TIME, ["stored_on"])
+    hourly.append_new(hours.select(*STATION_TIME, "stored_on", "n_readings", *STATUS_MEASURES), STATION_TIME, label)
+
+
+def backfill_hourly_status(
+    spark: SparkSession, polls: Source, raw: str, hourly: str, days_per_commit: int = 7
+) -> DataFrame:
+    """Catch up on daily runs of ingest and hourly resampling, going on after the last finished day."""
+    hourly_table = Table(spark, hourly)
+    finished = [label.removeprefix(_THROUGH) for label in hourly_table.labels() if label.startswith(_THROUGH)]
     dated = read_table(spark, polls).withColumn("stored_on", utc_day("polled_at"))
-    done = [date.fromisoformat(label.removeprefix(_THROUGH)) for label in hourly_table.labels() if _THROUGH in label]
-    due = dated.where(F.col("stored_on") > max(done)) if done else dated
+    due = dated.where(F.col("stored_on") > date.fromisoformat(max(finished))) if finished else dated
     days = sorted(row.stored_on for row in due.select("stored_on").distinct().collect())
-    if not days and not hourly_table.exists():
-        days = [date(1970, 1, 1)]
-
-    for start in range(0, len(days), days_per_commit):
-        run = days[start : start + days_per_commit]
-        label = f"{_THROUGH}{run[-1]}"
-        elements = parse_station_feed(over_all_cores(dated.where(F.col("stored_on").between(run[0], run[-1]))))
-        readings = first_feed_readings(elements, ["stored_on", "poll_id", "element"])
-        if raw_table.exists():
-            readings = checkpoint(readings)
-            readings = unseen_readings(readings, same_days(raw_table.read(), readings))
-        by_day = hourly_status(raw_table.append(readings, label), ["station", "stored_on"])
-        hours = keep_first(by_day, STATION_TIME, ["stored_on"])
-        hourly_table.append_new(hours.select(*STATION_TIME, "stored_on", "n_readings", *STATUS_MEASURES), STATION_TIME, label)
+    # Without any poll, an empty run still creates the tables.
+    for run in batched(days if days or finished else [date(1970, 1, 1)], days_per_commit):
+        _catch_up(dated, Table(spark, raw), hourly_table, run[0], run[-1])
     return hourly_table.read()

@@ -9,17 +9,20 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from dockcast.runtime import concurrently
+from dockcast.runtime import concurrently, scratch_folder
 from dockcast.sources.tables import Table, load
 
 RUN_ID = "dry-run"
 COPIED = "copied"
 
 
-def working_copies(spark: SparkSession, data_dir: str, paths: dict[str, str]) -> None:
-    """Start a table at each path as a copy of the service table that it maps to."""
+def working_copy(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
+    """Start a table, in a new scratch folder or at ``path``, as a copy of a service table; return its path."""
+    table = Table(spark, path or scratch_folder(spark))
+    table.replace(load(spark, data_dir, name), COPIED)
+    return table.path
 
-    def copy(path: str, name: str) -> None:
-        Table(spark, path).replace(load(spark, data_dir, name), COPIED)
 
-    concurrently(spark, *[partial(copy, path, name) for path, name in paths.items()])
+def working_copies(spark: SparkSession, data_dir: str, paths: dict[str, str]) -> None:
+    """Start a table at each path as a copy of the service table that it maps to."""
+    concurrently(spark, *[partial(working_copy, spark, data_dir, name, path) for path, name in paths.items()])

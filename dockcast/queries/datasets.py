@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockcast.operators import merging, resample
 from dockcast.operators.columns import nan_to_null
 from dockcast.plans import datasets
-from dockcast.queries import COPIED, working_copies
+from dockcast.queries import COPIED, working_copy
 from dockcast.runtime import scratch_folder
 from dockcast.schemas import PRODUCTION, STATION_TIME
 from dockcast.sources.tables import Table, load
@@ -30,11 +30,11 @@ def combine_status_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table after the raw readings have been added to it; ``added`` marks the new hours."""
     work = scratch_folder(spark)
-    working_copies(spark, data_dir, {f"{work}/combined": "station_hours"})
+    combined = Table(spark, working_copy(spark, data_dir, "station_hours", f"{work}/combined"))
     status, weather = load(spark, data_dir, "status_readings"), load(spark, data_dir, "weather_readings")
     added = datasets.preprocess(spark, status, weather, work)
-    stored = Table(spark, f"{work}/combined").read(COPIED)
-    return merging.pool(nan_to_null(stored).withColumn("added", F.lit(False)), added.withColumn("added", F.lit(True)))
+    stored = nan_to_null(combined.read(COPIED))
+    return merging.pool(stored.withColumn("added", F.lit(False)), added.withColumn("added", F.lit(True)))
 
 
 def union_keep_stored(spark: SparkSession, data_dir: str) -> DataFrame:

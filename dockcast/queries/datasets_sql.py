@@ -33,7 +33,8 @@ FROM ({timed_weather(readings)}) GROUP BY 1, 2
 
 
 def combined(status: str, weather: str) -> str:
-    return f"SELECT station, timestamp, {each('{0}', MEASURES)} FROM ({status}) JOIN ({weather}) USING (station, timestamp)"
+    measures = ", ".join(MEASURES)
+    return f"SELECT station, timestamp, {measures} FROM ({status}) JOIN ({weather}) USING (station, timestamp)"
 
 
 HOURLY_STATUS = hourly_means("status_readings")

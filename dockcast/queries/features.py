@@ -59,7 +59,8 @@ def holdout_split_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's cross-validation fold within its station and within all rows."""
     pooled = splits.assign_folds(_hours(spark, data_dir), POOLED, name="pooled_fold")
-    return splits.assign_folds(pooled, BY_STATION, name="station_fold").select(*STATION_TIME, "station_fold", "pooled_fold")
+    both = splits.assign_folds(pooled, BY_STATION, name="station_fold")
+    return both.select(*STATION_TIME, "station_fold", "pooled_fold")
 
 
 def require_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def impute_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
     config, dataset = RegressorConfig(), splits.time_split(_hours(spark, data_dir), BY_STATION)
     learnt = scaling.learn_scaling(splits.side(dataset, splits.TRAIN), BY_STATION, config.features)
     filled = scaling.impute(dataset, learnt, BY_STATION, config.features)
-    return filled.select(*STATION_TIME, "split", *config.features, present(config.target).alias(config.target), "n_filled")
+    target = present(config.target).alias(config.target)
+    return filled.select(*STATION_TIME, "split", *config.features, target, "n_filled")
 
 
 def standardize_by_station(spark: SparkSession, data_dir: str) -> DataFrame:

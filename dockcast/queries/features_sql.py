@@ -41,7 +41,8 @@ FROM samples
 """
 
 LATEST_WINDOWS = f"""
-SELECT station, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp, list({_INPUTS} ORDER BY timestamp) AS x
+SELECT station, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
+       list({_INPUTS} ORDER BY timestamp) AS x
 FROM (SELECT * FROM ({HOURS}) QUALIFY row_number() OVER (PARTITION BY station ORDER BY timestamp DESC) <= 12)
 GROUP BY station HAVING count(*) = 12
 """

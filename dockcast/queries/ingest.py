@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.operators import readings
 from dockcast.operators.readings import READING_FIELDS
 from dockcast.plans import ingest
-from dockcast.queries import working_copies
+from dockcast.queries import working_copy
 from dockcast.runtime import over_all_cores, scratch_folder
 from dockcast.schemas import STATION_TIME, WEATHER_MEASURES
 from dockcast.sources import feeds
@@ -17,7 +17,9 @@ def parse_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per station in each distinct, readable poll."""
     polls = load(spark, data_dir, "station_polls").select("poll_id", "http_status", "payload")
     parsed = feeds.parse_station_feed(polls.dropDuplicates(["poll_id"]))
-    return parsed.select("poll_id", "element", "station", "number", "address", *READING_FIELDS, "updated_at", "timestamp")
+    return parsed.select(
+        "poll_id", "element", "station", "number", "address", *READING_FIELDS, "updated_at", "timestamp"
+    )
 
 
 def parse_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,23 +30,22 @@ def parse_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the polls add to the raw status table."""
-    work = scratch_folder(spark)
-    working_copies(spark, data_dir, {f"{work}/status": "status_readings"})
-    added = ingest.ingest_station_feed(spark, load(spark, data_dir, "station_polls"), f"{work}/status", f"{work}/rejected")
+    polls, table = load(spark, data_dir, "station_polls"), working_copy(spark, data_dir, "status_readings")
+    added = ingest.ingest_station_feed(spark, polls, table, rejected=scratch_folder(spark))
     return added.select(*STATION_TIME, *READING_FIELDS)
 
 
 def ingest_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts that the weather answers add to the raw weather table."""
-    work = scratch_folder(spark)
-    working_copies(spark, data_dir, {f"{work}/weather": "weather_readings"})
-    added = ingest.ingest_weather_feed(spark, load(spark, data_dir, "weather_polls"), f"{work}/weather", f"{work}/rejected")
+    answers, table = load(spark, data_dir, "weather_polls"), working_copy(spark, data_dir, "weather_readings")
+    added = ingest.ingest_weather_feed(spark, answers, table, rejected=scratch_folder(spark))
     return added.select(*STATION_TIME, *WEATHER_MEASURES)
 
 
 def ingest_evolving_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that end up as columns when the station feed is stored without a fixed schema."""
-    return field_usage(ingest.ingest_evolving_feed(spark, load(spark, data_dir, "station_polls"), scratch_folder(spark)))
+    polls = load(spark, data_dir, "station_polls")
+    return field_usage(ingest.ingest_evolving_feed(spark, polls, scratch_folder(spark)))
 
 
 def backfill_daily_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from dockcast.sources.feeds import STATION_INTEGERS, WEATHER_FIELDS
 
 
 def _number(json: str, path: str) -> str:
-    return f"CASE WHEN json_type({json}, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract({json}, {path})::DOUBLE END"
+    is_number = f"json_type({json}, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN json_extract({json}, {path})::DOUBLE END"
 
 
 _READING = f"station, timestamp, {each('{0}', READING_FIELDS)}"
@@ -34,8 +35,9 @@ QUALIFY row_number() OVER (PARTITION BY station, timestamp ORDER BY poll_id, ele
 
 ADDED_READINGS = f"""
 SELECT * FROM ({FIRST_READINGS}) fresh
-WHERE NOT EXISTS (SELECT 1 FROM status_readings stored
-                  WHERE stored.station = fresh.station AND floor(stored.last_update / 1000) = floor(fresh.last_update / 1000))
+WHERE NOT EXISTS (
+    SELECT 1 FROM status_readings stored
+    WHERE stored.station = fresh.station AND floor(stored.last_update / 1000) = floor(fresh.last_update / 1000))
 """
 
 _WEATHER_VALUES = ", ".join(
@@ -53,7 +55,8 @@ FROM entries
 """
 
 FIRST_FORECASTS = f"""
-SELECT station, timestamp, fetch_id, {each("{0}", WEATHER_MEASURES)} FROM ({WEATHER_ENTRIES}) WHERE timestamp IS NOT NULL
+SELECT station, timestamp, fetch_id, {each("{0}", WEATHER_MEASURES)}
+FROM ({WEATHER_ENTRIES}) WHERE timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station, timestamp ORDER BY fetch_id, element) = 1
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockcast.operators import registry, regressors, scoring
 from dockcast.operators.splits import TRAIN, side, time_split, train_and_test
 from dockcast.plans import keys_for, models
-from dockcast.queries import RUN_ID, working_copies
+from dockcast.queries import RUN_ID, working_copy
 from dockcast.runtime import concurrently, scratch_folder
 from dockcast.schemas import BY_STATION, POOLED, REGRESSOR_WEIGHTS
 from dockcast.sources.tables import load
@@ -20,15 +20,9 @@ def _test_rows(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> Dat
     return train_and_test(load(spark, data_dir, "station_hours"), keys)[1]
 
 
-def _copy(spark: SparkSession, data_dir: str, name: str) -> str:
-    path = scratch_folder(spark)
-    working_copies(spark, data_dir, {path: name})
-    return path
-
-
 def _fit(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> DataFrame:
     dataset = time_split(load(spark, data_dir, "station_hours"), keys)
-    fitted = regressors.fit_regressors(side(dataset, TRAIN), keys).drop("hidden", "learning_rate")
+    fitted = regressors.fit_regressors(side(dataset, TRAIN), keys)
     return scoring.with_split_errors(fitted, dataset, keys)
 
 
@@ -50,7 +44,7 @@ def grid_search_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str, pooled: bool) -> DataFrame:
     work, train = scratch_folder(spark), _train_rows(spark, data_dir, keys_for(pooled))
-    versions = _copy(spark, data_dir, "model_versions")
+    versions = working_copy(spark, data_dir, "model_versions")
     trained = models.train_models(spark, train, versions, f"{work}/runs", f"{work}/trained", RUN_ID, pooled)
     summary = ["name", "version", "n_fit", "n_holdout", "hidden", "learning_rate", "train_r2", "holdout_r2"]
     return trained.select(*summary, *REGRESSOR_WEIGHTS)
@@ -68,11 +62,12 @@ def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest version of every model in each stage."""
-    return registry.latest_versions(load(spark, data_dir, "model_versions").select("name", "stage", "version", "run_id"))
+    versions = load(spark, data_dir, "model_versions")
+    return registry.latest_versions(versions.select("name", "stage", "version", "run_id"))
 
 
 def _promote(spark: SparkSession, data_dir: str, pooled: bool) -> DataFrame:
-    test, versions = _test_rows(spark, data_dir, keys_for(pooled)), _copy(spark, data_dir, "model_versions")
+    test, versions = _test_rows(spark, data_dir, keys_for(pooled)), working_copy(spark, data_dir, "model_versions")
     return models.promote_models(spark, test, versions, scratch_folder(spark), RUN_ID, pooled)
 
 
@@ -90,10 +85,12 @@ def promote_latest_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's stage after an untested promotion, with and without archiving."""
 
     def stages(name: str, archive: bool) -> DataFrame:
-        promoted = models.promote_unchecked(spark, _copy(spark, data_dir, "model_versions"), archive)
+        promoted = models.promote_unchecked(spark, working_copy(spark, data_dir, "model_versions"), archive)
         return promoted.select("name", "version", F.col("stage").alias(name))
 
-    keeping, archiving = concurrently(spark, lambda: stages("stage_keeping", False), lambda: stages("stage_archiving", True))
+    keeping, archiving = concurrently(
+        spark, lambda: stages("stage_keeping", False), lambda: stages("stage_archiving", True)
+    )
     stored = load(spark, data_dir, "model_versions").select("name", "version", F.col("stage").alias("old_stage"))
     return stored.join(keeping, ["name", "version"]).join(archiving, ["name", "version"])
 
@@ -101,12 +98,13 @@ def promote_latest_unchecked(spark: SparkSession, data_dir: str) -> DataFrame:
 def drain_model_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's stage once all candidates that can be decided have been."""
     tests = [_test_rows(spark, data_dir, keys) for keys in (BY_STATION, POOLED)]
-    return models.drain_registry(spark, *tests, _copy(spark, data_dir, "model_versions"))
+    return models.drain_registry(spark, *tests, working_copy(spark, data_dir, "model_versions"))
 
 
 def _predict(spark: SparkSession, data_dir: str, pooled: bool) -> DataFrame:
-    test, log = _test_rows(spark, data_dir, keys_for(pooled)), _copy(spark, data_dir, "prediction_log")
-    logged = models.predict(spark, test, load(spark, data_dir, "model_versions"), log, scratch_folder(spark), RUN_ID, pooled)
+    test, log = _test_rows(spark, data_dir, keys_for(pooled)), working_copy(spark, data_dir, "prediction_log")
+    versions = load(spark, data_dir, "model_versions")
+    logged = models.predict(spark, test, versions, log, scratch_folder(spark), RUN_ID, pooled)
     observed_at = F.col("observed_at").alias("timestamp")
     return logged.select("station", observed_at, "model_name", "model_version", "predicted_value", "actual_value")
 

@@ -10,7 +10,8 @@ _LATEST_MODELS = """
 SELECT *, coalesce(
     len(means) = 8 AND len(scales) = 8 AND len(w1) = len(b1) AND len(w1) = len(w2) AND NOT list_contains(scales, 0)
     AND len([unit FOR unit IN w1 IF len(unit) = 8]) = len(w1)
-    AND len([v FOR v IN means || scales || flatten(w1) || b1 || w2 || [b2] IF v IS NULL OR isnan(v)]) = 0, false) AS loads
+    AND len([v FOR v IN means || scales || flatten(w1) || b1 || w2 || [b2] IF v IS NULL OR isnan(v)]) = 0,
+    false) AS loads
 FROM model_versions QUALIFY version = max(version) OVER (PARTITION BY name, stage)
 """
 _PRODUCTION = f"SELECT * FROM ({_LATEST_MODELS}) WHERE stage = 'Production'"
@@ -22,8 +23,8 @@ _POOLED_TEST = f"SELECT *, 'merged_model' AS name FROM ({POOLED_SPLIT}) WHERE sp
 
 def _predictions(test: str) -> str:
     return f"""
-SELECT station, timestamp, name AS model_name, version AS model_version, {prediction("model", "hours")} AS predicted_value,
-       available_bikes AS actual_value
+SELECT station, timestamp, name AS model_name, version AS model_version,
+       {prediction("model", "hours")} AS predicted_value, available_bikes AS actual_value
 FROM ({test}) hours JOIN ({_PRODUCTION}) model USING (name) WHERE loads
 """
 
@@ -89,6 +90,7 @@ WITH errors AS (
     LEFT JOIN ({_PRODUCTION}) pooled ON pooled.name = 'merged_model' WHERE available_bikes IS NOT NULL)
 SELECT station, count(*) AS n_test, avg(abs(own_miss)) AS station_mae, avg(own_miss ** 2) AS station_mse,
        avg(abs(pooled_miss)) AS pooled_mae, avg(pooled_miss ** 2) AS pooled_mse,
-       CASE WHEN station_mse < coalesce(pooled_mse, 'Infinity') THEN 'station' WHEN pooled_mse IS NOT NULL THEN 'pooled' END AS better
+       CASE WHEN station_mse < coalesce(pooled_mse, 'Infinity') THEN 'station'
+            WHEN pooled_mse IS NOT NULL THEN 'pooled' END AS better
 FROM errors GROUP BY station
 """

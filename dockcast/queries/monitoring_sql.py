@@ -45,8 +45,8 @@ FROM ({_LOG}) WHERE model_name = 'merged_model' AND actual_value IS NOT NULL
 """
 
 LATEST_PREDICTIONS = f"""
-SELECT model_name, model_name <> 'merged_model' AS is_station_model, prediction_id, timestamp, predicted_value, actual_value,
-       cardinality(features)::INTEGER AS n_features,
+SELECT model_name, model_name <> 'merged_model' AS is_station_model, prediction_id, timestamp,
+       predicted_value, actual_value, cardinality(features)::INTEGER AS n_features,
        row_number() OVER (ORDER BY timestamp DESC, prediction_id DESC) = 1 AS latest_overall
 FROM ({_LOG}) QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY timestamp DESC, prediction_id DESC) = 1
 """

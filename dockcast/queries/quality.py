@@ -8,7 +8,7 @@ from dockcast.operators.distributions import compare_distributions
 from dockcast.operators.groups import attach
 from dockcast.operators.merging import pool
 from dockcast.plans import quality
-from dockcast.queries import working_copies
+from dockcast.queries import working_copy
 from dockcast.runtime import scratch_folder
 from dockcast.schemas import BY_STATION, POOLED
 from dockcast.sources.tables import Table, load
@@ -30,13 +30,15 @@ def validation_reports_by_station(spark: SparkSession, data_dir: str) -> DataFra
 
 def validation_report_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard rules' results over all stations, read back from the JSON report."""
-    report = quality.validation_report(spark, load(spark, data_dir, "station_hours"), scratch_folder(spark), pooled=True)
+    hours = load(spark, data_dir, "station_hours")
+    report = quality.validation_report(spark, hours, scratch_folder(spark), pooled=True)
     return validation.rule_results(report, POOLED)
 
 
 def run_stored_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored suite's outcome for every station."""
-    return validation.run_suites(load(spark, data_dir, "station_hours"), BY_STATION, load(spark, data_dir, "suite_rules"))
+    hours, rules = load(spark, data_dir, "station_hours"), load(spark, data_dir, "suite_rules")
+    return validation.run_suites(hours, BY_STATION, rules)
 
 
 def ks_test_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def column_drift_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_drift_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitting drift test per measure over all stations, read back from the JSON report."""
-    return quality.drift_report(spark, *_sides(spark, data_dir), scratch_folder(spark), pooled=True).select(F.inline("columns"))
+    report = quality.drift_report(spark, *_sides(spark, data_dir), scratch_folder(spark), pooled=True)
+    return report.select(F.inline("columns"))
 
 
 def drift_reports_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +104,17 @@ def logged_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gate(spark: SparkSession, data_dir: str, pooled: bool) -> tuple[DataFrame, DataFrame]:
-    work = scratch_folder(spark)
-    working_copies(spark, data_dir, {f"{work}/baseline": "baseline_hours"})
-    verdicts = quality.run_gate(spark, f"{work}/baseline", load(spark, data_dir, "station_hours"), f"{work}/verdicts", pooled)
-    return verdicts, Table(spark, f"{work}/baseline").read()
+    baseline, current = working_copy(spark, data_dir, "baseline_hours"), load(spark, data_dir, "station_hours")
+    verdicts = quality.run_gate(spark, baseline, current, scratch_folder(spark), pooled)
+    return verdicts, Table(spark, baseline).read()
 
 
 def quality_gate_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's gate verdict, and the size and age of its baseline afterwards."""
     verdicts, baseline = _gate(spark, data_dir, pooled=False)
-    sizes = baseline.groupBy("station").agg(F.count("*").alias("baseline_rows"), F.max("timestamp").alias("baseline_newest"))
+    sizes = baseline.groupBy("station").agg(
+        F.count("*").alias("baseline_rows"), F.max("timestamp").alias("baseline_newest")
+    )
     return attach(verdicts, sizes, BY_STATION)
 
 

@@ -11,7 +11,8 @@ def _rule_results(station: str) -> str:
 WITH counted AS (
     SELECT {station} AS station, count(*) AS n, n - count(available_bikes) AS missing,
            count(*) FILTER (available_bikes NOT BETWEEN 0 AND 50) AS outside,
-           list(available_bikes ORDER BY timestamp, hours.station) FILTER (available_bikes NOT BETWEEN 0 AND 50) AS offenders
+           list(available_bikes ORDER BY timestamp, hours.station)
+               FILTER (available_bikes NOT BETWEEN 0 AND 50) AS offenders
     FROM ({HOURS}) hours GROUP BY 1),
 results(station, expectation_type, column_name, success, element_count, missing_count, missing_percent,
         unexpected_count, unexpected_percent, unexpected_percent_total, partial_unexpected_list) AS (
@@ -38,12 +39,14 @@ broken AS (
 outcomes AS (
     SELECT station, suite, rule_id, broken.station IS NULL AND CASE
         WHEN expectation_type = 'between' THEN is_numeric
-        WHEN expectation_type IN ('column_exists', 'not_null') THEN is_numeric OR column_name IN ('station', 'timestamp')
+        WHEN expectation_type IN ('column_exists', 'not_null')
+            THEN is_numeric OR column_name IN ('station', 'timestamp')
         ELSE false END AS holds
     FROM (SELECT station, unnest((SELECT list(rule_id) FROM rules)) AS rule_id FROM station_hours GROUP BY station)
     JOIN rules USING (rule_id) LEFT JOIN broken USING (station, rule_id))
-SELECT station, suite, count(*) AS evaluated, count(*) FILTER (holds) AS successful, evaluated - successful AS unsuccessful,
-       100 * successful / evaluated AS success_percent, unsuccessful = 0 AS success,
+SELECT station, suite, count(*) AS evaluated, count(*) FILTER (holds) AS successful,
+       evaluated - successful AS unsuccessful, 100 * successful / evaluated AS success_percent,
+       unsuccessful = 0 AS success,
        coalesce(list(rule_id ORDER BY rule_id) FILTER (NOT holds), []) AS failed_rule_ids
 FROM outcomes GROUP BY station, suite
 """
@@ -61,7 +64,8 @@ sizes AS (
            greatest(0.001, stddev_pop(value) FILTER (old)) AS spread
     FROM sides GROUP BY ALL HAVING n_baseline > 0 AND n_current > 0),
 shares AS (
-    SELECT station, column_name, value, count(*) FILTER (old) / n_baseline AS p, count(*) FILTER (NOT old) / n_current AS q
+    SELECT station, column_name, value,
+           count(*) FILTER (old) / n_baseline AS p, count(*) FILTER (NOT old) / n_current AS q
     FROM sides JOIN sizes USING (station, column_name) GROUP BY station, column_name, value, n_baseline, n_current),
 steps AS (
     SELECT *, abs(sum(p - q) OVER rising) * (lead(value) OVER rising - value) AS area,

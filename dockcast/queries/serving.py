@@ -47,4 +47,6 @@ def station_forecast_board(spark: SparkSession, data_dir: str, current_hour: int
 
 def match_folded_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the feed's station names meet the directory and the forecasters."""
-    return serving.match_folded_names(*_tables(spark, data_dir, "status_readings", "station_directory", "sequence_models"))
+    return serving.match_folded_names(
+        *_tables(spark, data_dir, "status_readings", "station_directory", "sequence_models")
+    )

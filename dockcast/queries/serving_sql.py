@@ -29,13 +29,16 @@ FROM api_requests LEFT JOIN histories ON location = station WHERE route = 'histo
 
 _CELL = r"""
 CASE WHEN NOT well_formed THEN NULL WHEN coalesce(cells[{0}], '') = '' THEN 0
-     WHEN regexp_full_match(cells[{0}], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(cells[{0}] AS DOUBLE))
+     WHEN regexp_full_match(cells[{0}], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+          AND isfinite(try_cast(cells[{0}] AS DOUBLE))
      THEN try_cast(cells[{0}] AS DOUBLE) END AS {1}"""
 TYPED_REQUEST_ROWS = rf"""
 WITH entries AS (
     SELECT request_id, generate_subscripts(data, 1)::INTEGER AS position, unnest(data) AS entry
     FROM (SELECT DISTINCT request_id, data FROM api_requests WHERE route = 'predict')),
-trimmed AS (SELECT *, [trim(cell, ' ') FOR cell IN entry] AS cells, coalesce(len(entry) = 10, false) AS well_formed FROM entries)
+trimmed AS (
+    SELECT *, [trim(cell, ' ') FOR cell IN entry] AS cells, coalesce(len(entry) = 10, false) AS well_formed
+    FROM entries)
 SELECT request_id, position, well_formed,
        CASE WHEN well_formed AND regexp_full_match(cells[1], '\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d')
             THEN timezone('UTC', try_strptime(cells[1], '%Y-%m-%d %H:%M:%S')) END AS timestamp,
@@ -44,8 +47,8 @@ FROM trimmed
 """
 
 MAP_ANSWERS = f"""
-SELECT request_id, entry_id IS NOT NULL AS found, entry_id, coalesce(nullif(name, ''), entries.location) AS display_name,
-       {folded("display_name")} AS lookup_name
+SELECT request_id, entry_id IS NOT NULL AS found, entry_id,
+       coalesce(nullif(name, ''), entries.location) AS display_name, {folded("display_name")} AS lookup_name
 FROM api_requests asked LEFT JOIN station_directory entries
   ON {present("asked.latitude")} = entries.latitude AND {present("asked.longitude")} = entries.longitude
 WHERE route = 'map' QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY entry_id) = 1

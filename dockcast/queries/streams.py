@@ -69,7 +69,9 @@ def stream_score_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of predictions made as the hourly rows arrive."""
     hours = _replayed(spark, data_dir, "station_hours")
     log = _final_table(spark, models.stream_scores, hours, f"{data_dir}/model_versions.parquet")
-    return log.select("station", F.col("observed_at").alias("timestamp"), "model_version", "predicted_value", "actual_value")
+    return log.select(
+        "station", F.col("observed_at").alias("timestamp"), "model_version", "predicted_value", "actual_value"
+    )
 
 
 def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,10 @@ def _with_body(answers: DataFrame, schema: str, value_by_value: Column) -> DataF
     # The closing field is only reached if the payload is exactly one JSON value.
     enclosed = F.concat(F.lit('{"body":'), _answered(), F.lit(',"whole":true}'))
     parsed = F.from_json(enclosed, f"body {schema}, whole boolean, misfit string", _STRICT_JSON)
-    fits = F.col("whole") & F.col("misfit").isNull()
+    body = F.when(F.col("whole") & F.col("misfit").isNull(), F.col("body")).otherwise(value_by_value)
     # A generator keeps later filters from being pushed into repeated copies of the parse.
     read = answers.select("*", F.inline(F.array(parsed)))
-    return read.withColumn("body", F.when(fits, F.col("body")).otherwise(value_by_value)).drop("payload", "whole", "misfit")
+    return read.withColumn("body", body).drop("payload", "whole", "misfit")
 
 
 def _problem(entries: Column) -> Column:
@@ -96,7 +96,8 @@ def station_elements() -> Column:
 def parse_station_feed(polls: DataFrame, keep_failed: bool = False) -> DataFrame:
     """One typed row per element of each poll's array, with the poll's other columns."""
     one_by_one = F.transform(station_elements(), lambda text: F.from_json(text, STATION_ELEMENT))
-    elements = _explode(_with_body(polls, f"array<{STATION_ELEMENT}>", one_by_one), F.col("body"), "fields", keep_failed)
+    parsed = _with_body(polls, f"array<{STATION_ELEMENT}>", one_by_one)
+    elements = _explode(parsed, F.col("body"), "fields", keep_failed)
     flat = flatten_struct(elements.select("*", "fields.*"), "position")
     typed = conform_columns(flat, drop=["body", "fields"], rename={"name": "station"}).withColumns(
         {field: _whole(F.col(field)) for field in STATION_INTEGERS}
@@ -112,6 +113,7 @@ def parse_weather_feed(answers: DataFrame, keep_failed: bool = False) -> DataFra
     parsed = _with_body(answers, _weather_payload("double"), one_by_one)
     entries = _explode(parsed, F.col("body.hourly.time"), "time_text", keep_failed)
     measures = {
-        measure: finite(F.get(f"body.hourly.{field}", F.col("element") - 1)) for measure, field in WEATHER_FIELDS.items()
+        measure: finite(F.get(f"body.hourly.{field}", F.col("element") - 1))
+        for measure, field in WEATHER_FIELDS.items()
     }
     return entries.withColumns({"timestamp": parse_time("time_text", [MINUTE_FORMAT]), **measures}).drop("body")

@@ -17,6 +17,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._folder)
 
+    def create(self) -> None:
+        self._system.mkdirs(self._folder)
+
     def names(self) -> list[str]:
         """The names of its files and subfolders, sorted."""
         if not self.exists():

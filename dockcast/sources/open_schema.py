@@ -53,8 +53,8 @@ def flatten_all_fields(polls: DataFrame, stored: StructType | None = None) -> Da
     """One row per element: ``poll_id`` and a column per field, named as in the ``stored`` schema if there."""
     # Reversed, so that the last value of a repeated key is the one found.
     entries = F.reverse(F.flatten(F.transform(_entries(F.col("json")), _flat_entries)))
-    elements = polls.select("poll_id", F.explode(station_elements()).alias("json")).select("poll_id", entries.alias("entries"))
-    elements = checkpoint(elements.select("poll_id", "entries.key", "entries.value"))
+    texts = polls.select("poll_id", F.explode(station_elements()).alias("json"))
+    elements = checkpoint(texts.withColumn("entries", entries).select("poll_id", "entries.key", "entries.value"))
     fields = [row[0] for row in elements.select(F.explode("key")).distinct().take(MAX_FIELDS + 1)]
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"the feed sends more than {MAX_FIELDS} distinct fields")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -194,11 +195,16 @@ def read_table(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source)
 
 
-def has_data(spark: SparkSession, source: Source) -> bool:
-    """Whether there is anything at ``source`` for :func:`read_table` to read."""
-    if isinstance(source, DataFrame) or Table(spark, source).exists():
-        return True
-    return any(not name.startswith(("_", ".", f"{COMMIT_COLUMN}=")) for name in Folder(spark, source).names())
+def read_if_present(spark: SparkSession, source: Source) -> DataFrame | None:
+    """Like :func:`read_table`, but None for a path that is missing or holds no data."""
+    try:
+        return read_table(spark, source)
+    except FileNotFoundError:
+        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

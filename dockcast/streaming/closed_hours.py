@@ -48,7 +48,8 @@ def advance_hours(open_hours: DataFrame | None, readings: DataFrame, delay_hours
     closing = hours.select(*STATION_TIME, F.min("closer").over(this_or_later).alias("closed_by"))
 
     is_closed = F.col("closed_by").isNotNull()
-    counted = rows.join(closing.hint("shuffle_hash"), list(STATION_TIME)).where(~is_closed | (F.col("reading_id") < F.col("closed_by")))
+    in_time = ~is_closed | (F.col("reading_id") < F.col("closed_by"))
+    counted = rows.join(closing.hint("shuffle_hash"), list(STATION_TIME)).where(in_time)
     merged = [merge(figure).alias(figure) for figure, merge in _MERGE.items()]
     return counted.groupBy(*STATION_TIME).agg(*merged, F.bool_or(is_closed).alias("closed"))
 

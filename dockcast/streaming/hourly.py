@@ -63,8 +63,8 @@ def stream_combine(
     Both streams feed one aggregate per station and hour, so whichever side comes first waits there for the
     other, for ever or for ``lateness``. The first weather stored for an hour stays.
     """
-    forecasts = nan_to_null(read_stream(spark, weather, WEATHER_READINGS)).withColumn("timestamp", parse_time("timestamp"))
-    timed = pool(_by_hour(spark, readings), forecasts).where(F.col("timestamp").isNotNull())
+    forecasts = read_stream(spark, weather, WEATHER_READINGS).withColumn("timestamp", parse_time("timestamp"))
+    timed = pool(_by_hour(spark, readings), nan_to_null(forecasts)).where(F.col("timestamp").isNotNull())
     hours = (
         _forget_after(timed, lateness)
         .groupBy(*STATION_TIME)
@@ -75,7 +75,8 @@ def stream_combine(
         )
     )
     complete = hours.where((F.col("n_readings") > 0) & F.col("weather").isNotNull())
-    return start_upserts(complete.select(*STATION_TIME, *STATUS_MEASURES, "weather.*"), table, STATION_TIME, progress, interval)
+    combined = complete.select(*STATION_TIME, *STATUS_MEASURES, "weather.*")
+    return start_upserts(combined, table, STATION_TIME, progress, interval)
 
 
 def stream_live_status(

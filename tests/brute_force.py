@@ -142,7 +142,9 @@ def column_drift(baseline: list[dict], current: list[dict], small_sample: int =
 
 def per_station(compare, baseline: list[dict], current: list[dict], **options) -> list[dict]:
     old, new = by_station(baseline), by_station(current)
-    return [{"station": name} | row for name in old.keys() & new.keys() for row in compare(old[name], new[name], **options)]
+    return [
+        {"station": name} | row for name in old.keys() & new.keys() for row in compare(old[name], new[name], **options)
+    ]
 
 
 def is_valid(rows: list[dict]) -> bool:
@@ -151,9 +153,13 @@ def is_valid(rows: list[dict]) -> bool:
 
 def gate(baseline: list[dict], current: list[dict], small_sample: int = 1000) -> dict:
     if not current:
-        return dict.fromkeys(["valid", "tested_columns", "drifted_columns", "ks_failed_columns"]) | {"verdict": "skipped"}
+        return dict.fromkeys(
+            ["valid", "tested_columns", "drifted_columns", "ks_failed_columns"]
+        ) | {"verdict": "skipped"}
     tests = column_drift(baseline, current, small_sample)
-    drifted, failed = sum(test["drifted"] for test in tests), sum(test["failed"] for test in ks_tests(baseline, current))
+    drifted, failed = sum(test["drifted"] for test in tests), sum(
+        test["failed"] for test in ks_tests(baseline, current)
+    )
     reasons = {"validation": not is_valid(current), "drift": drifted and 2 * drifted >= len(tests), "ks": failed}
     verdict = next((reason for reason, applies in reasons.items() if applies), "passed")
     counts = {"tested_columns": len(tests), "drifted_columns": drifted, "ks_failed_columns": failed}

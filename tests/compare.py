@@ -33,12 +33,18 @@ def same(left, right, tolerance: float) -> bool:
 
 
 def _sort_key(row: dict) -> tuple:
-    exact = [str(v.timestamp() if isinstance(v, datetime) else v) for v in row.values() if not isinstance(v, (float, list))]
+    exact = [
+        str(v.timestamp() if isinstance(v, datetime) else v) for v in row.values() if not isinstance(v, (float, list))
+    ]
     return exact, [f"{v:.6g}" for v in row.values() if isinstance(v, float)]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict], tolerance: float = 1e-8) -> None:
-    got, wanted = (sorted(records(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected))
+def assert_same_rows(
+    actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict], tolerance: float = 1e-8
+) -> None:
+    got, wanted = (
+        sorted(records(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
+    )
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     for left, right in zip(got, wanted):
         assert same(left, right, tolerance), f"\n{left}\ninstead of\n{right}"

@@ -43,11 +43,24 @@ def test_a_full_refresh_from_nothing_resumes_without_repeating_anything(spark, f
 
     monkeypatch.setattr(ingest, "ingest_station_feed", stop)
     summary = full_refresh(spark, polls, answers, work, "monday", strict=True, config=config)
-    columns = ["name", "new_version", "old_production", "decision", "production_version", "n_logged", "n_labelled", "verdict"]
+    columns = [
+        "name",
+        "new_version",
+        "old_production",
+        "decision",
+        "production_version",
+        "n_logged",
+        "n_labelled",
+        "verdict",
+    ]
     sizes = {"A": 4, "B": 4, "merged_model": 8}
-    assert tuples(summary, *columns) == [(name, 1, None, "first", 1, size, size, "passed") for name, size in sizes.items()]
+    assert tuples(summary, *columns) == [
+        (name, 1, None, "first", 1, size, size, "passed") for name, size in sizes.items()
+    ]
     assert all(tested == pytest.approx(logged) for tested, logged in tuples(summary, "candidate_mse", "mse"))
-    assert tuples(read_table(spark, paths.registry), "name", "version", "stage") == [(name, 1, "Production") for name in sizes]
+    assert tuples(read_table(spark, paths.registry), "name", "version", "stage") == [
+        (name, 1, "Production") for name in sizes
+    ]
     assert read_table(spark, paths.run_log).count() == 6
 
 

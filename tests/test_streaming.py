@@ -95,15 +95,22 @@ def test_a_late_reading_revises_its_hour_unless_it_is_forgotten(scene, lateness,
 def test_either_side_of_an_hour_waits_for_the_other(scene):
     deliveries = [
         ([reading(1, "A", 0, 2), reading(2, "A", 9)], [(1, "A", "2026-04-01T01:00", NAN)]),
-        ([reading(3, "A", 1, 5), reading(4, "A", 0, 4)], [(2, "A", "2026-04-01 00:00:00", 7.0), (3, "A", "2026-04-01T01:00", 8.0)]),
+        (
+            [reading(3, "A", 1, 5), reading(4, "A", 0, 4)],
+            [(2, "A", "2026-04-01 00:00:00", 7.0), (3, "A", "2026-04-01T01:00", 8.0)],
+        ),
     ]
     for status, weather in deliveries:
-        combined = scene.run(hourly.stream_combine, scene.land("status_readings", status), scene.land("weather_readings", weather))
+        combined = scene.run(
+            hourly.stream_combine, scene.land("status_readings", status), scene.land("weather_readings", weather)
+        )
     assert tuples(combined, "timestamp", "available_bikes", "temperature") == [(at(0), 3, 7), (at(1), 5, None)]
 
 
 def test_an_older_reading_never_replaces_a_newer_one(scene):
-    for rows in ([reading(5, "A", 2), reading(6, "B", 2)], [reading(7, "A", 1), reading(8, "A", 2), reading(9, "B", 3, None)]):
+    for rows in (
+        [reading(5, "A", 2), reading(6, "B", 2)], [reading(7, "A", 1), reading(8, "A", 2), reading(9, "B", 3, None)]
+    ):
         live = scene.run(hourly.stream_live_status, scene.land("status_readings", rows))
     assert tuples(live, "station", "reading_id", "available_bikes") == [("A", 5, 1), ("B", 9, None)]
 
@@ -111,7 +118,9 @@ def test_an_older_reading_never_replaces_a_newer_one(scene):
 @pytest.mark.parametrize("batch_size, delay", [(150, 2), (50, 0.5)])
 def test_hours_close_by_their_own_stations_clock(scene, batch_size, delay):
     rng = random.Random(0)
-    arrivals = [(name, i * pace + rng.randint(-8, 8) / 2) for i in range(75) for name, pace in (("slow", 0.25), ("fast", 2))]
+    arrivals = [
+        (name, i * pace + rng.randint(-8, 8) / 2) for i in range(75) for name, pace in (("slow", 0.25), ("fast", 2))
+    ]
     readings = [reading(i, name, time, rng.randint(0, 9)) for i, (name, time) in enumerate(arrivals)]
     for first in range(0, len(readings), batch_size):
         landing = scene.land("status_readings", readings[first : first + batch_size][::-1])
@@ -134,15 +143,22 @@ def test_scoring_picks_up_a_promotion_between_batches(spark, frame, scene):
     for version, row in enumerate(series("A", 2, available_bike_stands=5.0), 1):
         registry.append(frame(schemas.MODEL_VERSIONS, [regressor("A", version, "Production", slope=version)]))
         log = scene.run(models.stream_scores, scene.land("station_hours", [row, row | {"station": "B"}]), registry.path)
-    assert tuples(log, "prediction_id", "observed_at", "model_version", "predicted_value") == [(1, at(0), 1, 15), (2, at(1), 2, 10)]
+    assert tuples(log, "prediction_id", "observed_at", "model_version", "predicted_value") == [
+        (1, at(0), 1, 15),
+        (2, at(1), 2, 10),
+    ]
 
 
 def test_a_request_delivered_again_is_not_logged_again(scene):
     saved = scene.land("sequence_models", [forecaster("A")])
     first = [forecast_request(1, "A", request_rows()), forecast_request(2, "A", request_rows(3))]
     for requests in (first, [*first, forecast_request(3, "A", request_rows())]):
-        log = scene.run(models.stream_forecast_requests, scene.land("api_requests", requests), saved, f"{scene.folder}/answers")
-    assert tuples(log, "request_id", "step", "actual_value") == [(number, step, None) for number in (1, 3) for step in range(1, 8)]
+        log = scene.run(
+            models.stream_forecast_requests, scene.land("api_requests", requests), saved, f"{scene.folder}/answers"
+        )
+    assert tuples(log, "request_id", "step", "actual_value") == [
+        (number, step, None) for number in (1, 3) for step in range(1, 8)
+    ]
     answers = read_table(scene.spark, f"{scene.folder}/answers")
     assert tuples(answers, "request_id", "status") == [(1, "ok"), (2, "wrong_length"), (3, "ok")]
 
@@ -158,6 +174,8 @@ def test_a_late_row_enters_the_window_only_where_it_belongs(scene, monkeypatch):
 
 
 def test_running_errors_cover_every_batch_once(scene):
-    for rows in ([(1, at(0), "A", 1, [], 1.0, 2.0), (2, at(0), "B", 1, [], 1.0, NAN)], [(3, at(-9), "A", 2, [], 0.0, 7.0)]):
+    for rows in (
+        [(1, at(0), "A", 1, [], 1.0, 2.0), (2, at(0), "B", 1, [], 1.0, NAN)], [(3, at(-9), "A", 2, [], 0.0, 7.0)]
+    ):
         errors = scene.run(models.stream_model_errors, scene.land("prediction_log", rows))
     assert tuples(errors) == [("A", 2, 2, 4, 25, 5), ("B", 1, 0, None, None, None)]

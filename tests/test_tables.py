@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.plans.datasets import compact_table
 from dockcast.runtime import shared_folder
-from dockcast.sources.tables import Table, has_data, read_table
+from dockcast.sources.tables import Table, read_if_present, read_table
 from tests.compare import tuples
 
 
@@ -53,7 +53,7 @@ def test_a_write_that_fails_leaves_the_earlier_rows(spark, table, pairs):
 
 def test_files_without_a_marker_are_never_read(spark, table, pairs):
     pairs(("lost", 0)).write.parquet(f"{table.path}/commit_no=1")
-    assert not has_data(spark, table.path)
+    assert read_if_present(spark, table.path) is None
     with pytest.raises(FileNotFoundError):
         read_table(spark, table.path)
     table.append(pairs(("a", 1)))

@@ -43,7 +43,9 @@ def check_fit(model, train, test):
     for feature, mean, scale in zip(plain.FEATURES, model["means"], model["scales"]):
         values = plain.values(train, feature)
         assert mean == pytest.approx(np.mean(values) if values else 0)
-        assert scale == pytest.approx(np.std(values + [mean] * (len(train) - len(values))) if len(set(values)) > 1 else 1)
+        assert scale == pytest.approx(
+            np.std(values + [mean] * (len(train) - len(values))) if len(set(values)) > 1 else 1
+        )
     assert model["train_mse"] == pytest.approx(np.mean(plain.errors(model, train) ** 2))
     assert model["test_mse"] == pytest.approx(np.mean(plain.errors(model, test) ** 2) if test else None)
 
@@ -106,7 +108,9 @@ def test_train_sequence_models(spark, data_dir, hours):
     assert {name: (row["n_train"], row["n_val"]) for name, row in trained.items()} == expected
     for row in trained.values():
         assert np.isfinite([row["loss"], row["val_loss"]]).sum() == 20
-        assert (row["mean_loss"], row["mean_val_loss"]) == pytest.approx((np.mean(row["loss"]), np.mean(row["val_loss"])))
+        assert (row["mean_loss"], row["mean_val_loss"]) == pytest.approx(
+            (np.mean(row["loss"]), np.mean(row["val_loss"]))
+        )
     assert np.mean([row["loss"][-1] < row["loss"][0] for row in trained.values() if row["n_train"] >= 100]) >= 0.9
 
 
@@ -114,7 +118,9 @@ def test_train_and_backtest_forecasters(spark, data_dir, hours):
     steps, ratios = plain.by_station(records(forecasts.train_and_backtest_forecasters(spark, data_dir))), []
     for station, rows in plain.by_station(hours).items():
         train, test = map(plain.samples, plain.split(rows, 0))
-        expected = [(sample["timestamp"], *pair) for sample in test for pair in enumerate(sample["y"], 1) if len(train) > 1]
+        expected = [
+            (sample["timestamp"], *pair) for sample in test for pair in enumerate(sample["y"], 1) if len(train) > 1
+        ]
         found = steps.get(station, [])
         assert sorted((row["timestamp"], row["step"], row["actual"]) for row in found) == expected
         actual, predicted = (np.array([row[column] for row in found]) for column in ("actual", "predicted"))

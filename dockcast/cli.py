@@ -7,17 +7,28 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pkgutil import resolve_name
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.config import Config
 from dockcast.operators.validation import Rule, read_suite
 from dockcast.plans import datasets, forecasts, ingest, models, quality, refresh
 from dockcast.runtime import session_builder
+from dockcast.sources.tables import Table
 from dockcast.streaming import closed_hours, feeds, hourly
 from dockcast.streaming import models as model_streams
 
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
+    """Run a ready-made query, named as in serving.serve_live_status, and store its result as a table."""
+    module, _, function = name.rpartition(".")
+    return Table(spark, output).replace(resolve_name(f"dockcast.queries.{module}:{function}")(spark, data_dir))
+
+
 JOBS = (
+    query,
     ingest.fetch_weather,
     ingest.ingest_station_feed,
     ingest.ingest_weather_feed,
@@ -29,6 +40,7 @@ JOBS = (
     datasets.export_station_csv,
     datasets.split_dataset,
     datasets.split_dataset_approx,
+    datasets.copy_table,
     datasets.compact_table,
     quality.validation_report,
     quality.drift_report,

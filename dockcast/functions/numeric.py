@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockcast.functions import ColumnOrName, as_column
+from dockcast.functions import ColumnOrName, quoted
 
 
 def present(value: ColumnOrName) -> Column:
     """The value as a double, with NaN as null."""
-    return F.nanvl(as_column(value).cast("double"), F.lit(None).cast("double"))
+    if isinstance(value, str):
+        return F.expr(f"nanvl(double({quoted(value)}), double(null))")
+    return F.nanvl(value.cast("double"), F.lit(None).cast("double"))
 
 
 def finite(value: Column) -> Column:

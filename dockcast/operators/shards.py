@@ -19,7 +19,7 @@ def apply_with_models(
 ) -> DataFrame:
     """Call ``function(rows, models)`` once per group. Weights travel once per group and never once per row."""
     # New aliases keep the two sides apart when one derives from the other.
-    models = models.select(*[F.col(column).alias(column) for column in models.columns])
+    models = models.toDF(*models.columns)
     return rows.groupBy(*groups).cogroup(models.groupBy(*groups)).applyInArrow(function, schema)
 
 

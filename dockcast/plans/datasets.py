@@ -80,6 +80,11 @@ def snapshot(
     return pool(*concurrently(spark, *[partial(freeze, name) for name in names]))
 
 
+def copy_table(spark: SparkSession, source: Source, table: str, run_id: str | None = None) -> DataFrame:
+    """Start or reset a table as a copy of existing rows, such as a registry kept as plain Parquet."""
+    return Table(spark, table).replace(read_table(spark, source), run_id)
+
+
 def compact_table(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite a table that many small writes have built in one piece, and log the folders it no longer needs."""
     stored = Table(spark, table)

@@ -9,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from dockcast.plans.datasets import copy_table
 from dockcast.runtime import concurrently, scratch_folder
-from dockcast.sources.tables import Table, load
+from dockcast.sources.tables import load
 
 RUN_ID = "dry-run"
 COPIED = "copied"
@@ -18,9 +19,9 @@ COPIED = "copied"
 
 def working_copy(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
     """Start a table, in a new scratch folder or at ``path``, as a copy of a service table; return its path."""
-    table = Table(spark, path or scratch_folder(spark))
-    table.replace(load(spark, data_dir, name), COPIED)
-    return table.path
+    table = path or scratch_folder(spark)
+    copy_table(spark, load(spark, data_dir, name), table, COPIED)
+    return table
 
 
 def working_copies(spark: SparkSession, data_dir: str, paths: dict[str, str]) -> None:

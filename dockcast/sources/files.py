@@ -24,7 +24,10 @@ class Folder:
         """The names of its files and subfolders, sorted."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._folder))
+        # One string crosses from the JVM, because a long-running stream leaves many thousands of entries.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._folder))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))

@@ -69,7 +69,7 @@ def flatten_all_fields(polls: DataFrame, stored: StructType | None = None) -> Da
 def field_usage(flat: DataFrame) -> DataFrame:
     """For each feed field with a value: how many values it has, and the first poll that sent one."""
     columns = feed_columns(flat.schema)
-    filled = F.array(*[F.when(quoted(column).isNotNull(), field) for field, column in columns.items()])
+    filled = F.array(*[F.when(F.isnotnull(quoted(column)), field) for field, column in columns.items()])
     used = flat.select("poll_id", F.explode(filled.cast("array<string>")).alias("field"))
     return (
         used.where(F.col("field").isNotNull())

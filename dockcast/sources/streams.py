@@ -10,10 +10,16 @@ from dockcast.sources.tables import Source
 
 
 def read_stream(spark: SparkSession, source: Source, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first. A stream that is already open is passed on."""
+    """The Parquet files that land in a folder, oldest first. A stream that is already open is passed on.
+
+    The folder may be a table that other jobs only append to. A file stream sees every file, though, so the
+    rows of a write that died just before its marker, or of a compaction, would arrive a second time.
+    """
     if isinstance(source, DataFrame):
         return source
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return spark.readStream.load(
+        source, "parquet", schema, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    )
 
 
 def replay(rows: DataFrame, order_by: Sequence[str], folder: str, min_batches: int = 3) -> DataFrame:

@@ -138,7 +138,7 @@ class Table:
         )
         if layout["keys"] and len(commits) > 1:
             rows = keep_last(rows, layout["keys"], [COMMIT_COLUMN])
-        return rows.select(*map(quoted, schema.names))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def _highest(self, id_column: str) -> int:
         """Ids only grow, so the whole table is read only when its last write was empty."""

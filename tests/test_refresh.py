@@ -6,10 +6,11 @@ from dockcast import cli
 from dockcast.config import RegressorConfig
 from dockcast.plans import ingest, models
 from dockcast.plans.refresh import Workspace, full_refresh, run_stages
+from dockcast.queries.ingest import station_positions
 from dockcast.schemas import STATION_HOURS, STATION_POLLS, WEATHER_POLLS
 from dockcast.sources.tables import Table, read_table
 from tests.builders import HOUR_MS, at, element, poll, series, weather_answer
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 
 
 def stop(*arguments, **options):
@@ -86,3 +87,11 @@ def test_a_strict_gate_sets_the_exit_status(spark, frame, tmp_path, monkeypatch)
     assert cli.main(["snapshot", "--hours", f"{tmp_path}/hours", "--output", str(tmp_path)]) == 0
     paths = [part for name in ("baseline", "current", "verdicts") for part in (f"--{name}", f"{tmp_path}/{name}")]
     assert cli.main(["run-gate", *paths, "--strict", "--suite", f"{tmp_path}/suite.json"]) == 1
+
+
+def test_a_ready_made_query_can_be_stored(spark, small_data_dir, work, monkeypatch):
+    monkeypatch.setattr(cli, "session_builder", lambda name: spark.builder)
+    assert cli.main(
+        ["query", "--name", "ingest.station_positions", "--data-dir", small_data_dir, "--output", work]
+    ) == 0
+    assert_same_rows(read_table(spark, work), station_positions(spark, small_data_dir))

@@ -173,9 +173,10 @@ def test_a_late_row_enters_the_window_only_where_it_belongs(scene, monkeypatch):
     assert tuples(rolling) == [("A", at(3), at(14), list(map(round, outputs)))]
 
 
-def test_running_errors_cover_every_batch_once(scene):
-    for rows in (
-        [(1, at(0), "A", 1, [], 1.0, 2.0), (2, at(0), "B", 1, [], 1.0, NAN)], [(3, at(-9), "A", 2, [], 0.0, 7.0)]
-    ):
-        errors = scene.run(models.stream_model_errors, scene.land("prediction_log", rows))
+def test_running_errors_follow_the_log_and_cover_every_batch_once(spark, frame, scene):
+    log = Table(spark, f"{scene.folder}/log")
+    first = [(1, at(0), "A", 1, [], 1.0, 2.0), (2, at(0), "B", 1, [], 1.0, NAN)]
+    for rows in (first, [(3, at(-9), "A", 2, [], 0.0, 7.0)]):
+        log.append(frame(schemas.PREDICTION_LOG, rows))
+        errors = scene.run(models.stream_model_errors, log.path)
     assert tuples(errors) == [("A", 2, 2, 4, 25, 5), ("B", 1, 0, None, None, None)]

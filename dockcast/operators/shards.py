@@ -1,5 +1,6 @@
 """Bring models and bounded groups of rows together in tasks, and merge what the tasks have learnt."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -9,6 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockcast.functions import ColumnOrName
+from dockcast.runtime import task_count
+
+
+def with_pack(rows: DataFrame, key: ColumnOrName, min_packs: int = 1) -> DataFrame:
+    """Add the ``pack`` that each ``shard`` belongs to. Every task gets equally many packs.
+
+    A key's shards go to consecutive packs. Hashing would double some up, and a pass waits for its slowest.
+    """
+    tasks = task_count(rows.sparkSession)
+    packs = tasks * math.ceil(max(min_packs, 1) / tasks)
+    return rows.withColumn("pack", F.pmod(F.hash(key) + F.col("shard"), F.lit(packs)).cast("int"))
+
+
+def by_pack(rows: DataFrame) -> DataFrame:
+    return rows.repartitionById(task_count(rows.sparkSession), "pack")
+
 
 def apply_with_models(
     rows: DataFrame,

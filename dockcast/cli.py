@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockcast.config import Config
 from dockcast.operators.validation import Rule, read_suite
 from dockcast.plans import datasets, forecasts, ingest, models, quality, refresh
-from dockcast.runtime import session_builder
+from dockcast.runtime import start_session
 from dockcast.sources.tables import Table
 from dockcast.streaming import closed_hours, feeds, hourly
 from dockcast.streaming import models as model_streams
@@ -116,7 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dockcast").setLevel(logging.INFO)
     try:
-        result = job(session_builder(f"dockcast {job.__name__}").getOrCreate(), **options)
+        result = job(start_session(f"dockcast {job.__name__}"), **options)
     except quality.QualityGateError as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -1,6 +1,5 @@
 """The model registry as a table: versions, stages and promotions, for all names at once."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,8 @@ from dockcast.operators.columns import labelled_rows
 from dockcast.operators.groups import attach
 from dockcast.operators.inference import load_regressor, with_predictions
 from dockcast.operators.merging import keep_last, pool
-from dockcast.runtime import checkpoint
+from dockcast.operators.ordering import with_position
+from dockcast.runtime import checkpoint, write_and_reread
 from dockcast.schemas import ARCHIVED, BY_STATION, CANDIDATE, POOLED_MODEL, PRODUCTION
 
 FIRST = "first"
@@ -133,24 +133,45 @@ def promote_latest(registry: DataFrame, archive_previous: bool = True) -> DataFr
 
 
 def _score_versions(registry: DataFrame, tests: DataFrame, config: RegressorConfig) -> DataFrame:
-    """The versions of names with test rows, and their metrics. Equal weights are scored once, and so tie."""
-    versions = registry.where(F.col("stage").isin(CANDIDATE, PRODUCTION)).select(
-        "name", "version", "stage", load_regressor(len(config.features)).alias("model")
-    )
-    versions = versions.withColumn("fingerprint", F.xxhash64("model"))
-    models = versions.select("name", "fingerprint", "model").distinct()
+    """The versions of names with test rows, their metrics, and each one's ``turn`` among its stage's ``turns``.
+
+    Equal weights are scored once, and so tie.
+    """
+    active, model = registry.where(F.col("stage").isin(CANDIDATE, PRODUCTION)), load_regressor(len(config.features))
+    loaded = checkpoint(active.select("name", "version", "stage", model.alias("model")))
+    loaded = loaded.withColumns({"fingerprint": F.xxhash64("model"), "loads": F.col("model").isNotNull()})
+    models = loaded.select("name", "fingerprint", "model").distinct()
     scored = with_predictions(tests, models, ["name"], config.features, {"model": "predicted"})
     metrics = scored.groupBy("name", "fingerprint").agg(*_metrics(Errors(config.target, "predicted")))
-    loads = F.col("model").isNotNull().alias("loads")
-    return versions.join(metrics, ["name", "fingerprint"]).select("name", "version", "stage", loads, "mse", "evs")
+    queued = with_position(loaded.drop("model"), ["name", "stage"], [F.desc("version")], -F.shiftright("version", 12))
+    return queued.withColumnsRenamed({"position": "turn", "n_rows": "turns"}).join(metrics, ["name", "fingerprint"])
+
+
+def _stage_changes(versions: DataFrame) -> DataFrame:
+    """Each name's candidates in ``turn`` against its production version, up to the first that is not rejected."""
+    fields = ("version", "loads", "mse", "evs")
+    as_candidate = [F.col(field).alias(f"candidate_{field}") for field in fields]
+    waiting = versions.where(F.col("stage") == CANDIDATE).select("name", "turn", *as_candidate)
+    reigning = _contenders(versions, *fields).select("name", *[f"production_{field}" for field in fields])
+    contests = _with_decision(waiting.join(reigning, "name").withColumn("has_test_rows", F.lit(True)))
+    halts = contests.groupBy("name").agg(F.min(F.when(F.col("decision") != REJECTED, F.col("turn"))).alias("halt"))
+    decided = contests.join(halts, "name").where(_is_decided() & (F.col("turn") <= F.coalesce("halt", "turn")))
+
+    def change(role: str) -> Column:
+        return F.struct(F.col(f"{role}_version").alias("version"), F.col(f"{role}_stage").alias("new_stage"))
+
+    changes = F.array_compact(F.array(change("candidate"), F.when(F.col("decision") == PROMOTED, change("production"))))
+    return decided.select("name", F.inline(changes), F.col("turn").alias("new_turn"))
 
 
 def drain_candidates(
     registry: DataFrame, station_test: DataFrame, pooled_test: DataFrame, config: RegressorConfig = RegressorConfig()
 ) -> DataFrame:
-    """Repeat the promotion until no candidate can be decided; ``changed_in`` is the last pass to move a version.
+    """The registry after repeating the promotion until no candidate can be decided.
 
-    Every version is scored once. The passes then only compare those scores.
+    A name's candidates take turns, newest first, and ``changed_in`` is the last turn that moved a version.
+    Every version is scored once. A pass then settles a whole run of losing candidates together, so a long
+    backlog takes only as many passes as it has winners.
     """
     by_station, pooled = (labelled_rows(test, config.features, config.target) for test in (station_test, pooled_test))
     tests = pool(
@@ -158,14 +179,12 @@ def drain_candidates(
         pooled.withColumn("name", F.lit(POOLED_MODEL)),
     )
     versions = checkpoint(_score_versions(registry, tests, config).withColumn("changed_in", F.lit(None).cast("int")))
-    for number in itertools.count(1):
-        contests = _contenders(versions, "version", "loads", "mse", "evs").withColumn("has_test_rows", F.lit(True))
-        decisions = _with_decision(contests).where(_is_decided())
-        if decisions.isEmpty():
+    while True:
+        changed = write_and_reread(versions.join(_stage_changes(versions), ["name", "version"], "left"))
+        updates = {"stage": F.coalesce("new_stage", "stage"), "changed_in": F.coalesce("new_turn", "changed_in")}
+        versions = changed.withColumns(updates).drop("new_stage", "new_turn")
+        if changed.where((F.col("new_stage") == PRODUCTION) & (F.col("turn") < F.col("turns"))).isEmpty():
             break
-        moved = apply_promotions(versions.withColumn("was", F.col("stage")), decisions)
-        changed_in = F.when(F.col("stage") != F.col("was"), number).otherwise(F.col("changed_in"))
-        versions = checkpoint(moved.withColumn("changed_in", changed_in).drop("was"))
     outcome = versions.select("name", "version", F.col("stage").alias("final_stage"), "changed_in")
     drained = registry.join(outcome, ["name", "version"], "left")
     return drained.withColumn("stage", F.coalesce("final_stage", "stage")).drop("final_stage")

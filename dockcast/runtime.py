@@ -9,27 +9,39 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Broadcast by measured size only. File sizes understate tables that compress as well as these do.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     # Unlike Spark's default, this timestamp type has statistics by which scans can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # The largest table that is broadcast, measured as JSON text.
 BROADCAST_BYTES = 32 * 2**20
 
 
-def session_builder(name: str = "dockcast") -> SparkSession.Builder:
-    """A builder with the recommended settings. Results do not depend on any of them."""
-    return SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS)
+def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+def start_session(name: str = "dockcast", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. Any other session gives the same results."""
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +66,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for a loop that joins its state to itself.
+
+    A checkpoint keeps Spark's size estimate, which such a loop raises to a power on every pass until merely
+    computing it stalls the planner. A written table starts again from its real size.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's idle cores serve another."""
     with ThreadPoolExecutor(len(actions)) as threads:

@@ -2,16 +2,17 @@
 
 Spark's watermark is shared by all keys and moves only between batches, so one fast clock would close every
 station's hours and results would depend on where batches are cut. Here closing is worked out per station
-with aggregates and a join, and the few open hours of each station are carried along in a table.
+from hourly aggregates, and the few open hours of each station are carried along in a table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.functions.numeric import present
 from dockcast.functions.times import SECONDS_PER_HOUR, floor_hour, from_epoch_ms
 from dockcast.operators.merging import pool
+from dockcast.runtime import broadcast_if_small
 from dockcast.schemas import STATION_TIME, STATUS_MEASURES, STATUS_READINGS
 from dockcast.sources.streams import read_stream
 from dockcast.sources.tables import Source, Table
@@ -35,23 +36,34 @@ def _figures(readings: DataFrame) -> DataFrame:
     return timed.where(F.col("timestamp").isNotNull()).select(*STATION_TIME, "reading_id", *_MERGE)
 
 
+def _last_closed(newest: Column, delay_hours: float) -> Column:
+    """The start of the latest hour that a reading made at ``newest`` closes."""
+    return floor_hour(from_epoch_ms(newest - round((delay_hours + 1) * SECONDS_PER_HOUR * 1000)))
+
+
+def _hours_with_latecomers(rows: DataFrame, delay_hours: float) -> DataFrame:
+    """The hours that got a reading after they had closed, and the id of the reading that each was ``closed_by``."""
+    closes = _last_closed(F.col("newest"), delay_hours).alias("timestamp")
+    events = pool(
+        rows.select(*STATION_TIME, "reading_id"), rows.select("station", closes, F.col("reading_id").alias("closer"))
+    )
+    hours = events.groupBy(*STATION_TIME).agg(F.max("reading_id").alias("last_id"), F.min("closer").alias("closer"))
+    this_or_later = Window.partitionBy("station").orderBy(F.desc("timestamp"))
+    closing = hours.withColumn("closed_by", F.min("closer").over(this_or_later))
+    return closing.where(F.col("last_id") > F.col("closed_by")).select(*STATION_TIME, "closed_by")
+
+
 def advance_hours(open_hours: DataFrame | None, readings: DataFrame, delay_hours: float) -> DataFrame:
     """Add a batch of readings to the open hours; ``closed`` marks the hours that the batch closes."""
     arrived = _figures(readings)
     # Open hours stand before every reading, and so shut out the hours that earlier batches have closed.
     rows = arrived if open_hours is None else pool(open_hours.withColumn("reading_id", F.lit(-(2**63))), arrived)
-
-    wait = round((delay_hours + 1) * SECONDS_PER_HOUR * 1000)
-    closes = rows.select("station", floor_hour(from_epoch_ms(F.col("newest") - wait)).alias("timestamp"), "reading_id")
-    hours = pool(closes, rows.select(*STATION_TIME)).groupBy(*STATION_TIME).agg(F.min("reading_id").alias("closer"))
-    this_or_later = Window.partitionBy("station").orderBy(F.desc("timestamp"))
-    closing = hours.select(*STATION_TIME, F.min("closer").over(this_or_later).alias("closed_by"))
-
-    is_closed = F.col("closed_by").isNotNull()
-    in_time = ~is_closed | (F.col("reading_id") < F.col("closed_by"))
-    counted = rows.join(closing.hint("shuffle_hash"), list(STATION_TIME)).where(in_time)
-    merged = [merge(figure).alias(figure) for figure, merge in _MERGE.items()]
-    return counted.groupBy(*STATION_TIME).agg(*merged, F.bool_or(is_closed).alias("closed"))
+    deadlines = broadcast_if_small(_hours_with_latecomers(rows, delay_hours))
+    in_time = F.col("closed_by").isNull() | (F.col("reading_id") < F.col("closed_by"))
+    counted = rows.join(deadlines, list(STATION_TIME), "left").where(in_time)
+    hours = counted.groupBy(*STATION_TIME).agg(*[merge(figure).alias(figure) for figure, merge in _MERGE.items()])
+    station_clock = F.max("newest").over(Window.partitionBy("station"))
+    return hours.withColumn("closed", F.col("timestamp") <= _last_closed(station_clock, delay_hours))
 
 
 def _means(hours: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dockcast.runtime import apply_defaults
 from dockcast.sources.tables import Table
 
 # Aggregation state lives on the executors' disks and is saved as a log of changes, unless the session
@@ -22,14 +23,12 @@ COMPACT_AFTER = 32
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as it takes a stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply defaults for as long as it takes a stream to copy them."""
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

@@ -3,13 +3,14 @@ from functools import partial
 
 import pytest
 
-from dockcast.runtime import session_builder
+from dockcast.runtime import start_session
 from tests.builders import make_frame
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.master": "local[4]",
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "1000",
@@ -17,7 +18,7 @@ def spark():
         # A zone that is off the full hour and has summer time exposes any reliance on the session's zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = session_builder("dockcast tests").master("local[4]").config(map=settings).getOrCreate()
+    session = start_session("dockcast tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -80,8 +80,7 @@ def test_options_take_the_types_of_their_parameters(tmp_path):
     assert options["config"] == RegressorConfig(features=["humidity"], target="temperature")
 
 
-def test_a_strict_gate_sets_the_exit_status(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "session_builder", lambda name: spark.builder)
+def test_a_strict_gate_sets_the_exit_status(frame, tmp_path):
     frame(STATION_HOURS, series("A", 30)).write.parquet(f"{tmp_path}/hours")
     (tmp_path / "suite.json").write_text(json.dumps([{"expectation_type": "column_exists", "column_name": "wind"}]))
     assert cli.main(["snapshot", "--hours", f"{tmp_path}/hours", "--output", str(tmp_path)]) == 0
@@ -89,8 +88,7 @@ def test_a_strict_gate_sets_the_exit_status(spark, frame, tmp_path, monkeypatch)
     assert cli.main(["run-gate", *paths, "--strict", "--suite", f"{tmp_path}/suite.json"]) == 1
 
 
-def test_a_ready_made_query_can_be_stored(spark, small_data_dir, work, monkeypatch):
-    monkeypatch.setattr(cli, "session_builder", lambda name: spark.builder)
+def test_a_ready_made_query_can_be_stored(spark, small_data_dir, work):
     assert cli.main(
         ["query", "--name", "ingest.station_positions", "--data-dir", small_data_dir, "--output", work]
     ) == 0

@@ -161,7 +161,7 @@ def _stage_changes(versions: DataFrame) -> DataFrame:
         return F.struct(F.col(f"{role}_version").alias("version"), F.col(f"{role}_stage").alias("new_stage"))
 
     changes = F.array_compact(F.array(change("candidate"), F.when(F.col("decision") == PROMOTED, change("production"))))
-    return decided.select("name", F.inline(changes), F.col("turn").alias("new_turn"))
+    return decided.select("name", F.inline(changes), F.col("turn").cast("int").alias("new_turn"))
 
 
 def drain_candidates(

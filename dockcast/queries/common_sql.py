@@ -14,7 +14,8 @@ def each(template: str, columns: Iterable[str], separator: str = ", ") -> str:
 
 
 def present(value: str) -> str:
-    return f"if(isnan({value}), NULL, {value})"
+    # Parquet statistics leave NaN out, from which DuckDB may conclude that isnan() is always false.
+    return f"if(({value})::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 def folded(name: str) -> str:

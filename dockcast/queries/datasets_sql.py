@@ -1,9 +1,9 @@
 """The dataset queries in DuckDB's SQL."""
 
-from dockcast.queries.common_sql import BASELINE, HOURS, each
+from dockcast.queries.common_sql import BASELINE, HOURS, each, present
 from dockcast.schemas import MEASURES, STATUS_MEASURES, WEATHER_MEASURES
 
-_MEAN = "avg({0}) FILTER (NOT isnan({0}::DOUBLE)) AS {0}"
+_MEAN = "avg(" + present("{0}") + ") AS {0}"
 
 
 def hourly_means(readings: str) -> str:

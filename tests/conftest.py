@@ -14,6 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
         # A zone that is off the full hour and has summer time exposes any reliance on the session's zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",

@@ -115,8 +115,7 @@ def _encode_trees(texts: DataFrame, codec: Callable[[], TextCodec], leaf_bytes:
             yield pa.record_batch(owners | {"place": pa.array(places), "text": pa.array(leaves)})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        specials = codec().tokenizer.get_added_tokens_decoder().values()
-        window = max([FIRST_WINDOW_CHARS, *(2 * len(token.content) for token in specials)])
+        window = max([FIRST_WINDOW_CHARS, *(2 * len(token) for token in codec().special_tokens)])
         for batch in batches:
             for row, tree in enumerate(batch["leaves"]):
                 leaves = [Part(leaf["text"].as_py(), leaf["token_ids"].values.to_numpy()) for leaf in tree.values]

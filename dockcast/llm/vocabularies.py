@@ -4,7 +4,8 @@ A vocabulary file is read where the job is submitted and broadcast, so executors
 """
 
 import os
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain
 from pathlib import Path
 
@@ -48,11 +49,11 @@ class WordCache:
 
     KEY_BYTES = 23
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], slots: int = 2**20):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], slots: int = 2**21):
         self._encode = encode
         self._keys = np.zeros((3, slots), np.uint64)
         self._starts, self._counts = np.zeros((2, slots), np.int32)
-        self._pool, self._used = np.zeros(8 * slots, np.int32), 0
+        self._pool, self._used = np.zeros(6 * slots, np.int32), 0
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the non-empty UTF-8 words ``data[starts[i]:ends[i]]``."""
@@ -101,11 +102,13 @@ class WordCache:
 class TextCodec:
     """A tokenizer of the ``tokenizers`` library, without special tokens added, truncation or padding.
 
-    Most vocabularies never let a token reach from a word into the white space after it. Their texts are cut there
-    and the pieces go through a :class:`WordCache`. One that fails this on a trial text encodes whole texts instead.
+    Most vocabularies never let a token reach from a word into the white space, full stop or comma after it. Their
+    texts are cut there and the pieces go through a :class:`WordCache`. One that fails this on a trial text, which
+    includes its special tokens, encodes whole texts instead.
     """
 
-    _TRIAL = " It's 12 345 o'clock.\n\nOf the  two,\tone (é!)\r\n in a  row \nof the; 3 4 x \n"
+    _TRIAL = " It's 12 345 o'clock.\n\nOf the  two,\tone (é!)\r\n in a  row \nof the; 3 4 x.com, e.g.,so \n"
+    _LETTERS = "".join(letter for letter in map(chr, [*range(0x41, 0x7B), *range(0xC0, 0x100)]) if letter.isalpha())
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_str(definition.decode())
@@ -113,18 +116,23 @@ class TextCodec:
         self.tokenizer.no_padding()
         # Spark runs one task per core, so the library's own threads would only compete with other tasks.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._cache, self._by_words = WordCache(self._encode_each), True
-        self._by_words = self.encode_all(pa.array([self._TRIAL]))[0].tolist() == self.encode(self._TRIAL)
+        self.special_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._is_plain, self._spelling = re.compile(f" ?[{self._LETTERS}]+").fullmatch, self._plain_spelling()
+        self._cache, self._by_words = WordCache(self._encode_words), True
+        trial = self._TRIAL.join(["", *self.special_tokens, ""])
+        self._by_words = self.encode_all(pa.array([trial]))[0].tolist() == self.encode(trial)
 
     def encode(self, text: str) -> list[int]:
-        return self._encode_each([text])[0]
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of a block of texts."""
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            is_cut[1:-1] = is_space(data[1:]) & (data[:-1] > 0x20)
+            before, after = data[:-1], data[1:]
+            after_letter = (before >= ord("a")) & (before <= ord("z"))
+            is_cut[1:-1] = (before > 0x20) & is_space(after) | after_letter & ((after == ord(".")) | (after == ord(",")))
             # These bytes lead the UTF-8 sequences among which all non-ASCII white space lies.
             is_cut[2:] &= data[:-1] != 0xC2
             is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
@@ -136,5 +144,26 @@ class TextCodec:
     def decode(self, ids: np.ndarray) -> str:
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """What the steps before the merges turn each Latin letter and a leading space into.
+
+        None unless they keep a word of such letters in one piece and treat it letter by letter.
+        """
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if splitter is None or any(set(token) <= {" ", *self._LETTERS} for token in self.special_tokens):
+            return None
+
+        def pieces(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        spelling = {ord(character): "".join(pieces(character)) for character in f" {self._LETTERS}"}
+        words = (self._LETTERS, f" {self._LETTERS[::-1]}")
+        return spelling if all(pieces(word) == [word.translate(spelling)] for word in words) else None
+
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Plain words go straight to the merges, because the steps before those cost several times as much."""
+        merge = self.tokenizer.model.tokenize
+        for word in words:
+            plain = self._spelling and self._is_plain(word)
+            yield [token.id for token in merge(word.translate(self._spelling))] if plain else self.encode(word)

@@ -113,7 +113,7 @@ NAMES = {
 # A notice is a subject, a verb, "under", an article and a licence's name or identifier.
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed", "released", "distributed")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
@@ -121,7 +121,9 @@ def known_wordings() -> list[tuple[str, str]]:
     """Every known pair of a licence and a text that states it."""
     wordings = [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
     for licence, names in NAMES.items():
-        notices = product(_SUBJECTS, _VERBS, ["under"], _ARTICLES, [licence, *names])
+        # Only Creative Commons notices say "a". Without its space, "a GPL" would also read as "AGPL".
+        articles = (*_ARTICLES, "a") if licence.startswith("CC") else _ARTICLES
+        notices = product(_SUBJECTS, _VERBS, ["under"], articles, [licence, *names])
         wordings += [(licence, " ".join(words)) for words in [*notices, ("SPDX-License-Identifier:", licence)]]
     for licence, text in TEXTS.items():
         titles = ["", *NAMES[licence], *(f"The {name}" for name in NAMES[licence])]

@@ -3,7 +3,7 @@
 Each host has a tree with one level per path segment. Numbers and identifiers in a segment become wildcards at once.
 Then, level by level, a branch keeps its name only if the share of bad pages below it differs significantly from that
 of its siblings; all others merge into ``*`` and pool their labels. A page's *template* is its path through that
-tree. It is blocked if its *purity*, the share of bad pages smoothed towards that of the host, is high.
+tree. It is blocked if its *purity*, the share of bad pages smoothed towards that of the rest of the host, is high.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.frames import salted_join
-from dockcast.llm.words import word_count
 from dockcast.runtime import write_and_reread
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,7 +42,7 @@ class TreeSettings:
     """``levels`` is the tree's depth; a longer path's last level holds all its remaining segments.
 
     A branch stays apart if it has ``least_labels`` labelled pages and a two-proportion z-score of ``significance``.
-    ``smoothing`` is the weight, in pages, of the host in a template's purity and of all hosts in the host's.
+    ``smoothing`` is the weight, in pages, of the rest of the host in a template's purity, and of all hosts in that.
     """
 
     levels: int = 6
@@ -68,11 +67,12 @@ def looks_like_spam(html: Column) -> Column:
 
     def judge(text: Column) -> Column:
         words = F.split(F.trim(text), r"\s+")
-        n_words, n_symbols = word_count(text), F.regexp_count(text, F.lit(r"[#*$%&|!]"))
+        n_words, n_symbols = F.size(words), F.regexp_count(text, F.lit(r"[#*$%&|!]"))
         # Prose has ever fewer new words as it goes on, so only so many distinct ones are asked of any text.
         monotonous = F.size(F.array_distinct(words)) < F.least(LEAST_DISTINCT_WORDS * n_words, F.lit(200))
         spam = text.rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
-        return (n_words < LEAST_PAGE_WORDS) | (n_symbols > MOST_SYMBOLS_PER_WORD * n_words) | spam | monotonous
+        junk = (n_words < LEAST_PAGE_WORDS) | (n_symbols > MOST_SYMBOLS_PER_WORD * n_words) | monotonous
+        return F.when(text.isNotNull(), junk | spam)
 
     return F.transform(F.array(F.regexp_replace(html, hidden, " ")), judge)[0]
 
@@ -137,14 +137,17 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     shapes = _with_templates(write_and_reread(urls.groupBy("host", "shape").agg(*counts)), settings)
     n_labelled, n_bad = shapes.agg(*_label_sums()).first()
 
-    def smoothed(towards: Column | float) -> Column:
-        return F.try_divide(F.col("n_bad") + settings.smoothing * towards, F.col("n_labelled") + settings.smoothing)
+    def smoothed(bad: Column, labelled: Column, towards: Column | float) -> Column:
+        return F.coalesce(F.try_divide(bad + settings.smoothing * towards, labelled + settings.smoothing), F.lit(towards))
 
     templates = shapes.groupBy("host", "template").agg(*_label_sums(), F.count("*").alias("n_shapes"))
-    hosts = templates.groupBy("host").agg(*_label_sums(), F.count("*").alias("n_members"))
-    hosts = hosts.select("host", smoothed(n_bad / n_labelled if n_labelled else 0.0).alias("host_purity"), "n_members")
+    hosts = templates.groupBy("host").agg(*_label_sums("host_"), F.count("*").alias("n_members"))
+    # A template's own labels are left out of what it is smoothed towards, so that they count only once.
+    own = [F.col("n_bad"), F.col("n_labelled")]
+    rest = [F.col("host_n_bad") - own[0], F.col("host_n_labelled") - own[1]]
+    purity = smoothed(*own, smoothed(*rest, n_bad / n_labelled if n_labelled else 0.0))
     scored = salted_join(templates, write_and_reread(hosts), ["host"], F.col("template")).select(
-        "host", "template", smoothed(F.col("host_purity")).alias("purity"), F.col("n_shapes").alias("n_members")
+        "host", "template", purity.alias("purity"), F.col("n_shapes").alias("n_members")
     )
     learnt = salted_join(shapes, write_and_reread(scored), ["host", "template"], F.col("shape"))
     return write_and_reread(learnt.select("host", "shape", "template", "purity", F.col("n_pages").alias("n_members")))

@@ -30,8 +30,10 @@ class RegressorConfig(Config):
     refit_epochs: int = 1000
     holdout_ratio: float = 0.2
     seed: int = 42
-    # A model with more rows than this is trained by several tasks.
-    shard_rows: int = 20_000
+    # A model trains as one replica for every so many of its rows. Like a batch size, this is part of the method.
+    replica_rows: int = 20_000
+    # The rows that a task takes at a time, of any models. It has no effect on them.
+    shard_rows: int = 80_000
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,10 @@ class ForecasterConfig(Config):
     batch_size: int = 32
     validation_ratio: float = 0.2
     seed: int = 42
-    # A station with more samples than this is trained by several tasks.
-    shard_rows: int = 10_000
+    # Samples are shuffled within blocks of this many batches, each drawn evenly from the whole series.
+    block_batches: int = 64
+    # The most samples of a station that a task holds. It has no effect on the model.
+    shard_rows: int = 50_000
 
 
 @dataclass(frozen=True)

@@ -15,12 +15,17 @@ def glorot(rng: np.random.Generator, fan_in: int, fan_out: int, size: int) -> np
     return rng.uniform(-bound, bound, size)
 
 
+def initial_state(weights: np.ndarray) -> np.ndarray:
+    """The state in which training starts: the weights stacked on two moments of zero."""
+    return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
+
+
 class Adam:
-    """Updates an array of weights in place."""
+    """Updates a ``state`` in place. That and the number of ``steps`` are all it takes to go on in another task."""
 
-    def __init__(self, weights: np.ndarray):
-        self.weights, self.steps = weights, 0
-        self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
+    def __init__(self, state: np.ndarray, steps: int = 0):
+        self.state, self.steps = state, steps
+        self.weights, self.mean, self.square = state
 
     def step(self, gradient: np.ndarray, rate: float | np.ndarray) -> None:
         self.steps += 1
@@ -34,4 +39,5 @@ class Adam:
 
     def keep(self, rows: np.ndarray) -> None:
         """Go on with some rows of the weights only."""
-        self.weights, self.mean, self.square = self.weights[rows], self.mean[rows], self.square[rows]
+        self.state = self.state.compress(rows, axis=1)
+        self.weights, self.mean, self.square = self.state

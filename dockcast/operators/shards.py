@@ -46,14 +46,12 @@ def to_numpy(lists: pa.ChunkedArray, *shape: int) -> np.ndarray:
     return pc.list_flatten(lists, recursive=True).to_numpy().reshape(-1, *shape)
 
 
-def average_models(trained: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The shards' ``weights`` and ``loss`` averaged per key, by their ``n_rows`` (McMahan et al. 2017).
+def average_vectors(replicas: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The replicas' ``vector`` averaged per key, by their ``n_rows`` (McMahan et al. 2017).
 
     The sums are decimal, so they do not depend on the order in which tasks finish and reruns agree.
     """
-    numbers = trained.select(*keys, "n_rows", F.posexplode(F.array_append("weights", F.col("loss"))))
-    total = F.sum((F.col("col") * F.col("n_rows")).try_cast("decimal(38, 15)")).cast("double")
+    numbers = replicas.select(*keys, "n_rows", F.posexplode("vector"))
+    total = F.sum((F.col("col") * F.col("n_rows")).try_cast("decimal(38, 20)")).cast("double")
     means = numbers.groupBy(*keys, "pos").agg(F.try_divide(total, F.sum("n_rows")).alias("mean"))
-    vectors = means.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("vector"))
-    weights, loss = F.slice("vector", 1, F.size("vector") - 1), F.element_at("vector", -1)
-    return vectors.select(*keys, weights.alias("weights"), loss.alias("loss"))
+    return means.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("vector"))

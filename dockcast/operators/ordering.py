@@ -12,7 +12,7 @@ from pyspark.sql.types import TimestampType
 
 from dockcast.functions import ColumnOrName
 from dockcast.functions.times import SECONDS_PER_HOUR
-from dockcast.runtime import checkpoint
+from dockcast.runtime import broadcast_if_small, checkpoint
 from dockcast.schemas import POOLED_ORDER
 
 # An hourly series has at most this many rows in one block, however long it is.
@@ -35,14 +35,17 @@ def sort_by_time(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _block_starts(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and block: the ``rows_before`` it, and the key's ``n_rows``."""
     whole_key = Window.partitionBy(*keys)
-    starts = blocked.groupBy(*keys, "order_block").count().select(
+    return blocked.groupBy(*keys, "order_block").count().select(
         *keys,
         "order_block",
         (F.sum("count").over(whole_key.orderBy("order_block")) - F.col("count")).alias("rows_before"),
         F.sum("count").over(whole_key).alias("n_rows"),
     )
-    # The rows are shuffled by block anyway, so a join on that partitioning comes free.
-    return starts.hint("shuffle_hash")
+
+
+def _position(keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> Column:
+    in_block = F.row_number().over(Window.partitionBy(*keys, "order_block").orderBy(*order_by))
+    return (F.col("rows_before") + in_block).alias("position")
 
 
 def with_position(
@@ -55,11 +58,19 @@ def with_position(
 
     Rows are ordered by ``block``, by default a stretch of time, and within it by ``order_by``.
     """
-    blocks = [*keys, "order_block"]
     blocked = rows.withColumn("order_block", time_block() if block is None else block)
-    position = F.col("rows_before") + F.row_number().over(Window.partitionBy(*blocks).orderBy(*order_by))
-    with_starts = blocked.join(_block_starts(blocked, keys), blocks)
-    return with_starts.select(*rows.columns, position.alias("position"), "n_rows")
+    # The rows are shuffled by block anyway, so a join on that partitioning comes free.
+    with_starts = blocked.join(_block_starts(blocked, keys).hint("shuffle_hash"), [*keys, "order_block"])
+    return with_starts.select(*rows.columns, _position(keys, order_by), "n_rows")
+
+
+def sorted_with_position(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`sort_by_time` with each row's ``position`` in its key, from 1, and the key's ``n_rows``."""
+    if not keys:
+        return numbered(sort_by_time(rows, keys))
+    blocks, blocked = [*keys, "order_block"], rows.withColumn("order_block", time_block())
+    with_starts = blocked.join(broadcast_if_small(_block_starts(blocked, keys)), blocks)
+    return with_starts.repartitionByRange(*blocks).select(*rows.columns, _position(keys, ["timestamp"]), "n_rows")
 
 
 def time_at(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
@@ -71,7 +82,8 @@ def time_at(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame
     blocked = rows.select(*keys, "timestamp", time_block().alias("order_block"))
     packed = blocked.groupBy(*blocks).agg(F.collect_list("timestamp").alias("times"))
     in_block = position - F.col("rows_before")
-    holding = packed.join(_block_starts(blocked, keys), blocks).where(in_block.between(1, F.size("times")))
+    with_starts = packed.join(_block_starts(blocked, keys).hint("shuffle_hash"), blocks)
+    holding = with_starts.where(in_block.between(1, F.size("times")))
     return holding.select(*keys, F.element_at(F.sort_array("times"), in_block.cast("int")).alias("timestamp"))
 
 

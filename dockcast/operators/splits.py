@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.operators.groups import attach
-from dockcast.operators.ordering import Ranking, numbered, sort_by_time, time_at, with_position
+from dockcast.operators.ordering import Ranking, sorted_with_position, time_at, with_position
 from dockcast.runtime import broadcast_if_small
 from dockcast.schemas import POOLED, POOLED_ORDER, STATION_TIME
 
@@ -78,8 +78,8 @@ def side(dataset: DataFrame, split: str) -> DataFrame:
 def ordered_split(
     rows: DataFrame, keys: Sequence[str], ratio: float = 0.1, min_test: int = 1, oldest: bool = False
 ) -> DataFrame:
-    """:func:`time_split` with each row's ``position`` in its key or, pooled, in the whole table."""
-    placed = with_position(rows, keys) if keys else numbered(sort_by_time(rows, keys))
+    """:func:`time_split` in time order, with each row's ``position`` in its key or, pooled, in the whole table."""
+    placed = sorted_with_position(rows, keys)
     newer = F.col("position") > _older_rows(ratio, min_test, oldest)
     return placed.select(*rows.columns, "position", _label(~newer if oldest else newer))
 

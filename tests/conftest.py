@@ -32,13 +32,28 @@ def frame(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffle partitions apart, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.fixture

@@ -80,6 +80,15 @@ def test_stored_datasets_are_in_time_order_with_all_columns(spark, hours, work,
         )
 
 
+def test_a_series_of_many_blocks_rises_from_file_to_file(spark, frame, work, uncoalesced):
+    rows = series("A", 3) + series("long", 400, step=100) + series("z", 50, step=500)
+    split_dataset(spark, frame(STATION_HOURS, rows[::-1]), work, ratio=0.5)
+    for split in ("train", "test"):
+        files = sorted(Path(work).glob(f"*/split={split}/*.parquet"))
+        stored = [(row["station"], row["timestamp"]) for file in files for row in pq.read_table(file).to_pylist()]
+        assert len(files) > 1 and stored == sorted(stored)
+
+
 def test_missing_or_empty_input_is_skipped(spark, frame, work):
     for source in (f"{work}/missing", frame(STATION_HOURS, [])):
         assert split_dataset(spark, source, f"{work}/out").isEmpty()

@@ -46,12 +46,12 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return incoming.join(known, list(keys), "left_anti").select(*incoming.columns)
 
 
-def overlapping(stored: DataFrame, incoming: DataFrame, column: str, width: int) -> DataFrame:
-    """Narrow ``stored`` to the ranges of ``column`` that ``incoming`` touches.
+def touched_ranges(incoming: DataFrame, column: str, width: int) -> Column:
+    """A filter for the ranges of ``column`` that ``incoming`` touches.
 
     A range is ``width`` whole numbers, ``width`` seconds of time, or the texts that share their first
     ``width`` characters. The filter reaches the Parquet scan, so checking one day's rows against years of
-    history skips the other days. Input that touches too many ranges is checked against everything.
+    history skips the other days. For input that touches too many ranges it lets everything through.
     """
     value, kind = F.col(column), incoming.schema[column].dataType
     number = F.unix_seconds(value) if isinstance(kind, TimestampType) else value
@@ -63,7 +63,12 @@ def overlapping(stored: DataFrame, incoming: DataFrame, column: str, width: int)
             return value.startswith(first)
         return (value >= F.lit(first).cast(kind)) & (value < F.lit(first + width).cast(kind))
 
-    return stored if len(starts) > MAX_RANGES else stored.where(reduce(or_, map(inside, starts), F.lit(False)))
+    return F.lit(True) if len(starts) > MAX_RANGES else reduce(or_, map(inside, starts), F.lit(False))
+
+
+def overlapping(stored: DataFrame, incoming: DataFrame, column: str, width: int) -> DataFrame:
+    """Narrow ``stored`` to the :func:`touched_ranges` of ``incoming``."""
+    return stored.where(touched_ranges(incoming, column, width))
 
 
 def union_keep_stored(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

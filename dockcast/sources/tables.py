@@ -7,7 +7,7 @@ one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dockcast.functions import quoted
-from dockcast.operators.merging import keep_last, unseen_rows
+from dockcast.functions.times import SECONDS_PER_DAY, utc_day
+from dockcast.operators.merging import keep_last, overlapping, pool, unseen_rows
 from dockcast.operators.ordering import numbered
+from dockcast.runtime import checkpoint
 from dockcast.schemas import SERVICE_TABLES
 from dockcast.sources.files import Folder
 
@@ -26,6 +28,9 @@ from dockcast.sources.files import Folder
 Source = str | DataFrame
 
 COMMIT_COLUMN = "commit_no"
+DAY_COLUMN = "utc_day"
+# A table that jobs keep upserting into is rewritten in one piece after this many writes.
+COMPACT_AFTER = 32
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -78,34 +83,84 @@ class Table:
         commits = self._live() if label is None else [c for c in self._commits() if c.label == label]
         if not commits:
             raise FileNotFoundError(f"{self.path} has no finished write {label or ''}".rstrip())
-        return self._scan(commits)
+        return self._scan(commits, self._inherited(commits) if label is None else ())
+
+    def version(self) -> int:
+        """The number of the last finished write, or 0."""
+        return max((commit.number for commit in self._commits()), default=0)
+
+    def read_between(self, after: int, through: int) -> DataFrame:
+        """The rows that the writes after one version, up to another, have added. A replacement adds all its rows."""
+        live = self._live()
+        newer = [commit for commit in live if after < commit.number <= through]
+        return self._scan(newer) if newer else self._scan(live[-1:]).limit(0)
+
+    def consumed(self) -> dict[str, int]:
+        """The versions of other tables, by path, that the last write said it had taken in."""
+        return self._layout(self._commits()[-1]).get("consumed", {}) if self.exists() else {}
 
     def superseded(self) -> list[str]:
         """Folders whose rows have been replaced, for a retention policy to remove."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[: len(commits) - len(self._live())]]
-
-    def replace(self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        return self._write(rows, "replace", label, partition_by=partition_by)
+        commits, live = self._commits(), self._live()
+        in_use, folders = set(self._inherited(live)), []
+        partly_used = {folder.rpartition("/")[0] for folder in in_use}
+        for commit in commits[: len(commits) - len(live)]:
+            folders += self._day_folders(commit) if self._folder(commit) in partly_used else [self._folder(commit)]
+        return [folder for folder in folders if folder not in in_use]
+
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        partition_by: Sequence[str] = (),
+        consumed: Mapping[str, int] | None = None,
+    ) -> DataFrame:
+        return self._write(rows, "replace", label, partition_by, consumed=consumed or {})
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, label: str | None = None, consumed: Mapping[str, int] | None = None) -> DataFrame:
         """Add rows. Columns align by name, and rows read null in the columns that they were not given."""
-        return self._write(rows, "append", label)
+        return self._write(rows, "append", label, consumed=consumed or {})
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
-        """Add the rows whose keys are not stored yet; stored rows win."""
-        return self.append(unseen_rows(rows, self.read(), keys) if self.exists() else rows, label)
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], label: str | None = None, consumed: Mapping[str, int] | None = None
+    ) -> DataFrame:
+        """Add the rows whose keys are not stored yet; stored rows win. Hourly rows meet only their own days."""
+        if self.exists():
+            stored = self.read()
+            if "timestamp" in keys and dict(rows.dtypes)["timestamp"] == "timestamp":
+                rows = checkpoint(rows)
+                stored = overlapping(stored, rows, "timestamp", SECONDS_PER_DAY)
+            rows = unseen_rows(rows, stored, keys)
+        return self.append(rows, label, consumed)
 
     def append_numbered(self, rows: DataFrame, id_column: str, label: str | None = None) -> DataFrame:
         """Add rows under ids that go on from the highest stored one, in the order that the rows are in."""
         if label in self.labels():
             return self.read(label)
         ids = (F.col("position") + self._highest(id_column)).alias(id_column)
-        return self.append(numbered(rows).select(ids, *rows.columns), label)
+        in_order = numbered(rows.toDF(*[f"_{i}" for i in range(len(rows.columns))]))
+        return self.append(in_order.select(ids, *in_order.columns[:-2]).toDF(id_column, *rows.columns), label)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
         """Add rows that take the place of stored ones with the same keys. Only these rows are written."""
-        return self._write(rows, "upsert", label, keys=keys)
+        return self._write(rows, "upsert", label, keys=list(keys))
+
+    def upsert_days(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
+        """Like :meth:`upsert`, for keys that include ``timestamp``: the UTC days that the rows touch are rewritten.
+
+        Other days stay where they are, so reading meets every row once however many writes there have been.
+        """
+        rows, live = checkpoint(rows), self._live()
+        stored, untouched = self.read() if live else rows.limit(0), []
+        if len(live) == 1 and "inherited" in self._layout(live[0]):
+            days = rows.select(utc_day("timestamp").cast("string")).distinct().collect()
+            endings = tuple(f"/{DAY_COLUMN}={quote(day, safe='+')}" for (day,) in days)
+            folders = [*self._inherited(live), *self._day_folders(live[0])]
+            touched = [folder for folder in folders if folder.endswith(endings)]
+            untouched = [folder.removeprefix(self.path) for folder in folders if not folder.endswith(endings)]
+            stored = self._load(touched, self._layout(live[0])).select(*stored.columns) if touched else stored.limit(0)
+        merged = pool(rows, unseen_rows(stored, rows, keys)).withColumn(DAY_COLUMN, utc_day("timestamp"))
+        return self._write(merged.hint("rebalance", DAY_COLUMN), "replace", label, [DAY_COLUMN], inherited=untouched)
 
     def compact(self, min_writes: int = 2) -> None:
         """Rewrite the table in one piece if reading it now takes at least ``min_writes`` pieces."""
@@ -126,24 +181,31 @@ class Table:
     def _layout(self, commit: _Commit) -> dict:
         return json.loads(self._markers.read_text(commit.marker))
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _day_folders(self, commit: _Commit) -> list[str]:
+        folder = Folder(self.spark, self._folder(commit))
+        return [f"{folder.path}/{name}" for name in folder.names() if name.startswith(f"{DAY_COLUMN}=")]
+
+    def _inherited(self, live: list[_Commit]) -> list[str]:
+        """The day folders of earlier writes that the last replacement left in place."""
+        return [self.path + folder for commit in live[:1] for folder in self._layout(commit).get("inherited", [])]
+
+    def _load(self, folders: list[str], layout: dict) -> DataFrame:
+        schema = StructType([*StructType.fromJson(layout["schema"]), StructField(COMMIT_COLUMN, LongType())])
+        options = FORMAT_OPTIONS[layout["format"]]
+        return self.spark.read.load(folders, layout["format"], schema, basePath=self.path, **options)
+
+    def _scan(self, commits: list[_Commit], inherited: Sequence[str] = ()) -> DataFrame:
         layout = self._layout(commits[-1])
-        schema = StructType.fromJson(layout["schema"])
-        rows = self.spark.read.load(
-            [self._folder(commit) for commit in commits],
-            layout["format"],
-            StructType([*schema, StructField(COMMIT_COLUMN, LongType())]),
-            basePath=self.path,
-            **FORMAT_OPTIONS[layout["format"]],
-        )
-        if layout["keys"] and len(commits) > 1:
+        rows = self._load([*inherited, *map(self._folder, commits)], layout)
+        if layout["keys"] and (len(commits) > 1 or inherited):
             rows = keep_last(rows, layout["keys"], [COMMIT_COLUMN])
-        return rows.selectExpr(*map(quoted, schema.names))
+        return rows.selectExpr(*[quoted(field["name"]) for field in layout["schema"]["fields"]])
 
     def _highest(self, id_column: str) -> int:
-        """Ids only grow, so the whole table is read only when its last write was empty."""
+        """Ids only grow, so the whole table is read only when its last write added none."""
         live = self._live()
-        for commits in (live[-1:], live) if live else ():
+        last_append = [commit for commit in live[-1:] if commit.mode != "upsert"]
+        for commits in filter(None, (last_append, live)):
             if (highest := self._scan(commits).agg(F.max(id_column)).first()[0]) is not None:
                 return highest
         return 0
@@ -156,23 +218,20 @@ class Table:
         return 1 + max((int(name.split("=")[1]) for name in names), default=0)
 
     def _write(
-        self,
-        rows: DataFrame,
-        mode: str,
-        label: str | None,
-        partition_by: Sequence[str] = (),
-        keys: Sequence[str] = (),
+        self, rows: DataFrame, mode: str, label: str | None, partition_by: Sequence[str] = (), **notes: object
     ) -> DataFrame:
+        """Write a commit, and keep the ``notes`` in its marker. Upserted keys stay in force until a replacement."""
         commits = self._commits()
         if repeated := [commit for commit in commits if label and commit.label == label]:
             return self._scan(repeated)
-        schema = rows.schema
+        schema, keys = rows.drop(DAY_COLUMN).schema if "inherited" in notes else rows.schema, []
         if commits and mode != "replace":
-            schema = _merge_schemas(StructType.fromJson(self._layout(commits[-1])["schema"]), schema)
+            earlier = self._layout(commits[-1])
+            schema, keys = _merge_schemas(StructType.fromJson(earlier["schema"]), schema), earlier["keys"]
         commit = _Commit(self._next_number(), mode, label or "")
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(*partition_by).save(self._folder(commit))
-        layout = {"format": self.file_format, "schema": schema.jsonValue(), "keys": list(keys)}
+        layout = {"format": self.file_format, "schema": schema.jsonValue(), "keys": keys} | notes
         self._markers.write_text(commit.marker, json.dumps(layout))
         return self._scan([commit])
 
@@ -195,6 +254,17 @@ def read_table(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source)
 
 
+def read_new(spark: SparkSession, source: Source, consumed: Mapping[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """The rows of an input that are newer than its ``consumed`` version, and the version to note for next time.
+
+    Only a table has versions. Any other input is read whole.
+    """
+    if isinstance(source, str) and (version := Table(spark, source).version()):
+        after = consumed.get(source, 0)
+        return Table(spark, source).read_between(after if after <= version else 0, version), {source: version}
+    return read_table(spark, source), {}
+
+
 def read_if_present(spark: SparkSession, source: Source) -> DataFrame | None:
     """Like :func:`read_table`, but None for a path that is missing or holds no data."""
     try:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dockcast.plans.datasets import compact_table
 from dockcast.runtime import shared_folder
-from dockcast.sources.tables import Table, read_if_present, read_table
+from dockcast.sources.tables import Table, read_if_present, read_new, read_table
+from tests.builders import at
 from tests.compare import tuples
 
 
@@ -69,6 +70,35 @@ def test_upserts_survive_compaction(spark, table, pairs):
     assert tuples(table.read()) == [("a", None), ("b", 3), ("c", 2)]
 
 
+def test_upserts_by_day_rewrite_only_their_days_and_leave_one_version_of_each(table, frame):
+    expected = {}
+    for batch in range(6):
+        rows = [(name, at(24 * day + 23.5), batch) for name, day in (("a", batch), ("b", 0))][: 2 * (batch != 3)]
+        expected |= {row[:2]: row for row in rows}
+        written = table.upsert_days(frame("key string, timestamp timestamp, value int", rows), ["key", "timestamp"])
+        assert len(written.inputFiles()) == len({row[1] for row in rows})
+    assert tuples(table.read()) == sorted(expected.values())
+    files = table.read().inputFiles()
+    assert len(files) == 5 and not any(f"{folder}/" in file for folder in table.superseded() for file in files)
+    assert sum(len(list(Path(folder).rglob("*.parquet"))) for folder in table.superseded()) == 4
+
+
+def test_a_reader_gets_each_write_once_and_everything_after_a_compaction(spark, table, pairs):
+    consumed = {}
+
+    def new_keys() -> list[str]:
+        rows, version = read_new(spark, table.path, consumed)
+        consumed.update(version)
+        return [key for key, _ in tuples(rows)]
+
+    table.append(pairs(("a", 1)))
+    assert (new_keys(), new_keys()) == (["a"], [])
+    table.append(pairs(("b", 2)))
+    assert new_keys() == ["b"]
+    table.compact()
+    assert new_keys() == ["a", "b"]
+
+
 def test_appends_align_columns_by_name_and_refuse_a_changed_type(table, pairs, frame):
     table.append(pairs(("a", 1)))
     table.append(frame("extra double, key string", [(0.5, "b")]))

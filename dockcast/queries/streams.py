@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockcast.operators.readings import READING_FIELDS
 from dockcast.runtime import scratch_folder
 from dockcast.schemas import POOLED_ORDER, STATION_TIME, WEATHER_MEASURES
-from dockcast.sources.streams import replay
+from dockcast.sources.streams import Replay, run_replays
 from dockcast.sources.tables import Table, load
 from dockcast.streaming import closed_hours, feeds, hourly, models
 
@@ -21,54 +21,49 @@ _ARRIVAL_ORDER = {
 }
 
 
-def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(load(spark, data_dir, name), _ARRIVAL_ORDER[name], scratch_folder(spark))
-
-
-def _final_table(spark: SparkSession, job, *inputs) -> DataFrame:
-    """Run a stream job until its input is used up, and read the table that it kept."""
-    table = Table(spark, scratch_folder(spark))
-    job(spark, *inputs, table.path, scratch_folder(spark)).awaitTermination()
+def _final_table(spark: SparkSession, data_dir: str, job, names: list[str], *paths: str) -> DataFrame:
+    """Replay the named tables through a stream job, which also takes ``paths``, and read the table that it kept."""
+    table, progress = Table(spark, scratch_folder(spark)), scratch_folder(spark)
+    replays = [Replay(load(spark, data_dir, name), _ARRIVAL_ORDER[name], scratch_folder(spark)) for name in names]
+    run_replays(lambda *streams: job(spark, *streams, *paths, table.path, progress), *replays)
     return table.read()
 
 
 def stream_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw status table that continuous ingest builds from the polls."""
-    stored = _final_table(spark, feeds.stream_station_feed, _replayed(spark, data_dir, "station_polls"))
+    stored = _final_table(spark, data_dir, feeds.stream_station_feed, ["station_polls"])
     return stored.select(*STATION_TIME, *READING_FIELDS)
 
 
 def stream_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather table that continuous ingest builds from the answers."""
-    stored = _final_table(spark, feeds.stream_weather_feed, _replayed(spark, data_dir, "weather_polls"))
+    stored = _final_table(spark, data_dir, feeds.stream_weather_feed, ["weather_polls"])
     return stored.select(*STATION_TIME, "fetch_id", *WEATHER_MEASURES)
 
 
 def stream_hourly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means, revised by every late reading."""
-    return _final_table(spark, hourly.stream_hourly_status, _replayed(spark, data_dir, "status_readings"))
+    return _final_table(spark, data_dir, hourly.stream_hourly_status, ["status_readings"])
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means, each emitted once when its hour closed."""
-    return _final_table(spark, closed_hours.stream_closed_hours, _replayed(spark, data_dir, "status_readings"))
+    return _final_table(spark, data_dir, closed_hours.stream_closed_hours, ["status_readings"])
 
 
 def stream_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined hourly table, joined from a stream of readings and a stream of weather."""
-    streams = [_replayed(spark, data_dir, name) for name in ("status_readings", "weather_readings")]
-    return _final_table(spark, hourly.stream_combine, *streams)
+    return _final_table(spark, data_dir, hourly.stream_combine, ["status_readings", "weather_readings"])
 
 
 def stream_live_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest reading."""
-    return _final_table(spark, hourly.stream_live_status, _replayed(spark, data_dir, "status_readings"))
+    return _final_table(spark, data_dir, hourly.stream_live_status, ["status_readings"])
 
 
 def stream_score_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of predictions made as the hourly rows arrive."""
-    hours = _replayed(spark, data_dir, "station_hours")
-    log = _final_table(spark, models.stream_scores, hours, f"{data_dir}/model_versions.parquet")
+    log = _final_table(spark, data_dir, models.stream_scores, ["station_hours"], f"{data_dir}/model_versions.parquet")
     return log.select(
         "station", F.col("observed_at").alias("timestamp"), "model_version", "predicted_value", "actual_value"
     )
@@ -76,17 +71,17 @@ def stream_score_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of values forecast as the requests arrive."""
-    requests, answers = _replayed(spark, data_dir, "api_requests"), scratch_folder(spark)
-    log = _final_table(spark, models.stream_forecast_requests, requests, f"{data_dir}/sequence_models.parquet", answers)
+    paths = f"{data_dir}/sequence_models.parquet", scratch_folder(spark)
+    log = _final_table(spark, data_dir, models.stream_forecast_requests, ["api_requests"], *paths)
     return log.select("request_id", "step", "model_name", "predicted_value")
 
 
 def stream_rolling_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's forecast from its newest twelve rows."""
-    hours = _replayed(spark, data_dir, "station_hours")
-    return _final_table(spark, models.stream_rolling_forecasts, hours, f"{data_dir}/sequence_models.parquet")
+    forecasters = f"{data_dir}/sequence_models.parquet"
+    return _final_table(spark, data_dir, models.stream_rolling_forecasts, ["station_hours"], forecasters)
 
 
 def stream_monitor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's running errors."""
-    return _final_table(spark, models.stream_model_errors, _replayed(spark, data_dir, "prediction_log"))
+    return _final_table(spark, data_dir, models.stream_model_errors, ["prediction_log"])

@@ -47,8 +47,10 @@ class Folder:
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
-    def set_modified(self, name: str, epoch_ms: int) -> None:
-        self._system.setTimes(self._child(name), epoch_ms, -1)
+    def move(self, name: str, to: "Folder") -> None:
+        to.create()
+        if not self._system.rename(self._child(name), to._child(name)):
+            raise OSError(f"could not move {self.path}/{name} to {to.path}")
 
     def _child(self, name: str):
         return self._folder.suffix(f"/{name}")

@@ -1,9 +1,11 @@
 """File streams: a landing folder that others fill, or a stored table replayed from its start."""
 
-import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.sources.files import Folder
 from dockcast.sources.tables import Source
@@ -22,25 +24,40 @@ def read_stream(spark: SparkSession, source: Source, schema: str, files_per_batc
     )
 
 
-def replay(rows: DataFrame, order_by: Sequence[str], folder: str, min_batches: int = 3) -> DataFrame:
-    """Stream a stored table in its original order, to build a stream job's state from history.
+class Replay:
+    """A stored table as a ``stream`` in its original order, to build a stream job's state from history.
 
-    The rows are copied to ``folder`` as files that each cover one range of ``order_by``. A batch takes at
-    most one file per core, so batches stay the same size as the table grows.
+    The rows are copied to ``folder`` as ``batches`` that each cover one range of ``order_by``. A batch has at most one
+    file per core, so batches stay the same size as the table grows. The stream sees a batch once it is published.
     """
-    spark = rows.sparkSession
-    splits = max(1, rows.rdd.getNumPartitions())
-    files_per_batch = min(splits, spark.sparkContext.defaultParallelism)
-    rows.repartitionByRange(max(splits, min_batches * files_per_batch), *order_by).write.parquet(folder)
-
-    # A file stream goes by modification time, and tasks finish in any order.
-    landing = Folder(spark, folder)
-    files = sorted((name for name in landing.names() if name.startswith("part-")), key=_part_number)
-    first_second = int(time.time()) - len(files)
-    for offset, name in enumerate(files):
-        landing.set_modified(name, (first_second + offset) * 1000)
-    return read_stream(spark, folder, rows.schema.toDDL(), files_per_batch)
-
-
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+
+    def __init__(self, rows: DataFrame, order_by: Sequence[str], folder: str, min_batches: int = 3):
+        spark = rows.sparkSession
+        self._waiting, self._landing = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/landing")
+        splits = max(1, rows.rdd.getNumPartitions())
+        files_per_batch = min(splits, spark.sparkContext.defaultParallelism)
+        ranges = rows.repartitionByRange(max(splits, min_batches * files_per_batch), *order_by)
+        numbered = ranges.withColumn("replay_batch", F.floor(F.spark_partition_id() / files_per_batch))
+        numbered.write.partitionBy("replay_batch").parquet(self._waiting.path)
+        names = [name for name in self._waiting.names() if name.startswith("replay_batch=")]
+        self.batches = sorted(names, key=lambda name: int(name.partition("=")[2]))
+        if not self.batches:
+            # One empty batch still lets the job create its tables.
+            rows.write.parquet(self._landing.path)
+        self._landing.create()
+        self.stream = spark.readStream.load(self._landing.path, "parquet", rows.schema, recursiveFileLookup=True)
+
+    def publish(self, batch: str) -> None:
+        self._waiting.move(batch, self._landing)
+
+
+def run_replays(start_job: Callable[..., StreamingQuery], *replays: Replay) -> None:
+    """Publish one batch of each table, let the job that is started on their streams work it off, and so on.
+
+    A batch is not visible before the one before it is done, so the order never depends on the times of files.
+    """
+    for batches in list(zip_longest(*[replay.batches for replay in replays])) or [()]:
+        for replay, batch in zip(replays, batches):
+            if batch:
+                replay.publish(batch)
+        start_job(*[replay.stream for replay in replays]).awaitTermination()

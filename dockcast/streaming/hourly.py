@@ -20,7 +20,7 @@ from dockcast.schemas import (
 )
 from dockcast.sources.streams import read_stream
 from dockcast.sources.tables import Source
-from dockcast.streaming.runner import COMPACT_AFTER, start_upserts
+from dockcast.streaming.runner import start_upserts
 
 
 def _by_hour(spark: SparkSession, readings: Source) -> DataFrame:
@@ -85,4 +85,4 @@ def stream_live_status(
     """Keep each station's newest reading in a table, in whatever order readings arrive."""
     columns = ["station", "reading_id", "last_update", "available_bike_stands", "available_bikes", "status"]
     newest = current_readings(read_stream(spark, readings, STATUS_READINGS).select(*columns))
-    return start_upserts(newest, table, BY_STATION, progress, interval, COMPACT_AFTER)
+    return start_upserts(newest, table, BY_STATION, progress, interval)

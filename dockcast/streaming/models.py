@@ -15,8 +15,8 @@ from dockcast.operators.windows import history_windows, last_rows
 from dockcast.schemas import API_REQUESTS, BY_STATION, PREDICTION_LOG, STATION_HOURS, STATION_TIME
 from dockcast.sources.prediction_log import log_predictions, scored_predictions
 from dockcast.sources.streams import read_stream
-from dockcast.sources.tables import Source, Table, read_table
-from dockcast.streaming.runner import COMPACT_AFTER, start, start_upserts
+from dockcast.sources.tables import COMPACT_AFTER, Source, Table, read_table
+from dockcast.streaming.runner import start, start_upserts
 
 # Request ids this close together are looked up in the stored answers as one range.
 _ID_RANGE = 10_000_000
@@ -97,4 +97,4 @@ def stream_model_errors(
 ) -> StreamingQuery:
     """Keep every model's running errors up to date as predictions are logged."""
     errors = model_errors(read_stream(spark, log, PREDICTION_LOG))
-    return start_upserts(errors, table, ["model_name"], progress, interval, COMPACT_AFTER)
+    return start_upserts(errors, table, ["model_name"], progress, interval)

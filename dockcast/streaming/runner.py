@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.runtime import apply_defaults
-from dockcast.sources.tables import Table
+from dockcast.sources.tables import COMPACT_AFTER, Table
 
 # Aggregation state lives on the executors' disks and is saved as a log of changes, unless the session
 # says otherwise. Spark's own default keeps all of it on the heap.
@@ -17,8 +17,6 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A table of one row per station or model is rewritten in one piece after this many upserts.
-COMPACT_AFTER = 32
 
 
 @contextmanager
@@ -59,23 +57,23 @@ def start(
 
 
 def start_upserts(
-    aggregate: DataFrame,
-    table: str,
-    keys: Sequence[str],
-    progress: str,
-    interval: str | None = None,
-    compact_after: int | None = None,
+    aggregate: DataFrame, table: str, keys: Sequence[str], progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by writing the rows that each batch changes."""
+    """Keep a table equal to a streaming aggregate, at a cost of reading that does not grow with the batches.
+
+    If the keys include ``timestamp``, a batch rewrites the days that it changes. Otherwise it writes the rows
+    that it changes, and the table is compacted now and then.
+    """
 
     def upsert(changed: DataFrame, label: str) -> None:
         target = Table(changed.sparkSession, table)
         if label in target.labels():
             # The rows are stored already, but Spark saves a batch's state only as the batch is computed.
             changed.write.format("noop").mode("append").save()
+        elif "timestamp" in keys:
+            target.upsert_days(changed, keys, label)
         else:
             target.upsert(changed, keys, label)
-        if compact_after:
-            target.compact(compact_after)
+            target.compact(COMPACT_AFTER)
 
     return start(aggregate, upsert, progress, interval)

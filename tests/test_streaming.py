@@ -1,5 +1,6 @@
 """Stream jobs, stopped after every delivery and made to repeat their last batch when they resume."""
 
+import os
 import random
 import uuid
 from collections import defaultdict
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockcast import schemas
-from dockcast.sources.streams import replay
+from dockcast.sources.streams import Replay, run_replays
 from dockcast.sources.tables import Table, read_table
 from dockcast.streaming import closed_hours, feeds, hourly, models
 from dockcast.streaming.runner import start
@@ -63,11 +64,17 @@ def scene(spark, tmp_path):
     return Scene(spark, tmp_path)
 
 
-def test_replay_delivers_a_table_in_order_and_in_several_batches(spark, work):
-    batches = []
-    stream = replay(spark.range(90).repartition(2), ["id"], f"{work}/landing")
-    start(stream, lambda rows, label: batches.append(tuples(rows)), f"{work}/progress").awaitTermination()
-    assert len(batches) == 3 and sum(batches, []) == [(i,) for i in range(90)]
+@pytest.mark.parametrize(("size", "n_batches"), [(90, 3), (0, 1)])
+def test_replay_delivers_a_table_in_order_whatever_times_its_files_have(spark, tmp_path, size, n_batches):
+    batches, replay = [], Replay(spark.range(size).repartition(2), ["id"], f"{tmp_path}/replay")
+    for age, file in enumerate(sorted(tmp_path.rglob("part-*"))):
+        os.utime(file, (10**9 - 60 * age,) * 2)
+
+    def job(stream):
+        return start(stream, lambda rows, label: batches.append(tuples(rows)), f"{tmp_path}/progress")
+
+    run_replays(job, replay)
+    assert len(batches) == n_batches and sum(batches, []) == [(i,) for i in range(size)]
 
 
 def test_station_readings_are_stored_once_however_late(scene):

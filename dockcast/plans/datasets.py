@@ -1,13 +1,15 @@
 """Jobs that build the combined hourly table and the datasets derived from it."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.functions.times import SECONDS_PER_DAY
 from dockcast.operators.columns import nan_to_null
-from dockcast.operators.merging import key_coverage, pool
+from dockcast.operators.merging import key_coverage, pool, touched_ranges
 from dockcast.operators.readings import first_feed_readings, first_forecasts
 from dockcast.operators.resample import combine, hourly_status, weather_means
 from dockcast.operators.splits import approx_time_split, ordered_split, time_split
@@ -16,7 +18,7 @@ from dockcast.runtime import checkpoint, concurrently, over_all_cores
 from dockcast.schemas import BY_STATION, STATION_HOURS, STATION_TIME
 from dockcast.sources.feeds import parse_station_feed, parse_weather_feed
 from dockcast.sources.station_csv import read_station_files, read_station_folders, write_station_folders
-from dockcast.sources.tables import Source, Table, read_if_present, read_table
+from dockcast.sources.tables import Source, Table, read_if_present, read_new, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +29,36 @@ def _is_skipped(rows: DataFrame) -> bool:
     return empty
 
 
+def _extend_hourly(table: Table, raw: Source, resample: Callable[[DataFrame], DataFrame], label: str | None) -> None:
+    """Resample the raw rows that are new to the table. An unstored hour has no older ones, so its mean is whole."""
+    fresh, consumed = read_new(table.spark, raw, table.consumed())
+    table.append_new(resample(fresh), STATION_TIME, label, consumed)
+
+
+def _new_hours(reader: Table, status: Table, weather: Table) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    (new_status, first), (new_weather, second) = (
+        read_new(reader.spark, hourly.path, reader.consumed()) for hourly in (status, weather)
+    )
+    return new_status, new_weather, first | second
+
+
+def _extend_combined(table: Table, status: Table, weather: Table, label: str | None) -> DataFrame:
+    """Join the days on which either side has new hours, so that late weather still completes an old hour."""
+    *fresh, consumed = _new_hours(table, status, weather)
+    touched = touched_ranges(pool(*fresh), "timestamp", SECONDS_PER_DAY)
+    hours = combine(status.read().where(touched), weather.read().where(touched))
+    return table.append_new(hours, STATION_TIME, label, consumed)
+
+
+def _extend_stations(table: Table, status: Table, weather: Table, label: str | None) -> DataFrame:
+    """Keep track of which stations have ever had status, and which weather."""
+    *fresh, consumed = _new_hours(table, status, weather)
+    sides = dict(zip(("has_status", "has_weather"), fresh))
+    if table.exists():
+        sides = {flag: pool(rows, table.read().where(flag)) for flag, rows in sides.items()}
+    return table.replace(key_coverage(sides, "station"), label, consumed=consumed)
+
+
 def preprocess(
     spark: SparkSession, status: Source, weather: Source, output: str, run_id: str | None = None
 ) -> DataFrame:
@@ -34,27 +66,22 @@ def preprocess(
 
     Keeps ``hourly_status``, ``hourly_weather`` and ``combined`` under ``output``, and in each of them stored
     rows win. Stations without any weather are listed in ``skipped_stations``. Returns the hours added.
+    Of a raw table only the writes since the last run are read, and of the stored ones only the days they touch.
     """
-
-    def extend(name: str, rows: DataFrame) -> DataFrame:
-        table = Table(spark, f"{output}/{name}")
-        table.append_new(rows, STATION_TIME, run_id)
-        return table.read()
-
-    status_hours, weather_hours = concurrently(
-        spark,
-        lambda: extend("hourly_status", hourly_status(read_table(spark, status))),
-        lambda: extend("hourly_weather", weather_means(read_table(spark, weather))),
-    )
-    coverage = key_coverage({"has_status": status_hours, "has_weather": weather_hours}, "station")
-    skipped = coverage.where(~F.col("has_weather")).select("station", F.lit("no_weather").alias("reason"))
-    combined = combine(status_hours, weather_hours)
-    added, _ = concurrently(
+    hourly = [Table(spark, f"{output}/{name}") for name in ("hourly_status", "hourly_weather")]
+    concurrently(
         spark,
-        lambda: Table(spark, f"{output}/combined").append_new(combined, STATION_TIME, run_id),
-        lambda: Table(spark, f"{output}/skipped_stations", "json").replace(skipped, run_id),
+        partial(_extend_hourly, hourly[0], status, hourly_status, run_id),
+        partial(_extend_hourly, hourly[1], weather, weather_means, run_id),
     )
-    return added
+
+    def report_skipped() -> None:
+        stations = _extend_stations(Table(spark, f"{output}/stations"), *hourly, run_id)
+        skipped = stations.where(~F.col("has_weather")).select("station", F.lit("no_weather").alias("reason"))
+        Table(spark, f"{output}/skipped_stations", "json").replace(skipped, run_id)
+
+    combined = Table(spark, f"{output}/combined")
+    return concurrently(spark, partial(_extend_combined, combined, *hourly, run_id), report_skipped)[0]
 
 
 def prepare_dataset(polls: DataFrame, answers: DataFrame, ratio: float = 0.1) -> DataFrame:
@@ -95,8 +122,16 @@ def compact_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_station_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Pool a folder of ``<station>.csv`` files into one CSV dataset. Without rows, nothing is written."""
-    rows = nan_to_null(read_station_files(spark, folder))
+    """Pool a folder of ``<station>.csv`` files into one CSV dataset. Without rows, it is not written.
+
+    Files without a timestamp column are listed in the table ``<output>_skipped``.
+    """
+    files, report = read_station_files(spark, folder), Table(spark, f"{output}_skipped", "json")
+    if n_skipped := files.skipped.count():
+        logger.warning("%d files have no timestamp column; see %s", n_skipped, report.path)
+    if n_skipped or report.exists():
+        report.replace(files.skipped)
+    rows = nan_to_null(files.rows)
     return rows if _is_skipped(rows) else Table(spark, output, "csv").replace(rows).fillna("", "station")
 
 

@@ -3,6 +3,7 @@ from pathlib import Path
 from dockcast.plans.datasets import export_station_csv, merge_station_files
 from dockcast.schemas import STATION_HOURS
 from dockcast.sources.station_csv import read_csv
+from dockcast.sources.tables import read_table
 from tests.builders import NAN, at, series
 from tests.compare import tuples
 
@@ -30,6 +31,7 @@ def test_merge_matches_columns_by_header_and_names_by_file(spark, tmp_path):
         "MILL RD., P+R 100% ž..csv": "timestamp,temperature,humidity\n2026-04-01 00:00:00,1.5,\n",
         "b.csv .csv": 'note,humidity,timestamp,temperature\n"x, y",60,2026-04-01 01:00:00,2.5\n',
         "%5Fa%2Fb.csv": "﻿timestamp,temperature\r\n2026-04-01 02:00:00,NaN\r\n",
+        "P%20Q%2E.csv": '\n"a,b",timestamp\n1,2026-04-01T03:00:00,surplus\n',
         "header only.csv": "timestamp,temperature\n",
         "empty.csv": "",
         "notes.txt": "timestamp\n2026-04-01 00:00:00\n",
@@ -40,13 +42,30 @@ def test_merge_matches_columns_by_header_and_names_by_file(spark, tmp_path):
     pooled = merge_station_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert tuples(pooled, "station", "timestamp", "temperature", "humidity") == [
         ("MILL RD., P+R 100% ž.", at(0), 1.5, None),
+        ("P%20Q%2E", at(3), None, None),
         ("_a/b", at(2), None, None),
         ("b.csv ", at(1), 2.5, 60.0),
     ]
 
 
+def test_a_file_without_timestamps_is_reported_and_never_read_by_position(spark, tmp_path):
+    (tmp_path / "usual.csv").write_text("timestamp,position_lat,position_lng\n2026-04-01 00:00:00,46,15\n")
+    (tmp_path / "other.csv").write_text("time,available_bikes,temperature\ntimestamp,9,21.5\n")
+    pooled = merge_station_files(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(pooled, "station", "position_lat") == [("usual", 46)]
+    assert tuples(read_table(spark, f"{tmp_path}/out_skipped")) == [("other.csv", "no_timestamp_column")]
+
+
+def test_hundreds_of_layouts_are_read_in_one_scan(spark, tmp_path):
+    for i in range(210):
+        (tmp_path / f"{i}.csv").write_text(f"{'x,' * (i % 7)}timestamp,note {i},humidity\n{',' * (i % 7)},,{i}\n")
+    rows = read_csv(spark, str(tmp_path)).rows
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert tuples(rows, "humidity", "file_name") == [(i, f"{i}.csv") for i in range(210)]
+
+
 def test_nothing_is_written_without_rows(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     assert merge_station_files(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
     assert not (tmp_path / "out").exists()
-    assert read_csv(spark, f"{tmp_path}/missing").isEmpty()
+    assert read_csv(spark, f"{tmp_path}/missing").rows.isEmpty()

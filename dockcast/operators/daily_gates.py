@@ -1,146 +1,170 @@
 """The quality gate as it would have run on every day of each station's history.
 
-A day's baseline depends on the verdicts before it, so one station's days can only be taken in turn. Spark
-spreads the stations, and each is walked inside a task. A station too long for one task goes through the
-distributed gate instead, one day at a time.
+A day's baseline depends on the verdicts before it. A *trial* is the gate for one day against the baseline of a given
+earlier day. Each round runs a batch of likely trials for all stations together and follows every station's verdicts
+through them as far as they reach. A run of failures is tried ever further ahead, so long histories take few rounds.
+
+Most days need no trial. A baseline is part of its current data, so a day that adds a small share of the rows can move
+every statistic only so far. If the gate passes even on those bounds, it passes on the data.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.config import DriftConfig
-from dockcast.functions.significance import chi_square_tail, ks_rejects
 from dockcast.functions.times import utc_day
-from dockcast.operators.columns import nan_to_null, numeric_columns
-from dockcast.operators.distributions import MIN_SPREAD
-from dockcast.operators.drift import BINARY_VALUES, CATEGORICAL_VALUES
-from dockcast.operators.gates import FAILED_DRIFT, FAILED_KS, FAILED_VALIDATION, PASSED, quality_gate
+from dockcast.operators.columns import nan_to_null, numeric_values
+from dockcast.operators.distributions import MIN_SPREAD, compare_counts
+from dockcast.operators.gates import FAILED_VALIDATION, PASSED, drift_counts, gate_verdict
 from dockcast.operators.merging import pool
 from dockcast.operators.validation import suite_passes
-from dockcast.runtime import broadcast_if_small, checkpoint, spread
-from dockcast.schemas import BY_STATION
+from dockcast.runtime import broadcast_if_small, write_and_reread
 
 FIRST = "first"
-# The longest valid history that is walked in one task: over a century of hours, in about 100 MB.
-WALK_ROWS = 1_000_000
+# A round tries this many days ahead for each day that a station's baseline has stood.
+DAYS_AHEAD = 8
+# It also tries each of the next days as a baseline, for the case that it passes, on so many days after it.
+DAYS_AFTER_A_PASS = 4
+# The most days that a station advances in one round.
+ROUND_DAYS = 2048
 
 _STATION_DAY = ["station", "day"]
+_COLUMN = ["station", "column_name"]
+# Days are numbered from 1 within their station. A trial's baseline holds the rows up to its day ``base``.
+_TRIAL = ["station", "base", "day_number"]
 
 
-def _has_moved(values: np.ndarray, before: np.ndarray, now: np.ndarray, config: DriftConfig) -> bool:
-    """The verdict of ``column_drift`` on value counts, where it does not choose the Kolmogorov-Smirnov test."""
-    n, m = before.sum(), now.sum()
-    p, q = before / n, now / m
-    if n > config.small_sample and len(values) > CATEGORICAL_VALUES:
-        spread = np.sqrt(p @ (values - p @ values) ** 2)
-        area = np.abs(np.cumsum(p - q))[:-1] @ np.diff(values)
-        return area / max(spread, MIN_SPREAD) >= config.distance_threshold
-    if n > config.small_sample:
-        divergence = sum(s[s > 0] @ np.log(2 * s[s > 0] / (p + q)[s > 0]) for s in (p, q)) / 2
-        return np.sqrt(max(divergence, 0)) >= config.distance_threshold
-    if len(values) > BINARY_VALUES:
-        return not before.all() or chi_square_tail(m * np.sum((q - p) ** 2 / p), len(p) - 1) < config.p_threshold
-    share = (before[-1] + now[-1]) / (n + m)
-    variance = share * (1 - share) * (1 / n + 1 / m)
-    return variance > 0 and chi_square_tail((p[-1] - q[-1]) ** 2 / variance, 1) < config.p_threshold
-
-
-class _Histograms:
-    """A station's value counts in the carried baseline and in its rows so far, column after column."""
-
-    def __init__(self, columns: list[np.ndarray]):
-        values, codes = zip(*[np.unique(column, return_inverse=True) for column in columns])
-        self.sizes = np.array([len(distinct) for distinct in values])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.values, self.codes = np.concatenate(values), np.column_stack(codes) + self.starts
-        self.present = ~np.isnan(self.values)
-        self.baseline = self.current = np.zeros(len(self.values), dtype=np.int64)
-
-    def add(self, rows: slice) -> None:
-        self.current = self.current + np.bincount(self.codes[rows].ravel(), minlength=len(self.values)) * self.present
-
-    def verdict(self, config: DriftConfig) -> str:
-        n, m, distinct = np.add.reduceat([self.baseline, self.current, self.current > 0], self.starts, axis=1)
-        # A column's differences add up to zero, so one running sum serves all columns.
-        gaps = np.abs((self.baseline * m.repeat(self.sizes) - self.current * n.repeat(self.sizes)).cumsum())
-        columns = np.column_stack([self.starts, self.sizes, n, m, distinct, np.maximum.reduceat(gaps, self.starts)])
-        outcomes = [self._test(*column, config) for column in columns[n > 0].tolist()]
-        drifted = sum(has_drifted for has_drifted, _ in outcomes)
-        if drifted and drifted / len(outcomes) >= config.dataset_share:
-            return FAILED_DRIFT
-        return FAILED_KS if any(ks_failed for _, ks_failed in outcomes) else PASSED
-
-    def _test(
-        self, start: int, size: int, n: int, m: int, distinct: int, gap: int, config: DriftConfig
-    ) -> tuple[bool, bool]:
-        """Whether one column has drifted, and whether it fails the Kolmogorov-Smirnov test."""
-        ks_failed = ks_rejects(gap / (n * m), n, m, config.p_threshold)
-        if gap == 0 or (n <= config.small_sample and distinct > CATEGORICAL_VALUES):
-            return ks_failed, ks_failed
-        seen = start + self.current[start : start + size].nonzero()[0]
-        return _has_moved(self.values[seen], self.baseline[seen], self.current[seen], config), ks_failed
-
-
-def _walk_in_tasks(rows: DataFrame, columns: list[str], config: DriftConfig) -> DataFrame:
-    def walk(history: pd.DataFrame) -> pd.DataFrame:
-        history = history.sort_values("day_number")
-        numbers, starts = np.unique(history["day_number"], return_index=True)
-        histograms, verdicts = _Histograms([history[column].to_numpy(float) for column in columns]), []
-        for start, end in zip(starts, [*starts[1:], None]):
-            histograms.add(slice(start, end))
-            verdicts.append(histograms.verdict(config) if verdicts else FIRST)
-            if verdicts[-1] in (FIRST, PASSED):
-                histograms.baseline = histograms.current
-        return pd.DataFrame({"station": history["station"].iloc[0], "day_number": numbers, "verdict": verdicts})
-
-    stations = spread(rows.select("station", "day_number", *columns), BY_STATION)
-    return stations.groupBy("station").applyInPandas(walk, "station string, day_number int, verdict string")
-
-
-def _walk_day_by_day(rows: DataFrame, last_day: int, config: DriftConfig) -> DataFrame:
-    number = F.col("day_number")
-    rows = checkpoint(rows)
-    verdicts = rows.where(number == 1).select("station", "day_number", F.lit(FIRST).alias("verdict")).distinct()
-    for today in range(2, last_day + 1):
-        accepted = verdicts.where(F.col("verdict").isin(FIRST, PASSED)).groupBy("station")
-        due = accepted.agg(F.max(number).alias("accepted")).join(rows.where(number == today), "station", "left_semi")
-        current = rows.where(number <= today).join(due, "station")
-        baseline = current.where(number <= F.col("accepted"))
-        gate = quality_gate(baseline.drop("day_number", "accepted"), current, BY_STATION, config=config)
-        verdicts = checkpoint(pool(verdicts, gate.select("station", F.lit(today).alias("day_number"), "verdict")))
-    return verdicts
-
-
-def daily_gates(hours: DataFrame, config: DriftConfig = DriftConfig()) -> DataFrame:
-    """Per station and UTC day with rows: the ``verdict``, and the sizes of current data and baseline after it."""
-    columns = numeric_columns(hours)
-    dated = nan_to_null(hours).withColumn("day", utc_day("timestamp"))
+def _numbered_days(dated: DataFrame) -> DataFrame:
+    """Each station's days with their number, the rows so far, and whether those are all ``valid``."""
     so_far = Window.partitionBy("station").orderBy("day")
-    daily = dated.groupBy(*_STATION_DAY).agg(F.count("*").alias("n"), suite_passes(hours).alias("valid"))
-    # Current data only grows, so the days from the first invalid one on need no test.
-    daily = daily.select(
+    daily = dated.groupBy(*_STATION_DAY).agg(F.count("*").alias("n"), suite_passes(dated).alias("valid"))
+    return daily.select(
         *_STATION_DAY,
         F.row_number().over(so_far).alias("day_number"),
         F.sum("n").over(so_far).alias("n_current"),
         F.bool_and("valid").over(so_far).alias("valid"),
     )
-    n_valid = F.max(F.when(F.col("valid"), F.col("n_current"))).over(Window.partitionBy("station"))
-    days = checkpoint(daily.withColumn("too_long", n_valid > WALK_ROWS))
 
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return dated.join(broadcast_if_small(chosen.select(*_STATION_DAY, "day_number")), _STATION_DAY)
 
-    verdicts = _walk_in_tasks(rows_of(days.where("valid and not too_long")), columns, config)
-    long_days = days.where("valid and too_long")
-    if last_day := long_days.agg(F.max("day_number")).first()[0]:
-        verdicts = pool(verdicts, _walk_day_by_day(rows_of(long_days), last_day, config))
+def _bounded_statistics(values: DataFrame) -> DataFrame:
+    """For each day against the day before: exact sizes, and the worst that each test statistic can be.
+
+    Current data is a mixture of the baseline and a ``share`` of new values. So the distribution functions differ by
+    that share at most, and the Jensen-Shannon divergence is at most the share times ln 2. The Wasserstein distance is
+    the share times that from the baseline to the new values, which is at most the root mean square difference of
+    a value of each. The variance within days is a lower bound of the baseline's. A null statistic counts as drift.
+    """
+    by_day, value = [*_COLUMN, "day_number"], F.col("value")
+    firsts = values.groupBy(*_COLUMN, "value").agg(F.min("day_number").alias("day_number")).groupBy(*by_day).count()
+    moments = [F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")]
+    daily = values.groupBy(*by_day).agg(*moments).join(firsts, by_day, "left")
+
+    so_far = Window.partitionBy(*_COLUMN).orderBy("day_number")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    n, n_baseline, n_distinct = F.col("n"), F.sum("n").over(before), F.sum("count").over(so_far)
+    mean, variance = (F.sum(n * F.col(name)).over(before) / n_baseline for name in ("mean", "variance"))
+    share, apart = n / (n + n_baseline), (F.col("mean") - mean) ** 2 + F.col("variance")
+    return daily.select(
+        *by_day,
+        (F.col("day_number") - 1).alias("base"),
+        n_baseline.alias("n_baseline"),
+        (n_baseline + n).alias("n_current"),
+        n_distinct.alias("n_distinct"),
+        share.alias("ks_statistic"),
+        (share * F.sqrt(1 + apart / F.greatest(variance, F.lit(MIN_SPREAD**2)))).alias("wasserstein_score"),
+        F.when(n_distinct > 1, F.sqrt(share * F.ln(F.lit(2)))).otherwise(0.0).alias("jensen_shannon_score"),
+        F.lit(None).cast("double").alias("chi_square_statistic"),
+        F.when(n_distinct == 1, 0.0).alias("z_statistic"),
+    ).where(F.col("n_baseline") > 0)
+
+
+def _verdicts(statistics: DataFrame, config: DriftConfig) -> DataFrame:
+    return drift_counts(statistics, _TRIAL, config).select(*_TRIAL, gate_verdict(F.lit(True), config).alias("verdict"))
+
+
+def _plan_trials(going: DataFrame, sure: DataFrame) -> DataFrame:
+    """The baselines to try in this round, each on the days from ``first`` to ``last``."""
+    accepted, judged, base = F.col("accepted"), F.col("judged"), F.col("base")
+    bases = F.array_prepend(F.sequence(judged + 1, judged + DAYS_AHEAD), accepted)
+    reach = F.when(base == accepted, F.least(DAYS_AHEAD * (judged - accepted + 1), F.lit(ROUND_DAYS)))
+    start = F.greatest(judged, base)
+    planned = going.withColumn("base", F.explode(bases)).select(
+        "station",
+        "base",
+        (start + 1).alias("first"),
+        F.least(start + reach.otherwise(DAYS_AFTER_A_PASS), "last_valid").alias("last"),
+    )
+    return planned.where(F.col("first") <= F.col("last")).join(sure, ["station", "base"], "left_anti")
+
+
+def _trial_counts(values: DataFrame, trials: DataFrame, config: DriftConfig) -> DataFrame:
+    """Value counts for every trial, with ``n_values``: how many distinct values each row stands for.
+
+    The tests of a small baseline see only the order of values, so all that fall between the same two values of the
+    baseline share a row. A station that is stuck on an early baseline then costs the same on each further day.
+    """
+    keys, day, value = [*_COLUMN, "base"], F.col("day_number"), F.col("value")
+    seen = values.join(broadcast_if_small(trials), "station").where(day <= F.col("last"))
+    small = seen.where(day <= F.col("base")).groupBy(*keys).count().where(F.col("count") <= config.small_sample)
+    baselines = seen.where(day <= F.col("base")).join(small, keys).groupBy(*keys).agg(F.collect_set(value).alias("known"))
+    # All days up to the first one tried count as that day.
+    since = F.greatest(day, "first").alias("since")
+    daily = seen.groupBy(*keys, "last", "value", since).agg(F.count("*").alias("n"), F.count_if(day <= F.col("base")).alias("old"))
+    is_new = F.row_number().over(Window.partitionBy(*keys, "value").orderBy("since")) == 1
+    rank = 2 * F.size(F.filter("known", lambda known: known < value)) + F.array_contains("known", value).cast("int")
+    place = F.when(F.col("known").isNotNull(), rank).otherwise(value).alias("value")
+    merged = daily.withColumn("new", is_new).join(broadcast_if_small(baselines), keys, "left")
+    merged = merged.groupBy(*keys, "last", place, "since").agg(
+        F.sum("old").alias("in_baseline"), F.sum("n").alias("in_current"), F.count_if("new").alias("n_values")
+    )
+    so_far = Window.partitionBy(*keys, "value").orderBy("since")
+    running = {name: F.sum(name).over(so_far) for name in ("in_baseline", "in_current", "n_values")}
+    lasting = merged.withColumns(running | {"last": F.coalesce(F.lead("since").over(so_far) - 1, "last")})
+    return lasting.select(*keys, F.explode(F.sequence("since", "last")).alias("day_number"), "value", *running)
+
+
+def _follow(walk: Column, trial: Column) -> Column:
+    """Take a trial's verdict if it is for the next day and the standing baseline."""
+    is_next = (trial["day_number"] == walk["judged"] + 1) & (trial["base"] == walk["accepted"])
+    accepted = F.when(trial["verdict"] == PASSED, trial["day_number"]).otherwise(walk["accepted"])
+    taken = F.array_append(walk["taken"], trial["verdict"])
+    stepped = F.struct(accepted.alias("accepted"), trial["day_number"].alias("judged"), taken.alias("taken"))
+    return F.when(is_next, stepped).otherwise(walk)
+
+
+def _advance(going: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Move each station on through the known verdicts. ``taken`` lists those of the days up to ``judged``."""
+    ahead = going.join(verdicts, "station").where((F.col("day_number") - F.col("judged")).between(1, ROUND_DAYS))
+    trials = F.sort_array(F.collect_list(F.struct("day_number", "base", "verdict")))
+    start = F.struct("accepted", "judged", F.array().cast("array<string>").alias("taken"))
+    walks = ahead.groupBy(*going.columns).agg(trials.alias("trials"))
+    return walks.select("station", "last_valid", F.inline(F.array(F.aggregate("trials", start, _follow))))
+
 
+def daily_gates(hours: DataFrame, config: DriftConfig = DriftConfig()) -> DataFrame:
+    """Per station and UTC day with rows: the ``verdict``, and the sizes of current data and baseline after it."""
+    dated = nan_to_null(hours).withColumn("day", utc_day("timestamp"))
+    days = write_and_reread(_numbered_days(dated))
+    # Current data only grows, so the days from the first invalid one on need no test.
+    tested = days.where("valid").select(*_STATION_DAY, "day_number")
+    values = write_and_reread(numeric_values(dated.join(tested, _STATION_DAY), ["station", "day_number"]))
+    sure = write_and_reread(_verdicts(_bounded_statistics(values), config).where(F.col("verdict") == PASSED))
+    longest = days.where("valid").agg(F.max("n_current")).first()[0] or 0
+
+    walks = tested.groupBy("station").agg(F.max("day_number").alias("last_valid"))
+    rounds = [walks.withColumns({"accepted": F.lit(1), "judged": F.lit(1), "taken": F.array(F.lit(FIRST))})]
+    while not (going := rounds[-1].where(F.col("judged") < F.col("last_valid")).drop("taken")).isEmpty():
+        counts = _trial_counts(values, _plan_trials(going, sure), config)
+        exact = _verdicts(compare_counts(counts, _TRIAL, longest), config)
+        rounds.append(write_and_reread(_advance(going, pool(sure, exact))))
+
+    steps = pool(*rounds).select("station", "judged", F.posexplode(F.reverse("taken")).alias("days_back", "verdict"))
+    verdicts = steps.select("station", (F.col("judged") - F.col("days_back")).alias("day_number"), "verdict")
     untested = F.when(F.col("day_number") == 1, FIRST).otherwise(FAILED_VALIDATION)
     judged = days.join(verdicts, ["station", "day_number"], "left")
     judged = judged.withColumn("verdict", F.coalesce("verdict", untested))
-    n_baseline = F.max(F.when(F.col("verdict").isin(FIRST, PASSED), F.col("n_current"))).over(so_far)
+    accepted_rows = F.when(F.col("verdict").isin(FIRST, PASSED), F.col("n_current"))
+    n_baseline = F.max(accepted_rows).over(Window.partitionBy("station").orderBy("day"))
     return judged.select(*_STATION_DAY, "verdict", "n_current", n_baseline.alias("n_baseline"))
 
 

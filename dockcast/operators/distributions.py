@@ -52,6 +52,13 @@ def compare_distributions(baseline: DataFrame, current: DataFrame, keys: Sequenc
     return spread(summarize(_accumulate_by_range(counts(rows), groups), groups), groups)
 
 
+def compare_counts(counts: DataFrame, keys: Sequence[str], most_values: int) -> DataFrame:
+    """:func:`compare_distributions` from value counts, of which no key and column has more than ``most_values``."""
+    groups = [*keys, "column_name"]
+    steps = accumulate(spread(counts, keys), groups) if most_values <= TASK_ROWS else _accumulate_by_range(counts, groups)
+    return summarize(steps, groups)
+
+
 def accumulate(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add running counts, totals and the next value to value counts whose groups each fit a task."""
     whole = Window.partitionBy(*groups).orderBy("value")
@@ -100,7 +107,10 @@ def _accumulate_by_range(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def summarize(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Sample sizes and the statistics of all five drift tests. Spark prunes those that go unused."""
+    """Sample sizes and the statistics of all five drift tests. Spark prunes those that go unused.
+
+    A row stands for one distinct value, or for as many as an ``n_values`` column says.
+    """
     n, m = F.col("n_baseline").cast("double"), F.col("n_current").cast("double")
     in_baseline, in_current, value = F.col("in_baseline"), F.col("in_current"), F.col("value")
     gap = F.abs(F.col("baseline_so_far") * m - F.col("current_so_far") * n) / (n * m)
@@ -119,7 +129,7 @@ def summarize(steps: DataFrame, groups: Sequence[str]) -> DataFrame:
         steps.where((n > 0) & (m > 0))
         .groupBy(*groups, "n_baseline", "n_current")
         .agg(
-            F.count("*").alias("n_distinct"),
+            (F.sum("n_values") if "n_values" in steps.columns else F.count("*")).alias("n_distinct"),
             F.max(gap).alias("ks_statistic"),
             area.alias("wasserstein_distance"),
             (area / F.greatest(deviation, F.lit(MIN_SPREAD))).alias("wasserstein_score"),

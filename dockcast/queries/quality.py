@@ -8,7 +8,7 @@ from dockcast.operators.distributions import compare_distributions
 from dockcast.operators.groups import attach
 from dockcast.operators.merging import pool
 from dockcast.plans import quality
-from dockcast.queries import working_copy
+from dockcast.queries import working_copies, working_copy
 from dockcast.runtime import scratch_folder
 from dockcast.schemas import BY_STATION, POOLED
 from dockcast.sources.tables import Table, load
@@ -124,6 +124,14 @@ def quality_gate_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach(verdict, baseline.agg(F.count("*").alias("baseline_rows")), POOLED)
 
 
+def quality_gate_with_suites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both gates' verdicts under the stored suites "weather", per station, and "docks", pooled."""
+    baselines = [scratch_folder(spark), scratch_folder(spark)]
+    working_copies(spark, data_dir, dict.fromkeys(baselines, "baseline_hours"))
+    hours, rules = load(spark, data_dir, "station_hours"), load(spark, data_dir, "suite_rules")
+    return quality.run_suite_gates(spark, *baselines, hours, rules, scratch_folder(spark), "weather", "docks")
+
+
 def backfill_daily_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict that the gate would have given on every day of each station's history."""
     work = scratch_folder(spark)

@@ -14,6 +14,8 @@ MEASURES = (*STATUS_MEASURES, *WEATHER_MEASURES)
 
 # Registry name of the model that is trained on all stations together.
 POOLED_MODEL = "merged_model"
+# The name under which all stations' rows together are reported.
+POOLED_DATASET = "merged_dataset"
 
 # Registry stages. A version waits in the stage "None" until it is promoted or archived.
 CANDIDATE = "None"

@@ -28,9 +28,11 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     return nan_to_null(kept.drop("second"))
 
 
-def first_feed_readings(elements: DataFrame, arrival: Sequence[str] = ("poll_id", "element")) -> DataFrame:
-    """The first parsed feed element per station and second, with its ``arrival`` columns."""
-    identified = _with_second(elements.select(*STATION_TIME, *READING_FIELDS, *arrival))
+def first_feed_readings(
+    elements: DataFrame, arrival: Sequence[str] = ("poll_id", "element"), fields: Sequence[str] = READING_FIELDS
+) -> DataFrame:
+    """The first parsed feed element per station and second, with its ``fields`` and ``arrival`` columns."""
+    identified = _with_second(elements.select(*STATION_TIME, *fields, *arrival))
     return keep_first(identified, _IDENTITY, arrival).drop("second")
 
 
@@ -53,7 +55,9 @@ def first_forecasts(entries: DataFrame, time: str = "timestamp") -> DataFrame:
 
 def station_positions(readings: DataFrame) -> DataFrame:
     """Each station's coordinates as first stored, which is where its weather is requested."""
-    return nan_to_null(keep_first(readings.select("station", "reading_id", *POSITION), BY_STATION, ["reading_id"]))
+    # Unlike a whole row, plain numbers are aggregated by hashing, which spares the largest table a sort.
+    first = [F.min_by(column, "reading_id").alias(column) for column in ("reading_id", *POSITION)]
+    return nan_to_null(readings.groupBy("station").agg(*first))
 
 
 def current_readings(readings: DataFrame, *extra: Column) -> DataFrame:

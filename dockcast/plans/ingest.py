@@ -1,13 +1,14 @@
 """Jobs that bring the two feeds into the raw tables."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockcast.functions.times import SECONDS_PER_DAY, utc_day
-from dockcast.operators.merging import keep_first, overlapping, unseen_rows
+from dockcast.operators.merging import keep_first, overlapping, pool, unseen_rows
 from dockcast.operators.readings import (
     READING_FIELDS,
     first_feed_readings,
@@ -21,7 +22,7 @@ from dockcast.runtime import checkpoint, concurrently, over_all_cores
 from dockcast.schemas import POSITION, STATION_TIME, STATUS_MEASURES, WEATHER_MEASURES
 from dockcast.sources.feeds import parse_station_feed, parse_weather_feed
 from dockcast.sources.fetch import Provider, fetch_payloads, http_provider, weather_query
-from dockcast.sources.open_schema import flatten_all_fields
+from dockcast.sources.open_schema import flatten_all_fields, with_undeclared_fields
 from dockcast.sources.tables import Source, Table, read_table
 
 _THROUGH = "through/"
@@ -31,13 +32,18 @@ def _problems(parsed: DataFrame, *columns: str) -> DataFrame:
     return parsed.where(F.col("problem").isNotNull()).select(*columns, "problem").distinct()
 
 
+def _unseen_first_readings(table: Table, elements: DataFrame, fields: tuple[str, ...] = READING_FIELDS) -> DataFrame:
+    readings = first_feed_readings(elements, fields=fields)
+    return unseen_readings(readings, same_days(table.read(), elements)) if table.exists() else readings
+
+
+def _append_readings(table: Table, readings: DataFrame, label: str | None) -> DataFrame:
+    return table.append_numbered(readings.orderBy("poll_id", "element").drop("poll_id", "element"), "reading_id", label)
+
+
 def add_readings(table: Table, elements: DataFrame, label: str | None = None) -> DataFrame:
     """Append the first of each reading among parsed feed elements, unless it is stored already."""
-    readings = first_feed_readings(elements)
-    if table.exists():
-        readings = unseen_readings(readings, same_days(table.read(), elements))
-    in_order = readings.orderBy("poll_id", "element").select(*STATION_TIME, *READING_FIELDS)
-    return table.append_numbered(in_order, "reading_id", label)
+    return _append_readings(table, _unseen_first_readings(table, elements), label)
 
 
 def add_forecasts(table: Table, entries: DataFrame, label: str | None = None) -> DataFrame:
@@ -66,6 +72,20 @@ def ingest_station_feed(
     return added
 
 
+def ingest_complete_feed(
+    spark: SparkSession, polls: Source, table: str, rejected: str, run_id: str | None = None
+) -> DataFrame:
+    """Like ingest-station-feed, but keep every field of each reading, unknown ones too, as typed columns."""
+    stored, fields = Table(spark, table), (*READING_FIELDS, "number", "address")
+    answered = over_all_cores(read_table(spark, polls))
+    parsed = parse_station_feed(answered, keep_failed=True)
+    parsed = checkpoint(parsed.select("poll_id", "element", "problem", *STATION_TIME, *fields))
+    Table(spark, rejected, "json").replace(_problems(parsed, "poll_id"), run_id)
+    schema = stored.read().schema if stored.exists() else StructType()
+    complete = with_undeclared_fields(_unseen_first_readings(stored, parsed, fields), answered, schema)
+    return _append_readings(stored, complete, run_id)
+
+
 def ingest_weather_feed(
     spark: SparkSession, answers: Source, table: str, rejected: str, run_id: str | None = None
 ) -> DataFrame:
@@ -95,15 +115,18 @@ def ingest_evolving_feed(spark: SparkSession, polls: Source, table: str) -> Data
     return flat.read()
 
 
-def weather_requests(readings: DataFrame) -> DataFrame:
-    """One request for today's weather per station whose first stored reading has a position."""
-    located = station_positions(readings).dropna(subset=list(POSITION))
+def _requests_at(positions: DataFrame) -> DataFrame:
     latitude, longitude = (F.col(column) for column in POSITION)
-    return located.select(
+    return positions.select(
         "station", latitude.alias("latitude"), longitude.alias("longitude"), weather_query(*POSITION).alias("query")
     )
 
 
+def weather_requests(readings: DataFrame) -> DataFrame:
+    """One request for today's weather per station whose first stored reading has a position."""
+    return _requests_at(station_positions(readings).dropna(subset=list(POSITION)))
+
+
 def fetch_weather(
     spark: SparkSession,
     readings: Source,
@@ -120,6 +143,64 @@ def fetch_weather(
     return Table(spark, answers).append_numbered(fetched.withColumn("fetched_at", F.current_timestamp()), "fetch_id")
 
 
+def _days_due(dated: DataFrame, progress: Table) -> list[date]:
+    """The days in ``stored_on`` after the last one that ``progress`` has a finished write for."""
+    finished = [label.removeprefix(_THROUGH) for label in progress.labels() if label.startswith(_THROUGH)]
+    due = dated.where(F.col("stored_on") > date.fromisoformat(max(finished))) if finished else dated
+    days = sorted(row.stored_on for row in due.select("stored_on").distinct().collect())
+    # Without any poll, an empty run still creates the tables.
+    return days if days or finished else [date(1970, 1, 1)]
+
+
+def collect_feeds(
+    spark: SparkSession,
+    polls: Source,
+    provider: str | Provider,
+    status: str,
+    weather: str,
+    output: str,
+    details: Source | None = None,
+    tries: int = 3,
+    timeout: float = 10.0,
+    delay: float = 2.0,
+    max_concurrent: int = 8,
+) -> DataFrame:
+    """Day by day, store new station readings, ask for every known station's weather, and store the answers.
+
+    ``output`` gets the ``answers``, failed requests included, each day's rejected polls and answers, and ``runs``, which
+    says per day and station what was asked and added. A restart goes on after the last day in ``runs`` and never asks
+    again for answers that it has stored. ``details`` may hold further columns that the provider needs with a
+    request, by ``day`` and ``station``.
+    """
+    call = http_provider(provider) if isinstance(provider, str) else provider
+    readings, answers, runs = Table(spark, status), Table(spark, f"{output}/answers"), Table(spark, f"{output}/runs")
+    dated = read_table(spark, polls).withColumn("stored_on", utc_day("polled_at"))
+    known = [station_positions(readings.read())] if readings.exists() else []
+
+    def per_station(added: DataFrame, name: str) -> DataFrame:
+        return added.groupBy("station").agg(F.count("*").alias(name))
+
+    for day in _days_due(dated, runs):
+        label, midnight = f"{_THROUGH}{day}", datetime.combine(day, time(), UTC)
+        todays = dated.where((F.col("polled_at") >= midnight) & (F.col("polled_at") < midnight + timedelta(days=1)))
+        new_readings = ingest_station_feed(spark, todays, status, f"{output}/rejected_polls/{day}", label)
+        known = [checkpoint(station_positions(pool(*known, new_readings)))]
+        if label not in answers.labels():
+            requests = _requests_at(known[0]).withColumn("day", F.lit(day))
+            extra = [] if details is None else read_table(spark, details).drop("day", "station").columns
+            detailed = requests.join(read_table(spark, details), ["day", "station"], "left") if extra else requests
+            fetched = fetch_payloads(detailed, call, tries, timeout, delay, max_concurrent)
+            answers.append_numbered(fetched.drop(*extra), "fetch_id", label)
+        answered = answers.read(label)
+        new_weather = ingest_weather_feed(spark, answered, weather, f"{output}/rejected_answers/{day}", label)
+        outcome = answered.join(per_station(new_readings, "readings_added"), "station", "left")
+        outcome = outcome.join(per_station(new_weather, "weather_added"), "station", "left")
+        counts = ["readings_added", "weather_added"]
+        asked = ["day", "station", "latitude", "longitude", "attempts", "succeeded"]
+        runs.append(outcome.select(*asked, *counts).fillna(0, counts), label)
+    return runs.read()
+
+
 def _catch_up(polls: DataFrame, raw: Table, hourly: Table, first_day: date, last_day: date) -> None:
     """The runs of several days in one pass.
 
@@ -142,11 +223,7 @@ def backfill_hourly_status(
 ) -> DataFrame:
     """Catch up on daily runs of ingest and hourly resampling, going on after the last finished day."""
     hourly_table = Table(spark, hourly)
-    finished = [label.removeprefix(_THROUGH) for label in hourly_table.labels() if label.startswith(_THROUGH)]
     dated = read_table(spark, polls).withColumn("stored_on", utc_day("polled_at"))
-    due = dated.where(F.col("stored_on") > date.fromisoformat(max(finished))) if finished else dated
-    days = sorted(row.stored_on for row in due.select("stored_on").distinct().collect())
-    # Without any poll, an empty run still creates the tables.
-    for run in batched(days if days or finished else [date(1970, 1, 1)], days_per_commit):
+    for run in batched(_days_due(dated, hourly_table), days_per_commit):
         _catch_up(dated, Table(spark, raw), hourly_table, run[0], run[-1])
     return hourly_table.read()

@@ -9,7 +9,7 @@ from dockcast.queries import working_copy
 from dockcast.runtime import over_all_cores, scratch_folder
 from dockcast.schemas import STATION_TIME, WEATHER_MEASURES
 from dockcast.sources import feeds
-from dockcast.sources.open_schema import field_usage
+from dockcast.sources.open_schema import field_usage, field_values
 from dockcast.sources.tables import load
 
 
@@ -35,6 +35,12 @@ def ingest_station_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select(*STATION_TIME, *READING_FIELDS)
 
 
+def ingest_complete_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the readings that the polls add, when each field is stored in a typed column."""
+    polls, table = load(spark, data_dir, "station_polls"), working_copy(spark, data_dir, "status_readings")
+    return field_values(ingest.ingest_complete_feed(spark, polls, table, rejected=scratch_folder(spark)))
+
+
 def ingest_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts that the weather answers add to the raw weather table."""
     answers, table = load(spark, data_dir, "weather_polls"), working_copy(spark, data_dir, "weather_readings")

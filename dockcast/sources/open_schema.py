@@ -1,30 +1,37 @@
-"""Station feed elements with every field that the feed sends, known or not.
+"""Station feed elements with every field that the feed sends, known or not, and however many.
 
-Values stay the text that was sent, so a field that changes its type never blocks an append. Each feed
-column records the field's name in its metadata, because two fields can differ only in case while two
-columns cannot.
+Each feed column records the field's name in its metadata, because two fields can differ only in case while two
+columns cannot. Only the names of fields are collected, and the work on a row grows in line with their number.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from dockcast.functions import quoted
 from dockcast.runtime import checkpoint
-from dockcast.sources.feeds import station_elements
+from dockcast.schemas import POSITION
+from dockcast.sources.feeds import STATION_INTEGERS, station_elements
 from dockcast.sources.tables import COMMIT_COLUMN
 
-# More distinct fields than this means that the feed is sending data as keys, which is an error.
-MAX_FIELDS = 5000
-
+# The fields that the feed's parser reads under a declared type, apart from the name.
+DECLARED_FIELDS = ("address", "status", *POSITION, *STATION_INTEGERS)
 
-def feed_columns(schema: StructType) -> dict[str, str]:
-    """The column that holds each feed field."""
-    return {column.metadata["field"]: column.name for column in schema if "field" in column.metadata}
+# Column types from narrow to wide, each with the kinds of JSON value that it holds.
+_HOLDS = {
+    LongType(): {"integer"},
+    DoubleType(): {"integer", "number"},
+    BooleanType(): {"boolean"},
+    StringType(): {"integer", "number", "boolean", "text", "nested"},
+}
+# A JSON string, which is kept, or white space outside of strings.
+_PADDING = r'("(?:[^"\\]++|\\.)*+")|\s+'
 
 
-def _entries(json: Column) -> Column:
-    entries = F.map_entries(F.from_json(json, "map<string, string>"))
+def _entries(json: Column, kind: str = "string") -> Column:
+    entries = F.map_entries(F.from_json(json, f"map<string, {kind}>"))
     return F.coalesce(entries, F.array())
 
 
@@ -37,42 +44,114 @@ def _flat_entries(entry: Column) -> Column:
     return F.when(entry.key == "position", F.transform(_entries(entry.value), prefixed)).otherwise(F.array(entry))
 
 
-def _name_columns(fields: list[str], known: dict[str, str]) -> dict[str, str]:
-    columns = dict(known)
-    taken = {"poll_id", COMMIT_COLUMN, "", *(column.lower() for column in known.values())}
-    for field in sorted(set(fields) - set(known), key=lambda name: (name != name.lower(), name)):
-        column = field
-        while column.lower() in taken:
-            column += "_"
-        columns[field] = column
-        taken.add(column.lower())
+def _feed_columns(schema: StructType) -> list[StructField]:
+    return [column for column in schema if "field" in column.metadata]
+
+
+def _choose_columns(kinds: dict[str, set[str]], stored: StructType, reserved: Iterable[str]) -> list[StructField]:
+    """For each field, a stored column of it that holds these kinds of value, or else a new one."""
+    known = {(column.metadata["field"], column.dataType): column for column in _feed_columns(stored)}
+    taken = {name.lower() for name in (*stored.names, *reserved, COMMIT_COLUMN, "")}
+
+    def new_column(field: str, kind: DataType) -> StructField:
+        name = field
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        return StructField(name, kind, metadata={"field": field})
+
+    columns = []
+    for field in sorted(kinds, key=lambda name: (name != name.lower(), name)):
+        fitting = [kind for kind, held in _HOLDS.items() if kinds[field] <= held]
+        reusable = [known[field, kind] for kind in fitting if (field, kind) in known]
+        columns.append(reusable[0] if reusable else new_column(field, fitting[0]))
     return columns
 
 
+def _spread_entries(rows: DataFrame, columns: Sequence[StructField]) -> DataFrame:
+    """Replace ``entries``, keys with their values as text, by columns. The last value of a repeated key counts."""
+    others = rows.drop("entries").columns
+    if not columns:
+        return rows.select(*others)
+
+    # Spark finds a key in a map by scanning it, but its JSON parser finds a field in a struct by hashing.
+    def member(entry: Column) -> Column:
+        return F.btrim(F.to_json(F.create_map(F.concat(F.lit("x"), F.hex(entry.key)), entry.value)), F.lit("{}"))
+
+    slots = [f"x{column.metadata['field'].encode().hex().upper()}" for column in columns]
+    json = F.concat(F.lit("{"), F.concat_ws(",", F.transform("entries", member)), F.lit("}"))
+    parsed = F.from_json(json, StructType([StructField(slot, StringType()) for slot in slots]))
+    typed = [F.col(slot).cast(c.dataType).alias(c.name, metadata=c.metadata) for slot, c in zip(slots, columns)]
+    return rows.select(*others, F.inline(F.array(parsed))).select(*others, *typed)
+
+
 def flatten_all_fields(polls: DataFrame, stored: StructType | None = None) -> DataFrame:
-    """One row per element: ``poll_id`` and a column per field, named as in the ``stored`` schema if there."""
-    # Reversed, so that the last value of a repeated key is the one found.
-    entries = F.reverse(F.flatten(F.transform(_entries(F.col("json")), _flat_entries)))
+    """One row per element: ``poll_id`` and a column per field, named as in the ``stored`` schema if there.
+
+    Values stay the text that was sent, so a field that changes its type keeps its column.
+    """
+    entries = F.flatten(F.transform(_entries(F.col("json")), _flat_entries)).alias("entries")
     texts = polls.select("poll_id", F.explode(station_elements()).alias("json"))
-    elements = checkpoint(texts.withColumn("entries", entries).select("poll_id", "entries.key", "entries.value"))
-    fields = [row[0] for row in elements.select(F.explode("key")).distinct().take(MAX_FIELDS + 1)]
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"the feed sends more than {MAX_FIELDS} distinct fields")
-    columns = _name_columns(fields, feed_columns(stored or StructType()))
-    values = [
-        F.get("value", (F.array_position("key", field) - 1).cast("int")).alias(column, metadata={"field": field})
-        for field, column in columns.items()
-    ]
-    return elements.select("poll_id", *values)
+    elements = checkpoint(texts.select("poll_id", entries))
+    kinds = {field: {"text"} for (field,) in elements.select(F.explode("entries.key")).distinct().collect()}
+    return _spread_entries(elements, _choose_columns(kinds, stored or StructType(), ["poll_id"]))
+
+
+def _undeclared_entries(json: Column) -> Column:
+    """An element's undeclared fields: ``key``, ``value`` as text or compact JSON, and the ``kind`` of a non-null one."""
+
+    def described(entry: Column, variant: Column) -> Column:
+        shape = F.schema_of_variant(variant.value)
+        nested = shape.rlike("^(OBJECT|ARRAY)")
+        kind = F.when(shape == "BIGINT", "integer").when(shape.rlike("^(DECIMAL|DOUBLE)"), "number")
+        kind = kind.when(shape == "BOOLEAN", "boolean").when(nested, "nested").when(entry.value.isNotNull(), "text")
+        value = F.when(nested, F.regexp_replace(entry.value, _PADDING, "$1")).otherwise(entry.value)
+        undeclared = ~entry.key.isin("name", "position", *DECLARED_FIELDS)
+        return F.when(undeclared, F.struct(entry.key.alias("key"), value.alias("value"), kind.alias("kind")))
+
+    return F.array_compact(F.zip_with(_entries(json), _entries(json, "variant"), described))
+
+
+def with_undeclared_fields(readings: DataFrame, polls: DataFrame, stored: StructType) -> DataFrame:
+    """Add to readings, known by ``poll_id`` and ``element``, a typed column for every other field of their elements.
+
+    A column is bigint, double or boolean if all the field's values here are, and otherwise a string. If the ``stored``
+    column of a field cannot hold its new values, the field gets a second, wider column, so no stored row changes.
+    """
+    place = ["poll_id", "element"]
+    texts = polls.select("poll_id", F.posexplode(station_elements()))
+    # A generator keeps the filter from being pushed into a second copy of the parse.
+    entries = F.explode(F.array(_undeclared_entries(F.col("col")))).alias("entries")
+    extras = texts.select("poll_id", (F.col("pos") + 1).alias("element"), entries).where(F.size("entries") > 0)
+    rows = checkpoint(readings.join(extras.distinct(), place, "left"))
+    found = rows.select(F.inline("entries")).dropna(subset="kind").groupBy("key").agg(F.collect_set("kind")).collect()
+    kinds = {field: set(seen) for field, seen in found}
+    return _spread_entries(rows, _choose_columns(kinds, stored, [*rows.columns, "reading_id"]))
 
 
 def field_usage(flat: DataFrame) -> DataFrame:
     """For each feed field with a value: how many values it has, and the first poll that sent one."""
-    columns = feed_columns(flat.schema)
-    filled = F.array(*[F.when(F.isnotnull(quoted(column)), field) for field, column in columns.items()])
+    filled = F.array(*[F.when(F.isnotnull(quoted(c.name)), c.metadata["field"]) for c in _feed_columns(flat.schema)])
     used = flat.select("poll_id", F.explode(filled.cast("array<string>")).alias("field"))
     return (
         used.where(F.col("field").isNotNull())
         .groupBy("field")
         .agg(F.count("*").alias("n_values"), F.min("poll_id").alias("first_poll_id"))
     )
+
+
+def field_values(readings: DataFrame) -> DataFrame:
+    """One row per stored reading and feed field with a value: its name as sent, its column's type, and the value."""
+
+    def described(column: StructField) -> Column:
+        value, is_number = F.col(quoted(column.name)), isinstance(column.dataType, (LongType, DoubleType))
+        return F.struct(
+            F.lit(column.metadata.get("field", column.name)).alias("field"),
+            F.lit(column.dataType.simpleString()).alias("field_type"),
+            (value if is_number else F.lit(None)).cast("double").alias("number_value"),
+            (F.lit(None) if is_number else value).cast("string").alias("text_value"),
+        )
+
+    columns = [column for column in readings.schema if column.name in DECLARED_FIELDS or "field" in column.metadata]
+    values = readings.select("station", "timestamp", F.inline(F.array(*map(described, columns))))
+    return values.where(F.col("number_value").isNotNull() | F.col("text_value").isNotNull())

@@ -33,6 +33,8 @@ JOBS = (
     ingest.ingest_station_feed,
     ingest.ingest_weather_feed,
     ingest.ingest_evolving_feed,
+    ingest.ingest_complete_feed,
+    ingest.collect_feeds,
     ingest.backfill_hourly_status,
     datasets.preprocess,
     datasets.snapshot,
@@ -45,6 +47,7 @@ JOBS = (
     quality.validation_report,
     quality.drift_report,
     quality.run_gate,
+    quality.run_suite_gates,
     quality.backfill_gates,
     models.standardize_features,
     models.train_models,
@@ -56,7 +59,10 @@ JOBS = (
     forecasts.train_forecasters,
     forecasts.backtest_forecasters,
     forecasts.train_and_backtest,
+    forecasts.start_forecaster_registry,
+    forecasts.forecaster_cycle,
     forecasts.serve_forecasts,
+    forecasts.evaluate_forecasts,
     refresh.refresh_datasets,
     refresh.model_cycle,
     refresh.full_refresh,
@@ -95,11 +101,11 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"type": {date: date.fromisoformat, datetime: _instant}.get(kind, kind)}
 
 
-def parse(arguments: Sequence[str] | None = None) -> tuple[Callable, dict]:
+def parse(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> tuple[Callable, dict]:
     """The job that the arguments name, and its keyword arguments."""
     parser = argparse.ArgumentParser(prog="dockcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         name, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -110,9 +116,9 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[Callable, dict]:
     return options.pop("job"), options
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> int:
     """Run one job. The exit status is 1 if a strict quality gate failed."""
-    job, options = parse(arguments)
+    job, options = parse(arguments, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dockcast").setLevel(logging.INFO)
     try:

@@ -78,6 +78,14 @@ def _is_decided() -> Column:
     return F.col("decision").isin(FIRST, PROMOTED, REJECTED)
 
 
+def decide(contests: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Add each contest's ``decision`` and the two stages that follow. An undecided one shows no ``metrics``.
+
+    A contest has ``has_test_rows``, and ``version``, ``loads``, ``mse`` and ``evs`` prefixed with each role.
+    """
+    return _with_decision(contests).withColumns({metric: F.when(_is_decided(), F.col(metric)) for metric in metrics})
+
+
 def _metrics(errors: Errors, prefix: str = "") -> list[Column]:
     return [*errors.named("mae", "mse", prefix=prefix), errors.explained_variance.alias(f"{prefix}evs")]
 
@@ -102,14 +110,8 @@ def compare_models(
         *[metric for role in _ROLES for metric in _metrics(Errors(config.target, role), f"{role}_")],
     )
     metrics = scores.drop(*keys, "has_test_rows").columns
-    return _with_decision(attach(contests.drop(*models), scores, keys)).select(
-        "name",
-        "candidate_version",
-        "production_version",
-        *[F.when(_is_decided(), F.col(metric)).alias(metric) for metric in metrics],
-        "decision",
-        "candidate_stage",
-        "production_stage",
+    return decide(attach(contests.drop(*models), scores, keys), metrics).select(
+        "name", "candidate_version", "production_version", *metrics, "decision", "candidate_stage", "production_stage"
     )
 
 

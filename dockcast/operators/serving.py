@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockcast.config import ForecasterConfig
 from dockcast.functions.numeric import all_present
 from dockcast.functions.text import fold_name, parse_number, zero_fill
-from dockcast.functions.times import SECOND_FORMAT, horizon_hours, parse_time
+from dockcast.functions.times import SECOND_FORMAT, SECONDS_PER_HOUR, floor_hour, horizon_hours, parse_time
 from dockcast.operators.columns import nan_to_null
 from dockcast.operators.forecasting import NO_MODEL, OK, SHORT_HISTORY, forecast, forecast_windows, rounded_outputs
 from dockcast.operators.groups import with_shards
@@ -79,36 +79,44 @@ def answer_forecasts(
 
     right_length = F.array_size("data").eqNullSafe(config.look_back)
     parsed = checkpoint(
-        requests_for(requests, "predict", "location", "data").select(
+        requests_for(requests, "predict", "requested_at", "location", "data").select(
             "request_id",
-            F.col("location").isNotNull().alias("has_location"),
+            "requested_at",
+            "location",
             F.coalesce(fold_name("location"), F.lit("")).alias("model_name"),
             right_length.alias("right_length"),
             F.when(right_length, F.transform("data", inputs)).alias("x"),
         )
     )
-    usable = F.col("has_location") & all_present(F.flatten("x"))
+    has_location = F.col("location").isNotNull()
+    usable = has_location & all_present(F.flatten("x"))
     windows = parsed.withColumns({"newest_row": F.try_element_at("x", F.lit(-1)), "x": F.when(usable, F.col("x"))})
     groups = ["model_name", "shard"]
     sharded = spread(with_shards(windows, ["model_name"], ["request_id"], SHARD_REQUESTS), groups)
     status = (
-        F.when(~F.col("has_location") | ~F.col("has_model"), NO_MODEL)
+        F.when(~has_location | ~F.col("has_model"), NO_MODEL)
         .when(~F.col("right_length"), "wrong_length")
         .when(F.col("outputs").isNull(), "bad_data")
         .otherwise(OK)
     )
     return forecast(sharded, models, groups, config).select(
         "request_id",
-        F.when(F.col("has_location"), F.col("model_name")).alias("model_name"),
+        F.when(has_location, F.col("model_name")).alias("model_name"),
         status.alias("status"),
         "outputs",
         F.map_from_arrays(F.lit(list(config.features)), "newest_row").alias("features"),
+        "requested_at",
+        "location",
     )
 
 
 def forecast_predictions(answers: DataFrame) -> DataFrame:
-    """Answered forecasts as predictions to log, one per step. Their actual values are not known yet."""
+    """Answered forecasts as predictions to log, one per step. Their actual values are not known yet.
+
+    A step's ``target_hour`` counts from the hour of the request, whatever times the request's rows hold.
+    """
     steps = answers.select("*", F.posexplode("outputs").alias("ahead", "predicted_value"))
+    step = F.col("ahead") + 1
     return steps.select(
         "model_name",
         F.lit(None).cast("bigint").alias("model_version"),
@@ -116,7 +124,9 @@ def forecast_predictions(answers: DataFrame) -> DataFrame:
         "predicted_value",
         F.lit(None).cast("double").alias("actual_value"),
         "request_id",
-        (F.col("ahead") + 1).alias("step"),
+        step.alias("step"),
+        "location",
+        F.timestamp_seconds(F.unix_seconds(floor_hour("requested_at")) + step * SECONDS_PER_HOUR).alias("target_hour"),
     )
 
 

@@ -3,6 +3,9 @@
 A job that is started again with the same ``run_id`` skips the writes that it has already made.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from dockcast.schemas import BY_STATION, POOLED
 
 
@@ -12,3 +15,8 @@ def keys_for(pooled: bool) -> tuple[str, ...]:
 
 def scope_name(pooled: bool) -> str:
     return "pooled" if pooled else "station"
+
+
+def run_id_for(label: str, name: str) -> Column:
+    """The id of the run that a write with this label records for the model named in a column."""
+    return F.md5(F.concat_ws("/", F.lit(label), name))

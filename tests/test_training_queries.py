@@ -8,8 +8,9 @@ import pytest
 
 from dockcast.config import RegressorConfig
 from dockcast.queries import forecasts, models, refresh
+from dockcast.queries.refresh_sql import REFRESHED_HOURS
 from tests import brute_force as plain
-from tests.compare import records
+from tests.compare import records, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -149,3 +150,28 @@ def test_model_cycle(spark, small_data_dir):
         earlier = [(row["actual_value"], row["predicted_value"]) for row in log if row["model_name"] == name]
         n_labelled = len(plain.labelled(scored)) + sum(all(map(plain.known, pair)) for pair in earlier)
         assert (outcome["n_logged"], outcome["n_labelled"]) == (len(scored), n_labelled)
+
+
+def test_forecaster_cycle(spark, small_data_dir):
+    stored = plain.table(small_data_dir, "sequence_models")
+    series, networks = plain.by_station(plain.table(small_data_dir, "station_hours")), plain.forecasters(stored)
+    outcomes = records(forecasts.forecaster_cycle(spark, small_data_dir))
+    trainable = [name for name, rows in series.items() if len(plain.samples(plain.split(rows, 0)[0])) > 1]
+    assert sorted(row["name"] for row in outcomes) == sorted(set(map(plain.fold, trainable)))
+    for row in outcomes:
+        test = plain.samples(plain.split(series[row["station"]], 0)[1])
+        assert row["n_samples"] == len(test)
+        assert row["candidate_version"] == 1 + any(model["name"] == row["name"] for model in stored)
+        if row["decision"] in ("promoted", "rejected"):
+            assert row["production_mse"] == pytest.approx(np.mean(plain.backtest_errors(networks[row["name"]], test) ** 2))
+            better = row["candidate_mse"] < row["production_mse"] and row["candidate_evs"] > row["production_evs"]
+            assert (row["decision"], row["served_version"]) == (("promoted", 2) if better else ("rejected", 1))
+
+
+def test_full_refresh_gates_the_extended_hours_against_the_stored_baseline(spark, small_data_dir):
+    hours, baseline = run_sql(REFRESHED_HOURS, small_data_dir), plain.table(small_data_dir, "baseline_hours")
+    current, earlier = (plain.by_station(rows) | {"merged_model": rows} for rows in (hours, baseline))
+    trainable = [name for name, rows in current.items() if len(plain.labelled(plain.split(rows)[0])) >= 4]
+    expected = {name: plain.gate(earlier[name], current[name])["verdict"] if name in earlier else None for name in trainable}
+    assert set(expected.values()) - {"passed", None}
+    assert {row["name"]: row["verdict"] for row in records(refresh.full_refresh(spark, small_data_dir))} == expected

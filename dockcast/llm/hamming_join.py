@@ -67,9 +67,8 @@ def hamming_components(signatures: DataFrame, index: MultiIndex, tile_size: int
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Marks, np.ndarray]]:
         for block in blocks(batches, "signature", MIB):
-            ordered = block.sort_by("node")
-            hashes = index.probes(matrix_of(ordered["signature"], SYMBOL)).ravel()
-            owners = np.repeat(ordered["node"].to_numpy(), index.n_probes)
+            hashes = index.probes(matrix_of(block["signature"], SYMBOL)).ravel()
+            owners = np.repeat(block["node"].to_numpy(), index.n_probes)
             yield Marks(hashes, owners, np.zeros_like(owners)), hashes
 
     def as_members(marks: Marks) -> pa.RecordBatch:
@@ -80,5 +79,5 @@ def hamming_components(signatures: DataFrame, index: MultiIndex, tile_size: int
 
     signatures = signatures.select("node", "signature")
     n_buckets = bucket_count(signatures.sparkSession, signatures.count() * index.n_probes)
-    shared = write_and_reread(repeated_marks(signatures, probes, n_buckets, as_members, "group bigint, node bigint"))
-    return link_within_groups(shared.withColumn("weight", F.lit(1)), signatures, matcher, tile_size)
+    shared = repeated_marks(signatures, "node", probes, n_buckets, as_members, "group bigint, node bigint")
+    return link_within_groups(write_and_reread(shared).withColumn("weight", F.lit(1)), signatures, matcher, tile_size)

@@ -95,6 +95,7 @@ def _third_and_later(fingerprints: np.ndarray, routes: np.ndarray) -> np.ndarray
 
 def repeated_marks(
     rows: DataFrame,
+    owner: str,
     marks_of: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[Marks, np.ndarray]]],
     n_buckets: int,
     report: Callable[[Marks], pa.RecordBatch],
@@ -105,6 +106,9 @@ def repeated_marks(
     ``marks_of`` yields blocks of marks, each with a *route*: a 64-bit hash of the same content that picks the bucket.
     A block sends a fingerprint to its bucket twice at most. Its other marks are already known to repeat and are
     dealt evenly over all buckets, so a fingerprint that is in every document makes no bucket large.
+
+    Where a mark goes thus depends on its block. Rows are sorted by ``owner`` within their partition, so that a task
+    which is run again after the loss of an executor cuts the same blocks.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,4 +124,4 @@ def repeated_marks(
         found = np.flatnonzero(occurs_again(fingerprints) | (positions & 1 == 1))
         return pa.Table.from_batches([report(Marks(fingerprints[found], owners[found], positions[found] >> 1))])
 
-    return rows.mapInArrow(send, PACKETS).groupBy("bucket").applyInArrow(count, schema)
+    return rows.sortWithinPartitions(owner).mapInArrow(send, PACKETS).groupBy("bucket").applyInArrow(count, schema)

@@ -35,10 +35,9 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Marks, np.ndarray]]:
         for block in blocks(batches, "text", 4 * MIB):
-            ordered = block.sort_by("row_key")
-            words = Words(ordered["text"])
+            words = Words(block["text"])
             first, counts = words.windows(window)
-            owners = np.repeat(ordered["row_key"].to_numpy(), counts)
+            owners = np.repeat(block["row_key"].to_numpy(), counts)
             fingerprints, routes = (words.rabin_karp(first, window, base) for base in BASES)
             yield Marks(fingerprints, owners, first - np.repeat(words.offsets[:-1], counts)), routes
 
@@ -58,7 +57,7 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
         spans = [list_column(bounds.astype(np.int32), offsets) for bounds in (starts, ends)]
         return pa.table([owners[offsets[:-1]], *spans], ["row_key", "span_starts", "span_ends"])
 
-    repeated = repeated_marks(keyed.select("row_key", "text"), windows, n_buckets, to_owners, PACKETS)
+    repeated = repeated_marks(keyed.select("row_key", "text"), "row_key", windows, n_buckets, to_owners, PACKETS)
     return repeated.groupBy("bucket").applyInArrow(merge, "row_key bigint, span_starts array<int>, span_ends array<int>")
 
 

@@ -17,14 +17,10 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.StructArray, np.ndarray], PairTest]
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("component").alias("lowest"))
-
-
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     lower = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = edges.join(edges.groupBy("node").agg(F.min("component").alias("lowest")), "node")
     return joined.select(lower.alias("node"), F.col("lowest").alias("component"))
 
 
@@ -32,7 +28,8 @@ def _unsettled(edges: DataFrame) -> DataFrame:
     """The nodes that are neither the centre nor a leaf of a star, with their ``lowest`` neighbour."""
     ends = edges.select(F.explode(F.array("node", "component")).alias("end"), "component")
     degrees = ends.groupBy("end").agg(F.min("component").alias("lowest"), F.count("*").alias("n_members"))
-    return degrees.where((F.col("lowest") < F.col("end")) & (F.col("n_members") > 1)).withColumnRenamed("end", "component")
+    is_centre, is_leaf = F.col("lowest") == F.col("end"), F.col("n_members") == 1
+    return degrees.where(~is_centre & ~is_leaf).withColumnRenamed("end", "component")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -189,7 +189,8 @@ def _judge(measured: DataFrame, bands: Mapping[str, Bands], min_words: int) -> D
         bands,
         F.array().cast("array<string>"),
     )
-    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    base_failed = (F.col("n_words") < min_words) | repetitive
     judged = chosen.withColumns({"base_failed": base_failed, "outside_bands": F.array_compact(outside)})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside_bands") == 0))
 
@@ -218,7 +219,8 @@ def fertility_report(
     rows = documents.select("doc_id", _language(documents), "text")
     judged = _judge(_measure(rows, ["doc_id", "lang"], vocabulary_folder), bands, min_words)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "script", "n_tokens", *Bands._fields, "outside_bands")
+    reasons = ["script", "n_tokens", *Bands._fields, "outside_bands"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
 def drop_low_quality(

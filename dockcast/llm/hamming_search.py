@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import matrix_of, offsets_of, opens_run, ranges, stretches
@@ -110,7 +110,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         tables = SegmentTables(matrix_of(shard["code"], np.uint8))
         distances, rows = tables.search(matrix_of(queries["code"], np.uint8), k)
         asked = np.repeat(np.arange(len(queries)), rows.shape[1])
-    columns = [queries["id"].take(asked), queries["code"].take(asked), shard["id"].take(rows.ravel()), distances.ravel()]
+    columns = [*queries.select(["id", "code"]).take(asked).columns, shard["id"].take(rows.ravel()), distances.ravel()]
     return pa.table(columns, ["query_id", "query_code", "neighbour_id", "distance"])
 
 
@@ -140,7 +140,7 @@ def nearest_codes(
     n_blocks = n_queries // block_queries + 1
     n_shards = max(n_codes // shard_codes + 1, codes.sparkSession.sparkContext.defaultParallelism // n_blocks)
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         code = F.rpad("code", max(code_bytes, query_bytes), F.lit(b"\0")).alias("code")
         place = F.pmod(F.xxhash64("id", "code"), F.lit(n_own)).cast("int").alias(own)
         cells = rows.select("id", code, place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
@@ -149,7 +149,8 @@ def nearest_codes(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k)
 
-    cells = dealt(queries, "block", n_blocks, "shard", n_shards).cogroup(dealt(codes, "shard", n_shards, "block", n_blocks))
+    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
+    cells = blocks.cogroup(dealt(codes, "shard", n_shards, "block", n_blocks))
     found = cells.applyInArrow(search, "query_id bigint, query_code binary, neighbour_id bigint, distance bigint")
     rank = F.row_number().over(Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbour_id"))
     return found.select("query_id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)

@@ -78,10 +78,11 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     """
     catalogue = known_licences(documents.sparkSession) if catalogue is None else catalogue
     wordings = catalogue.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest"))
-    known = wordings.groupBy("digest").agg(F.min(F.when(F.col("digest") != _digest(F.lit("")), F.col("licence"))).alias("licence"))
+    named = F.when(F.col("digest") != _digest(F.lit("")), F.col("licence"))
+    known = wordings.groupBy("digest").agg(F.min(named).alias("licence"))
 
-    lines = F.col("lines")
-    texts = documents.select("doc_id", F.xxhash64("text").alias("content"), canonical_lines(F.col("text")).alias("lines"))
+    text, lines = F.col("text"), F.col("lines")
+    texts = documents.select("doc_id", F.xxhash64(text).alias("content"), canonical_lines(text).alias("lines"))
     paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
     units = F.posexplode(F.concat(F.array(lines), paragraphs, F.split(lines, "\n"))).alias("place", "unit")
     digests = texts.select("doc_id", "content", units).withColumn("digest", _digest(F.col("unit")))

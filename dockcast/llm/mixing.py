@@ -37,11 +37,10 @@ def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFr
     """
     weight, everything = F.col("weight"), Window.partitionBy()
     room = F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0)
-    in_turn = Window.orderBy(F.try_divide(room, weight), "source_size")
-    full = F.coalesce(F.sum(room).over(in_turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    weight_left = F.sum(weight).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    weight_left = F.sum(weight).over(everything) - F.coalesce(weight_left, F.lit(0))
-    bounded = sources.withColumn("bound", F.try_divide(share * F.sum("source_size").over(everything) - full, weight_left))
+    earlier = Window.orderBy(F.try_divide(room, weight), "source_size").rowsBetween(Window.unboundedPreceding, -1)
+    words_left = share * F.sum("source_size").over(everything) - F.coalesce(F.sum(room).over(earlier), F.lit(0))
+    weight_left = F.sum(weight).over(everything) - F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    bounded = sources.withColumn("bound", F.try_divide(words_left, weight_left))
     level = F.coalesce(F.max("bound").over(everything), F.lit(0))
     return bounded.select(*sources.columns, F.least(room, level * weight).cast("double").alias("target"))
 

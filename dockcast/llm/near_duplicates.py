@@ -17,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import MIB, blocks, matrix_column, offsets_of, opens_run, ranges, row_sums, scramble, stretches
@@ -35,12 +35,17 @@ MISS_PROBABILITY = 1e-6
 LEAST_TEXT_BYTES = 1024
 
 
+def miss_probability(index: MultiIndex, similarity: float) -> float:
+    """The binomial chance that the signatures of two sets this similar lie beyond the index's radius."""
+    n = index.length
+    return sum(comb(n, d) * (1 - similarity) ** d * similarity ** (n - d) for d in range(index.radius + 1, n + 1))
+
+
 def index_for(threshold: float) -> MultiIndex:
     """The widest, and so most selective, chunks whose radius covers nearly all pairs at the threshold."""
-    n = SIGNATURE_LENGTH
-    for index in (MultiIndex(n // width, width) for width in range(n, 1, -1) if n % width == 0):
-        beyond = range(index.radius + 1, n + 1)
-        if 0 < threshold <= 1 and sum(comb(n, d) * (1 - threshold) ** d * threshold ** (n - d) for d in beyond) < MISS_PROBABILITY:
+    widths = [width for width in range(SIGNATURE_LENGTH, 1, -1) if SIGNATURE_LENGTH % width == 0]
+    for index in (MultiIndex(SIGNATURE_LENGTH // width, width) for width in widths):
+        if 0 < threshold <= 1 and miss_probability(index, threshold) < MISS_PROBABILITY:
             return index
     raise ValueError(f"signatures cannot serve a similarity threshold of {threshold}")
 
@@ -79,8 +84,14 @@ def _sketches(keyed: DataFrame, shingle_words: int) -> DataFrame:
         for block in blocks(batches, "text", MIB):
             hashes, offsets = shingle_sets(block["text"], shingle_words)
             digests = np.column_stack([row_sums(values, offsets, np.uint64) for values in (hashes, scramble(hashes))])
-            made = [np.diff(offsets), matrix_column(digests), matrix_column(minhash(hashes, offsets))]
-            yield pa.record_batch([*block.columns[:-1], *made], [*block.schema.names[:-1], "n_shingles", "digest", "signature"])
+            yield pa.record_batch(
+                {
+                    **{name: block[name] for name in ("row_key", "doc_id", "weight")},
+                    "n_shingles": np.diff(offsets),
+                    "digest": matrix_column(digests),
+                    "signature": matrix_column(minhash(hashes, offsets)),
+                }
+            )
 
     weight = F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)).alias("weight")
     schema = "row_key bigint, doc_id bigint, weight int, n_shingles bigint, digest binary, signature binary"
@@ -89,7 +100,8 @@ def _sketches(keyed: DataFrame, shingle_words: int) -> DataFrame:
 
 def _shared_shingles(texts: pa.Array, tiles: np.ndarray, shingle_words: int) -> tuple[np.ndarray, ...]:
     """Each text's set size, and the numbers and offsets of its shingles that another text of its tile has too."""
-    parts = [shingle_sets(block["text"], shingle_words) for block in blocks([pa.record_batch({"text": texts})], "text", MIB)]
+    batch = pa.record_batch({"text": texts})
+    parts = [shingle_sets(block["text"], shingle_words) for block in blocks([batch], "text", MIB)]
     sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
     in_tile = np.concatenate([hashes for hashes, _ in parts]) + np.repeat(scramble(tiles), sizes)
     _, numbers, counts = np.unique(in_tile, return_inverse=True, return_counts=True)
@@ -125,7 +137,7 @@ def _jaccard_matcher(index: MultiIndex, threshold: float, shingle_words: int) ->
     return matcher
 
 
-def _linked_nodes(keyed: DataFrame, nodes: DataFrame, threshold: float, shingle_words: int, tile_size: int) -> DataFrame:
+def _links(keyed: DataFrame, nodes: DataFrame, threshold: float, shingle_words: int, tile_size: int) -> DataFrame:
     """The ``component`` of every node that is linked to a lower one. Only the texts of candidates are shuffled."""
     index = index_for(threshold)
     near = hamming_components(nodes, index, tile_size).select("node", F.col("component").alias("group"))
@@ -140,24 +152,36 @@ def _linked_nodes(keyed: DataFrame, nodes: DataFrame, threshold: float, shingle_
     )
 
 
-def _grouped(keyed: DataFrame, threshold: float, shingle_words: int, tile_size: int) -> DataFrame:
-    """Per row: ``row_key``, ``doc_id``, ``n_shingles``, and the ``first`` row of its group by id."""
-    sketches = write_and_reread(_sketches(keyed, shingle_words))
-    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    equal_sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "signature")
-    nodes = equal_sets.agg(F.min(by_id).alias("first"), F.max("weight").alias("weight"), F.count("*").alias("n_members"))
-    nodes = write_and_reread(nodes.withColumn("node", F.col("first.row_key")))
+def _by_id() -> Column:
+    """A row's place in the order of ids, with null last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+
+
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One ``node`` for each non-empty set, with the ``first`` of its ``n_copies`` rows."""
+    equal = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "signature")
+    sets = equal.agg(F.min(_by_id()).alias("first"), F.max("weight").alias("weight"), F.count("*").alias("n_copies"))
+    return sets.withColumn("node", F.col("first.row_key"))
 
-    links = _linked_nodes(keyed, nodes, threshold, shingle_words, tile_size)
+
+def _group_firsts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For each ``digest`` in a group of several rows, the ``first`` row of the whole group."""
     placed = nodes.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    leaders = placed.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("n_members"))
-    sets = placed.select("digest", "component", "first", F.col("n_members").alias("n_copies"))
-    led = salted_join(sets, write_and_reread(leaders.where(F.col("n_members") > 1)), ["component"], F.col("digest"), "left")
-    grouped = led.where(F.col("leader").isNotNull() | (F.col("n_copies") > 1)).select(
+    groups = placed.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("n_members"))
+    linked = write_and_reread(groups.where(F.col("n_members") > 1))
+    led = salted_join(placed, linked, ["component"], F.col("digest"), "left")
+    return led.where(F.col("leader").isNotNull() | (F.col("n_copies") > 1)).select(
         "digest", F.coalesce("leader", "first").alias("first"), F.col("n_copies").alias("n_members")
     )
-    rows = salted_join(sketches, write_and_reread(grouped), ["digest"], F.col("row_key"), "left")
-    return rows.select("row_key", "doc_id", "n_shingles", F.coalesce("first", by_id).alias("first"))
+
+
+def _grouped(keyed: DataFrame, threshold: float, shingle_words: int, tile_size: int) -> DataFrame:
+    """Per row: ``row_key``, ``doc_id``, ``n_shingles``, and the ``first`` row of its group by id."""
+    sketches = write_and_reread(_sketches(keyed, shingle_words))
+    nodes = write_and_reread(_distinct_sets(sketches))
+    firsts = write_and_reread(_group_firsts(nodes, _links(keyed, nodes, threshold, shingle_words, tile_size)))
+    rows = salted_join(sketches, firsts, ["digest"], F.col("row_key"), "left")
+    return rows.select("row_key", "doc_id", "n_shingles", F.coalesce("first", _by_id()).alias("first"))
 
 
 def near_duplicate_groups(
@@ -174,7 +198,8 @@ def near_duplicate_groups(
     ``tile_size`` bounds the documents that a task compares at once and does not affect the result.
     """
     rows, leader = _grouped(with_row_key(documents), threshold, shingle_words, tile_size), F.col("first.doc_id")
-    return rows.select("doc_id", "n_shingles", leader.alias("component_id"), leader.eqNullSafe(rows.doc_id).alias("kept"))
+    kept = leader.eqNullSafe(F.col("doc_id"))
+    return rows.select("doc_id", "n_shingles", leader.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(

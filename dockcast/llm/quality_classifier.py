@@ -145,7 +145,8 @@ def score_documents(documents: DataFrame, model: NeighbourModel, neighbours: int
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = NeighbourModel(**shared.value)
         for block in blocks(batches, "text", MIB):
-            yield pa.record_batch({"doc_id": block["doc_id"], "score": local.vote(local.embed(block["text"]), neighbours)})
+            scores = local.vote(local.embed(block["text"]), neighbours)
+            yield pa.record_batch({"doc_id": block["doc_id"], "score": scores})
 
     scored = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

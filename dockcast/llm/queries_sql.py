@@ -7,8 +7,8 @@ _TEXTS = f"texts AS (SELECT *, {_WORDS.format(text='text')} AS words FROM docume
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS.format(text=_LOWERED)} AS words FROM documents),
 shingles AS (
-    SELECT doc_id, unnest(list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]))
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 common AS (

@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.llm.arrays import MIB, binary_column, blocks, list_column, opens_run, ranges, row_sums, scramble, values_of
+from dockcast.llm.arrays import (
+    MIB,
+    binary_column,
+    blocks,
+    list_column,
+    opens_run,
+    ranges,
+    row_sums,
+    scramble,
+    values_of,
+)
 from dockcast.llm.frames import text_bytes, with_row_key
 from dockcast.llm.repeats import PACKETS, Marks, bucket_count, pack, repeated_marks, unpack
 from dockcast.llm.words import BASES, Words
@@ -58,7 +68,8 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
         return pa.table([owners[offsets[:-1]], *spans], ["row_key", "span_starts", "span_ends"])
 
     repeated = repeated_marks(keyed.select("row_key", "text"), "row_key", windows, n_buckets, to_owners, PACKETS)
-    return repeated.groupBy("bucket").applyInArrow(merge, "row_key bigint, span_starts array<int>, span_ends array<int>")
+    schema = "row_key bigint, span_starts array<int>, span_ends array<int>"
+    return repeated.groupBy("bucket").applyInArrow(merge, schema)
 
 
 def _without_spans(block: pa.RecordBatch) -> dict:

@@ -82,7 +82,8 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     host, fitting = F.col("host"), []
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & F.col("path").startswith(rule.path)
-        fitting.append(F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))))
+        outcome = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        fitting.append(F.when(fits, outcome))
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
@@ -102,14 +103,16 @@ def _distinct_branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     branches = shapes.groupBy(*parent, "segment").agg(*_label_sums(), F.count("*").alias("n_shapes"))
     families = branches.groupBy(*parent).agg(*_label_sums("family_"), F.count("*").alias("n_members"))
     families = write_and_reread(families.where(F.col("n_members") > 1))
-    tested = salted_join(branches.where(F.col("n_labelled") >= settings.least_labels), families, parent, F.col("segment"))
+    well_known = branches.where(F.col("n_labelled") >= settings.least_labels)
+    tested = salted_join(well_known, families, parent, F.col("segment"))
     n, bad, family_n, family_bad = (
         F.col(name).cast("double") for name in ("n_labelled", "n_bad", "family_n_labelled", "family_n_bad")
     )
     # The squared z-score of the branch against the rest of its family is the chi-square of their 2 x 2 table.
     margins = n * (family_n - n) * family_bad * (family_n - family_bad)
     chi_square = F.try_divide(family_n * (bad * family_n - family_bad * n) ** 2, margins)
-    return tested.where(chi_square >= settings.significance**2).select(*parent, "segment", F.col("n_shapes").alias("n_members"))
+    apart = tested.where(chi_square >= settings.significance**2)
+    return apart.select(*parent, "segment", F.col("n_shapes").alias("n_members"))
 
 
 def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -138,7 +141,8 @@ def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) ->
     n_labelled, n_bad = shapes.agg(*_label_sums()).first()
 
     def smoothed(bad: Column, labelled: Column, towards: Column | float) -> Column:
-        return F.coalesce(F.try_divide(bad + settings.smoothing * towards, labelled + settings.smoothing), F.lit(towards))
+        share = F.try_divide(bad + settings.smoothing * towards, labelled + settings.smoothing)
+        return F.coalesce(share, F.lit(towards))
 
     templates = shapes.groupBy("host", "template").agg(*_label_sums(), F.count("*").alias("n_shapes"))
     hosts = templates.groupBy("host").agg(*_label_sums("host_"), F.count("*").alias("n_members"))
@@ -163,8 +167,8 @@ def judge_urls(
     host of their own. A template without labels has its host's purity, and without any labels no template is
     blocked. Repeated rows each count as a page.
     """
-    url = F.col("url")
-    parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), bad.cast("boolean").alias("bad"))
+    url, label = F.col("url"), bad.cast("boolean").alias("bad")
+    parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), label)
     urls = write_and_reread(parts.withColumn("shape", _shape(F.col("path"))))
     judged = salted_join(urls, learn_templates(urls, settings), ["host", "shape"], F.struct("page_id", "path"))
     rule, learnt = _longest_rule(rules), F.when(F.col("purity") >= settings.block_purity, BLOCK).otherwise(ALLOW)

@@ -130,9 +130,9 @@ class TextCodec:
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            before, after = data[:-1], data[1:]
-            after_letter = (before >= ord("a")) & (before <= ord("z"))
-            is_cut[1:-1] = (before > 0x20) & is_space(after) | after_letter & ((after == ord(".")) | (after == ord(",")))
+            after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+            is_cut[1:-1] = after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_cut[1:-1] |= (data[:-1] > 0x20) & is_space(data[1:])
             # These bytes lead the UTF-8 sequences among which all non-ASCII white space lies.
             is_cut[2:] &= data[:-1] != 0xC2
             is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)

@@ -63,7 +63,8 @@ def windows_of(words: list[str], size: int) -> list[tuple[str, ...]]:
 
 def covered(words: list[str], size: int, counts: Counter) -> set[int]:
     """The places of the words in windows that were counted more than once."""
-    return {first + i for first, window in enumerate(windows_of(words, size)) if counts[window] > 1 for i in range(size)}
+    firsts = [first for first, window in enumerate(windows_of(words, size)) if counts[window] > 1]
+    return {first + i for first in firsts for i in range(size)}
 
 
 def shingles_of(text: str | None) -> set[tuple[str, ...]]:

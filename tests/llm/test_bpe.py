@@ -18,6 +18,7 @@ from tests.llm.corpus import odd_documents, prose
 
 FRAGMENTS = [
     *("the", "ing", "a", "ab", "ΟΣ", "İ", "渔民", "ᄀ", "ᅡ", "🙂", "7", "'", "'s", "'ll", "!", "-", "\x00", "\x1c"),
+    *(".", ",", "É", "ß", "Word"),
     *(" ", "\n", "\t", "\r\n", "\u00a0", "\u0085", "\u2003", "\u3000", "\u0301", "\u0316", "<|endoftext|>", "<|"),
 ]
 RUNS = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 70]))

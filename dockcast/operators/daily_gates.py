@@ -105,11 +105,12 @@ def _trial_counts(values: DataFrame, trials: DataFrame, config: DriftConfig) ->
     """
     keys, day, value = [*_COLUMN, "base"], F.col("day_number"), F.col("value")
     seen = values.join(broadcast_if_small(trials), "station").where(day <= F.col("last"))
-    small = seen.where(day <= F.col("base")).groupBy(*keys).count().where(F.col("count") <= config.small_sample)
-    baselines = seen.where(day <= F.col("base")).join(small, keys).groupBy(*keys).agg(F.collect_set(value).alias("known"))
+    in_baseline = day <= F.col("base")
+    small = seen.where(in_baseline).groupBy(*keys).count().where(F.col("count") <= config.small_sample)
+    baselines = seen.where(in_baseline).join(small, keys).groupBy(*keys).agg(F.collect_set(value).alias("known"))
     # All days up to the first one tried count as that day.
-    since = F.greatest(day, "first").alias("since")
-    daily = seen.groupBy(*keys, "last", "value", since).agg(F.count("*").alias("n"), F.count_if(day <= F.col("base")).alias("old"))
+    by_day = seen.groupBy(*keys, "last", "value", F.greatest(day, "first").alias("since"))
+    daily = by_day.agg(F.count("*").alias("n"), F.count_if(in_baseline).alias("old"))
     is_new = F.row_number().over(Window.partitionBy(*keys, "value").orderBy("since")) == 1
     rank = 2 * F.size(F.filter("known", lambda known: known < value)) + F.array_contains("known", value).cast("int")
     place = F.when(F.col("known").isNotNull(), rank).otherwise(value).alias("value")

@@ -55,8 +55,9 @@ def compare_distributions(baseline: DataFrame, current: DataFrame, keys: Sequenc
 def compare_counts(counts: DataFrame, keys: Sequence[str], most_values: int) -> DataFrame:
     """:func:`compare_distributions` from value counts, of which no key and column has more than ``most_values``."""
     groups = [*keys, "column_name"]
-    steps = accumulate(spread(counts, keys), groups) if most_values <= TASK_ROWS else _accumulate_by_range(counts, groups)
-    return summarize(steps, groups)
+    if most_values <= TASK_ROWS:
+        return summarize(accumulate(spread(counts, keys), groups), groups)
+    return summarize(_accumulate_by_range(counts, groups), groups)
 
 
 def accumulate(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -167,9 +167,9 @@ def collect_feeds(
 ) -> DataFrame:
     """Day by day, store new station readings, ask for every known station's weather, and store the answers.
 
-    ``output`` gets the ``answers``, failed requests included, each day's rejected polls and answers, and ``runs``, which
-    says per day and station what was asked and added. A restart goes on after the last day in ``runs`` and never asks
-    again for answers that it has stored. ``details`` may hold further columns that the provider needs with a
+    ``output`` gets the ``answers``, failed requests included, each day's rejected polls and answers, and ``runs``,
+    which says per day and station what was asked and added. A restart goes on after the last day in ``runs`` and never
+    asks again for answers that it has stored. ``details`` may hold further columns that the provider needs with a
     request, by ``day`` and ``station``.
     """
     call = http_provider(provider) if isinstance(provider, str) else provider

@@ -98,7 +98,7 @@ def flatten_all_fields(polls: DataFrame, stored: StructType | None = None) -> Da
 
 
 def _undeclared_entries(json: Column) -> Column:
-    """An element's undeclared fields: ``key``, ``value`` as text or compact JSON, and the ``kind`` of a non-null one."""
+    """An element's undeclared fields: ``key``, ``value`` as text or compact JSON, and ``kind`` unless null."""
 
     def described(entry: Column, variant: Column) -> Column:
         shape = F.schema_of_variant(variant.value)

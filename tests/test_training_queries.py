@@ -163,7 +163,8 @@ def test_forecaster_cycle(spark, small_data_dir):
         assert row["n_samples"] == len(test)
         assert row["candidate_version"] == 1 + any(model["name"] == row["name"] for model in stored)
         if row["decision"] in ("promoted", "rejected"):
-            assert row["production_mse"] == pytest.approx(np.mean(plain.backtest_errors(networks[row["name"]], test) ** 2))
+            misses = plain.backtest_errors(networks[row["name"]], test)
+            assert row["production_mse"] == pytest.approx(np.mean(misses**2))
             better = row["candidate_mse"] < row["production_mse"] and row["candidate_evs"] > row["production_evs"]
             assert (row["decision"], row["served_version"]) == (("promoted", 2) if better else ("rejected", 1))
 
@@ -172,6 +173,7 @@ def test_full_refresh_gates_the_extended_hours_against_the_stored_baseline(spark
     hours, baseline = run_sql(REFRESHED_HOURS, small_data_dir), plain.table(small_data_dir, "baseline_hours")
     current, earlier = (plain.by_station(rows) | {"merged_model": rows} for rows in (hours, baseline))
     trainable = [name for name, rows in current.items() if len(plain.labelled(plain.split(rows)[0])) >= 4]
-    expected = {name: plain.gate(earlier[name], current[name])["verdict"] if name in earlier else None for name in trainable}
+    verdicts = {name: plain.gate(rows, current.get(name, []))["verdict"] for name, rows in earlier.items()}
+    expected = {name: verdicts.get(name) for name in trainable}
     assert set(expected.values()) - {"passed", None}
     assert {row["name"]: row["verdict"] for row in records(refresh.full_refresh(spark, small_data_dir))} == expected

@@ -1,7 +1,7 @@
 """The service's lookups, answered for a whole table of requests at once.
 
-Each lookup first reduces the data to one row per station, so a popular station costs its requests nothing
-more than a join, which Spark splits when it is skewed.
+Each lookup first reduces the data to one row per station, which is broadcast if it measures small enough. The
+requests for a popular station then never meet in one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from dockcast.operators.groups import with_shards
 from dockcast.operators.merging import keep_first
 from dockcast.operators.readings import current_readings
 from dockcast.operators.windows import last_rows, latest_windows
-from dockcast.runtime import checkpoint, spread
+from dockcast.runtime import broadcast_if_small, checkpoint, spread
 from dockcast.schemas import BY_STATION, MEASURES, STATION_TIME
 
 # The cells of one row of a forecast request.
@@ -39,12 +39,13 @@ def live_status(requests: DataFrame, readings: DataFrame) -> DataFrame:
     stations = keep_first(current.withColumn("lookup", F.lower("station")), ["lookup"], ["first_stored"])
     asked = requests_for(requests, "live", "location").withColumn("lookup", F.lower("location"))
     found, timestamp = F.col("station").isNotNull().alias("found"), F.col("last_update").alias("timestamp")
-    return asked.join(stations, "lookup", "left").select("request_id", found, "station", *counts, timestamp)
+    answered = asked.join(broadcast_if_small(stations), "lookup", "left")
+    return answered.select("request_id", found, "station", *counts, timestamp)
 
 
 def station_history(requests: DataFrame, hours: DataFrame, length: int = 12) -> DataFrame:
     """The newest rows of the station asked for, oldest first; one row at position 0 if there is none."""
-    histories = last_rows(nan_to_null(hours.select(*STATION_TIME, *MEASURES)), BY_STATION, length)
+    histories = broadcast_if_small(last_rows(nan_to_null(hours.select(*STATION_TIME, *MEASURES)), BY_STATION, length))
     asked = requests_for(requests, "history", "location").join(histories, F.col("location") == F.col("station"), "left")
     rows = asked.select("request_id", F.posexplode_outer("history"))
     position, found = F.coalesce(F.col("pos") + 1, F.lit(0)), F.col("pos").isNotNull()
@@ -139,7 +140,7 @@ def resolve_points(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """The first directory entry whose marker is exactly the point picked."""
     point, names = ["latitude", "longitude"], ["entry_id", "display_name", "lookup_name"]
     markers = keep_first(nan_to_null(_display_names(directory).select(*point, *names)), point, ["entry_id"])
-    picked = requests_for(requests, "map", *point).join(markers, point, "left")
+    picked = requests_for(requests, "map", *point).join(broadcast_if_small(markers), point, "left")
     return picked.select("request_id", F.col("entry_id").isNotNull().alias("found"), *names)
 
 

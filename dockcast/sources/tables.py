@@ -93,7 +93,7 @@ class Table:
         """The rows that the writes after one version, up to another, have added. A replacement adds all its rows."""
         live = self._live()
         newer = [commit for commit in live if after < commit.number <= through]
-        return self._scan(newer) if newer else self._scan(live[-1:]).limit(0)
+        return self._scan(newer, self._inherited(newer)) if newer else self._scan(live[-1:]).limit(0)
 
     def consumed(self) -> dict[str, int]:
         """The versions of other tables, by path, that the last write said it had taken in."""

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.sources.files import Folder
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -55,9 +58,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    root = Folder(spark, f"{shared}/work-{uuid.uuid4().hex}")
+    root.create_until_exit()
+    return root.path
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

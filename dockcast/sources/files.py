@@ -20,6 +20,13 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._folder)
 
+    def create_until_exit(self) -> None:
+        """Make this new folder, and remove it with its contents when Spark's JVM exits."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._system.deleteOnExit(self._folder)
+
     def names(self) -> list[str]:
         """The names of its files and subfolders, sorted."""
         if not self.exists():

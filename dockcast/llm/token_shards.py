@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import MIB, blocks, list_column, offsets_of, opens_run
@@ -109,9 +109,10 @@ class TokenShards:
         shards = spark.read.schema(SHARD).parquet(path)
         parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
         before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-        placed = shards.join(broadcast_if_small(parts.select("part", before.alias("before"))), "part")
+        self._parts = broadcast_if_small(parts.withColumn("before", before))
+        placed = shards.join(self._parts, "part")
         start = (F.col("before") + F.col("part_offset")).alias("start")
-        self._shards = placed.select(start, "n_tokens", "doc_ids", "doc_lengths", "planes")
+        self._shards = placed.select("part", start, "n_tokens", "doc_ids", "doc_lengths", "planes")
 
     def documents(self) -> DataFrame:
         """Every document's ``doc_id``, ``start`` and ``token_ids``."""
@@ -143,7 +144,12 @@ class TokenShards:
             positions = np.arange(max(start - shard.start, 0), min(stop - shard.start, shard.tokens.size))
             yield {"token_id": shard.tokens.access(positions)} | shard.locate(positions)
 
-        touched = self._shards.where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
+        def overlaps(first: str, size: str) -> Column:
+            return (F.col(first) < stop) & (F.col(first) + F.col(size) > start)
+
+        # A filter on the part reaches the scan, so the planes of all other parts stay unread.
+        parts = self._parts.where(overlaps("before", "size")).agg(F.min("part"), F.max("part")).first()
+        touched = self._shards.where(F.col("part").between(*parts) & overlaps("start", "n_tokens"))
         return _scan(touched, read, "token_id bigint, position bigint, doc_id bigint, offset bigint")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
@@ -177,4 +183,4 @@ def _scan(shards: DataFrame, read: Callable[[Shard], Iterator[dict]], schema: st
                 shard = Shard(start.as_py(), doc_ids.values, offsets_of(lengths.values.to_numpy()), matrix)
                 yield from map(pa.record_batch, read(shard))
 
-    return shards.mapInArrow(read_all, schema)
+    return shards.drop("part").mapInArrow(read_all, schema)

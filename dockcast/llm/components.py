@@ -1,6 +1,7 @@
 """Connected components, of given edges and of the links that a test finds within groups of nodes."""
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,13 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.StructArray, np.ndarray], PairTest]
 
 
+class Subgroups(NamedTuple):
+    """Smaller, overlapping groups that also hold every linked pair, and how many of them a node is in at most."""
+
+    members: DataFrame
+    per_node: int
+
+
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     lower = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
@@ -100,8 +108,11 @@ def _block_count(weight: Column, n_members: Column, capacity: int) -> Column:
     return F.least(F.ceil(2 * weight / capacity), n_members)
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
-    """Tiles in which any two members of a group meet, unless both are in its largest component already."""
+def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int, finer: Subgroups | None) -> DataFrame:
+    """Tiles in which any two members of a group meet, unless both are in its largest component already.
+
+    A group that would copy each member into more tiles than it has ``finer`` groups is taken by those instead.
+    """
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = write_and_reread(placed)
     parts = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
@@ -113,16 +124,24 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int) -
         F.sum("n").alias("n_members"),
     )
     n_open, n_settled, settled = F.col("n_open"), F.col("n_settled"), F.col("component") == F.col("largest")
-    facing = salted_join(placed, write_and_reread(shapes.where(n_open > 0)), ["group"], F.col("node")).select(
+    shaped = salted_join(placed, write_and_reread(shapes.where(n_open > 0)), ["group"], F.col("node"))
+    sprawling = F.lit(False) if finer is None else n_open > finer.per_node
+    facing = shaped.where(~sprawling).select(
         *members.columns,
         F.when(settled, n_open + _block(n_settled, 2)).otherwise(_block(n_open, 2)).alias("own"),
         F.explode(F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)).alias("other"),
     )
     tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
-    return facing.select(*members.columns, tile.alias("tile"))
+    tiles = facing.select(*members.columns, tile.alias("tile"))
+    if finer is None or shaped.where(sprawling).isEmpty():
+        return tiles
+    regrouped = shaped.where(sprawling).select("node", "weight").join(finer.members, "node")
+    return tiles.unionByName(_remaining_tiles(regrouped, components, capacity, None))
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, capacity: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, capacity: int, finer: Subgroups | None = None
+) -> DataFrame:
     """The connected components of all linked pairs that share a group, without listing those pairs.
 
     ``members`` has ``group``, ``node`` and a positive ``weight``. ``payloads`` has one row per ``node`` with what
@@ -140,5 +159,5 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher
     components = connected_components(_spanning_links(dealt, payloads, matcher, capacity))
     if totals.where(too_large).isEmpty():
         return components
-    dealt = _remaining_tiles(sized.where(too_large).select(*members.columns), components, capacity)
+    dealt = _remaining_tiles(sized.where(too_large).select(*members.columns), components, capacity, finer)
     return connected_components(components.unionByName(_spanning_links(dealt, payloads, matcher, capacity)))

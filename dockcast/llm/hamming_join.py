@@ -58,11 +58,10 @@ class MultiIndex:
         return lambda first, second: (symbols[first] != symbols[second]).sum(axis=1, dtype=np.uint16) <= self.radius
 
 
-def hamming_components(signatures: DataFrame, index: MultiIndex, tile_size: int = TILE_SIGNATURES) -> DataFrame:
-    """The connected components of all pairs of signatures within ``index.radius``, as ``node`` and ``component``.
+def probe_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
+    """Every probe that several nodes share, as ``group``, with each such ``node``.
 
-    ``signatures`` is a stored table with one row per ``node``. Only the probes that two nodes share are joined
-    with signatures, and each pair's distance is verified there.
+    ``signatures`` has one ``signature`` per ``node``. It is a stored table, and so is the result.
     """
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Marks, np.ndarray]]:
@@ -74,10 +73,22 @@ def hamming_components(signatures: DataFrame, index: MultiIndex, tile_size: int
     def as_members(marks: Marks) -> pa.RecordBatch:
         return pa.record_batch({"group": marks.fingerprints.view(np.int64), "node": marks.owners})
 
-    def matcher(members: pa.StructArray, _: np.ndarray) -> PairTest:
-        return index.closeness(members.field("signature"))
-
     signatures = signatures.select("node", "signature")
     n_buckets = bucket_count(signatures.sparkSession, signatures.count() * index.n_probes)
     shared = repeated_marks(signatures, "node", probes, n_buckets, as_members, "group bigint, node bigint")
-    return link_within_groups(write_and_reread(shared).withColumn("weight", F.lit(1)), signatures, matcher, tile_size)
+    return write_and_reread(shared)
+
+
+def hamming_components(
+    signatures: DataFrame, buckets: DataFrame, index: MultiIndex, tile_size: int = TILE_SIGNATURES
+) -> DataFrame:
+    """The connected components of all pairs of signatures within ``index.radius``, as ``node`` and ``component``.
+
+    Signatures are joined to their :func:`probe_buckets`, and each pair's distance is verified there.
+    """
+
+    def matcher(members: pa.StructArray, _: np.ndarray) -> PairTest:
+        return index.closeness(members.field("signature"))
+
+    members = buckets.withColumn("weight", F.lit(1))
+    return link_within_groups(members, signatures.select("node", "signature"), matcher, tile_size)

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import MIB, blocks, matrix_column, offsets_of, opens_run, ranges, row_sums, scramble, stretches
-from dockcast.llm.components import Matcher, PairTest, link_within_groups
+from dockcast.llm.components import Matcher, PairTest, Subgroups, link_within_groups
 from dockcast.llm.frames import salted_join, with_row_key
-from dockcast.llm.hamming_join import SYMBOL, TILE_SIGNATURES, MultiIndex, hamming_components
+from dockcast.llm.hamming_join import SYMBOL, TILE_SIGNATURES, MultiIndex, hamming_components, probe_buckets
 from dockcast.llm.words import Words, word_count
 from dockcast.runtime import broadcast_if_small, write_and_reread
 
@@ -140,7 +140,8 @@ def _jaccard_matcher(index: MultiIndex, threshold: float, shingle_words: int) ->
 def _links(keyed: DataFrame, nodes: DataFrame, threshold: float, shingle_words: int, tile_size: int) -> DataFrame:
     """The ``component`` of every node that is linked to a lower one. Only the texts of candidates are shuffled."""
     index = index_for(threshold)
-    near = hamming_components(nodes, index, tile_size).select("node", F.col("component").alias("group"))
+    buckets = probe_buckets(nodes, index)
+    near = hamming_components(nodes, buckets, index, tile_size).select("node", F.col("component").alias("group"))
     candidates = near.union(near.select(F.col("group").alias("node"), "group").distinct())
     texts = keyed.select(F.col("row_key").alias("node"), "text").join(broadcast_if_small(candidates), "node")
     members = write_and_reread(texts.dropDuplicates(["node"]).join(nodes.select("node", "signature", "weight"), "node"))
@@ -149,6 +150,7 @@ def _links(keyed: DataFrame, nodes: DataFrame, threshold: float, shingle_words:
         members.select("node", "signature", "text"),
         _jaccard_matcher(index, threshold, shingle_words),
         tile_size * LEAST_TEXT_BYTES,
+        Subgroups(buckets, index.n_probes),
     )
 
 

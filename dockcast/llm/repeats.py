@@ -2,7 +2,8 @@
 
 A *mark* is a 64-bit fingerprint at a position of a document. As Spark rows, marks would be shuffled at some
 thirty bytes each. Here a task packs all its marks for one bucket into a single row, at about ten bytes each,
-and Spark brings the rows of a bucket together to be counted.
+and Spark brings the rows of a bucket together to be counted. Buckets have a fixed size, so with
+terabytes of text they outnumber the marks of a block, and the cost rises to that of plain rows.
 """
 
 from collections.abc import Callable, Iterator

@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dockcast.llm.components import cluster, connected_components
-from dockcast.llm.hamming_join import MultiIndex, hamming_components
+from dockcast.llm.components import Subgroups, cluster, connected_components, link_within_groups
+from dockcast.llm.hamming_join import MultiIndex, hamming_components, probe_buckets
 from dockcast.llm.near_duplicates import drop_near_duplicates, index_for, minhash, near_duplicate_groups, shingle_sets
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import components_of, edited, odd_documents, prose, shingles_of, similar_groups
@@ -52,7 +52,8 @@ def test_the_hamming_join_finds_exactly_the_pairs_within_the_radius_also_in_spli
     rows = frame("node bigint, signature binary", [(node, row.tobytes()) for node, row in enumerate(signatures)])
     expected = followers(components_of(range(150), close))
     assert 20 < len(expected) < 130
-    assert tuples(hamming_components(rows, index, tile_size=6), "node", "component") == expected
+    found = hamming_components(rows, probe_buckets(rows, index), index, tile_size=6)
+    assert tuples(found, "node", "component") == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(frame):
@@ -65,6 +66,21 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(frame):
     assert tuples(connected_components(rows), "node", "component") == followers(expected)
 
 
+def test_a_sprawling_group_is_linked_through_its_subgroups_at_linear_cost(spark, frame):
+    shipped = spark.sparkContext.accumulator(0)
+
+    def same_pair(members, tiles):
+        nodes = members.field("node").to_numpy()
+        shipped.add(len(nodes))
+        return lambda first, second: nodes[first] // 2 == nodes[second] // 2
+
+    members = frame("group bigint, node bigint, weight int", [(0, node, 1) for node in range(400)])
+    finer = Subgroups(frame("group bigint, node bigint", [(node // 4, node) for node in range(400)]), per_node=1)
+    found = link_within_groups(members, members.select("node"), same_pair, 8, finer)
+    assert tuples(found, "node", "component") == [(node + 1, node) for node in range(0, 400, 2)]
+    assert shipped.value < 5 * 400
+
+
 def test_a_tile_of_copies_costs_one_test_per_member():
     tests = []
 

@@ -108,7 +108,8 @@ def mix_sources(
     wanted = sampled.groupBy(key).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
     wanted = write_and_reread(wanted.where(F.col("copies") > 0))
     rows = documents.select(_content_hash(), "doc_id", F.struct("*").alias("row")).select(key, "row")
-    alone = rows.join(wanted.where(F.col("n_rows") == 1), "key")
+    # This side has a row for every document, yet by the size of its files Spark would often broadcast it.
+    alone = rows.join(wanted.where(F.col("n_rows") == 1).hint("merge"), "key")
     repeated = rows.join(broadcast_if_small(wanted.where(F.col("n_rows") > 1)), "key").dropDuplicates(["key"])
     return alone.unionByName(repeated).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

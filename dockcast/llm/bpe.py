@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import MIB, blocks, list_column, values_of
+from dockcast.llm.frames import map_batches
 from dockcast.llm.vocabularies import TextCodec, ship
 from dockcast.runtime import spread
 
@@ -103,7 +104,7 @@ def _encode_leaves(leaves: DataFrame, codec: Callable[[], TextCodec], carried: l
             tokens = _token_columns(codec(), list_column(*codec().encode_all(block["text"])), decoded)
             yield pa.record_batch({name: block[name] for name in carried} | tokens)
 
-    return leaves.mapInArrow(encode_blocks, f"{leaves.select(carried).schema.toDDL()}, {_token_schema(decoded)}")
+    return map_batches(leaves, encode_blocks, f"{leaves.select(carried).schema.toDDL()}, {_token_schema(decoded)}")
 
 
 def _encode_trees(texts: DataFrame, codec: Callable[[], TextCodec], leaf_bytes: int, decoded: bool) -> DataFrame:
@@ -125,12 +126,12 @@ def _encode_trees(texts: DataFrame, codec: Callable[[], TextCodec], leaf_bytes:
 
     # Equal rows are counted here and encoded once, so a tree never has more leaves than one text.
     leaves = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    leaves = leaves.mapInArrow(split, "doc_id bigint, digest binary, place bigint, text string")
+    leaves = map_batches(leaves, split, "doc_id bigint, digest binary, place bigint, text string")
     counted = leaves.groupBy(*leaves.columns).count()
     encoded = spread(_encode_leaves(counted, codec, counted.columns, decoded=False), ["doc_id", "digest"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "text", "token_ids"))).alias("leaves")
     trees = encoded.groupBy("doc_id", "digest", "count").agg(in_order)
-    whole = trees.mapInArrow(assemble, f"doc_id bigint, count bigint, {_token_schema(decoded)}")
+    whole = map_batches(trees, assemble, f"doc_id bigint, count bigint, {_token_schema(decoded)}")
     return whole.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
 
 

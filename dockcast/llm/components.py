@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import offsets_of, opens_run, row_sums, rows_of, stretches
-from dockcast.llm.frames import salted_join
+from dockcast.llm.frames import map_batches, salted_join
 from dockcast.runtime import spread, write_and_reread
 
 # Says for two arrays of member numbers which of their pairs are linked. Within a tile, all firsts are the same.
@@ -96,7 +96,7 @@ def _spanning_links(dealt: DataFrame, payloads: DataFrame, matcher: Matcher, cap
 
     tiles = spread(dealt.join(payloads, "node"), ["group", "tile"]).groupBy("group", "tile")
     packed = tiles.agg(F.collect_list(F.struct("weight", *payloads.columns)).alias("members")).select("members")
-    return packed.mapInArrow(link, "node bigint, component bigint")
+    return map_batches(packed, link, "node bigint, component bigint")
 
 
 def _block(n_blocks: Column, seed: int) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.llm.arrays import MIB, blocks, occurs_again, opens_run, row_sums, rows_of, scramble
+from dockcast.llm.frames import map_batches
 from dockcast.llm.vocabularies import WordCache, ship, vocabulary_path
 from dockcast.llm.words import Words
 
@@ -86,15 +87,13 @@ MEASURES = (
 
 class _Pieces:
     def __init__(self, model: bytes):
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.is_byte = np.array(pieces.is_byte(list(range(pieces.vocab_size()))))
-        self.cache = WordCache(lambda words: pieces.encode(words, num_threads=1))
+        self.model, self.cache = sentencepiece.SentencePieceProcessor(model_proto=model), WordCache()
+        self.is_byte = np.array(self.model.is_byte(list(range(self.model.vocab_size()))))
 
 
-def _ranked_vocabulary(ranks_file: bytes) -> WordCache:
+def _ranked_vocabulary(ranks_file: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    encoding = tiktoken.Encoding("multilingual", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return WordCache(lambda words: map(encoding.encode_ordinary, words))
+    return tiktoken.Encoding("multilingual", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -138,15 +137,21 @@ def _plain_counts(words: Words, texts: pa.Array, script_table: np.ndarray) -> di
     }
 
 
-def _token_counts(words: Words, pieces: _Pieces, multilingual: WordCache) -> dict:
-    ids, offsets = pieces.cache.encode(words.data, words.starts, words.ends)
-    offsets = offsets[words.offsets]
+def _token_counts(words: Words, pieces: _Pieces, multilingual: tiktoken.Encoding) -> dict:
+    def encoder(missing: list[str]) -> Iterator[list[int]]:
+        # One cache serves both vocabularies: a word's pieces are followed by its number of multilingual tokens.
+        for word, encoded in zip(missing, pieces.model.encode(missing, num_threads=1)):
+            yield [*encoded, len(multilingual.encode_ordinary(word))]
+
+    entries, offsets = pieces.cache.encode(words.data, words.starts, words.ends, encoder)
+    n_multilingual, ids = entries[offsets[1:] - 1], np.delete(entries, offsets[1:] - 1)
+    offsets = offsets[words.offsets] - words.offsets
     by_text = np.sort(rows_of(np.diff(offsets)) * len(pieces.is_byte) + ids)
     runs = np.flatnonzero(opens_run(by_text))
     times = np.diff(runs, append=len(ids))
     return {
         "n_tokens": np.diff(offsets),
-        "n_multilingual_tokens": np.diff(multilingual.encode(words.data, words.starts, words.ends)[1][words.offsets]),
+        "n_multilingual_tokens": row_sums(n_multilingual, words.offsets),
         "n_byte_tokens": row_sums(pieces.is_byte.take(ids), offsets),
         "n_equal_token_pairs": row_sums(times * (times - 1) // 2, np.searchsorted(runs, offsets)),
     }
@@ -164,7 +169,7 @@ def _measure(rows: DataFrame, carried: list[str], vocabulary_folder: str | None)
             counts = _plain_counts(words, block["text"], script_table) | _token_counts(words, pieces(), multilingual())
             yield pa.record_batch({name: block[name] for name in carried} | counts)
 
-    counted = rows.mapInArrow(count, StructType([*rows.select(carried).schema, *StructType.fromDDL(MEASURES)]))
+    counted = map_batches(rows, count, StructType([*rows.select(carried).schema, *StructType.fromDDL(MEASURES)]))
     n_pairs = F.col("n_tokens") * (F.col("n_tokens") - 1) / 2
     return counted.withColumns(
         {

@@ -1,18 +1,30 @@
-"""DataFrame helpers for row keys and for joins on keys that may be hot."""
+"""DataFrame helpers for row keys, for batches of bounded size, and for joins on keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dockcast.runtime import broadcast_if_small
+from dockcast.runtime import apply_defaults, broadcast_if_small
 
+# A batch is held several times over, in the JVM and in Python, and Spark's own limit is sixteen times this.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # A hot key is spread so that each part has about this many rows.
 ROWS_PER_SALT = 50_000
 # So many keys are spread at most. Any other one then holds under a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows. It lowers the session's bytes per batch, unless those have been set."""
+    apply_defaults(rows.sparkSession, ARROW_DEFAULTS)
+    return rows.mapInArrow(function, schema)
+
+
 def with_row_key(documents: DataFrame) -> DataFrame:
     """Give ``row_key``, ``doc_id``, ``text``, the whole input ``row``, and whether it has an ``own_id``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import MIB, blocks, matrix_column, offsets_of, opens_run, ranges, row_sums, scramble, stretches
 from dockcast.llm.components import Matcher, PairTest, Subgroups, link_within_groups
-from dockcast.llm.frames import salted_join, with_row_key
+from dockcast.llm.frames import map_batches, salted_join, with_row_key
 from dockcast.llm.hamming_join import SYMBOL, TILE_SIGNATURES, MultiIndex, hamming_components, probe_buckets
 from dockcast.llm.words import Words, word_count
 from dockcast.runtime import broadcast_if_small, write_and_reread
@@ -95,7 +95,7 @@ def _sketches(keyed: DataFrame, shingle_words: int) -> DataFrame:
 
     weight = F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)).alias("weight")
     schema = "row_key bigint, doc_id bigint, weight int, n_shingles bigint, digest binary, signature binary"
-    return keyed.select("row_key", "doc_id", weight, "text").mapInArrow(sketch, schema)
+    return map_batches(keyed.select("row_key", "doc_id", weight, "text"), sketch, schema)
 
 
 def _shared_shingles(texts: pa.Array, tiles: np.ndarray, shingle_words: int) -> tuple[np.ndarray, ...]:

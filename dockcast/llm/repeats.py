@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.llm.arrays import binary_column, bytes_of, occurs_again, offsets_of, opens_run
+from dockcast.llm.frames import map_batches
 from dockcast.runtime import task_count
 
 MARKS_PER_BUCKET = 1_000_000
@@ -125,4 +126,4 @@ def repeated_marks(
         found = np.flatnonzero(occurs_again(fingerprints) | (positions & 1 == 1))
         return pa.Table.from_batches([report(Marks(fingerprints[found], owners[found], positions[found] >> 1))])
 
-    return rows.sortWithinPartitions(owner).mapInArrow(send, PACKETS).groupBy("bucket").applyInArrow(count, schema)
+    return map_batches(rows.sortWithinPartitions(owner), send, PACKETS).groupBy("bucket").applyInArrow(count, schema)

@@ -24,7 +24,7 @@ from dockcast.llm.arrays import (
     scramble,
     values_of,
 )
-from dockcast.llm.frames import text_bytes, with_row_key
+from dockcast.llm.frames import map_batches, text_bytes, with_row_key
 from dockcast.llm.repeats import PACKETS, Marks, bucket_count, pack, repeated_marks, unpack
 from dockcast.llm.words import BASES, Words
 from dockcast.runtime import broadcast_if_small
@@ -93,7 +93,7 @@ def _cut(keyed: DataFrame, window: int, *carried: str) -> DataFrame:
     joined = keyed.join(broadcast_if_small(repeated_spans(keyed, window)), "row_key", "left")
     added = StructType.fromDDL("text string, n_words bigint, n_removed bigint")
     needed = dict.fromkeys([*carried, "text", "span_starts", "span_ends"])
-    return joined.select(*needed).mapInArrow(cut, StructType([*joined.select(*carried).schema, *added]))
+    return map_batches(joined.select(*needed), cut, StructType([*joined.select(*carried).schema, *added]))
 
 
 def cut_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -19,6 +19,8 @@ from dockcast.llm.words import BASES, eight_bytes, is_space
 
 LARGEST_VOCABULARY_BYTES = 64 * MIB
 
+WordEncoder = Callable[[list[str]], Iterable[list[int]]]
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default that which ``TOKENIZER_DIR`` names."""
@@ -49,14 +51,15 @@ class WordCache:
 
     KEY_BYTES = 23
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], slots: int = 2**21):
-        self._encode = encode
+    def __init__(self, slots: int = 2**20):
         self._keys = np.zeros((3, slots), np.uint64)
         self._starts, self._counts = np.zeros((2, slots), np.int32)
         self._pool, self._used = np.zeros(6 * slots, np.int32), 0
 
-    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of the non-empty UTF-8 words ``data[starts[i]:ends[i]]``."""
+    def encode(
+        self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, encoder: WordEncoder
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of the non-empty UTF-8 words ``data[starts[i]:ends[i]]``, always by one ``encoder``."""
         lengths = ends - starts
         keys = self._keys_of(data, starts, lengths)
         hashes = scramble(keys[0] + keys[1] * np.uint64(BASES[0]) + keys[2] * np.uint64(BASES[1]))
@@ -64,7 +67,7 @@ class WordCache:
         missed = np.flatnonzero(np.logical_or.reduce([held[slots] != key for held, key in zip(self._keys, keys)]))
         words = binary_column(data[ranges(starts[missed], lengths[missed])], offsets_of(lengths[missed]))
         distinct = words.view(pa.string()).dictionary_encode()
-        ids, offsets = self._encode_all(distinct.dictionary.to_pylist())
+        ids, offsets = self._encode_all(distinct.dictionary.to_pylist(), encoder)
 
         at, counts, word = self._starts[slots], self._counts[slots], distinct.indices.to_numpy()
         at[missed], counts[missed] = self._used + offsets[word], np.diff(offsets)[word]
@@ -90,10 +93,11 @@ class WordCache:
             keys[lane, longer] = read(starts[longer] + skipped, lengths[longer] - skipped)
         return keys
 
-    def _encode_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    @staticmethod
+    def _encode_all(words: list[str], encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], []
         for some in batched(words, 256):
-            encoded = list(self._encode(list(some)))
+            encoded = list(encoder(list(some)))
             ids.extend(chain.from_iterable(encoded))
             counts.extend(map(len, encoded))
         return np.array(ids, np.int32), offsets_of(np.array(counts, np.int64))
@@ -118,7 +122,7 @@ class TextCodec:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.special_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._is_plain, self._spelling = re.compile(f" ?[{self._LETTERS}]+").fullmatch, self._plain_spelling()
-        self._cache, self._by_words = WordCache(self._encode_words), True
+        self._cache, self._by_words = WordCache(3 * 2**19), True
         trial = self._TRIAL.join(["", *self.special_tokens, ""])
         self._by_words = self.encode_all(pa.array([trial]))[0].tolist() == self.encode(trial)
 
@@ -138,7 +142,7 @@ class TextCodec:
             is_cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids, offsets = self._cache.encode(data, cuts[:-1], cuts[1:])
+        ids, offsets = self._cache.encode(data, cuts[:-1], cuts[1:], self._encode_words)
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -69,11 +69,12 @@ def test_a_join_inside_one_huge_word_encodes_only_a_small_window(monkeypatch):
 
 
 def test_a_crowded_cache_that_fills_up_stays_exact():
-    small = WordCache(lambda words: [list(word.encode()) for word in words], slots=16)
+    small = WordCache(slots=16)
     for seed in range(40):
         text = f"{prose(seed % 7, seed)} {'y' * 22}a {'y' * 22}b {'y' * 23}a {'y' * 23}b z z\x00"
         words = Words(pa.array([text]))
-        assert bytes(small.encode(words.data, words.starts, words.ends)[0].tolist()) == text.replace(" ", "").encode()
+        ids, _ = small.encode(words.data, words.starts, words.ends, lambda missing: map(str.encode, missing))
+        assert bytes(ids.tolist()) == text.replace(" ", "").encode()
 
 
 def test_a_tokenizer_that_does_not_split_at_white_space_encodes_whole_texts():

@@ -2,22 +2,29 @@
 
 A *mark* is a 64-bit fingerprint at a position of a document. As Spark rows, marks would be shuffled at some
 thirty bytes each. Here a task packs all its marks for one bucket into a single row, at about ten bytes each,
-and Spark brings the rows of a bucket together to be counted. Buckets have a fixed size, so with
-terabytes of text they outnumber the marks of a block, and the cost rises to that of plain rows.
+and Spark brings the rows of a bucket together to be counted.
+
+Buckets have a fixed size, so with terabytes of text they outnumber the marks of a block, and each row would hold a
+single mark. Marks then take two hops, across the buckets laid out as a square grid: first to their bucket's row, in
+a *lane* that their whole block shares, and from there to their own lane. Each hop has only the square root of the
+buckets to choose from, which keeps over a hundred marks in a row at 100 TB. A mark ends in the same bucket either way.
 """
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from dockcast.llm.arrays import binary_column, bytes_of, occurs_again, offsets_of, opens_run
+from dockcast.llm.arrays import binary_column, bytes_of, occurs_again, offsets_of, opens_run, scramble
 from dockcast.llm.frames import map_batches
 from dockcast.runtime import task_count
 
 MARKS_PER_BUCKET = 1_000_000
+# Up to so many buckets, a block has about ten marks or more for each, and a second hop would cost more than it saves.
+DIRECT_BUCKETS = 2**16
 PACKETS = "bucket bigint, n_marks bigint, fingerprints binary, owners binary, positions binary"
 
 
@@ -33,6 +40,10 @@ def bucket_count(spark: SparkSession, n_marks: int) -> int:
     return max(-(-n_marks // MARKS_PER_BUCKET), task_count(spark))
 
 
+def lane_count(n_buckets: int) -> int:
+    return 1 if n_buckets <= DIRECT_BUCKETS else isqrt(n_buckets)
+
+
 def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of 64-bit integers written seven bits to a byte, lowest first (LEB128)."""
     values = values.view(np.uint64)
@@ -84,6 +95,37 @@ def unpack(packets: pa.Table) -> Marks:
     return Marks(bytes_of(packets["fingerprints"])[0].view(np.uint64), owners, positions)
 
 
+def dispatch(marks: Marks, buckets: np.ndarray, n_lanes: int) -> pa.RecordBatch:
+    """Pack a block of marks for their first hop. Each one's own lane travels with its position.
+
+    The block's lane is a hash of its marks in any order, so a task that is run again sends them the same way.
+    """
+    if n_lanes == 1:
+        return pack(marks, buckets)
+    grid_rows, lanes = np.divmod(buckets.astype(np.int64), n_lanes)
+    shared_lane = int(scramble(scramble(marks.owners).view(np.int64) + marks.positions).sum()) % n_lanes
+    return pack(marks._replace(positions=marks.positions * n_lanes + lanes), grid_rows * n_lanes + shared_lane)
+
+
+def relay(packets: pa.Table, n_lanes: int) -> pa.RecordBatch:
+    """Pack the marks that a first hop has brought together for their own buckets."""
+    fingerprints, owners, positions = unpack(packets)
+    order = np.argsort(owners)
+    positions, lanes = np.divmod(positions[order], n_lanes)
+    marks = Marks(fingerprints[order] if len(fingerprints) else None, owners[order], positions)
+    return pack(marks, packets["bucket"][0].as_py() // n_lanes * n_lanes + lanes)
+
+
+def by_bucket(dispatched: DataFrame, n_lanes: int) -> GroupedData:
+    """The packets of :func:`dispatch`, grouped by the buckets that their marks are meant for."""
+
+    def forward(packets: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([relay(packets, n_lanes)])
+
+    arrived = dispatched if n_lanes == 1 else dispatched.groupBy("bucket").applyInArrow(forward, PACKETS)
+    return arrived.groupBy("bucket")
+
+
 def _third_and_later(fingerprints: np.ndarray, routes: np.ndarray) -> np.ndarray:
     """The indices of all but two marks of each fingerprint."""
     ordered = np.sort(fingerprints)
@@ -112,6 +154,7 @@ def repeated_marks(
     Where a mark goes thus depends on its block. Rows are sorted by ``owner`` within their partition, so that a task
     which is run again after the loss of an executor cuts the same blocks.
     """
+    n_lanes = lane_count(n_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for marks, routes in marks_of(batches):
@@ -119,11 +162,11 @@ def repeated_marks(
             known = _third_and_later(marks.fingerprints, routes)
             buckets[known] = (np.arange(len(known)) // 64 + int(routes.sum()) % n_buckets) % n_buckets
             positions[known] += 1
-            yield pack(marks._replace(positions=positions), buckets)
+            yield dispatch(marks._replace(positions=positions), buckets, n_lanes)
 
     def count(packets: pa.Table) -> pa.Table:
         fingerprints, owners, positions = unpack(packets)
         found = np.flatnonzero(occurs_again(fingerprints) | (positions & 1 == 1))
         return pa.Table.from_batches([report(Marks(fingerprints[found], owners[found], positions[found] >> 1))])
 
-    return map_batches(rows.sortWithinPartitions(owner), send, PACKETS).groupBy("bucket").applyInArrow(count, schema)
+    return by_bucket(map_batches(rows.sortWithinPartitions(owner), send, PACKETS), n_lanes).applyInArrow(count, schema)

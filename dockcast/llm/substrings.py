@@ -25,7 +25,7 @@ from dockcast.llm.arrays import (
     values_of,
 )
 from dockcast.llm.frames import map_batches, text_bytes, with_row_key
-from dockcast.llm.repeats import PACKETS, Marks, bucket_count, pack, repeated_marks, unpack
+from dockcast.llm.repeats import PACKETS, Marks, bucket_count, by_bucket, dispatch, lane_count, repeated_marks, unpack
 from dockcast.llm.words import BASES, Words
 from dockcast.runtime import broadcast_if_small
 
@@ -42,6 +42,7 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     n_buckets = bucket_count(keyed.sparkSession, text_bytes(keyed) // BYTES_PER_WORD)
+    n_lanes = lane_count(n_buckets)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Marks, np.ndarray]]:
         for block in blocks(batches, "text", 4 * MIB):
@@ -55,7 +56,7 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
         order = np.lexsort((marks.positions, marks.owners))
         once = order[opens_run(marks.owners[order], marks.positions[order])]
         owners = marks.owners[once]
-        return pack(Marks(None, owners, marks.positions[once]), scramble(owners) % np.uint64(n_buckets))
+        return dispatch(Marks(None, owners, marks.positions[once]), scramble(owners) % np.uint64(n_buckets), n_lanes)
 
     def merge(packets: pa.Table) -> pa.Table:
         _, owners, positions = unpack(packets)
@@ -69,7 +70,7 @@ def repeated_spans(keyed: DataFrame, window: int = WINDOW) -> DataFrame:
 
     repeated = repeated_marks(keyed.select("row_key", "text"), "row_key", windows, n_buckets, to_owners, PACKETS)
     schema = "row_key bigint, span_starts array<int>, span_ends array<int>"
-    return repeated.groupBy("bucket").applyInArrow(merge, schema)
+    return by_bucket(repeated, n_lanes).applyInArrow(merge, schema)
 
 
 def _without_spans(block: pa.RecordBatch) -> dict:

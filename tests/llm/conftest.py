@@ -1,5 +1,7 @@
 import pytest
 
+from dockcast import runtime
+from dockcast.llm import repeats
 from tests.llm.corpus import WITH_CLASHES, document, odd_documents
 
 
@@ -22,3 +24,11 @@ def odd(corpus):
 @pytest.fixture(scope="session")
 def nothing(corpus):
     return corpus([])
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Plan as for a very large corpus: many buckets that take two hops to reach, and no measured side broadcast."""
+    monkeypatch.setattr(repeats, "MARKS_PER_BUCKET", 2000)
+    monkeypatch.setattr(repeats, "DIRECT_BUCKETS", 1)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -56,6 +57,14 @@ def test_the_hamming_join_finds_exactly_the_pairs_within_the_radius_also_in_spli
     assert tuples(found, "node", "component") == expected
 
 
+def test_probes_that_take_two_hops_meet_all_their_equals(frame, as_if_huge):
+    index, signatures = MultiIndex(2, 6), np.random.default_rng(1).integers(0, 4, (1500, 12), np.uint16)
+    probes = [(probe, node) for node, row in enumerate(index.probes(signatures).view(np.int64)) for probe in row]
+    counts = Counter(probe for probe, _ in probes)
+    rows = frame("node bigint, signature binary", [(node, row.tobytes()) for node, row in enumerate(signatures)])
+    assert tuples(probe_buckets(rows, index)) == sorted(pair for pair in probes if counts[pair[0]] > 1)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(frame):
     rng = random.Random(2)
     chain = rng.sample(range(60), 60)

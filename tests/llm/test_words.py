@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm import frames
 from dockcast.llm.arrays import blocks
-from dockcast.llm.repeats import Marks, from_varints, pack, to_varints, unpack
+from dockcast.llm.repeats import Marks, dispatch, from_varints, lane_count, pack, relay, to_varints, unpack
 from dockcast.llm.words import Words
 from tests.compare import tuples
 from tests.llm.corpus import windows_of, words_of
@@ -41,6 +41,21 @@ def test_packed_marks_round_trip(marks):
     assert sorted(unpacked) == sorted(mark[:3] for mark in marks)
 
 
+def test_among_millions_of_buckets_packets_stay_full_and_marks_reach_their_own():
+    # One block of text, and the buckets of about 100 TB.
+    n_marks, n_buckets = 700_000, 17_000_000
+    fingerprints = np.random.default_rng(0).integers(0, 2**64, n_marks, np.uint64)
+    marks, buckets = Marks(fingerprints, *np.divmod(np.arange(n_marks), 500)), fingerprints % np.uint64(n_buckets)
+    n_lanes = lane_count(n_buckets)
+    packets = dispatch(marks, buckets, n_lanes)
+    assert len(packets) < n_marks / 100 and packets.nbytes < 13 * n_marks
+    assert dispatch(Marks(*(column[::-1] for column in marks)), buckets[::-1], n_lanes)["bucket"] == packets["bucket"]
+
+    arrived = pa.Table.from_batches([relay(pa.Table.from_batches([packets[7:8]]), n_lanes)])
+    found = zip(*unpack(arrived), np.repeat(arrived["bucket"].to_numpy(), arrived["n_marks"].to_numpy()))
+    assert sorted(found) == sorted(zip(*(column[buckets // n_lanes == 7] for column in (*marks, buckets))))
+
+
 def test_blocks_are_bounded_and_lose_no_row():
     texts = ["x" * size for size in (300, 0, 5000, 300, 300, 300, 300, 1)]
     cut = [block["text"].to_pylist() for block in blocks([pa.record_batch({"text": texts})], "text", 1000)]

@@ -48,7 +48,8 @@ def scan_licences(spark: SparkSession, documents: str, output: str, more_licence
     """List the licences that each document states; a table with licence and text adds to the built-in ones."""
     catalogue = licences.known_licences(spark)
     if more_licences:
-        catalogue = catalogue.union(spark.read.parquet(more_licences).select(*catalogue.columns))
+        added = spark.read.parquet(more_licences).select("licence", "text")
+        catalogue = catalogue.unionByName(added, allowMissingColumns=True)
     licences.scan_licences(spark.read.parquet(documents), catalogue).write.parquet(output)
 
 

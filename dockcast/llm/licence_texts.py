@@ -1,4 +1,4 @@
-"""Known licences by SPDX identifier: the wording of short public licences, and the notices that name a licence."""
+"""Known licences by SPDX identifier: short ones in full, the digests of long ones, and the notices that name one."""
 
 from itertools import product
 
@@ -74,6 +74,36 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# The canonical digests of long licences as their stewards publish them. Many copies leave out the appendix on how to
+# apply a licence, so two more entries end with, and just before, the line "END OF TERMS AND CONDITIONS".
+DIGESTS = (
+    ("Apache-2.0", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Apache-2.0", "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "2f9621b7527f9e99ae4f24b18df44ba6aa15f6b0b7b7175d6c390b288f35f929"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0", "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"),
+    ("GPL-1.0", "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911"),
+    ("GPL-1.0", "ac75feb5a9de76b37b1837142552adec4ab94813e23b2356424b64fadd4e548d"),
+    ("GPL-2.0", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-2.0", "fb96b86006f6d79efd8f38a911265e2de1ea25b1493cb02fdd9439f51f3c58ce"),
+    ("GPL-3.0", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
+    ("GPL-3.0", "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0"),
+    ("GPL-3.0", "3e53a83c74ab393a8f728c2c198e6894787a308a4bff00e3fb9ab649f4e61b79"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.0", "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-2.1", "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "05473efb1d4b0d464200a7cc735a72d8cee99d3e146f1152d2b9007e1343b8cf"),
+    ("MPL-2.0", "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
+)
+
 # The GNU licences with their versions, and the conditions from which Creative Commons licences are put together.
 _GNU = {
     "AGPL": ("Affero General Public License", ["3.0"]),
@@ -125,7 +155,8 @@ def known_wordings() -> list[tuple[str, str]]:
         articles = (*_ARTICLES, "a") if licence.startswith("CC") else _ARTICLES
         notices = product(_SUBJECTS, _VERBS, ["under"], articles, [licence, *names])
         wordings += [(licence, " ".join(words)) for words in [*notices, ("SPDX-License-Identifier:", licence)]]
-    for licence, text in TEXTS.items():
+    # Until 2007 the ISC licence said "and distribute".
+    for licence, text in [*TEXTS.items(), ("ISC", TEXTS["ISC"].replace("and/or", "and"))]:
         titles = ["", *NAMES[licence], *(f"The {name}" for name in NAMES[licence])]
         wordings += [(licence, "\n".join(parts)) for parts in product(titles, ("", "All rights reserved."), [text])]
     return wordings

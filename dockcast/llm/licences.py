@@ -1,7 +1,7 @@
 """Recognise licences by the digest of their canonical wording, with built-in Spark functions only.
 
-The canonical form follows the SPDX matching guidelines: case, punctuation, spacing, list numbers, copyright lines
-and equivalent spellings make no difference, and every other change does.
+The canonical form follows the SPDX matching guidelines: case, punctuation, spacing, list numbers, copyright lines,
+equivalent spellings and the name in a BSD endorsement clause make no difference, and every other change does.
 """
 
 import json
@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm.licence_texts import known_wordings
+from dockcast.llm.licence_texts import DIGESTS, known_wordings
 from dockcast.runtime import broadcast_if_small
 
 # Spellings that count as the same, each with its canonical form. They are stems, so inflections follow.
@@ -46,13 +46,16 @@ _LINE_NOISE = (
     r"(?:(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{])|(?:©|\(c\))[ \t]*(?:copyright|\d{4})|©)[^\n]*"
     r"|\(?(?:\d{1,2}|[a-z])[.)](?=[ \t]+\S))"
 )
+# Whose name may not be used for endorsement; every project fills in its own.
+_ENDORSER = r"(?s)neither\W++the\W++names?\W++of\W.{1,100}?\Wnor\W++the\W++names"
 
 
 def canonical_lines(text: Column) -> Column:
     """The canonical form of a text, still with its line breaks."""
     lowered = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
     stated = F.replace(F.regexp_replace(lowered, _LINE_NOISE, "\n"), F.lit("&"), F.lit("and"))
-    squeezed = F.regexp_replace(stated, r"[^\p{L}\p{N}\n]+", "")
+    unnamed = F.regexp_replace(stated, _ENDORSER, "neither the name of the copyright holder nor the names")
+    squeezed = F.regexp_replace(unnamed, r"[^\p{L}\p{N}\n]+", "")
     return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), squeezed)
 
 
@@ -60,12 +63,17 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256)
 
 
+def canonical_digest(text: Column) -> Column:
+    """The SHA-256 of a text's canonical form, in hexadecimal."""
+    return _digest(canonical_lines(text))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: rows of a ``licence`` and one ``text`` that states it."""
-    wordings = json.dumps([{"licence": licence, "text": text} for licence, text in known_wordings()])
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(wordings), "array<struct<licence: string, text: string>>"))
-    )
+    """The built-in catalogue: rows of a ``licence`` and either a ``text`` that states it or that text's ``digest``."""
+    entries = [{"licence": licence, "text": text} for licence, text in known_wordings()]
+    entries += [{"licence": licence, "digest": digest} for licence, digest in DIGESTS]
+    parsed = F.from_json(F.lit(json.dumps(entries)), "array<struct<licence: string, text: string, digest: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -73,11 +81,13 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
 
     Gives ``doc_id``, the ``digest`` of the whole canonical text, the ``licence`` that the whole text is (else null),
     and ``licences``: all that it or any paragraph or line of it states, sorted. ``catalogue`` has ``licence`` and
-    ``text`` and defaults to :func:`known_licences`; add the texts of long licences to that to find them as well. If two
-    licences have the same wording, the first by name counts. A text without letters or digits matches nothing.
+    ``text``, for which a :func:`canonical_digest` in ``digest`` may stand, and defaults to :func:`known_licences`. If
+    two licences have the same wording, the first by name counts. A null text, like any without letters or digits,
+    matches nothing. Repeated rows give repeated results.
     """
     catalogue = known_licences(documents.sparkSession) if catalogue is None else catalogue
-    wordings = catalogue.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest"))
+    given = F.col("digest") if "digest" in catalogue.columns else F.lit(None)
+    wordings = catalogue.select("licence", F.coalesce(given, canonical_digest(F.col("text"))).alias("digest"))
     named = F.when(F.col("digest") != _digest(F.lit("")), F.col("licence"))
     known = wordings.groupBy("digest").agg(F.min(named).alias("licence"))
 

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.words import word_count
+from dockcast.operators.ordering import numbered
 from dockcast.runtime import broadcast_if_small, task_count, write_and_reread
 
 MAX_REPEATS = 3
 SEED = 42
-# Expected copies are summed as decimals, so that the sums do not depend on how rows are partitioned.
+# Expected copies and weights are summed as decimals, so that the sums do not depend on how rows are partitioned.
 EXACT = "decimal(18, 12)"
+EXACT_WEIGHT = "decimal(38, 18)"
 
 # A weight for each source: a table with ``source`` and ``weight``, or a mapping.
 Weights = DataFrame | Mapping[str | None, float]
@@ -29,20 +31,22 @@ def _source_key() -> Column:
 
 
 def source_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Add to one row per source, with ``source_size`` and ``weight``, its ``target`` in words.
+    """Add to a stored table with a ``source_size`` and a ``weight`` for each source its ``target`` in words.
 
     ``share`` of all words is divided by weight. A target stops at ``max_repeats`` times its source, and the excess
-    goes to the others. The sources with the least room per weight fill first. Supposing any number of them full
-    gives a lower bound on the words per weight of the rest, and the highest such bound is the true figure.
+    goes to the others. Each pass is one aggregate that shares out what the full sources leave. That is Newton's method
+    on a concave, piecewise linear sum, so the words per weight only rise and are exact after a few passes.
     """
-    weight, everything = F.col("weight"), Window.partitionBy()
+    weight, level = F.col("weight"), 0.0
     room = F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0)
-    earlier = Window.orderBy(F.try_divide(room, weight), "source_size").rowsBetween(Window.unboundedPreceding, -1)
-    words_left = share * F.sum("source_size").over(everything) - F.coalesce(F.sum(room).over(earlier), F.lit(0))
-    weight_left = F.sum(weight).over(everything) - F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    bounded = sources.withColumn("bound", F.try_divide(words_left, weight_left))
-    level = F.coalesce(F.max("bound").over(everything), F.lit(0))
-    return bounded.select(*sources.columns, F.least(room, level * weight).cast("double").alias("target"))
+    while True:
+        is_full = room <= level * weight
+        words_left = share * F.sum("source_size") - F.sum(F.when(is_full, room).otherwise(0))
+        weight_left = F.sum(F.when(~is_full, weight.cast(EXACT_WEIGHT))).cast("double")
+        raised = sources.agg(F.try_divide(words_left, weight_left)).first()[0]
+        if raised is None or not raised > level:
+            return sources.withColumn("target", F.least(room, level * weight).cast("double"))
+        level = raised
 
 
 def _with_running_sum(rows: DataFrame, value: str, order: list[str]) -> DataFrame:
@@ -71,7 +75,8 @@ def _sample(documents: DataFrame, weights: Weights, share: float, max_repeats: i
     usable = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
     by_source = usable.groupBy(_source_key()).agg(F.max("weight").alias("weight"))
     sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources.join(by_source, "source_key", "left").fillna(0, "weight"), share, max_repeats)
+    weighted = write_and_reread(sources.join(by_source, "source_key", "left").fillna(0, "weight"))
+    targets = source_targets(weighted, share, max_repeats)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(EXACT)
     offset = (F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(10**9)) / 10**9).cast(EXACT)
     rated = sizes.join(broadcast_if_small(targets.withColumns({"expected": rate, "offset": offset})), "source_key")
@@ -116,6 +121,6 @@ def mix_sources(
 
 def cycling_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """Weights for all sources, in order of code points and null last, that repeat ``cycle``."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.array(*[F.lit(float(value)) for value in cycle])[place % len(cycle)]
-    return documents.select("source").distinct().select("source", weight.alias("weight"))
+    in_order = numbered(documents.select("source").distinct().orderBy(F.asc_nulls_last("source")))
+    weight = F.array(*[F.lit(float(value)) for value in cycle])[(F.col("position") - 1) % len(cycle)]
+    return in_order.select("source", weight.alias("weight"))

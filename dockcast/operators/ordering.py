@@ -104,6 +104,12 @@ def numbered(rows: DataFrame) -> DataFrame:
     return placed.select(*rows.columns, position.alias("position"), F.lit(total).cast("bigint").alias("n_rows"))
 
 
+def with_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """Checkpoint rows with their :func:`numbered` position as a first column, whatever the others are called."""
+    in_order = numbered(rows.toDF(*[f"_{i}" for i in range(len(rows.columns))]))
+    return in_order.select("position", *in_order.columns[:-2]).toDF(id_column, *rows.columns)
+
+
 class Ranking:
     """Exact cuts through a whole table's order, as filters, so that the table itself is never shuffled.
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from dockcast.functions import quoted
 from dockcast.functions.times import SECONDS_PER_DAY, utc_day
 from dockcast.operators.merging import keep_last, overlapping, pool, unseen_rows
-from dockcast.operators.ordering import numbered
+from dockcast.operators.ordering import with_ids
 from dockcast.runtime import checkpoint
 from dockcast.schemas import SERVICE_TABLES
 from dockcast.sources.files import Folder
@@ -133,13 +133,18 @@ class Table:
             rows = unseen_rows(rows, stored, keys)
         return self.append(rows, label, consumed)
 
-    def append_numbered(self, rows: DataFrame, id_column: str, label: str | None = None) -> DataFrame:
-        """Add rows under ids that go on from the highest stored one, in the order that the rows are in."""
+    def append_numbered(
+        self, rows: DataFrame, id_column: str, label: str | None = None, has_ids: bool = False
+    ) -> DataFrame:
+        """Add rows under ids that go on from the highest stored one, in the order that the rows are in.
+
+        ``has_ids`` says that :func:`with_ids` has numbered the rows already, which spares them a second checkpoint.
+        """
         if label in self.labels():
             return self.read(label)
-        ids = (F.col("position") + self._highest(id_column)).alias(id_column)
-        in_order = numbered(rows.toDF(*[f"_{i}" for i in range(len(rows.columns))]))
-        return self.append(in_order.select(ids, *in_order.columns[:-2]).toDF(id_column, *rows.columns), label)
+        counted = rows if has_ids else with_ids(rows, id_column)
+        ids = (counted[id_column] + self._highest(id_column)).alias(id_column)
+        return self.append(counted.select(ids, "*").drop(counted[id_column]), label)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
         """Add rows that take the place of stored ones with the same keys. Only these rows are written."""

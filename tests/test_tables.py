@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dockcast.operators.ordering import with_ids
 from dockcast.plans.datasets import compact_table
 from dockcast.runtime import shared_folder
 from dockcast.sources.tables import Table, read_if_present, read_new, read_table
@@ -114,6 +115,12 @@ def test_ids_go_on_in_row_order_past_an_empty_write(table, pairs):
     assert tuples(table.read(), "id", "key") == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_rows_that_are_numbered_already_keep_their_order(table, pairs):
+    table.append_numbered(pairs(("a", 0)), "id")
+    counted = with_ids(pairs(("b", 0), ("c", 0)).orderBy(F.desc("key")), "id")
+    assert tuples(table.append_numbered(counted.orderBy("key"), "id", has_ids=True)) == [(2, "c", 0), (3, "b", 0)]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_keep_awkward_names(spark, work, pairs, file_format):
     rows = [(' "A", b\\ ', 1), ("#two\nlines", None), ("ž – 100%", 3)]

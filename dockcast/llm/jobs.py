@@ -6,7 +6,20 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import bpe, fertility, hamming_search, licences, mixing, near_duplicates, substrings, token_shards
+from dockcast.llm import (
+    bpe,
+    collocations,
+    fertility,
+    hamming_search,
+    licences,
+    mixing,
+    near_duplicates,
+    phrase_counts,
+    repeated_lines,
+    substrings,
+    token_alignment,
+    token_shards,
+)
 from dockcast.llm.quality_classifier import MAX_EXAMPLES, fit_neighbour_model, score_documents
 from dockcast.llm.url_filters import Rule, judge_urls, looks_like_spam
 
@@ -76,6 +89,36 @@ def write_token_shards(spark: SparkSession, documents: str, tokenizer: str, end_
     token_shards.write_token_shards(spark.read.parquet(documents), output, tokenizer, end_id)
 
 
+def drop_repeated_lines(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    min_chars: int = repeated_lines.MIN_CHARS,
+    min_documents: int = repeated_lines.MIN_DOCUMENTS,
+) -> None:
+    """Keep each line that many documents share in one of them only."""
+    repeated_lines.drop_repeated_lines(spark.read.parquet(documents), min_chars, min_documents).write.parquet(output)
+
+
+def mine_collocations(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    top: int = collocations.TOP,
+    max_words: int = phrase_counts.MAX_WORDS,
+    min_count: int = phrase_counts.MIN_COUNT,
+) -> None:
+    """List each language's phrases whose words belong together most."""
+    collocations.top_collocations(spark.read.parquet(documents), top, max_words, min_count).write.parquet(output)
+
+
+def align_tokenizers(spark: SparkSession, documents: str, byte_level: str, piece_model: str, output: str) -> None:
+    """Write every document's token groups under two vocabularies to alignments, and the id pairs' counts to links."""
+    aligned = token_alignment.align_tokens(spark.read.parquet(documents), byte_level, piece_model)
+    stored = token_alignment.store_alignments(aligned, f"{output}/alignments")
+    token_alignment.count_links(stored).write.parquet(f"{output}/links")
+
+
 JOBS = (
     filter_quality,
     score_quality,
@@ -87,4 +130,7 @@ JOBS = (
     search_codes,
     encode,
     write_token_shards,
+    drop_repeated_lines,
+    mine_collocations,
+    align_tokenizers,
 )

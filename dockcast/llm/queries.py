@@ -7,13 +7,15 @@ embedding) and ``pages`` (page_id, url, html). Vocabularies are read from the fo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import bpe
+from dockcast.llm import bpe, token_alignment
+from dockcast.llm.collocations import top_collocations
 from dockcast.llm.fertility import fertility_report
 from dockcast.llm.hamming_search import nearest_codes, sign_code
 from dockcast.llm.licences import scan_licences
 from dockcast.llm.mixing import cycling_weights, plan_mix
 from dockcast.llm.near_duplicates import near_duplicate_groups
 from dockcast.llm.quality_classifier import fit_neighbour_model, score_documents
+from dockcast.llm.repeated_lines import apply_bitmaps, keep_bitmaps
 from dockcast.llm.substrings import cut_repeated_passages
 from dockcast.llm.token_shards import write_token_shards
 from dockcast.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls, looks_like_spam
@@ -23,6 +25,7 @@ from dockcast.runtime import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -100,3 +103,24 @@ def token_shard_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards to a scratch folder, and read each document's place and checksum back."""
     tokenizer = vocabulary_path(BYTE_TOKENIZER)
     return write_token_shards(read(spark, data_dir), scratch_folder(spark), tokenizer, END_OF_DOCUMENT).checksums()
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because three or more documents hold them, and a digest of what it keeps."""
+    documents = read(spark, data_dir)
+    kept = apply_bitmaps(documents, keep_bitmaps(documents))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words whose parts occur apart the least."""
+    return top_collocations(read(spark, data_dir))
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, and how usual its links are in the corpus."""
+    vocabularies = vocabulary_path(BYTE_TOKENIZER), vocabulary_path(PIECE_TOKENIZER)
+    aligned = token_alignment.store_alignments(token_alignment.align_tokens(read(spark, data_dir), *vocabularies))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(token_alignment.group_text("groups"), 256)).otherwise("")
+    supported = token_alignment.with_link_support(aligned, token_alignment.count_links(aligned))
+    return supported.withColumn("groups_sha256", digest).drop("groups")

@@ -6,6 +6,10 @@ through them as far as they reach. A run of failures is tried ever further ahead
 
 Most days need no trial. A baseline is part of its current data, so a day that adds a small share of the rows can move
 every statistic only so far. If the gate passes even on those bounds, it passes on the data.
+
+Most trials need no pass over the values either. Histograms bound each statistic from both sides, at one row per column
+and day, and a lasting shift clears the lower bounds day after day. Only a test that the bounds leave open, and on which
+the verdict hangs, is worked out from the values.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +19,9 @@ from dockcast.config import DriftConfig
 from dockcast.functions.times import utc_day
 from dockcast.operators.columns import nan_to_null, numeric_values
 from dockcast.operators.distributions import MIN_SPREAD, compare_counts
-from dockcast.operators.gates import FAILED_VALIDATION, PASSED, drift_counts, gate_verdict
+from dockcast.operators.drift import column_verdicts, has_drifted
+from dockcast.operators.gate_bounds import statistic_bounds, sure_verdicts, with_cells
+from dockcast.operators.gates import FAILED_VALIDATION, PASSED, count_verdicts, gate_verdict
 from dockcast.operators.merging import pool
 from dockcast.operators.validation import suite_passes
 from dockcast.runtime import broadcast_if_small, write_and_reread
@@ -78,8 +84,8 @@ def _bounded_statistics(values: DataFrame) -> DataFrame:
     ).where(F.col("n_baseline") > 0)
 
 
-def _verdicts(statistics: DataFrame, config: DriftConfig) -> DataFrame:
-    return drift_counts(statistics, _TRIAL, config).select(*_TRIAL, gate_verdict(F.lit(True), config).alias("verdict"))
+def _verdicts(tests: DataFrame, config: DriftConfig) -> DataFrame:
+    return count_verdicts(tests, _TRIAL).select(*_TRIAL, gate_verdict(F.lit(True), config).alias("verdict"))
 
 
 def _plan_trials(going: DataFrame, sure: DataFrame) -> DataFrame:
@@ -97,31 +103,43 @@ def _plan_trials(going: DataFrame, sure: DataFrame) -> DataFrame:
     return planned.where(F.col("first") <= F.col("last")).join(sure, ["station", "base"], "left_anti")
 
 
-def _trial_counts(values: DataFrame, trials: DataFrame, config: DriftConfig) -> DataFrame:
-    """Value counts for every trial, with ``n_values``: how many distinct values each row stands for.
-
-    The tests of a small baseline see only the order of values, so all that fall between the same two values of the
-    baseline share a row. A station that is stuck on an early baseline then costs the same on each further day.
-    """
-    keys, day, value = [*_COLUMN, "base"], F.col("day_number"), F.col("value")
-    seen = values.join(broadcast_if_small(trials), "station").where(day <= F.col("last"))
-    in_baseline = day <= F.col("base")
-    small = seen.where(in_baseline).groupBy(*keys).count().where(F.col("count") <= config.small_sample)
-    baselines = seen.where(in_baseline).join(small, keys).groupBy(*keys).agg(F.collect_set(value).alias("known"))
+def _deciding_tests(tests: DataFrame, config: DriftConfig) -> DataFrame:
+    """The tests that are still open and could change their trial's verdict, as runs of days ``first`` to ``last``."""
+    trial, drifted, ks_failed = Window.partitionBy(*_TRIAL), F.col("drifted"), F.col("ks_failed")
+    surely, possibly = (
+        has_drifted(F.count_if(F.coalesce(drifted, F.lit(if_open))).over(trial), F.count("*").over(trial), config)
+        for if_open in (False, True)
+    )
+    ks_undecided = F.count_if(ks_failed).over(trial) == 0
+    matters = ~surely & ((drifted.isNull() & possibly) | (ks_failed.isNull() & ks_undecided))
+    deciding = tests.withColumn("matters", matters).where("matters")
+    run = F.col("day_number") - F.row_number().over(Window.partitionBy(*_COLUMN, "base").orderBy("day_number"))
+    runs = deciding.withColumn("run", run).groupBy(*_COLUMN, "base", "run")
+    return runs.agg(F.min("day_number").alias("first"), F.max("day_number").alias("last")).drop("run")
+
+
+def _test_counts(values: DataFrame, runs: DataFrame) -> DataFrame:
+    """The value counts of a column's baseline and current data, for every day of each run."""
+    keys, day = [*_COLUMN, "base", "last", "value"], F.col("day_number")
+    seen = values.join(broadcast_if_small(runs), _COLUMN).where(day <= F.col("last"))
     # All days up to the first one tried count as that day.
-    by_day = seen.groupBy(*keys, "last", "value", F.greatest(day, "first").alias("since"))
-    daily = by_day.agg(F.count("*").alias("n"), F.count_if(in_baseline).alias("old"))
-    is_new = F.row_number().over(Window.partitionBy(*keys, "value").orderBy("since")) == 1
-    rank = 2 * F.size(F.filter("known", lambda known: known < value)) + F.array_contains("known", value).cast("int")
-    place = F.when(F.col("known").isNotNull(), rank).otherwise(value).alias("value")
-    merged = daily.withColumn("new", is_new).join(broadcast_if_small(baselines), keys, "left")
-    merged = merged.groupBy(*keys, "last", place, "since").agg(
-        F.sum("old").alias("in_baseline"), F.sum("n").alias("in_current"), F.count_if("new").alias("n_values")
+    daily = seen.groupBy(*keys, F.greatest(day, "first").alias("since")).agg(
+        F.count_if(day <= F.col("base")).alias("in_baseline"), F.count("*").alias("in_current")
     )
-    so_far = Window.partitionBy(*keys, "value").orderBy("since")
-    running = {name: F.sum(name).over(so_far) for name in ("in_baseline", "in_current", "n_values")}
-    lasting = merged.withColumns(running | {"last": F.coalesce(F.lead("since").over(so_far) - 1, "last")})
-    return lasting.select(*keys, F.explode(F.sequence("since", "last")).alias("day_number"), "value", *running)
+    so_far = Window.partitionBy(*keys).orderBy("since")
+    running = {name: F.sum(name).over(so_far) for name in ("in_baseline", "in_current")}
+    lasting = daily.withColumns(running | {"until": F.coalesce(F.lead("since").over(so_far) - 1, "last")})
+    each_day = F.explode(F.sequence("since", "until")).alias("day_number")
+    return lasting.select(*_COLUMN, "base", each_day, "value", *running)
+
+
+def _try(values: DataFrame, trials: DataFrame, longest: int, config: DriftConfig) -> DataFrame:
+    """The verdict of every trial. A test that stays open cannot change it, and so counts as passed."""
+    bounded = write_and_reread(sure_verdicts(statistic_bounds(values, trials), config))
+    statistics = compare_counts(_test_counts(values, _deciding_tests(bounded, config)), _TRIAL, longest)
+    outcomes = [F.max(name).alias(name) for name in ("drifted", "ks_failed")]
+    tests = pool(bounded, column_verdicts(statistics, _TRIAL, config)).groupBy(*_TRIAL, "column_name").agg(*outcomes)
+    return _verdicts(tests, config)
 
 
 def _follow(walk: Column, trial: Column) -> Column:
@@ -147,17 +165,19 @@ def daily_gates(hours: DataFrame, config: DriftConfig = DriftConfig()) -> DataFr
     dated = nan_to_null(hours).withColumn("day", utc_day("timestamp"))
     days = write_and_reread(_numbered_days(dated))
     # Current data only grows, so the days from the first invalid one on need no test.
-    tested = days.where("valid").select(*_STATION_DAY, "day_number")
-    values = write_and_reread(numeric_values(dated.join(tested, _STATION_DAY), ["station", "day_number"]))
-    sure = write_and_reread(_verdicts(_bounded_statistics(values), config).where(F.col("verdict") == PASSED))
+    n_days = F.count("*").over(Window.partitionBy("station")).alias("n_days")
+    tested = days.where("valid").select(*_STATION_DAY, "day_number", "n_current", n_days)
+    values = numeric_values(dated.join(tested, _STATION_DAY), ["station", "day_number", "n_current", "n_days"])
+    values = write_and_reread(with_cells(values))
+    at_worst = _verdicts(column_verdicts(_bounded_statistics(values), _TRIAL, config), config)
+    sure = write_and_reread(at_worst.where(F.col("verdict") == PASSED))
     longest = days.where("valid").agg(F.max("n_current")).first()[0] or 0
 
     walks = tested.groupBy("station").agg(F.max("day_number").alias("last_valid"))
     rounds = [walks.withColumns({"accepted": F.lit(1), "judged": F.lit(1), "taken": F.array(F.lit(FIRST))})]
     while not (going := rounds[-1].where(F.col("judged") < F.col("last_valid")).drop("taken")).isEmpty():
-        counts = _trial_counts(values, _plan_trials(going, sure), config)
-        exact = _verdicts(compare_counts(counts, _TRIAL, longest), config)
-        rounds.append(write_and_reread(_advance(going, pool(sure, exact))))
+        tried = _try(values, _plan_trials(going, sure), longest, config)
+        rounds.append(write_and_reread(_advance(going, pool(sure, tried))))
 
     steps = pool(*rounds).select("station", "judged", F.posexplode(F.reverse("taken")).alias("days_back", "verdict"))
     verdicts = steps.select("station", (F.col("judged") - F.col("days_back")).alias("day_number"), "verdict")

@@ -94,11 +94,15 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+def hint_by_size(stored: DataFrame) -> DataFrame:
+    """Measure a join side that is cheap to read: broadcast it if it is small, and otherwise merge-join it."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return stored.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Compute a join side once and measure it: broadcast it if it is small, and otherwise merge-join it."""
-    computed = checkpoint(summary)
-    size = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return computed.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    """:func:`hint_by_size` for a join side that is computed once first."""
+    return hint_by_size(checkpoint(summary))
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:

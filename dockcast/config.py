@@ -30,7 +30,9 @@ class RegressorConfig(Config):
     refit_epochs: int = 1000
     holdout_ratio: float = 0.2
     seed: int = 42
-    # A model trains as one replica for every so many of its rows. Like a batch size, this is part of the method.
+    # A station's rows are shuffled within blocks of about this many, each drawn evenly from its whole series.
+    block_rows: int = 20_000
+    # The pooled model trains as one replica for every so many rows. It has no effect on a station's model.
     replica_rows: int = 20_000
     # The rows that a task takes at a time, of any models. It has no effect on them.
     shard_rows: int = 80_000

@@ -3,35 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.config import ForecasterConfig
 from dockcast.functions.text import fold_name
-from dockcast.operators.readings import same_days
-from dockcast.operators.resample import hourly_status
 from dockcast.runtime import broadcast_if_small
 
+_PREDICTION = ("prediction_id", "model_name", "target_hour", "predicted_value")
+
 
 def served_forecasts(log: DataFrame) -> DataFrame:
     """The rows of a prediction log that answered a forecast request."""
     return log.where(F.col("target_hour").isNotNull())
 
 
-def _stations_meant(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
-    """The ``station`` of each ``location``: the one of exactly that name, or else the first that folds alike."""
-    stations = readings.select("station").distinct()
-    alike = forecasts.select("location").distinct().join(stations, fold_name("location") == fold_name("station"))
-    exact = F.min(F.when(F.col("station") == F.col("location"), F.col("station")))
-    return alike.groupBy("location").agg(F.coalesce(exact, F.min("station")).alias("station"))
+def with_station_meant(forecasts: DataFrame, stations: DataFrame) -> DataFrame:
+    """Labelled forecasts with the station ``meant``: the one named as their location, else the first that folds alike.
+
+    ``stations`` has each name once. Only the columns that :func:`label_events` needs are kept.
+    """
+    first_alike = stations.groupBy(fold_name("station").alias("model_name")).agg(F.min("station").alias("first_alike"))
+    exact = stations.select(F.col("station").alias("location"), F.col("station").alias("exact"))
+    named = forecasts.join(broadcast_if_small(exact), "location", "left")
+    named = named.join(broadcast_if_small(first_alike), "model_name", "left")
+    meant = F.coalesce("exact", "first_alike").alias("meant")
+    return named.select(*_PREDICTION, "station", "actual_value", "revision", meant)
 
 
-def with_actuals(forecasts: DataFrame, readings: DataFrame, config: ForecasterConfig = ForecasterConfig()) -> DataFrame:
-    """The forecasts whose station has a mean of the target in their ``target_hour``, with it as ``actual_value``.
+def label_events(forecasts: DataFrame, hours: DataFrame, target: str) -> DataFrame:
+    """An event for each forecast whose label is not the ``target`` of the station meant in its ``target_hour``.
 
-    Only the readings of the days forecast are resampled. Forecasts meet them by station and hour, which spreads a
-    popular station.
+    Forecasts meet the hourly means by station and hour, which spreads a popular station.
     """
-    days = forecasts.select(F.unix_millis("target_hour").alias("last_update"))
-    observed = hourly_status(same_days(readings, days)).dropna(subset=config.target)
-    actuals = observed.join(broadcast_if_small(_stations_meant(forecasts, readings)), "station").select(
-        "location", F.col("timestamp").alias("target_hour"), F.col(config.target).alias("actual_value")
+    observed = hours.select("station", "timestamp", target).toDF("meant", "target_hour", "observed")
+    unchanged = F.col("station").eqNullSafe(F.col("meant")) & F.col("actual_value").eqNullSafe(F.col("observed"))
+    changed = forecasts.join(observed, ["meant", "target_hour"], "left").where(~unchanged)
+    return changed.select(
+        *_PREDICTION,
+        F.col("meant").alias("station"),
+        F.col("observed").alias("actual_value"),
+        F.col("actual_value").alias("earlier_value"),
+        (F.coalesce("revision", F.lit(0)) + 1).alias("revision"),
     )
-    return forecasts.drop("actual_value").join(actuals, ["location", "target_hour"]).select(*forecasts.columns)

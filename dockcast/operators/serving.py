@@ -108,6 +108,7 @@ def answer_forecasts(
         F.map_from_arrays(F.lit(list(config.features)), "newest_row").alias("features"),
         "requested_at",
         "location",
+        "model_version",
     )
 
 
@@ -120,7 +121,7 @@ def forecast_predictions(answers: DataFrame) -> DataFrame:
     step = F.col("ahead") + 1
     return steps.select(
         "model_name",
-        F.lit(None).cast("bigint").alias("model_version"),
+        "model_version",
         "features",
         "predicted_value",
         F.lit(None).cast("double").alias("actual_value"),

@@ -1,19 +1,20 @@
 """Jobs that bring the two feeds into the raw tables."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.functions.times import SECONDS_PER_DAY, utc_day
-from dockcast.operators.merging import keep_first, overlapping, pool, unseen_rows
+from dockcast.functions.times import utc_day
+from dockcast.operators.merging import keep_first, pool, unseen_rows
 from dockcast.operators.readings import (
     READING_FIELDS,
     first_feed_readings,
     first_forecasts,
-    same_days,
     station_positions,
     unseen_readings,
 )
@@ -25,6 +26,9 @@ from dockcast.sources.fetch import Provider, fetch_payloads, http_provider, weat
 from dockcast.sources.open_schema import flatten_all_fields, with_undeclared_fields
 from dockcast.sources.tables import Source, Table, read_table
 
+# Stores the inputs that were rejected, under a label: a table's ``replace`` or ``append``.
+Report = Callable[[DataFrame, str | None], DataFrame]
+
 _THROUGH = "through/"
 
 
@@ -34,11 +38,12 @@ def _problems(parsed: DataFrame, *columns: str) -> DataFrame:
 
 def _unseen_first_readings(table: Table, elements: DataFrame, fields: tuple[str, ...] = READING_FIELDS) -> DataFrame:
     readings = first_feed_readings(elements, fields=fields)
-    return unseen_readings(readings, same_days(table.read(), elements)) if table.exists() else readings
+    return unseen_readings(readings, table.read_near(elements, "last_update")) if table.exists() else readings
 
 
 def _append_readings(table: Table, readings: DataFrame, label: str | None) -> DataFrame:
-    return table.append_numbered(readings.orderBy("poll_id", "element").drop("poll_id", "element"), "reading_id", label)
+    in_order = readings.orderBy("poll_id", "element").drop("poll_id", "element")
+    return table.append_numbered(in_order, "reading_id", label, by_day="last_update")
 
 
 def add_readings(table: Table, elements: DataFrame, label: str | None = None) -> DataFrame:
@@ -50,9 +55,26 @@ def add_forecasts(table: Table, entries: DataFrame, label: str | None = None) ->
     """Append the first of each station and ``timestamp`` among parsed weather entries, unless it is stored."""
     forecasts = first_forecasts(entries)
     if table.exists():
-        day = len("yyyy-MM-dd") if dict(entries.dtypes)["timestamp"] == "string" else SECONDS_PER_DAY
-        forecasts = unseen_rows(forecasts, overlapping(table.read(), entries, "timestamp", day), STATION_TIME)
-    return table.append_numbered(forecasts.orderBy("fetch_id", "element").drop("element"), "weather_id", label)
+        forecasts = unseen_rows(forecasts, table.read_near(entries, "timestamp"), STATION_TIME)
+    in_order = forecasts.orderBy("fetch_id", "element").drop("element")
+    return table.append_numbered(in_order, "weather_id", label, by_day="timestamp")
+
+
+def store_polls(table: Table, polls: DataFrame, report: Report, label: str | None) -> DataFrame:
+    """Parse station feed polls once, add their unseen readings, and ``report`` those that give none."""
+    parsed = parse_station_feed(over_all_cores(polls), keep_failed=True)
+    parsed = checkpoint(parsed.select("poll_id", "element", "problem", *STATION_TIME, *READING_FIELDS))
+    problems = _problems(parsed, "poll_id")
+    return concurrently(table.spark, partial(add_readings, table, parsed, label), partial(report, problems, label))[0]
+
+
+def store_answers(table: Table, answers: DataFrame, report: Report, label: str | None) -> DataFrame:
+    """Parse weather answers once, add their unseen times as the text sent, and ``report`` those that give none."""
+    parsed = parse_weather_feed(over_all_cores(answers), keep_failed=True)
+    as_sent = F.col("time_text").alias("timestamp")
+    parsed = checkpoint(parsed.select("fetch_id", "element", "problem", "station", as_sent, *WEATHER_MEASURES))
+    problems = _problems(parsed, "fetch_id", "station")
+    return concurrently(table.spark, partial(add_forecasts, table, parsed, label), partial(report, problems, label))[0]
 
 
 def ingest_station_feed(
@@ -62,14 +84,7 @@ def ingest_station_feed(
 
     Stored readings never change. Polls that failed or cannot be read are listed in ``rejected``.
     """
-    parsed = parse_station_feed(over_all_cores(read_table(spark, polls)), keep_failed=True)
-    parsed = checkpoint(parsed.select("poll_id", "element", "problem", *STATION_TIME, *READING_FIELDS))
-    added, _ = concurrently(
-        spark,
-        lambda: add_readings(Table(spark, table), parsed, run_id),
-        lambda: Table(spark, rejected, "json").replace(_problems(parsed, "poll_id"), run_id),
-    )
-    return added
+    return store_polls(Table(spark, table), read_table(spark, polls), Table(spark, rejected, "json").replace, run_id)
 
 
 def ingest_complete_feed(
@@ -93,15 +108,8 @@ def ingest_weather_feed(
 
     Times are stored as the text that was sent. Failed and empty answers are listed in ``rejected``.
     """
-    parsed = parse_weather_feed(over_all_cores(read_table(spark, answers)), keep_failed=True)
-    as_sent = F.col("time_text").alias("timestamp")
-    parsed = checkpoint(parsed.select("fetch_id", "element", "problem", "station", as_sent, *WEATHER_MEASURES))
-    added, _ = concurrently(
-        spark,
-        lambda: add_forecasts(Table(spark, table), parsed, run_id),
-        lambda: Table(spark, rejected, "json").replace(_problems(parsed, "fetch_id", "station"), run_id),
-    )
-    return added
+    report = Table(spark, rejected, "json").replace
+    return store_answers(Table(spark, table), read_table(spark, answers), report, run_id)
 
 
 def ingest_evolving_feed(spark: SparkSession, polls: Source, table: str) -> DataFrame:
@@ -145,8 +153,8 @@ def fetch_weather(
 
 def _days_due(dated: DataFrame, progress: Table) -> list[date]:
     """The days in ``stored_on`` after the last one that ``progress`` has a finished write for."""
-    finished = [label.removeprefix(_THROUGH) for label in progress.labels() if label.startswith(_THROUGH)]
-    due = dated.where(F.col("stored_on") > date.fromisoformat(max(finished))) if finished else dated
+    finished = next((label.removeprefix(_THROUGH) for label in progress.labels() if label.startswith(_THROUGH)), None)
+    due = dated.where(F.col("stored_on") > date.fromisoformat(finished)) if finished else dated
     days = sorted(row.stored_on for row in due.select("stored_on").distinct().collect())
     # Without any poll, an empty run still creates the tables.
     return days if days or finished else [date(1970, 1, 1)]
@@ -185,7 +193,7 @@ def collect_feeds(
         todays = dated.where((F.col("polled_at") >= midnight) & (F.col("polled_at") < midnight + timedelta(days=1)))
         new_readings = ingest_station_feed(spark, todays, status, f"{output}/rejected_polls/{day}", label)
         known = [checkpoint(station_positions(pool(*known, new_readings)))]
-        if label not in answers.labels():
+        if not answers.has(label):
             requests = _requests_at(known[0]).withColumn("day", F.lit(day))
             extra = [] if details is None else read_table(spark, details).drop("day", "station").columns
             detailed = requests.join(read_table(spark, details), ["day", "station"], "left") if extra else requests
@@ -211,8 +219,8 @@ def _catch_up(polls: DataFrame, raw: Table, hourly: Table, first_day: date, last
     readings = first_feed_readings(elements, ["stored_on", "poll_id", "element"])
     if raw.exists():
         readings = checkpoint(readings)
-        readings = unseen_readings(readings, same_days(raw.read(), readings))
-    raw.append(readings, label)
+        readings = unseen_readings(readings, raw.read_near(readings, "last_update"))
+    raw.append(readings, label, by_day="last_update")
     by_day = hourly_status(raw.read().where(in_run), ["station", "stored_on"])
     hours = keep_first(by_day, STATION_TIME, ["stored_on"])
     hourly.append_new(hours.select(*STATION_TIME, "stored_on", "n_readings", *STATUS_MEASURES), STATION_TIME, label)

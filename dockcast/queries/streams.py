@@ -1,14 +1,18 @@
 """The stream jobs, each bootstrapped by replaying a stored table in several batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators.readings import READING_FIELDS
-from dockcast.runtime import scratch_folder
+from dockcast.queries import working_copies
+from dockcast.runtime import broadcast_if_small, concurrently, scratch_folder
 from dockcast.schemas import POOLED_ORDER, STATION_TIME, WEATHER_MEASURES
+from dockcast.sources.prediction_log import read_predictions
 from dockcast.sources.streams import Replay, run_replays
 from dockcast.sources.tables import Table, load
-from dockcast.streaming import closed_hours, feeds, hourly, models
+from dockcast.streaming import closed_hours, feeds, hourly, models, monitoring, service
 
 _ARRIVAL_ORDER = {
     "station_polls": ["poll_id"],
@@ -24,8 +28,9 @@ _ARRIVAL_ORDER = {
 def _final_table(spark: SparkSession, data_dir: str, job, names: list[str], *paths: str) -> DataFrame:
     """Replay the named tables through a stream job, which also takes ``paths``, and read the table that it kept."""
     table, progress = Table(spark, scratch_folder(spark)), scratch_folder(spark)
-    replays = [Replay(load(spark, data_dir, name), _ARRIVAL_ORDER[name], scratch_folder(spark)) for name in names]
-    run_replays(lambda *streams: job(spark, *streams, *paths, table.path, progress), *replays)
+    copies = [partial(Replay, load(spark, data_dir, n), _ARRIVAL_ORDER[n], scratch_folder(spark)) for n in names]
+    replays = concurrently(spark, *copies)
+    run_replays(lambda *streams, interval: job(spark, *streams, *paths, table.path, progress, interval), *replays)
     return table.read()
 
 
@@ -84,4 +89,23 @@ def stream_rolling_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monitor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's running errors."""
-    return _final_table(spark, data_dir, models.stream_model_errors, ["prediction_log"])
+    return _final_table(spark, data_dir, monitoring.stream_model_errors, ["prediction_log"])
+
+
+def stream_label_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value served, with the label that the readings have given it in the end and its model's running errors."""
+    log, inputs = scratch_folder(spark), ["api_requests", "status_readings"]
+    paths = f"{data_dir}/sequence_models.parquet", scratch_folder(spark), log
+    errors = _final_table(spark, data_dir, monitoring.stream_label_forecasts, inputs, *paths)
+    figures = errors.select("model_name", F.col("n_labelled").alias("model_labelled"), F.col("mse").alias("model_mse"))
+    served = ["request_id", "step", "model_name", "predicted_value", "target_hour", "station", "actual_value"]
+    labelled = read_predictions(spark, log).join(broadcast_if_small(figures), "model_name")
+    return labelled.select(*served, "model_labelled", "model_mse")
+
+
+def stream_feeds_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's newest hour and forecast, once both feeds have extended working copies of the stored tables."""
+    tables = {scratch_folder(spark): name for name in ("status_readings", "weather_readings", "station_hours")}
+    working_copies(spark, data_dir, tables)
+    paths = f"{data_dir}/sequence_models.parquet", *tables, scratch_folder(spark)
+    return _final_table(spark, data_dir, service.stream_feeds_to_forecasts, ["station_polls", "weather_polls"], *paths)

@@ -1,7 +1,8 @@
 """The final tables of the stream jobs that have no batch twin, in DuckDB's SQL."""
 
-from dockcast.queries.common_sql import WITHOUT_NAN, each
+from dockcast.queries.common_sql import HOURS, WITHOUT_NAN, each
 from dockcast.queries.datasets_sql import HOURLY_STATUS, combined, hourly_means, timed_weather
+from dockcast.queries.ingest_sql import ADDED_READINGS, WEATHER_ENTRIES
 from dockcast.schemas import WEATHER_MEASURES
 
 _FIRST_WEATHER = f"""
@@ -16,3 +17,16 @@ QUALIFY max(last_update) OVER (PARTITION BY station ORDER BY reading_id) < close
     AND max(last_update) OVER (PARTITION BY station) >= closes_at
 )"""
 CLOSED_HOURS = hourly_means(_COUNTED_READINGS)
+
+_STORED_AND_SENT_WEATHER = f"""(
+FROM weather_readings UNION ALL BY NAME SELECT * EXCLUDE (timestamp), time_text AS timestamp FROM ({WEATHER_ENTRIES})
+)"""
+_FIRST_OF_ALL_WEATHER = f"""
+SELECT station, timestamp, {each(WITHOUT_NAN, WEATHER_MEASURES)} FROM ({timed_weather(_STORED_AND_SENT_WEATHER)})
+QUALIFY row_number() OVER (PARTITION BY station, timestamp ORDER BY weather_id NULLS LAST, fetch_id, element) = 1
+"""
+_ALL_HOURLY_STATUS = hourly_means(f"(FROM status_readings UNION ALL BY NAME ({ADDED_READINGS}))")
+LIVE_HISTORIES = f"""
+WITH fresh AS ({combined(_ALL_HOURLY_STATUS, _FIRST_OF_ALL_WEATHER)})
+{HOURS} UNION ALL SELECT * FROM fresh ANTI JOIN station_hours USING (station, timestamp)
+"""

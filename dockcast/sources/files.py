@@ -17,6 +17,16 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._folder)
 
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all that a subfolder holds."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def uri(self) -> str:
+        return self._system.makeQualified(self._folder).toUri().toASCIIString()
+
     def create(self) -> None:
         self._system.mkdirs(self._folder)
 
@@ -31,7 +41,7 @@ class Folder:
         """The names of its files and subfolders, sorted."""
         if not self.exists():
             return []
-        # One string crosses from the JVM, because a long-running stream leaves many thousands of entries.
+        # One string crosses from the JVM, because a folder may have many thousands of entries.
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._folder))
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)

@@ -14,7 +14,7 @@ from dockcast.functions import quoted
 from dockcast.runtime import checkpoint
 from dockcast.schemas import POSITION
 from dockcast.sources.feeds import STATION_INTEGERS, station_elements
-from dockcast.sources.tables import COMMIT_COLUMN
+from dockcast.sources.tables import COMMIT_COLUMN, DAY_COLUMN
 
 # The fields that the feed's parser reads under a declared type, apart from the name.
 DECLARED_FIELDS = ("address", "status", *POSITION, *STATION_INTEGERS)
@@ -51,7 +51,7 @@ def _feed_columns(schema: StructType) -> list[StructField]:
 def _choose_columns(kinds: dict[str, set[str]], stored: StructType, reserved: Iterable[str]) -> list[StructField]:
     """For each field, a stored column of it that holds these kinds of value, or else a new one."""
     known = {(column.metadata["field"], column.dataType): column for column in _feed_columns(stored)}
-    taken = {name.lower() for name in (*stored.names, *reserved, COMMIT_COLUMN, "")}
+    taken = {name.lower() for name in (*stored.names, *reserved, COMMIT_COLUMN, DAY_COLUMN, "")}
 
     def new_column(field: str, kind: DataType) -> StructField:
         name = field

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockcast.sources.commits import RECORDS
 from dockcast.sources.files import Folder
 from dockcast.sources.tables import Source
 
@@ -14,8 +15,8 @@ from dockcast.sources.tables import Source
 def read_stream(spark: SparkSession, source: Source, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, oldest first. A stream that is already open is passed on.
 
-    The folder may be a table that other jobs only append to. A file stream sees every file, though, so the
-    rows of a write that died just before its marker, or of a compaction, would arrive a second time.
+    The folder may be a table that other jobs append to and compact. A file stream sees every appended file, though,
+    so the rows of a write that died just before its record would arrive a second time.
     """
     if isinstance(source, DataFrame):
         return source
@@ -24,6 +25,12 @@ def read_stream(spark: SparkSession, source: Source, schema: str, files_per_batc
     )
 
 
+def commit_stream(spark: SparkSession, root: str, tables: Sequence[str] = ("",)) -> DataFrame:
+    """A stream that moves whenever a write to any of the ``tables`` under ``root`` has finished."""
+    folders = ",".join(f"{table}/{RECORDS}".lstrip("/") for table in tables)
+    return spark.readStream.text(f"{root}/{{{folders}}}")
+
+
 class Replay:
     """A stored table as a ``stream`` in its original order, to build a stream job's state from history.
 
@@ -55,9 +62,16 @@ def run_replays(start_job: Callable[..., StreamingQuery], *replays: Replay) -> N
     """Publish one batch of each table, let the job that is started on their streams work it off, and so on.
 
     A batch is not visible before the one before it is done, so the order never depends on the times of files.
+    ``start_job`` takes the streams and an ``interval``.
     """
-    for batches in list(zip_longest(*[replay.batches for replay in replays])) or [()]:
-        for replay, batch in zip(replays, batches):
-            if batch:
-                replay.publish(batch)
-        start_job(*[replay.stream for replay in replays]).awaitTermination()
+    job = start_job(*[replay.stream for replay in replays], interval="0 seconds")
+    try:
+        for batches in list(zip_longest(*[replay.batches for replay in replays])) or [()]:
+            for replay, batch in zip(replays, batches):
+                if batch:
+                    replay.publish(batch)
+            # The first wait may end on a listing that began before the files were there.
+            job.processAllAvailable()
+            job.processAllAvailable()
+    finally:
+        job.stop()

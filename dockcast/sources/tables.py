@@ -1,36 +1,45 @@
 """Stored tables whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a new ``commit_no=N`` subfolder and counts once its marker appears in ``_commits``. A
-job that stops midway therefore leaves the earlier state readable, a job can replace the table it is
-reading, and a write that carries a label already seen is skipped. Nothing is ever deleted. A table has
-one writer at a time.
+Every write goes to a new ``commit_no=N`` subfolder and counts once its record appears in ``_commits``. A job that
+stops midway therefore leaves the earlier state readable, a job can replace the table it is reading, and a write that
+carries a label already seen is skipped. Nothing is ever deleted. A table has one writer at a time.
+
+A table that is written ``by_day`` has a subfolder per UTC day in each write, so a job can read just the days that it
+touches. Once a day lies in many pieces, the next write first folds the newest of them into one under ``_folded``.
+Folding adds no rows: neither incremental readers nor file streams see it.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dockcast.functions import quoted
-from dockcast.functions.times import SECONDS_PER_DAY, utc_day
+from dockcast.functions.times import SECONDS_PER_DAY, from_epoch_ms, utc_day
 from dockcast.operators.merging import keep_last, overlapping, pool, unseen_rows
 from dockcast.operators.ordering import with_ids
 from dockcast.runtime import checkpoint
 from dockcast.schemas import SERVICE_TABLES
+from dockcast.sources.commits import UNDATED, Commit, CommitLog, Pieces, pieces_to_fold
 from dockcast.sources.files import Folder
 
 # What jobs accept as input: the path of a table or of plain Parquet, or rows that are already at hand.
 Source = str | DataFrame
+# The versions of other tables, by path, that a write has taken in.
+Versions = Mapping[str, int] | None
 
 COMMIT_COLUMN = "commit_no"
 DAY_COLUMN = "utc_day"
-# A table that jobs keep upserting into is rewritten in one piece after this many writes.
-COMPACT_AFTER = 32
+# Rows of any other day, or of none, share one folder. So junk times cannot make the days many.
+FIRST_DAY, LAST_DAY, OTHER_DAYS = "1990-01-01", "2099-12-31", "other"
+
+_FOLDED = "_folded/"
+# How much of a column is one day: of epoch milliseconds, of a timestamp, and of text that starts with the date.
+_DAY_WIDTHS = {"bigint": SECONDS_PER_DAY * 1000, "timestamp": SECONDS_PER_DAY, "string": len(FIRST_DAY)}
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -47,198 +56,222 @@ FORMAT_OPTIONS = {
 }
 
 
-class _Commit(NamedTuple):
-    number: int
-    mode: str
-    label: str
+def _day(rows: DataFrame, column: str) -> Column:
+    kind = rows.schema[column].dataType.simpleString()
+    if kind == "string":
+        day = F.left(column, F.lit(_DAY_WIDTHS[kind])).try_cast("date")
+    else:
+        day = utc_day(from_epoch_ms(column) if kind == "bigint" else column)
+    return F.when(day.between(FIRST_DAY, LAST_DAY), day.cast("string")).otherwise(OTHER_DAYS)
 
-    @classmethod
-    def from_marker(cls, marker: str) -> "_Commit":
-        number, mode, label = marker.split("-", 2)
-        return cls(int(number), mode, unquote(label))
 
-    @property
-    def marker(self) -> str:
-        return f"{self.number:010d}-{self.mode}-{quote(self.label, safe='')}"
+def days_of(rows: DataFrame, column: str) -> list[str]:
+    """The days that rows would be stored under."""
+    return [day for (day,) in rows.select(_day(rows, column)).distinct().collect()]
 
 
 class Table:
-    """A folder of Parquet, CSV or JSON files. Every write returns the rows that it stored, read back."""
+    """A folder of Parquet, CSV or JSON files. Every write returns the rows that it stored, read back.
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.spark = spark
-        self.path = path
-        self.file_format = file_format
-        self._markers = Folder(spark, f"{path}/_commits")
+    ``condense`` may shrink the rows of pieces that are folded, as by adding up partial sums.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark, self.path, self.file_format, self._condense = spark, path, file_format, condense
+        self._folder = Folder(spark, path)
+        self._log = CommitLog(self._folder)
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of finished writes."""
+        return self._log.head().version
 
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [commit.label for commit in self._commits() if commit.label]
+    def has(self, label: str | None) -> bool:
+        """Whether a write with this label has finished."""
+        return self._log.labelled(label) is not None
+
+    def labels(self) -> Iterator[str]:
+        """The labels of all finished writes, newest first."""
+        return (commit.label for commit in self._log.newest_first() if commit.label)
+
+    def consumed(self) -> dict[str, int]:
+        """The versions of other tables, by path, that the writes have said they had taken in."""
+        return self._log.head().consumed
 
     def read(self, label: str | None = None) -> DataFrame:
         """The table's rows, or only those that the write with ``label`` stored."""
-        commits = self._live() if label is None else [c for c in self._commits() if c.label == label]
-        if not commits:
-            raise FileNotFoundError(f"{self.path} has no finished write {label or ''}".rstrip())
-        return self._scan(commits, self._inherited(commits) if label is None else ())
-
-    def version(self) -> int:
-        """The number of the last finished write, or 0."""
-        return max((commit.number for commit in self._commits()), default=0)
+        commit = self._finished(label)
+        return self._scan(commit, commit.pieces if label is None else commit.written)
+
+    def days(self, label: str) -> list[str]:
+        """The days to which the write with ``label`` added rows."""
+        return list(self._finished(label).written)
+
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        """The rows of some days, and all that were not written by day. No other folder is listed or opened."""
+        head, wanted = self._finished(), {*days, UNDATED}
+        return self._scan(head, {day: pieces for day, pieces in head.pieces.items() if day in wanted})
+
+    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
+        """At least the stored rows whose ``column`` lies on the same day as in any of ``rows``."""
+        head = self._finished()
+        stored = self.read_days(days_of(rows, column)) if head.by_day == column else self.read()
+        if head.by_day == column and UNDATED not in head.pieces:
+            return stored
+        return overlapping(stored, rows, column, _DAY_WIDTHS[rows.schema[column].dataType.simpleString()])
 
     def read_between(self, after: int, through: int) -> DataFrame:
         """The rows that the writes after one version, up to another, have added. A replacement adds all its rows."""
-        live = self._live()
-        newer = [commit for commit in live if after < commit.number <= through]
-        return self._scan(newer, self._inherited(newer)) if newer else self._scan(live[-1:]).limit(0)
-
-    def consumed(self) -> dict[str, int]:
-        """The versions of other tables, by path, that the last write said it had taken in."""
-        return self._layout(self._commits()[-1]).get("consumed", {}) if self.exists() else {}
+        last, added = self._log.at(through), defaultdict(dict)
+        if after < last.started:
+            return self._scan(last, last.pieces)
+        for commit in map(self._log.at, range(after + 1, through + 1)):
+            for day, pieces in () if commit.folds else commit.written.items():
+                added[day] |= pieces
+        return self._scan(last, added)
 
     def superseded(self) -> list[str]:
-        """Folders whose rows have been replaced, for a retention policy to remove."""
-        commits, live = self._commits(), self._live()
-        in_use, folders = set(self._inherited(live)), []
-        partly_used = {folder.rpartition("/")[0] for folder in in_use}
-        for commit in commits[: len(commits) - len(live)]:
-            folders += self._day_folders(commit) if self._folder(commit) in partly_used else [self._folder(commit)]
-        return [folder for folder in folders if folder not in in_use]
+        """Folders that a retention policy may remove, once incremental readers and file streams have passed them."""
+        in_use = {name for pieces in self._log.head().pieces.values() for name in pieces}
+        written = {name for commit in self._log.newest_first() for day in commit.written.values() for name in day}
+        return [f"{self.path}/{name}" for name in sorted(written - in_use)]
 
     def replace(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        partition_by: Sequence[str] = (),
-        consumed: Mapping[str, int] | None = None,
+        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = (), consumed: Versions = None
     ) -> DataFrame:
-        return self._write(rows, "replace", label, partition_by, consumed=consumed or {})
+        if self.has(label):
+            return self.read(label)
+        head = self._log.head()
+        emptied = Commit(head.version, head.number, started=head.version + 1, consumed=dict(consumed or {}))
+        return self._write(rows, emptied, label, partition_by)
 
-    def append(self, rows: DataFrame, label: str | None = None, consumed: Mapping[str, int] | None = None) -> DataFrame:
-        """Add rows. Columns align by name, and rows read null in the columns that they were not given."""
-        return self._write(rows, "append", label, consumed=consumed or {})
+    def append(
+        self, rows: DataFrame, label: str | None = None, consumed: Versions = None, by_day: str | None = None
+    ) -> DataFrame:
+        """Add rows. Columns align by name, and rows read null in the columns that they were not given.
+
+        The first write that names a column in ``by_day`` does so for all later ones, up to the next replacement.
+        """
+        return self._add(rows, label, by_day, consumed=self.consumed() | dict(consumed or {}))
 
     def append_new(
-        self, rows: DataFrame, keys: Sequence[str], label: str | None = None, consumed: Mapping[str, int] | None = None
+        self, rows: DataFrame, keys: Sequence[str], label: str | None = None, consumed: Versions = None
     ) -> DataFrame:
         """Add the rows whose keys are not stored yet; stored rows win. Hourly rows meet only their own days."""
-        if self.exists():
-            stored = self.read()
-            if "timestamp" in keys and dict(rows.dtypes)["timestamp"] == "timestamp":
-                rows = checkpoint(rows)
-                stored = overlapping(stored, rows, "timestamp", SECONDS_PER_DAY)
-            rows = unseen_rows(rows, stored, keys)
-        return self.append(rows, label, consumed)
+        by_day = "timestamp" if "timestamp" in keys and dict(rows.dtypes)["timestamp"] == "timestamp" else None
+        if self.exists() and not self.has(label):
+            rows = checkpoint(rows) if by_day else rows
+            rows = unseen_rows(rows, self.read_near(rows, by_day) if by_day else self.read(), keys)
+        return self.append(rows, label, consumed, by_day)
 
     def append_numbered(
-        self, rows: DataFrame, id_column: str, label: str | None = None, has_ids: bool = False
+        self, rows: DataFrame, id_column: str, label: str | None = None, has_ids: bool = False, by_day: str | None = None
     ) -> DataFrame:
         """Add rows under ids that go on from the highest stored one, in the order that the rows are in.
 
         ``has_ids`` says that :func:`with_ids` has numbered the rows already, which spares them a second checkpoint.
         """
-        if label in self.labels():
+        if self.has(label):
             return self.read(label)
-        counted = rows if has_ids else with_ids(rows, id_column)
-        ids = (counted[id_column] + self._highest(id_column)).alias(id_column)
-        return self.append(counted.select(ids, "*").drop(counted[id_column]), label)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
-        """Add rows that take the place of stored ones with the same keys. Only these rows are written."""
-        return self._write(rows, "upsert", label, keys=list(keys))
-
-    def upsert_days(self, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> DataFrame:
-        """Like :meth:`upsert`, for keys that include ``timestamp``: the UTC days that the rows touch are rewritten.
-
-        Other days stay where they are, so reading meets every row once however many writes there have been.
-        """
-        rows, live = checkpoint(rows), self._live()
-        stored, untouched = self.read() if live else rows.limit(0), []
-        if len(live) == 1 and "inherited" in self._layout(live[0]):
-            days = rows.select(utc_day("timestamp").cast("string")).distinct().collect()
-            endings = tuple(f"/{DAY_COLUMN}={quote(day, safe='+')}" for (day,) in days)
-            folders = [*self._inherited(live), *self._day_folders(live[0])]
-            touched = [folder for folder in folders if folder.endswith(endings)]
-            untouched = [folder.removeprefix(self.path) for folder in folders if not folder.endswith(endings)]
-            stored = self._load(touched, self._layout(live[0])).select(*stored.columns) if touched else stored.limit(0)
-        merged = pool(rows, unseen_rows(stored, rows, keys)).withColumn(DAY_COLUMN, utc_day("timestamp"))
-        return self._write(merged.hint("rebalance", DAY_COLUMN), "replace", label, [DAY_COLUMN], inherited=untouched)
-
-    def compact(self, min_writes: int = 2) -> None:
-        """Rewrite the table in one piece if reading it now takes at least ``min_writes`` pieces."""
-        if len(self._live()) >= min_writes:
-            self.replace(self.read())
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.from_marker(name) for name in self._markers.names() if not name.startswith(".")]
-
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-        return commits[start:]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{COMMIT_COLUMN}={commit.number}"
-
-    def _layout(self, commit: _Commit) -> dict:
-        return json.loads(self._markers.read_text(commit.marker))
-
-    def _day_folders(self, commit: _Commit) -> list[str]:
-        folder = Folder(self.spark, self._folder(commit))
-        return [f"{folder.path}/{name}" for name in folder.names() if name.startswith(f"{DAY_COLUMN}=")]
-
-    def _inherited(self, live: list[_Commit]) -> list[str]:
-        """The day folders of earlier writes that the last replacement left in place."""
-        return [self.path + folder for commit in live[:1] for folder in self._layout(commit).get("inherited", [])]
-
-    def _load(self, folders: list[str], layout: dict) -> DataFrame:
-        schema = StructType([*StructType.fromJson(layout["schema"]), StructField(COMMIT_COLUMN, LongType())])
-        options = FORMAT_OPTIONS[layout["format"]]
-        return self.spark.read.load(folders, layout["format"], schema, basePath=self.path, **options)
-
-    def _scan(self, commits: list[_Commit], inherited: Sequence[str] = ()) -> DataFrame:
-        layout = self._layout(commits[-1])
-        rows = self._load([*inherited, *map(self._folder, commits)], layout)
-        if layout["keys"] and (len(commits) > 1 or inherited):
-            rows = keep_last(rows, layout["keys"], [COMMIT_COLUMN])
-        return rows.selectExpr(*[quoted(field["name"]) for field in layout["schema"]["fields"]])
-
-    def _highest(self, id_column: str) -> int:
-        """Ids only grow, so the whole table is read only when its last write added none."""
-        live = self._live()
-        last_append = [commit for commit in live[-1:] if commit.mode != "upsert"]
-        for commits in filter(None, (last_append, live)):
-            if (highest := self._scan(commits).agg(F.max(id_column)).first()[0]) is not None:
-                return highest
-        return 0
-
-    def _next_number(self) -> int:
-        """One past every folder, so that the remains of an unfinished write are never reused."""
-        names = [name for name in Folder(self.spark, self.path).names() if not name.startswith(("_", "."))]
-        if not all(name.startswith(f"{COMMIT_COLUMN}=") for name in names):
+        counted, head = rows if has_ids else with_ids(rows, id_column), self._log.head()
+        measured_at, highest = head.highest_ids.get(id_column, (0, 0))
+        if head.version:
+            newer = self.read_between(measured_at, head.version)
+            highest = max(highest, newer.agg(F.max(id_column)).first()[0] or 0)
+        numbered = counted.select((counted[id_column] + highest).alias(id_column), "*").drop(counted[id_column])
+        return self._add(numbered, label, by_day, highest_ids={id_column: (head.version, highest)})
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], label: str | None = None, by_day: str | None = None
+    ) -> DataFrame:
+        """Add rows that take the place of stored ones with the same keys, of which ``by_day`` must be one."""
+        return self._add(rows, label, by_day, keys=list(keys))
+
+    def compact(self) -> None:
+        """Fold each day into one piece. Rows from before the table was written by day go to their days."""
+        head = self._log.head()
+        mixed = head.by_day and UNDATED in head.pieces
+        self._fold({day: pieces for day, pieces in head.pieces.items() if mixed or len(pieces) > 1})
+
+    def _finished(self, label: str | None = None) -> Commit:
+        commit = self._log.head() if label is None else self._log.labelled(label)
+        if commit is None or not commit.version:
+            raise FileNotFoundError(f"{self.path} has no finished write {label or ''}".rstrip())
+        return commit
+
+    def _load(self, commit: Commit, names: list[str]) -> DataFrame:
+        schema = StructType([*StructType.fromJson(commit.schema), StructField(COMMIT_COLUMN, LongType())])
+        # Spark reads only folders of one depth under one base in a scan.
+        alike = defaultdict(list)
+        for name in names:
+            alike[_FOLDED * name.startswith(_FOLDED), DAY_COLUMN in name].append(f"{self.path}/{name}")
+        reader = self.spark.read.format(commit.format).schema(schema).options(**FORMAT_OPTIONS[commit.format])
+        scans = [reader.load(folders, basePath=f"{self.path}/{base}") for (base, _), folders in alike.items()]
+        return pool(*scans).drop(*[DAY_COLUMN] * bool(commit.by_day)) if scans else reader.load([])
+
+    def _scan(self, commit: Commit, pieces: Pieces) -> DataFrame:
+        """Of an upserted table, only the days that may hold several versions of a row are shuffled to pick the last."""
+        plain, revised = [], []
+        for names in pieces.values():
+            several = len(names) > 1 or (UNDATED in pieces and len(pieces) > 1)
+            (revised if commit.keys and several else plain).extend(names)
+        parts = [self._load(commit, plain)] if plain or not revised else []
+        if revised:
+            parts.append(keep_last(self._load(commit, revised), commit.keys, [COMMIT_COLUMN]))
+        return pool(*parts).selectExpr(*[quoted(field["name"]) for field in commit.schema["fields"]])
+
+    def _add(self, rows: DataFrame, label: str | None, by_day: str | None, **changes) -> DataFrame:
+        if self.has(label):
+            return self.read(label)
+        self._fold(pieces_to_fold(self._log.head().pieces))
+        head = self._log.head()
+        return self._write(rows, replace(head, by_day=head.by_day or by_day, **changes), label)
+
+    def _fold(self, runs: Pieces) -> None:
+        if runs:
+            head = self._log.head()
+            rows = self._condense(self._scan(head, runs))
+            self._write(rows if head.by_day else rows.hint("rebalance"), head.without(runs), None, folds=True)
+
+    def _unused_number(self, head: Commit) -> int:
+        """The next number without a folder, so that the remains of an unfinished write are never reused."""
+        if not head.version and not all(name.startswith(("_", ".", COMMIT_COLUMN)) for name in self._folder.names()):
             raise ValueError(f"{self.path} holds files that are not part of a table")
-        return 1 + max((int(name.split("=")[1]) for name in names), default=0)
+        number = head.number + 1
+        while any(self._folder.holds(f"{base}{COMMIT_COLUMN}={number}") for base in ("", _FOLDED)):
+            number += 1
+        return number
 
     def _write(
-        self, rows: DataFrame, mode: str, label: str | None, partition_by: Sequence[str] = (), **notes: object
+        self, rows: DataFrame, before: Commit, label: str | None, partition_by: Sequence[str] = (), folds: bool = False
     ) -> DataFrame:
-        """Write a commit, and keep the ``notes`` in its marker. Upserted keys stay in force until a replacement."""
-        commits = self._commits()
-        if repeated := [commit for commit in commits if label and commit.label == label]:
-            return self._scan(repeated)
-        schema, keys = rows.drop(DAY_COLUMN).schema if "inherited" in notes else rows.schema, []
-        if commits and mode != "replace":
-            earlier = self._layout(commits[-1])
-            schema, keys = _merge_schemas(StructType.fromJson(earlier["schema"]), schema), earlier["keys"]
-        commit = _Commit(self._next_number(), mode, label or "")
-        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*partition_by).save(self._folder(commit))
-        layout = {"format": self.file_format, "schema": schema.jsonValue(), "keys": keys} | notes
-        self._markers.write_text(commit.marker, json.dumps(layout))
-        return self._scan([commit])
+        """Store rows and record them on top of the state ``before``."""
+        schema = _merge_schemas(StructType.fromJson(before.schema), rows.schema) if before.schema else rows.schema
+        number, file_format = self._unused_number(before), before.format or self.file_format
+        name = f"{_FOLDED * folds}{COMMIT_COLUMN}={number}"
+        if dated := before.by_day in rows.columns:
+            partition_by = [DAY_COLUMN]
+            rows = rows.withColumn(DAY_COLUMN, _day(rows, before.by_day)).hint("rebalance", DAY_COLUMN)
+        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        writer.partitionBy(*partition_by).save(f"{self.path}/{name}")
+
+        folders = {UNDATED: name}
+        if dated:
+            found = [day for day in Folder(self.spark, f"{self.path}/{name}").names() if day.startswith(DAY_COLUMN)]
+            folders = {day.partition("=")[2]: f"{name}/{day}" for day in found}
+        written = {day: {folder: self._folder.size_of(folder)} for day, folder in folders.items()}
+        facts = {"number": number, "label": label, "format": file_format, "schema": schema.jsonValue(), "folds": folds}
+        commit = replace(before.extended(written), **facts)
+        self._log.add(commit)
+        return self._scan(commit, written)
 
 
 def _merge_schemas(stored: StructType, incoming: StructType) -> StructType:
@@ -264,9 +297,9 @@ def read_new(spark: SparkSession, source: Source, consumed: Mapping[str, int]) -
 
     Only a table has versions. Any other input is read whole.
     """
-    if isinstance(source, str) and (version := Table(spark, source).version()):
+    if isinstance(source, str) and (version := (table := Table(spark, source)).version()):
         after = consumed.get(source, 0)
-        return Table(spark, source).read_between(after if after <= version else 0, version), {source: version}
+        return table.read_between(after if after <= version else 0, version), {source: version}
     return read_table(spark, source), {}
 
 

@@ -1,82 +1,56 @@
-"""Hourly and live tables that arriving readings keep revising."""
+"""Hourly and live tables that arriving readings keep revising.
+
+The hourly jobs keep no state in Spark. A batch appends its own sums per hour to a table that is stored by day, adds up
+the sums of the hours that it has touched, and upserts only those. So a reading counts however late it comes, and costs
+what its own day costs to scan.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dockcast.functions.numeric import exact_mean
-from dockcast.functions.times import floor_hour, from_epoch_ms, parse_time
-from dockcast.operators.columns import nan_to_null
+from dockcast.operators import hour_sums
 from dockcast.operators.merging import pool
 from dockcast.operators.readings import current_readings
-from dockcast.operators.resample import mean_by_timestamp
-from dockcast.schemas import (
-    BY_STATION,
-    STATION_TIME,
-    STATUS_MEASURES,
-    STATUS_READINGS,
-    WEATHER_MEASURES,
-    WEATHER_READINGS,
-)
+from dockcast.schemas import BY_STATION, STATION_TIME, STATUS_READINGS, WEATHER_READINGS
 from dockcast.sources.streams import read_stream
-from dockcast.sources.tables import Source
-from dockcast.streaming.runner import start_upserts
-
+from dockcast.sources.tables import Source, Table
+from dockcast.streaming.runner import start, start_upserts
+from dockcast.streaming.totals import RunningTotals
 
-def _by_hour(spark: SparkSession, readings: Source) -> DataFrame:
-    hour = floor_hour(from_epoch_ms("last_update")).alias("timestamp")
-    return read_stream(spark, readings, STATUS_READINGS).select("station", hour, "reading_id", *STATUS_MEASURES)
 
-
-def _forget_after(rows: DataFrame, lateness: str | None) -> DataFrame:
-    return rows.withWatermark("timestamp", lateness) if lateness else rows
+def hourly_totals(spark: SparkSession, progress: str) -> RunningTotals:
+    return RunningTotals(spark, f"{progress}/hour_sums", STATION_TIME, hour_sums.merged, by_day="timestamp")
 
 
 def stream_hourly_status(
-    spark: SparkSession,
-    readings: Source,
-    table: str,
-    progress: str,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, readings: Source, table: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep hourly station means up to date. A late reading revises its hour.
+    """Keep hourly station means up to date. A reading revises its hour however late it comes."""
 
-    The state holds a few sums for every hour seen. With ``lateness``, such as "30 days", older hours are
-    dropped from it and readings that come later still are ignored.
-    """
-    means = mean_by_timestamp(_forget_after(_by_hour(spark, readings), lateness), BY_STATION, STATUS_MEASURES)
-    return start_upserts(means, table, STATION_TIME, progress, interval)
+    def revise(figures: DataFrame, label: str) -> None:
+        changed = hourly_totals(figures.sparkSession, progress).add(figures, label)
+        Table(figures.sparkSession, table).upsert(hour_sums.means(changed), STATION_TIME, label, by_day="timestamp")
+
+    figures = hour_sums.of_readings(read_stream(spark, readings, STATUS_READINGS))
+    return start(figures, revise, f"{progress}/stream", interval)
 
 
 def stream_combine(
-    spark: SparkSession,
-    readings: Source,
-    weather: Source,
-    table: str,
-    progress: str,
-    interval: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, readings: Source, weather: Source, table: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the combined hourly table up to date from a stream of readings and a stream of weather.
 
-    Both streams feed one aggregate per station and hour, so whichever side comes first waits there for the
-    other, for ever or for ``lateness``. The first weather stored for an hour stays.
+    Whichever side of an hour comes first waits in the stored sums for the other, for any length of time. The weather
+    with the lowest id stays.
     """
-    forecasts = read_stream(spark, weather, WEATHER_READINGS).withColumn("timestamp", parse_time("timestamp"))
-    timed = pool(_by_hour(spark, readings), nan_to_null(forecasts)).where(F.col("timestamp").isNotNull())
-    hours = (
-        _forget_after(timed, lateness)
-        .groupBy(*STATION_TIME)
-        .agg(
-            F.count("reading_id").alias("n_readings"),
-            *[exact_mean(measure).alias(measure) for measure in STATUS_MEASURES],
-            F.min_by(F.struct(*WEATHER_MEASURES), "weather_id").alias("weather"),
-        )
-    )
-    complete = hours.where((F.col("n_readings") > 0) & F.col("weather").isNotNull())
-    combined = complete.select(*STATION_TIME, *STATUS_MEASURES, "weather.*")
-    return start_upserts(combined, table, STATION_TIME, progress, interval)
+
+    def revise(figures: DataFrame, label: str) -> None:
+        changed = hourly_totals(figures.sparkSession, progress).add(figures, label)
+        Table(figures.sparkSession, table).upsert(hour_sums.combined(changed), STATION_TIME, label, by_day="timestamp")
+
+    status = hour_sums.of_readings(read_stream(spark, readings, STATUS_READINGS))
+    forecasts = hour_sums.of_weather(read_stream(spark, weather, WEATHER_READINGS))
+    return start(pool(status, forecasts), revise, f"{progress}/stream", interval)
 
 
 def stream_live_status(

@@ -1,4 +1,4 @@
-"""Scoring, forecasting and monitoring as rows arrive. Models are read anew for every batch."""
+"""Scoring and forecasting as rows arrive. Models are read anew for every batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,14 @@ from dockcast.config import ForecasterConfig, RegressorConfig
 from dockcast.operators.columns import select_features
 from dockcast.operators.forecasting import forecast_windows, rounded_outputs
 from dockcast.operators.merging import overlapping, union_keep_stored, unseen_rows
-from dockcast.operators.monitoring import model_errors
 from dockcast.operators.scoring import score
 from dockcast.operators.serving import answer_forecasts, forecast_predictions
 from dockcast.operators.windows import history_windows, last_rows
-from dockcast.schemas import API_REQUESTS, BY_STATION, PREDICTION_LOG, STATION_HOURS, STATION_TIME
+from dockcast.schemas import API_REQUESTS, BY_STATION, STATION_HOURS, STATION_TIME
 from dockcast.sources.prediction_log import log_predictions, scored_predictions
 from dockcast.sources.streams import read_stream
-from dockcast.sources.tables import COMPACT_AFTER, Source, Table, read_table
-from dockcast.streaming.runner import start, start_upserts
+from dockcast.sources.tables import Source, Table, read_table
+from dockcast.streaming.runner import start
 
 # Request ids this close together are looked up in the stored answers as one range.
 _ID_RANGE = 10_000_000
@@ -40,6 +39,18 @@ def stream_scores(
     return start(read_stream(spark, hours, STATION_HOURS), score_batch, progress, interval)
 
 
+def serve_batch(
+    requests: DataFrame, models: str, answered: Table, log: Table, label: str, config: ForecasterConfig
+) -> None:
+    """Answer the forecast requests that have no stored answer, and log the values forecast."""
+    if not answered.has(label):
+        if answered.exists():
+            earlier = overlapping(answered.read(), requests, "request_id", _ID_RANGE)
+            requests = unseen_rows(requests, earlier, ["request_id"])
+        answered.append(answer_forecasts(requests, read_table(log.spark, models), config), label)
+    log_predictions(log, forecast_predictions(answered.read(label)), label)
+
+
 def stream_forecast_requests(
     spark: SparkSession,
     requests: Source,
@@ -56,11 +67,7 @@ def stream_forecast_requests(
     """
 
     def answer(batch: DataFrame, label: str) -> None:
-        answered = Table(batch.sparkSession, answers)
-        if answered.exists():
-            batch = unseen_rows(batch, overlapping(answered.read(), batch, "request_id", _ID_RANGE), ["request_id"])
-        stored = answered.append(answer_forecasts(batch, read_table(batch.sparkSession, models), config), label)
-        log_predictions(Table(batch.sparkSession, log), forecast_predictions(stored), label)
+        serve_batch(batch, models, Table(batch.sparkSession, answers), Table(batch.sparkSession, log), label, config)
 
     return start(read_stream(spark, requests, API_REQUESTS), answer, progress, interval)
 
@@ -86,15 +93,5 @@ def stream_rolling_forecasts(
         made = forecast_windows(history_windows(changed, config), read_table(batch.sparkSession, models), config)
         made = made.where(F.col("outputs").isNotNull()).withColumn("predictions", rounded_outputs())
         forecasts.upsert(made.select("station", "first_timestamp", "last_timestamp", "predictions"), BY_STATION, label)
-        histories.compact(COMPACT_AFTER)
-        forecasts.compact(COMPACT_AFTER)
 
     return start(read_stream(spark, hours, STATION_HOURS), roll, f"{progress}/stream", interval)
-
-
-def stream_model_errors(
-    spark: SparkSession, log: Source, table: str, progress: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep every model's running errors up to date as predictions are logged."""
-    errors = model_errors(read_stream(spark, log, PREDICTION_LOG))
-    return start_upserts(errors, table, ["model_name"], progress, interval)

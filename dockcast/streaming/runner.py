@@ -4,10 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockcast.operators.merging import pool
 from dockcast.runtime import apply_defaults
-from dockcast.sources.tables import COMPACT_AFTER, Table
+from dockcast.sources.tables import Table
 
 # Aggregation state lives on the executors' disks and is saved as a log of changes, unless the session
 # says otherwise. Spark's own default keeps all of it on the heap.
@@ -56,24 +58,30 @@ def start(
         return writer.start(checkpointLocation=progress)
 
 
+def start_together(
+    streams: Sequence[DataFrame], handle: Callable[..., None], progress: str, interval: str | None = None
+) -> StreamingQuery:
+    """Like :func:`start`, for several streams that share one progress. ``handle`` gets each one's rows in turn."""
+    names = [f"stream_{number}" for number in range(len(streams))]
+
+    def separate(batch: DataFrame, label: str) -> None:
+        handle(*[batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names], label)
+
+    tagged = [stream.select(F.struct("*").alias(name)) for stream, name in zip(streams, names)]
+    return start(pool(*tagged), separate, progress, interval)
+
+
 def start_upserts(
     aggregate: DataFrame, table: str, keys: Sequence[str], progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate, at a cost of reading that does not grow with the batches.
-
-    If the keys include ``timestamp``, a batch rewrites the days that it changes. Otherwise it writes the rows
-    that it changes, and the table is compacted now and then.
-    """
+    """Keep a table equal to a streaming aggregate. A batch writes the rows that it changes."""
 
     def upsert(changed: DataFrame, label: str) -> None:
         target = Table(changed.sparkSession, table)
-        if label in target.labels():
+        if target.has(label):
             # The rows are stored already, but Spark saves a batch's state only as the batch is computed.
             changed.write.format("noop").mode("append").save()
-        elif "timestamp" in keys:
-            target.upsert_days(changed, keys, label)
         else:
             target.upsert(changed, keys, label)
-            target.compact(COMPACT_AFTER)
 
     return start(aggregate, upsert, progress, interval)

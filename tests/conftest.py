@@ -5,6 +5,7 @@ import pytest
 
 from dockcast.runtime import start_session
 from tests.builders import make_frame
+from tests.scenes import Scene
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +60,8 @@ def uncoalesced(spark):
 @pytest.fixture
 def work(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def scene(spark, tmp_path):
+    return Scene(spark, tmp_path)

@@ -1,3 +1,5 @@
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,10 +10,14 @@ from pyspark.sql import functions as F
 from dockcast.operators.ordering import with_ids
 from dockcast.plans.datasets import compact_table
 from dockcast.runtime import shared_folder
+from dockcast.sources import commits
+from dockcast.sources.files import Folder
 from dockcast.sources.tables import Table, read_if_present, read_new, read_table
 from tests.builders import at
 from tests.compare import tuples
 
+HOURS = "key string, timestamp timestamp, value int"
+
 
 @pytest.fixture
 def table(spark, work):
@@ -28,7 +34,8 @@ def test_a_label_makes_a_write_safe_to_repeat(table, pairs):
     assert tuples(table.append(pairs(("a", 2)), "run 1/step-a")) == [("a", 1)]
     table.append(pairs(("b", 3)), "run 2")
     assert tuples(table.read()) == [("a", 1), ("b", 3)]
-    assert table.labels() == ["run 1/step-a", "run 2"]
+    assert list(table.labels()) == ["run 2", "run 1/step-a"]
+    assert tuples(table.append(pairs(("c", 4)), "run 1/step-a")) == [("a", 1)] and not table.has("run 3")
 
 
 def test_stored_rows_win(table, pairs):
@@ -71,20 +78,75 @@ def test_upserts_survive_compaction(spark, table, pairs):
     assert tuples(table.read()) == [("a", None), ("b", 3), ("c", 2)]
 
 
-def test_upserts_by_day_rewrite_only_their_days_and_leave_one_version_of_each(table, frame):
-    expected = {}
-    for batch in range(6):
+def test_upserts_by_day_write_only_their_rows_and_fold_into_few_pieces(table, frame, monkeypatch):
+    monkeypatch.setattr(commits, "MOST_PIECES", 3)
+    table.replace(frame(HOURS, [("b", at(23.5), -1), ("c", at(0), -1)]))
+    expected = {("c", at(0)): ("c", at(0), -1)}
+    for batch in range(7):
         rows = [(name, at(24 * day + 23.5), batch) for name, day in (("a", batch), ("b", 0))][: 2 * (batch != 3)]
         expected |= {row[:2]: row for row in rows}
-        written = table.upsert_days(frame("key string, timestamp timestamp, value int", rows), ["key", "timestamp"])
-        assert len(written.inputFiles()) == len({row[1] for row in rows})
+        assert tuples(table.upsert(frame(HOURS, rows), ["key", "timestamp"], by_day="timestamp")) == rows
     assert tuples(table.read()) == sorted(expected.values())
+    assert sum("2026-04-01" in file for file in table.read().inputFiles()) <= 3
+    table.compact()
     files = table.read().inputFiles()
-    assert len(files) == 5 and not any(f"{folder}/" in file for folder in table.superseded() for file in files)
-    assert sum(len(list(Path(folder).rglob("*.parquet"))) for folder in table.superseded()) == 4
+    assert tuples(table.read()) == sorted(expected.values())
+    assert len(files) == 6 and not any(f"{folder}/" in file for folder in table.superseded() for file in files)
+
+
+def test_an_append_opens_only_the_days_that_it_touches(table, frame):
+    junk = at(-24 * 365 * 100)
+    table.append_new(frame(HOURS, [("a", at(24 * day), 0) for day in range(5)] + [("a", junk, 0)]), ["key", "timestamp"])
+    batch = frame(HOURS, [("a", at(48), 1), ("a", at(49), 1), ("a", junk, 1)])
+    assert {Path(file).parent.name for file in table.read_near(batch, "timestamp").inputFiles()} == {
+        "utc_day=2026-04-03",
+        "utc_day=other",
+    }
+    assert tuples(table.append_new(batch, ["key", "timestamp"])) == [("a", at(49), 1)]
+
+
+def test_an_append_lists_and_opens_as_much_after_a_thousand_writes_as_after_ten(spark, table, frame, monkeypatch):
+    calls, log = Counter(), commits.CommitLog(Folder(spark, table.path))
+
+    def counted(method):
+        return lambda *arguments: calls.update([method.__name__]) or method(*arguments)
+
+    def cost_after(n_writes: int) -> Counter:
+        while log.head().version < n_writes - 1:
+            log.add(replace(log.head().extended({}), label=f"idle {log.head().version}"))
+        for hour in (n_writes * 24, n_writes * 24 + 1):
+            calls.clear()
+            Table(spark, table.path).append_new(frame(HOURS, [("a", at(hour), 0)]), ["key", "timestamp"], f"{hour}")
+        return calls.copy()
+
+    for method in (Folder.names, Folder.read_text, Folder.size_of):
+        monkeypatch.setattr(Folder, method.__name__, counted(method))
+    cost_after(1)
+    assert cost_after(10) == cost_after(1000) == {"names": 1, "read_text": 1, "size_of": 1}
+    assert table.has("idle 500") and table.read().count() == 6
+
+
+def test_folding_keeps_a_day_in_few_pieces_and_rewrites_each_row_few_times():
+    state, rewritten = commits.Commit(pieces={"day": {"history": 10**12}}), 0
+    for number in range(10_000):
+        if runs := commits.pieces_to_fold(state.pieces):
+            size = sum(runs["day"].values())
+            state, rewritten = state.without(runs).extended({"day": {f"fold {number}": size}}), rewritten + size
+        state = state.extended({"day": {f"write {number}": 1}})
+        assert len(state.pieces["day"]) <= commits.MOST_PIECES
+    assert sum(state.pieces["day"].values()) == 10**12 + 10_000 and rewritten < 20 * 10_000
+
+
+def test_a_second_writer_is_refused(spark, table, pairs):
+    table.append(pairs(("a", 1)))
+    log = commits.CommitLog(Folder(spark, table.path))
+    prepared = log.head().extended({})
+    table.append(pairs(("b", 2)))
+    with pytest.raises(RuntimeError, match="another job"):
+        log.add(prepared)
 
 
-def test_a_reader_gets_each_write_once_and_everything_after_a_compaction(spark, table, pairs):
+def test_a_reader_gets_each_write_once_across_a_compaction_and_everything_after_a_replacement(spark, table, pairs):
     consumed = {}
 
     def new_keys() -> list[str]:
@@ -96,8 +158,11 @@ def test_a_reader_gets_each_write_once_and_everything_after_a_compaction(spark,
     assert (new_keys(), new_keys()) == (["a"], [])
     table.append(pairs(("b", 2)))
     assert new_keys() == ["b"]
+    table.append(pairs(("c", 3)))
     table.compact()
-    assert new_keys() == ["a", "b"]
+    assert (new_keys(), new_keys()) == (["c"], [])
+    table.replace(table.read())
+    assert new_keys() == ["a", "b", "c"]
 
 
 def test_appends_align_columns_by_name_and_refuse_a_changed_type(table, pairs, frame):

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.config import Config
 from dockcast.operators.validation import Rule, read_suite
-from dockcast.plans import datasets, forecasts, ingest, models, quality, refresh
+from dockcast.plans import archive, datasets, forecasts, ingest, models, quality, refresh
 from dockcast.runtime import start_session
 from dockcast.sources.tables import Table
-from dockcast.streaming import closed_hours, feeds, hourly
+from dockcast.streaming import closed_hours, feeds, hourly, monitoring, service
 from dockcast.streaming import models as model_streams
 
 
@@ -36,6 +36,7 @@ JOBS = (
     ingest.ingest_complete_feed,
     ingest.collect_feeds,
     ingest.backfill_hourly_status,
+    archive.import_raw_archive,
     datasets.preprocess,
     datasets.snapshot,
     datasets.merge_station_files,
@@ -75,7 +76,9 @@ JOBS = (
     model_streams.stream_scores,
     model_streams.stream_forecast_requests,
     model_streams.stream_rolling_forecasts,
-    model_streams.stream_model_errors,
+    monitoring.stream_model_errors,
+    monitoring.stream_label_forecasts,
+    service.stream_feeds_to_forecasts,
 )
 
 

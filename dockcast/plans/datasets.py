@@ -7,18 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.functions.times import SECONDS_PER_DAY
 from dockcast.operators.columns import nan_to_null
-from dockcast.operators.merging import key_coverage, pool, touched_ranges
+from dockcast.operators.merging import key_coverage, pool
 from dockcast.operators.readings import first_feed_readings, first_forecasts
 from dockcast.operators.resample import combine, hourly_status, weather_means
 from dockcast.operators.splits import approx_time_split, ordered_split, time_split
 from dockcast.plans import keys_for
 from dockcast.runtime import checkpoint, concurrently, over_all_cores
 from dockcast.schemas import BY_STATION, STATION_HOURS, STATION_TIME
+from dockcast.sources.csv_files import CsvFiles
 from dockcast.sources.feeds import parse_station_feed, parse_weather_feed
 from dockcast.sources.station_csv import read_station_files, read_station_folders, write_station_folders
-from dockcast.sources.tables import Source, Table, read_if_present, read_new, read_table
+from dockcast.sources.tables import Source, Table, days_of, read_if_present, read_new, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -45,8 +45,8 @@ def _new_hours(reader: Table, status: Table, weather: Table) -> tuple[DataFrame,
 def _extend_combined(table: Table, status: Table, weather: Table, label: str | None) -> DataFrame:
     """Join the days on which either side has new hours, so that late weather still completes an old hour."""
     *fresh, consumed = _new_hours(table, status, weather)
-    touched = touched_ranges(pool(*fresh), "timestamp", SECONDS_PER_DAY)
-    hours = combine(status.read().where(touched), weather.read().where(touched))
+    touched = days_of(pool(*fresh), "timestamp")
+    hours = combine(status.read_days(touched), weather.read_days(touched))
     return table.append_new(hours, STATION_TIME, label, consumed)
 
 
@@ -113,7 +113,7 @@ def copy_table(spark: SparkSession, source: Source, table: str, run_id: str | No
 
 
 def compact_table(spark: SparkSession, table: str) -> DataFrame:
-    """Rewrite a table that many small writes have built in one piece, and log the folders it no longer needs."""
+    """Fold a table that many small writes have built into one piece a day, and log the folders it no longer needs."""
     stored = Table(spark, table)
     stored.compact()
     for folder in stored.superseded():
@@ -121,17 +121,33 @@ def compact_table(spark: SparkSession, table: str) -> DataFrame:
     return stored.read()
 
 
+def report_unread(files: CsvFiles, skipped: str, damaged: str) -> None:
+    """List the files that gave no rows and the records that were read in part, where there are or have been any."""
+    spark = files.rows.sparkSession
+
+    def report(problems: DataFrame, table: Table, what: str) -> None:
+        problems = checkpoint(problems)
+        if count := problems.count():
+            logger.warning("%d %s; see %s", count, what, table.path)
+        if count or table.exists():
+            table.replace(problems)
+
+    concurrently(
+        spark,
+        partial(report, files.skipped, Table(spark, skipped, "json"), "files were skipped"),
+        partial(report, files.damaged, Table(spark, damaged, "json"), "records are damaged"),
+    )
+
+
 def merge_station_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Pool a folder of ``<station>.csv`` files into one CSV dataset. Without rows, it is not written.
 
-    Files without a timestamp column are listed in the table ``<output>_skipped``.
+    Empty files and those without a timestamp column are listed in the table ``<output>_skipped``, and records that
+    could be read only in part in ``<output>_damaged``.
     """
-    files, report = read_station_files(spark, folder), Table(spark, f"{output}_skipped", "json")
-    if n_skipped := files.skipped.count():
-        logger.warning("%d files have no timestamp column; see %s", n_skipped, report.path)
-    if n_skipped or report.exists():
-        report.replace(files.skipped)
-    rows = nan_to_null(files.rows)
+    files = read_station_files(spark, folder)
+    report_unread(files, f"{output}_skipped", f"{output}_damaged")
+    rows = nan_to_null(files.rows.drop("file_name", "record"))
     return rows if _is_skipped(rows) else Table(spark, output, "csv").replace(rows).fillna("", "station")
 
 

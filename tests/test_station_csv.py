@@ -1,10 +1,12 @@
 from pathlib import Path
 
+from dockcast.plans.archive import import_raw_archive
 from dockcast.plans.datasets import export_station_csv, merge_station_files
-from dockcast.schemas import STATION_HOURS
-from dockcast.sources.station_csv import read_csv
+from dockcast.plans.ingest import ingest_station_feed
+from dockcast.schemas import STATION_HOURS, STATION_POLLS
+from dockcast.sources.csv_files import read_csv
 from dockcast.sources.tables import read_table
-from tests.builders import NAN, at, series
+from tests.builders import NAN, START_MS, at, element, poll, series
 from tests.compare import tuples
 
 NAMES = ["A", "a", "A ", "", "007", "_x", ".", "P+R 100% ~*", 'Š/"Č", Ž: a=b', "%41", "ž" * 120]
@@ -69,3 +71,68 @@ def test_nothing_is_written_without_rows(spark, tmp_path):
     assert merge_station_files(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
     assert not (tmp_path / "out").exists()
     assert read_csv(spark, f"{tmp_path}/missing").rows.isEmpty()
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def test_files_that_spark_takes_for_hidden_ones_are_read(spark, tmp_path):
+    names = ["_X", ".X", "X", "", "_a=b", "_metadata", '.Ž + 100% "[*?]" {a,b} $1 #x ', "_%41"]
+    files = {f"{name}.csv": f"timestamp,humidity\n2026-04-01 00:00:00,{i}\n" for i, name in enumerate(names)}
+    pooled = merge_station_files(spark, write_files(tmp_path / "a $b ž", files | {"_none.csv": ""}), f"{tmp_path}/out")
+    assert tuples(pooled, "humidity", "station") == list(enumerate(names))
+    assert tuples(read_table(spark, f"{tmp_path}/out_skipped")) == [("_none.csv", "empty")]
+
+
+def test_a_quoted_line_break_ends_no_record_and_broken_records_are_reported(spark, tmp_path):
+    # These files are made up, and the second is broken on purpose.
+    files = {
+        "whole.csv": 'timestamp,"a\nnote",available_bikes\n2026-04-01 00:00:00,"one\n\n""two"", three",4\n,,\n',
+        "broken.csv": 'timestamp,available_bikes,note\n,many,x\n,2,y,z\n,3,"open\n,4,lost\n,5,lost\n',
+    }
+    pooled = merge_station_files(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out")
+    assert tuples(pooled, "station", "timestamp", "available_bikes") == [
+        *[("broken", None, bikes) for bikes in (None, 2, 3)],
+        ("whole", None, None),
+        ("whole", at(0), 4),
+    ]
+    assert tuples(read_table(spark, f"{tmp_path}/out_damaged")) == [
+        ("broken.csv", 1, "unreadable_available_bikes", [None, "many", "x"]),
+        ("broken.csv", 2, "surplus_cells", [None, "2", "y", "z"]),
+        ("broken.csv", 3, "unclosed_quote", [None, "3", "open\n,4,lost\n,5,lost\n"]),
+    ]
+
+
+def test_a_header_of_any_width_is_read(spark, tmp_path):
+    header = ",".join(f"c{i}" for i in range(100))
+    folder = write_files(tmp_path, {"wide.csv": f"timestamp,{header},humidity\n{',' * 101}7\n"})
+    assert tuples(read_csv(spark, folder).rows, "humidity") == [(7,)]
+
+
+def test_an_archive_is_imported_record_for_record_and_only_once(spark, frame, tmp_path):
+    first = f'address,last_update,available_bikes,Record\n"A\nstreet",{START_MS},5.0,x\n,,,\n,{START_MS},5,\n'
+    status = {"_A.csv": first, "B.csv": "status,a.b\n OPEN ,1\n", "C.csv": "other\n1\n"}
+    folders = [write_files(tmp_path / "status", status), write_files(tmp_path / "weather", {".A.csv": "humidity\nNaN\n"})]
+    paths = [*folders, *(f"{tmp_path}/{name}" for name in ("raw_status", "raw_weather", "reports"))]
+    assert tuples(import_raw_archive(spark, *paths)) == [("status", "B", 1), ("status", "_A", 3), ("weather", ".A", 1)]
+    write_files(tmp_path / "status", {"_A.csv": f"{first},0,6,\n"})
+    assert tuples(import_raw_archive(spark, *paths)) == [("status", "_A", 1)]
+
+    polls = frame(STATION_POLLS, [poll(1, [element("_A", 0, 9), element("_A", 1000, 8)])])
+    ingest_station_feed(spark, polls, paths[2], f"{tmp_path}/rejected")
+    stored = read_table(spark, paths[2])
+    assert tuples(stored, "reading_id", "station", "record", "available_bikes", "address", "status", "`a.b`") == [
+        (1, "B", 1, None, None, " OPEN ", "1"),
+        (2, "_A", 1, 5, "A\nstreet", None, None),
+        (3, "_A", 2, None, None, None, None),
+        (4, "_A", 3, 5, None, None, None),
+        (5, "_A", 4, 6, None, None, None),
+        (6, "_A", None, 8, None, None, None),
+    ]
+    assert sum(name.startswith("Record_") for name in stored.columns) == 1
+    assert tuples(read_table(spark, paths[3]), "weather_id", "station", "humidity") == [(1, ".A", None)]
+    assert tuples(read_table(spark, f"{paths[4]}/status_skipped")) == [("C.csv", "no_known_column")]

@@ -1,13 +1,17 @@
 """Allow or block URLs by written rules and by a tree of path templates, with built-in Spark functions only.
 
 Each host has a tree with one level per path segment. Numbers and identifiers in a segment become wildcards at once.
-Then, level by level, a branch keeps its name only if the share of bad pages below it differs significantly from that
-of its siblings; all others merge into ``*`` and pool their labels. A page's *template* is its path through that
-tree. It is blocked if its *purity*, the share of bad pages smoothed towards that of the rest of the host, is high.
+All branches of a level start out merged as ``*``. Those whose share of bad pages differs significantly from that of the
+others leave, the worse ones merged into one branch and the better ones into another, and every merged branch is tested
+again in the same way. So siblings pool their labels unless these tell them apart.
+
+A page's *template* is its path through that tree. It is blocked if its *purity*, the share of bad pages smoothed
+towards that of the rest of the host, is high.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +22,8 @@ from dockcast.runtime import write_and_reread
 
 ALLOW, BLOCK = "allow", "block"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Shapes that have taken the same branches so far. ``named`` has the level and name of each that is not ``*``.
+_FAMILY = ["host", "named"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Eight or more hexadecimal digits and dashes, a decimal digit and a letter among them: a hash or a UUID.
 _IDENTIFIER = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])(?=[0-9-]*+[a-f])[0-9a-f-]{8,}+(?![a-z])"
@@ -39,13 +45,11 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """``levels`` is the tree's depth; a longer path's last level holds all its remaining segments.
+    """A branch leaves its siblings with ``least_labels`` labelled pages and a z-score of ``significance`` against them.
 
-    A branch stays apart if it has ``least_labels`` labelled pages and a two-proportion z-score of ``significance``.
     ``smoothing`` is the weight, in pages, of the rest of the host in a template's purity, and of all hosts in that.
     """
 
-    levels: int = 6
     least_labels: int = 5
     significance: float = 3.0
     smoothing: float = 2.0
@@ -97,37 +101,74 @@ def _label_sums(prefix: str = "") -> list[Column]:
     return [F.sum("n_labelled").alias(f"{prefix}n_labelled"), F.sum("n_bad").alias(f"{prefix}n_bad")]
 
 
-def _distinct_branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The branches, each a ``host``, a parent ``template`` and a ``segment``, that differ from their siblings."""
-    parent = ["host", "template"]
-    branches = shapes.groupBy(*parent, "segment").agg(*_label_sums(), F.count("*").alias("n_shapes"))
-    families = branches.groupBy(*parent).agg(*_label_sums("family_"), F.count("*").alias("n_members"))
-    families = write_and_reread(families.where(F.col("n_members") > 1))
-    well_known = branches.where(F.col("n_labelled") >= settings.least_labels)
-    tested = salted_join(well_known, families, parent, F.col("segment"))
-    n, bad, family_n, family_bad = (
-        F.col(name).cast("double") for name in ("n_labelled", "n_bad", "family_n_labelled", "family_n_bad")
+def _segments() -> Column:
+    return F.array_remove(F.split("shape", "/"), "")
+
+
+def _tested_branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Each family's branches at every ``level`` still ahead, and the ``side`` on which each differs: -1, 0 or 1."""
+    parent = [*_FAMILY, "level"]
+    steps = shapes.select("*", F.posexplode(_segments()).alias("level", "segment")).where("level >= reached")
+    branches = write_and_reread(steps.groupBy(*parent, "segment").agg(*_label_sums(), F.count("*").alias("n_shapes")))
+    siblings = branches.groupBy(*parent).agg(*_label_sums("all_"), F.count("*").alias("n_members"))
+    tested = salted_join(branches, write_and_reread(siblings.where(F.col("n_members") > 1)), parent, F.col("segment"))
+    n, bad, all_n, all_bad = (
+        F.col(name).cast("double") for name in ("n_labelled", "n_bad", "all_n_labelled", "all_n_bad")
     )
-    # The squared z-score of the branch against the rest of its family is the chi-square of their 2 x 2 table.
-    margins = n * (family_n - n) * family_bad * (family_n - family_bad)
-    chi_square = F.try_divide(family_n * (bad * family_n - family_bad * n) ** 2, margins)
-    apart = tested.where(chi_square >= settings.significance**2)
-    return apart.select(*parent, "segment", F.col("n_shapes").alias("n_members"))
+    # The squared z-score of the branch against its siblings is the chi-square of their 2 x 2 table.
+    excess, margins = bad * all_n - all_bad * n, n * (all_n - n) * all_bad * (all_n - all_bad)
+    differs = (n >= settings.least_labels) & (F.try_divide(all_n * excess**2, margins) >= settings.significance**2)
+    return tested.select(*parent, "segment", "n_shapes", F.when(differs, F.signum(excess)).otherwise(0).alias("side"))
+
+
+def _class_name() -> Column:
+    """Aggregate: the name of a merged branch, such as ``news``, ``{news|sport}`` or ``{arts|...|sport}``."""
+    first, last, count = F.min("segment"), F.max("segment"), F.count("*")
+    listed = F.concat_ws("|", first, F.when(count > 2, "..."), last)
+    return F.when(count == 1, first).otherwise(F.concat(F.lit("{"), listed, F.lit("}")))
+
+
+def _split(shapes: DataFrame, branches: DataFrame, forks: DataFrame) -> DataFrame:
+    """Part the families at the ``level`` of their fork. The shapes of all others are left with no level ``reached``."""
+    at_fork = salted_join(branches, forks, [*_FAMILY, "level"], F.col("segment")).drop("n_members")
+    is_named = F.array_contains(F.col("named.level"), F.col("level"))
+    leaving = write_and_reread(at_fork.where(is_named | (F.col("side") != 0)))
+    classes = leaving.groupBy(*_FAMILY, "side").agg(_class_name().alias("name"), F.count("*").alias("n_members"))
+    renamed = salted_join(leaving, write_and_reread(classes), [*_FAMILY, "side"], F.col("segment"))
+    names = write_and_reread(renamed.select(*_FAMILY, "segment", "name", F.col("n_shapes").alias("n_members")))
+
+    forked = salted_join(shapes, forks, _FAMILY, F.col("shape"), "left").drop("n_members")
+    forked = forked.withColumn("segment", F.get(_segments(), "level"))
+    moved = salted_join(forked.where(F.col("segment").isNotNull()), names, [*_FAMILY, "segment"], F.col("shape"), "left")
+    earlier = F.filter("named", lambda branch: branch["level"] < F.col("level"))
+    named = F.when(F.isnull("name"), F.col("named")).otherwise(F.array_append(earlier, F.struct("level", "name")))
+    going_on = moved.withColumns({"named": named, "reached": F.col("level")}).select(*shapes.columns)
+    ended = forked.where(F.isnull("segment")).withColumn("reached", F.lit(None)).select(*shapes.columns)
+    return going_on.unionByName(ended)
 
 
 def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Walk the stored shapes down their hosts' trees and add the ``template`` that each ends in."""
-    segments = F.array_remove(F.split("shape", "/", settings.levels), "")
-    depth = shapes.agg(F.max(F.size(segments))).first()[0] or 0
-    walked = shapes.withColumn("template", F.lit(""))
-    for level in range(depth):
-        walked = walked.withColumn("segment", F.coalesce(F.get(segments, level), F.lit("")))
-        goes_on = F.col("segment") != ""
-        apart = write_and_reread(_distinct_branches(walked.where(goes_on), settings))
-        named = salted_join(walked, apart, ["host", "template", "segment"], F.col("shape"), "left")
-        step = F.when(F.col("n_members").isNotNull(), F.col("segment")).when(goes_on, "*")
-        walked = write_and_reread(named.select(*shapes.columns, F.concat_ws("/", "template", step).alias("template")))
-    return walked.withColumn("template", F.coalesce(F.nullif("template", F.lit("")), F.lit("/")))
+    """Walk the stored shapes down their hosts' trees and add the ``template`` that each ends in.
+
+    A family stays together down to its first fork, so all its levels are tested at once and that fork is taken. The
+    rounds thus follow the forks on a path, however deep it is.
+    """
+    start = {"named": F.array().cast("array<struct<level: int, name: string>>"), "reached": F.lit(0)}
+    going, ended = shapes.withColumns(start), []
+    while True:
+        branches = _tested_branches(going, settings)
+        first_fork = F.min(F.when(F.col("side") != 0, F.col("level"))).alias("level")
+        families = branches.groupBy(*_FAMILY).agg(first_fork, F.sum("n_shapes").alias("n_members"))
+        forks = write_and_reread(families.dropna(subset="level"))
+        if forks.isEmpty():
+            break
+        walked = write_and_reread(_split(going, branches, forks))
+        going = walked.where(F.col("reached").isNotNull())
+        ended.append(walked.where(F.isnull("reached")))
+    names = F.map_from_entries("named")
+    steps = F.transform(_segments(), lambda _, level: F.coalesce(names[level], F.lit("*")))
+    template = F.concat(F.lit("/"), F.array_join(steps, "/"))
+    return reduce(DataFrame.unionByName, ended, going).select(*shapes.columns, template.alias("template"))
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:

@@ -40,20 +40,35 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-# A line break and any comment marks, then either a copyright statement to the line's end or a list item's number.
+_COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|\(c\)[ \t]*+(?:copyright|\d{4})|©)"
+# The words with which licences and notices open, and before which a copyright statement therefore ends.
+_OPENING = (
+    r"\b(?:permission (?:is|to)|redistribution and|(?:licen[sc]ed|released|distributed) under|spdx-"
+    r"|this (?:is free|program|project|software|source|work)\b)"
+)
+# The words that follow "copyright" where it is part of a sentence and names no holder.
+_NO_HOLDER = r"(?:and|holders?|laws?|licen[sc]es?|notices?|or|owners?)\b"
+_COMMENT_MARKS = r"[^\p{L}\p{N}\n©(]*+"
+# At the start of a line: a copyright statement, or a list item's number.
 _LINE_NOISE = (
-    r"\n[^\p{L}\p{N}\n©(]*+"
-    r"(?:(?:copyright[ \t:]*(?:\(c\)|©|\d{4}|[<\[{])|(?:©|\(c\))[ \t]*(?:copyright|\d{4})|©)[^\n]*"
-    r"|\(?(?:\d{1,2}|[a-z])[.)](?=[ \t]+\S))"
+    rf"\n{_COMMENT_MARKS}(?:{_COPYRIGHT}[^\n]*?(?=\n|\z|{_OPENING})|\(?(?:\d{{1,2}}|[a-z])[.)](?=[ \t]+\S))"
 )
+# A statement without year or sign counts only as a short line that opens a paragraph, for wrapped text may look alike.
+_UNDATED_STATEMENT = rf"\n{_COMMENT_MARKS}\n{_COMMENT_MARKS}copyright[ \t:]++(?!{_NO_HOLDER})[^\n]{{1,80}}+(?=\n)"
+# A statement inside a line counts only between a licence's title and its opening words.
+_INNER_STATEMENT = rf"copyright[ \t:]*+(?:\(c\)|©|\d{{4}})[^\n]{{0,200}}?(?={_OPENING})"
 # Whose name may not be used for endorsement; every project fills in its own.
 _ENDORSER = r"(?s)neither\W++the\W++names?\W++of\W.{1,100}?\Wnor\W++the\W++names"
 
 
 def canonical_lines(text: Column) -> Column:
     """The canonical form of a text, still with its line breaks."""
-    lowered = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
-    stated = F.replace(F.regexp_replace(lowered, _LINE_NOISE, "\n"), F.lit("&"), F.lit("and"))
+    lines = F.concat(F.lit("\n\n"), F.lower(F.coalesce(text, F.lit(""))))
+    for line_end in ("\r\n", "\r"):
+        lines = F.replace(lines, F.lit(line_end), F.lit("\n"))
+    for noise, left in ((_LINE_NOISE, "\n"), (_UNDATED_STATEMENT, "\n\n"), (_INNER_STATEMENT, "")):
+        lines = F.regexp_replace(lines, noise, left)
+    stated = F.replace(lines, F.lit("&"), F.lit("and"))
     unnamed = F.regexp_replace(stated, _ENDORSER, "neither the name of the copyright holder nor the names")
     squeezed = F.regexp_replace(unnamed, r"[^\p{L}\p{N}\n]+", "")
     return reduce(lambda done, pair: F.replace(done, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), squeezed)

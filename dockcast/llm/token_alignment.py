@@ -11,11 +11,11 @@ before B. :func:`group_arrays` and :func:`group_text` unpack it.
 """
 
 import json
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -28,7 +28,7 @@ from dockcast.llm.frames import map_batches
 from dockcast.llm.vocabularies import TextCodec, WordCache, ship
 from dockcast.runtime import scratch_folder
 
-BLOCK_BYTES = 2 * MIB
+BLOCK_BYTES = MIB // 2
 # One token of a link is a suffix of the other, so two vocabularies allow fewer distinct links than twice their bytes:
 # about a million for 50,000 entries each. Counts are broadcast, and refused beyond this many.
 MOST_DISTINCT_LINKS = 2**24
@@ -189,6 +189,16 @@ def store_alignments(alignments: DataFrame, path: str | None = None) -> DataFram
     return spark.read.schema(alignments.schema).parquet(path)
 
 
+def _blockwise(function: Callable[[pa.Array], pa.Array], kind: str, groups: Column | str) -> Column:
+    """Apply a function to packed groups a block at a time. All such columns of one projection share a Python worker."""
+
+    def apply(packed: pa.Array) -> pa.Array:
+        cut = blocks([pa.record_batch({"groups": packed})], "groups", 2 * BLOCK_BYTES)
+        return pa.concat_arrays([function(block["groups"]) for block in cut])
+
+    return F.arrow_udf(apply, kind)(groups)
+
+
 def _links(groups: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every link as its id of A and its id of B in one integer, and where each text's links begin."""
     codes, offsets = _codes_of(groups)
@@ -221,24 +231,24 @@ def with_link_support(alignments: DataFrame, link_counts: DataFrame) -> DataFram
     if len(table) > MOST_DISTINCT_LINKS:
         raise ValueError("there are more distinct links than two vocabularies can have")
     a_ids, b_ids, counts, is_best = (column.to_numpy().astype(np.int64) for column in table.columns)
-    lookup = (a_ids << 32 | b_ids, np.append(is_best, 0), np.append(counts, 0))
+    # An unknown link is found at place -1, where a zero stands.
+    lookup = (pd.Index(a_ids << 32 | b_ids), np.append(is_best, 0), np.append(counts, 0))
     shipped = alignments.sparkSession.sparkContext.broadcast(lookup)
 
-    @F.arrow_udf("n_best bigint, count_sum bigint")
     def support(groups: pa.Array) -> pa.Array:
-        (known, *figures), (links, offsets) = shipped.value, _links(groups)
-        places = pc.index_in(links, pa.array(known)).fill_null(len(known)).to_numpy()
-        sums = [row_sums(figure[places], offsets) for figure in figures]
+        (known, *per_link), (links, offsets) = shipped.value, _links(groups)
+        places = known.get_indexer(links)
+        sums = [row_sums(figure[places], offsets) for figure in per_link]
         return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
 
-    supported = alignments.withColumns({"n_links": F.col("n_groups"), "support": support("groups")})
+    figures = _blockwise(support, "n_best bigint, count_sum bigint", "groups")
+    supported = alignments.withColumns({"n_links": F.col("n_groups"), "support": figures})
     return supported.select("*", "support.*").drop("support")
 
 
 def group_arrays(groups: Column | str) -> Column:
     """Packed groups as an array with the ids ``a`` and ``b`` of each group."""
 
-    @F.arrow_udf("array<struct<a: array<int>, b: array<int>>>")
     def unpack(packed: pa.Array) -> pa.Array:
         codes, offsets = _codes_of(packed)
         a_ends, b_ends = _side_ends(codes)
@@ -246,24 +256,28 @@ def group_arrays(groups: Column | str) -> Column:
         a, b = (sides.take(np.arange(side, len(sides), 2)) for side in (0, 1))
         return list_column(pa.StructArray.from_arrays([a, b], ["a", "b"]), np.searchsorted(b_ends, offsets))
 
-    return unpack(groups)
+    return _blockwise(unpack, "array<struct<a: array<int>, b: array<int>>>", groups)
 
 
-def _spellings(id_bits: int) -> pa.Array:
+def _spellings(n_ids: int) -> pa.Array:
     """Each decimal id with each of the four marks that may stand before it."""
-    return pa.array([f"{mark}{token_id}" for token_id in range(1 << id_bits) for mark in (",", "|", ";", "")])
+    marks, ids = pa.array([",", "|", ";", ""]).take(np.arange(4 * n_ids) % 4), pa.array(np.arange(4 * n_ids) // 4)
+    return pc.binary_join_element_wise(marks, ids.cast(pa.string()), "")
 
 
 def group_text(groups: Column | str) -> Column:
     """Packed groups as text such as ``12,7|40;9|3,5``: the ids of A and of B, group by group."""
+    spellings = _spellings(0)
 
-    @F.arrow_udf("string")
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = cache(_spellings)
-        for codes, offsets in map(_codes_of, batches):
-            ids, marks = codes >> 1, np.diff(codes & 1, prepend=0) % 3
-            marks[offsets[offsets < len(codes)]] = 3
-            data, starts = bytes_of(spellings(int(ids.max(initial=0)).bit_length()).take(4 * ids + marks))
-            yield binary_column(data, starts[offsets]).view(pa.string())
-
-    return spell(groups)
+    def spell(packed: pa.Array) -> pa.Array:
+        nonlocal spellings
+        codes, offsets = _codes_of(packed)
+        places = np.diff(codes & 1, prepend=np.int32(0)) % 3
+        places[offsets[offsets < len(codes)]] = 3
+        places += 4 * (codes >> 1)
+        if (highest := int(places.max(initial=0))) >= len(spellings):
+            spellings = _spellings(1 << (highest // 4).bit_length())
+        data, starts = bytes_of(spellings.take(places))
+        return binary_column(data, starts[offsets]).view(pa.string())
+
+    return _blockwise(spell, "string", groups)

@@ -139,7 +139,7 @@ def _split(shapes: DataFrame, branches: DataFrame, forks: DataFrame) -> DataFram
 
     forked = salted_join(shapes, forks, _FAMILY, F.col("shape"), "left").drop("n_members")
     forked = forked.withColumn("segment", F.get(_segments(), "level"))
-    moved = salted_join(forked.where(F.col("segment").isNotNull()), names, [*_FAMILY, "segment"], F.col("shape"), "left")
+    moved = salted_join(forked.dropna(subset="segment"), names, [*_FAMILY, "segment"], F.col("shape"), "left")
     earlier = F.filter("named", lambda branch: branch["level"] < F.col("level"))
     named = F.when(F.isnull("name"), F.col("named")).otherwise(F.array_append(earlier, F.struct("level", "name")))
     going_on = moved.withColumns({"named": named, "reached": F.col("level")}).select(*shapes.columns)

@@ -69,7 +69,7 @@ def plain_report(rows: list[dict], plain_groups) -> list[dict]:
 def awkward_texts(count: int) -> list[str]:
     rng = random.Random(3)
     parts = [*"the The in ing 's 'll 12 3 . , é 渔 🙂 ﬁ <s> </s> <unk> <0x41> <|endoftext|> x.com".split(), *" " * 8]
-    parts += ["\n", "\r\n", "\t", " ", " ", "\x00", "\x1c", "�", " " * 17]
+    parts += ["\n", "\r\n", "\t", "\u00a0", "\u2003", "\x00", "\x1c", "\ufffd", " " * 17]
     return ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(count)]
 
 

@@ -24,7 +24,7 @@ from dockcast.operators.gate_bounds import statistic_bounds, sure_verdicts, with
 from dockcast.operators.gates import FAILED_VALIDATION, PASSED, count_verdicts, gate_verdict
 from dockcast.operators.merging import pool
 from dockcast.operators.validation import suite_passes
-from dockcast.runtime import broadcast_if_small, write_and_reread
+from dockcast.runtime import broadcast_if_small, checkpoint, write_and_reread
 
 FIRST = "first"
 # A round tries this many days ahead for each day that a station's baseline has stood.
@@ -168,15 +168,15 @@ def daily_gates(hours: DataFrame, config: DriftConfig = DriftConfig()) -> DataFr
     n_days = F.count("*").over(Window.partitionBy("station")).alias("n_days")
     tested = days.where("valid").select(*_STATION_DAY, "day_number", "n_current", n_days)
     values = numeric_values(dated.join(tested, _STATION_DAY), ["station", "day_number", "n_current", "n_days"])
-    values = write_and_reread(with_cells(values))
+    longest = days.where("valid").agg(F.max("n_current")).first()[0] or 0
+    values = write_and_reread(with_cells(values, longest))
     at_worst = _verdicts(column_verdicts(_bounded_statistics(values), _TRIAL, config), config)
     sure = write_and_reread(at_worst.where(F.col("verdict") == PASSED))
-    longest = days.where("valid").agg(F.max("n_current")).first()[0] or 0
 
     walks = tested.groupBy("station").agg(F.max("day_number").alias("last_valid"))
     rounds = [walks.withColumns({"accepted": F.lit(1), "judged": F.lit(1), "taken": F.array(F.lit(FIRST))})]
     while not (going := rounds[-1].where(F.col("judged") < F.col("last_valid")).drop("taken")).isEmpty():
-        tried = _try(values, _plan_trials(going, sure), longest, config)
+        tried = _try(values, checkpoint(_plan_trials(going, sure)), longest, config)
         rounds.append(write_and_reread(_advance(going, pool(sure, tried))))
 
     steps = pool(*rounds).select("station", "judged", F.posexplode(F.reverse("taken")).alias("days_back", "verdict"))

@@ -28,15 +28,20 @@ CUTS = 512
 BLOCK_DAYS, PAIRS_AT_ONCE = 1024, 128
 
 _COLUMN = ["station", "column_name"]
-_TEST = ["station", "base", "day_number", "column_name"]
+_TRIAL = ["station", "base", "day_number"]
 _BOUNDS = pa.schema(
     {"station": pa.string(), "base": pa.int32(), "day_number": pa.int32(), "column_name": pa.string()}
     | dict(zip(Bounds._fields, [pa.int64()] * 3 + [pa.bool_()] + [pa.float64()] * 4))
 )
 
 
-def with_cells(values: DataFrame) -> DataFrame:
-    """Add the ``cell`` of each value. The values come with their station's ``n_current`` rows by then and ``n_days``."""
+def with_cells(values: DataFrame, longest: int) -> DataFrame:
+    """Add each value's ``cell``. The values come with their station's ``n_current`` rows by then, and its ``n_days``.
+
+    If even the ``longest`` series has no more rows than it would have cells, each value is its own cell.
+    """
+    if longest <= 4 * CUTS:
+        return values.drop("n_current", "n_days").withColumn("cell", F.col("value"))
     drawn = values.where(F.pmod(F.xxhash64("day_number", "value"), F.col("n_current")) < CUTS)
     each_block = F.explode(F.sequence(F.lit(0), F.floor(F.col("n_days") / BLOCK_DAYS)))
     cuts = drawn.select(*_COLUMN, "value", F.col("value").alias("cut"), each_block.alias("block"))
@@ -98,6 +103,7 @@ def sure_verdicts(bounds: DataFrame, config: DriftConfig) -> DataFrame:
     names = ["ks_statistic", "wasserstein_score", "jensen_shannon_score", "chi_square_statistic"]
     as_statistics = f"struct<{', '.join(f'{name}: double' for name in names)}>"
     both = bounds.select("*", F.inline(F.array(*[end.cast(as_statistics) for end in ends])))
-    verdicts = column_verdicts(both.withColumns({"n_distinct": n_distinct, "z_statistic": F.lit(0.0)}), _TEST[:3], config)
+    statistics = both.withColumns({"n_distinct": n_distinct, "z_statistic": F.lit(0.0)})
+    verdicts = column_verdicts(statistics, _TRIAL, config)
     agreed = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in ("drifted", "ks_failed")]
-    return verdicts.groupBy(*_TEST).agg(*agreed)
+    return verdicts.groupBy(*_TRIAL, "column_name").agg(*agreed)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from dockcast.config import ForecasterConfig
 from dockcast.operators.forecasting import forecast_windows, rounded_outputs
-from dockcast.operators.merging import pool
 from dockcast.operators.windows import history_windows, last_rows
 from dockcast.schemas import BY_STATION, MEASURES, STATION_TIME
 

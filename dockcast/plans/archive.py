@@ -38,8 +38,8 @@ def import_raw_archive(
     """Add two folders of ``<station>.csv`` files to the raw status and weather tables, record for record.
 
     Nothing is merged or dropped: repeated and empty records are stored too. Each row notes its ``file_name`` and its
-    place there, ``record``, and ids follow that order. Columns that the raw tables do not know are kept as text. A rerun
-    adds only new files and the records that have been appended to known ones.
+    place there, ``record``, and ids follow that order. Columns that the raw tables do not know are kept as text.
+    A rerun adds only new files and the records that have been appended to known ones.
 
     Under ``reports``, the tables ``status_skipped`` and ``weather_skipped`` list the files that gave no rows, and
     ``status_damaged`` and ``weather_damaged`` the records that could be read only in part. Returns the number of rows

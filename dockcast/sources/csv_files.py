@@ -81,12 +81,12 @@ def _records(spark: SparkSession, folder: Folder, names: list[str], width: int)
 
 def _headers(records: DataFrame) -> DataFrame:
     """Per file that has a record with any text: its ``file_name``, that first record's place and its ``names``."""
-    filled = records.where(F.btrim(F.array_join("cells", ""), F.lit(" \t﻿")) != "")
+    filled = records.where(F.btrim(F.array_join("cells", ""), F.lit(" \t\ufeff")) != "")
     firsts = filled.groupBy("file").agg(F.min("place").alias("place"))
     headers = records.join(broadcast_if_small(firsts), ["file", "place"])
     seen_as = percent_decode("file.name")
     file_name = F.when(F.col("file.is_alias"), percent_decode(F.regexp_replace(seen_as, "^as-", ""))).otherwise(seen_as)
-    names = F.transform("cells", lambda cell: F.nullif(F.btrim(cell, F.lit(' "﻿')), F.lit("")))
+    names = F.transform("cells", lambda cell: F.nullif(F.btrim(cell, F.lit(' "\ufeff')), F.lit("")))
     described = {"file_name": file_name, "header_place": F.col("place"), "names": names}
     return checkpoint(headers.withColumns(described).select("file", *described))
 
@@ -137,10 +137,10 @@ def read_csv(
 ) -> CsvFiles:
     """Every ``*.csv`` in a folder under a declared schema, also those whose names start with a dot or an underscore.
 
-    Each file's columns are matched by the names in its own header: they may come in any order, and absent ones are null,
-    as are empty and unreadable cells. A file is skipped if it lacks the schema's first column, and unknown columns are
-    ignored. With ``all_columns``, any declared column makes a file usable, and unknown ones are kept as text, under
-    names other than the ``reserved`` ones. A missing folder holds no files.
+    Each file's columns are matched by the names in its own header: they may come in any order, and absent ones are
+    null, as are empty and unreadable cells. A file is skipped if it lacks the schema's first column, and unknown
+    columns are ignored. With ``all_columns``, any declared column makes a file usable, and unknown ones are kept as
+    text, under names other than the ``reserved`` ones. A missing folder holds no files.
     """
     declared, folder = StructType.fromDDL(schema), Folder(spark, path)
     names, width = [name for name in folder.names() if name.endswith(".csv")], FIRST_WIDTH
@@ -157,8 +157,8 @@ def read_csv(
     needed = declared.names if all_columns else declared.names[:1]
     usable = F.arrays_overlap("names", F.lit(needed)).eqNullSafe(True)
     files = headers.where(usable).withColumn("places", places).drop("names")
-    placed = records.join(broadcast_if_small(files), "file").withColumn("record", F.col("place") - F.col("header_place"))
-    placed = placed.where(F.col("record") > 0)
+    placed = records.join(broadcast_if_small(files), "file")
+    placed = placed.withColumn("record", F.col("place") - F.col("header_place")).where(F.col("record") > 0)
 
     cells = [F.get("cells", F.col("places")[i]) for i in range(len(wanted))]
     values = [_typed(cell, field).alias(field.name) for field, cell in zip(declared, cells)]

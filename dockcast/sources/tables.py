@@ -173,7 +173,12 @@ class Table:
         return self.append(rows, label, consumed, by_day)
 
     def append_numbered(
-        self, rows: DataFrame, id_column: str, label: str | None = None, has_ids: bool = False, by_day: str | None = None
+        self,
+        rows: DataFrame,
+        id_column: str,
+        label: str | None = None,
+        has_ids: bool = False,
+        by_day: str | None = None,
     ) -> DataFrame:
         """Add rows under ids that go on from the highest stored one, in the order that the rows are in.
 

@@ -62,7 +62,7 @@ def stream_feeds_to_forecasts(
     interval: str | None = None,
     config: ForecasterConfig = ForecasterConfig(),
 ) -> StreamingQuery:
-    """Run the live service: store both feeds, keep the combined table up to date, and forecast the stations that change.
+    """Run the live service: store both feeds, keep the combined table up to date, and forecast changed stations.
 
     The raw tables ``status`` and ``weather`` may hold earlier rows, which count like new ones: a late reading revises
     its hour and late weather completes one. The hours that ``combined`` holds when the job first starts are never

@@ -11,7 +11,7 @@ from dockcast.sources.tables import Table, Versions, days_of
 class RunningTotals:
     """Totals per key. ``merged`` reduces rows to one per key, and takes its own results as input too.
 
-    A batch stores only its own sums. The table adds up older ones as it folds them, so a key lies in a few rows at most.
+    A batch stores only its own sums. The table adds up older ones as it folds them, so a key has a few rows at most.
     With ``by_day``, which is one of the keys, only the days asked for are ever read.
     """
 

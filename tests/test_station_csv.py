@@ -116,7 +116,8 @@ def test_a_header_of_any_width_is_read(spark, tmp_path):
 def test_an_archive_is_imported_record_for_record_and_only_once(spark, frame, tmp_path):
     first = f'address,last_update,available_bikes,Record\n"A\nstreet",{START_MS},5.0,x\n,,,\n,{START_MS},5,\n'
     status = {"_A.csv": first, "B.csv": "status,a.b\n OPEN ,1\n", "C.csv": "other\n1\n"}
-    folders = [write_files(tmp_path / "status", status), write_files(tmp_path / "weather", {".A.csv": "humidity\nNaN\n"})]
+    weather = {".A.csv": "humidity\nNaN\n"}
+    folders = [write_files(tmp_path / "status", status), write_files(tmp_path / "weather", weather)]
     paths = [*folders, *(f"{tmp_path}/{name}" for name in ("raw_status", "raw_weather", "reports"))]
     assert tuples(import_raw_archive(spark, *paths)) == [("status", "B", 1), ("status", "_A", 3), ("weather", ".A", 1)]
     write_files(tmp_path / "status", {"_A.csv": f"{first},0,6,\n"})

@@ -96,7 +96,8 @@ def test_upserts_by_day_write_only_their_rows_and_fold_into_few_pieces(table, fr
 
 def test_an_append_opens_only_the_days_that_it_touches(table, frame):
     junk = at(-24 * 365 * 100)
-    table.append_new(frame(HOURS, [("a", at(24 * day), 0) for day in range(5)] + [("a", junk, 0)]), ["key", "timestamp"])
+    stored = [("a", at(24 * day), 0) for day in range(5)] + [("a", junk, 0)]
+    table.append_new(frame(HOURS, stored), ["key", "timestamp"])
     batch = frame(HOURS, [("a", at(48), 1), ("a", at(49), 1), ("a", junk, 1)])
     assert {Path(file).parent.name for file in table.read_near(batch, "timestamp").inputFiles()} == {
         "utc_day=2026-04-03",

@@ -61,6 +61,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._system.mkdirs(self._child(name).getParent())
         if not self._system.rename(draft, self._child(name)):
             raise OSError(f"could not create {self.path}/{name}")
 

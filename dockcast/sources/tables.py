@@ -24,7 +24,7 @@ from dockcast.operators.merging import keep_last, overlapping, pool, unseen_rows
 from dockcast.operators.ordering import with_ids
 from dockcast.runtime import checkpoint
 from dockcast.schemas import SERVICE_TABLES
-from dockcast.sources.commits import UNDATED, Commit, CommitLog, Pieces, pieces_to_fold
+from dockcast.sources.commits import RECORDS, UNDATED, Commit, CommitLog, Pieces, pieces_to_fold
 from dockcast.sources.files import Folder
 
 # What jobs accept as input: the path of a table or of plain Parquet, or rows that are already at hand.
@@ -248,8 +248,11 @@ class Table:
 
     def _unused_number(self, head: Commit) -> int:
         """The next number without a folder, so that the remains of an unfinished write are never reused."""
-        if not head.version and not all(name.startswith(("_", ".", COMMIT_COLUMN)) for name in self._folder.names()):
-            raise ValueError(f"{self.path} holds files that are not part of a table")
+        if not head.version:
+            if not all(name.startswith(("_", ".", COMMIT_COLUMN)) for name in self._folder.names()):
+                raise ValueError(f"{self.path} holds files that are not part of a table")
+            if self._folder.holds(RECORDS) and self._folder.size_of(RECORDS):
+                raise ValueError(f"{self.path} has records that cannot be read, and a new write would hide its rows")
         number = head.number + 1
         while any(self._folder.holds(f"{base}{COMMIT_COLUMN}={number}") for base in ("", _FOLDED)):
             number += 1

@@ -200,6 +200,12 @@ def test_plain_parquet_is_read_but_never_written_into(spark, table, pairs):
         table.replace(pairs())
 
 
+def test_a_table_whose_first_record_is_missing_is_not_started_anew(spark, table, pairs):
+    Folder(spark, table.path).write_text("_commits/unknown", "{}")
+    with pytest.raises(ValueError, match="cannot be read"):
+        table.append(pairs())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         folders = [None]

@@ -5,18 +5,22 @@ Cutting a phrase that occurs ``a`` times gives two parts that occur ``l`` and ``
 strong as its weakest cut.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.frames import salted_join
 from dockcast.llm.phrase_counts import MAX_WORDS, MIN_COUNT, count_phrases
-from dockcast.runtime import task_count, write_and_reread
+from dockcast.runtime import broadcast_if_small, task_count, write_and_reread
 
 TOP = 2000
 SUBSUMED_PERCENT = 50
 SCORE_SCALE = 1_000_000
 
 _PHRASE = ["lang", "phrase"]
+# The milestones that a share offers. It needs to offer one on average.
+_MILESTONES = 2
 
 
 def _exact(name: str) -> Column:
@@ -59,11 +63,31 @@ def score_phrases(counts: DataFrame, subsumed_percent: int = SUBSUMED_PERCENT) -
     return standing.withColumn("weakest", weakest).select(*_PHRASE, "a", "weakest.l", "weakest.r", "weakest.score")
 
 
+def _order() -> Column:
+    return F.struct((-F.col("score")).alias("score"), (-F.col("a")).alias("a"), "phrase")
+
+
 def _leading(scored: DataFrame, groups: list[Column | str], top: int) -> DataFrame:
-    order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    order = Window.partitionBy(*groups).orderBy(_order())
     return scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
 
 
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """Each language's ``top`` phrases and few more, found without any task sorting a whole language.
+
+    Shares of a language are ranked apart. Every ``step``-th phrase of a share vouches for that many that are at least
+    as good, so enough such milestones, taken best first, set a bar that all the top phrases reach.
+    """
+    n_shares = task_count(scored.sparkSession)
+    step, rank = math.ceil(top / n_shares), F.col("rank")
+    enough = math.ceil(top / step)
+    leaders = write_and_reread(_leading(scored, ["lang", F.pmod(F.xxhash64("phrase"), F.lit(n_shares))], top))
+    milestones = leaders.where((rank % step == 0) & (rank <= _MILESTONES * step))
+    bars = _leading(milestones, ["lang"], enough).where(rank == enough).select("lang", _order().alias("bar"))
+    barred = leaders.join(broadcast_if_small(bars), "lang", "left")
+    return barred.where(F.isnull("bar") | (_order() <= F.col("bar"))).drop("bar")
+
+
 def top_collocations(
     documents: DataFrame,
     top: int = TOP,
@@ -77,9 +101,9 @@ def top_collocations(
     often as they occur. A null language is "und"; null and empty texts add nothing, and a language without a frequent
     phrase has no rows.
     """
+    if top < 1:
+        raise ValueError("top must be at least 1")
     counts = write_and_reread(count_phrases(documents, max_words, min_count))
-    # Shares of a language are ranked first, so that no task sorts all its phrases.
-    share = F.pmod(F.xxhash64("phrase"), F.lit(task_count(documents.sparkSession)))
-    ranked = _leading(_leading(score_phrases(counts, subsumed_percent), ["lang", share], top), ["lang"], top)
+    ranked = _leading(_contenders(score_phrases(counts, subsumed_percent), top), ["lang"], top)
     sizes = counts.where(F.col("phrase") == "").select("lang", F.col("count").alias("n"))
     return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ SQL_DEFAULTS = {
 # The largest table that is broadcast, measured as JSON text.
 BROADCAST_BYTES = 32 * 2**20
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
     """Apply the settings that the session leaves open, and return their names."""
@@ -66,8 +70,15 @@ def _scratch_root(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as the application, or the :func:`run_step` it is in."""
+    return f"{_step_folder.get() or _scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _own_scratch(spark: SparkSession) -> Iterator[str]:
+    """Make a new scratch folder, and remove it with its contents at the end of the block."""
+    with Folder(spark, _scratch_root(spark, shared_folder(spark))).temporary_child() as path:
+        yield path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -82,15 +93,42 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
     A checkpoint keeps Spark's size estimate, which such a loop raises to a power on every pass until merely
     computing it stalls the planner. A written table starts again from its real size.
     """
-    path = scratch_folder(rows.sparkSession)
+    return _stored_at(rows, scratch_folder(rows.sparkSession))
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _step_into(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    with _own_scratch(spark) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            return _stored_at(build(), path)
+        finally:
+            _step_folder.reset(outer)
+
+
+def run_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write and reread the result of ``build``. The scratch tables that it made on the way go, also if it fails."""
+    return _step_into(spark, build, scratch_folder(spark))
+
+
+def run_chain(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass rows through one or more steps, each as by :func:`run_step`. A result goes once the next is written."""
+    spark = rows.sparkSession
+    with ExitStack() as latest:
+        for step in steps[:-1]:
+            with latest.pop_all():
+                rows = _step_into(spark, partial(step, rows), f"{latest.enter_context(_own_scratch(spark))}/rows")
+        return run_step(spark, partial(steps[-1], rows))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's idle cores serve another."""
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 

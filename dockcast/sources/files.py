@@ -1,6 +1,8 @@
 """Listing and small marker files on any file system that Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,16 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._folder)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a subfolder with a new name, give its path, and remove it with its contents at the end of the block."""
+        name = f"step-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._child(name))
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(self._child(name), True)
+
     def names(self) -> list[str]:
         """The names of its files and subfolders, sorted."""
         if not self.exists():

@@ -4,27 +4,35 @@ A code is cut into ``m`` segments, each with its own hash table. Step ``t`` of a
 all keys that differ from the query's in ``t // m`` bits. A code not met by then differs in more than ``t`` bits
 altogether, so the search ends at the first step that is at least the k-th best verified distance.
 
-The codes are dealt into shards of bounded size, each indexed in its own task and searched by bounded blocks of the
-queries. Spark then merges the shards' best.
+Spark partitions each table into *cells* by a prefix of the key, so a code is stored once for each segment. One pass
+makes the steps of one radius. A query *probes* only the cells whose prefix is within that radius of its own, and takes
+its k-th distance in the whole index along as a bound. Queries drop out of the passes as they finish.
 """
 
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockcast.llm.arrays import matrix_of, offsets_of, opens_run, ranges, stretches
-from dockcast.runtime import spread, write_and_reread
+from dockcast.llm.frames import map_batches, salted_join
+from dockcast.runtime import broadcast_if_small, task_count, write_and_reread
 
 NEIGHBOURS = 10
-SHARD_CODES = 500_000
-BLOCK_QUERIES = 50_000
-# The most table lookups, and about the most candidates, that a task holds at once.
+CELL_CODES = 250_000
+# The most probes or table lookups, and about the most candidates, that a task holds at once.
 STEP_SIZE = 500_000
 
+_ENTRIES = pa.schema({"cell": pa.int64(), "code": pa.binary(), "id": pa.int64()})
+_PROBES = pa.schema({"cell": pa.int64(), "code": pa.binary(), "flips": pa.int64(), "bound": pa.int64()})
+_FOUND = pa.schema({"query": pa.binary(), "distance": pa.int64(), "id": pa.int64(), "code": pa.binary()})
+
 
 def sign_code(vector: Column) -> Column:
     """One bit per component, set where it is positive, first component first. Null for a null or empty vector."""
@@ -43,53 +51,87 @@ def _first_of_runs(opens: np.ndarray, k: int) -> np.ndarray:
     return positions - np.maximum.accumulate(positions * opens) < k
 
 
-class SegmentTables:
-    """The hash tables of one shard. Codes are rows of bytes, and on equal distance the earlier row is nearer."""
+def _number(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """The integer that these bits of each code spell. Codes are rows of bytes."""
+    number = np.zeros(len(codes), np.int64)
+    for place, bit in enumerate(bits.tolist()):
+        number |= (codes[:, bit // 8] >> (bit % 8) & 1).astype(np.int64) << place
+    return number
 
-    def __init__(self, codes: np.ndarray):
-        n_bits = 8 * codes.shape[1]
-        # Segments of about log2(n) bits leave about one code under each key.
-        self._segments = np.array_split(np.arange(n_bits), -(-n_bits // max(len(codes).bit_length(), 4)))
-        self._words, self._tables = self._as_words(codes), []
-        for segment, keys in zip(self._segments, self._keys(codes)):
-            self._tables.append((np.argsort(keys), offsets_of(np.bincount(keys, minlength=1 << len(segment)))))
 
-    @staticmethod
-    def _as_words(codes: np.ndarray) -> np.ndarray:
-        return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
-
-    def _keys(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        for segment in self._segments:
-            bits = ((codes[:, bit // 8] >> (bit % 8) & 1).astype(np.int64) for bit in segment.tolist())
-            yield sum(values << place for place, values in enumerate(bits))
-
-    def _candidates(self, table: int, keys: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of an index into ``keys`` and a row whose segment differs from that key in exactly ``radius`` bits."""
-        rows, offsets = self._tables[table]
-        flips = np.flatnonzero(np.bitwise_count(np.arange(len(offsets) - 1)) == radius)
-        for asked in stretches(np.full(len(keys), len(flips)), STEP_SIZE):
-            probes = (keys[asked, None] ^ flips).ravel()
-            starts, sizes = offsets[probes], offsets[probes + 1] - offsets[probes]
-            askers = np.repeat(np.arange(asked.start, asked.stop), len(flips))
+def _as_words(codes: np.ndarray) -> np.ndarray:
+    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+
+
+class Layout:
+    """The segments of a code, and how many bits of each pick one of at least ``n_cells`` cells of its table."""
+
+    def __init__(self, n_bits: int, n_codes: int, n_cells: int):
+        # Segments of about log2(n) bits leave about one code under each key.
+        self.segments = np.array_split(np.arange(n_bits), -(-n_bits // max(n_codes.bit_length(), 4)))
+        self.prefix_bits = min((n_cells - 1).bit_length(), len(self.segments[-1]))
+
+    def _cells(self, codes: np.ndarray, table: int) -> np.ndarray:
+        return table << self.prefix_bits | _number(codes, self.segments[table][: self.prefix_bits])
+
+    def bits_within(self, cell: int) -> np.ndarray:
+        return self.segments[cell >> self.prefix_bits][self.prefix_bits :]
+
+    def entries(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each code with its cell in every table."""
+        for batch in filter(len, batches):
+            codes = matrix_of(batch["code"], np.uint8)
+            for table in range(len(self.segments)):
+                yield pa.record_batch([self._cells(codes, table), batch["code"], batch["id"]], schema=_ENTRIES)
+
+    def probes(self, batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
+        """Each query with the cells that it still needs at this radius, and the ``flips`` left for the key's rest."""
+        masks = np.flatnonzero(np.bitwise_count(np.arange(1 << self.prefix_bits)) <= radius)
+        flips = radius - np.bitwise_count(masks).astype(np.int64)
+        for batch in filter(len, batches):
+            codes, bounds = matrix_of(batch["code"], np.uint8), batch["bound"].to_numpy()
+            for table in range(len(self.segments)):
+                own, going = self._cells(codes, table), np.flatnonzero(bounds >= radius * len(self.segments) + table)
+                for some in stretches(np.full(len(going), len(masks)), STEP_SIZE):
+                    askers, mask = (grid.ravel() for grid in np.meshgrid(going[some], np.arange(len(masks))))
+                    columns = [own[askers] ^ masks[mask], batch["code"].take(askers), flips[mask], bounds[askers]]
+                    yield pa.record_batch(columns, schema=_PROBES)
+
+
+class _Cell:
+    """The hash table of one cell's ``entries``, which are sorted by id, over the rest of the key, ``bits``."""
+
+    def __init__(self, entries: pa.RecordBatch, bits: np.ndarray):
+        codes = matrix_of(entries["code"], np.uint8)
+        keys = _number(codes, bits)
+        self._entries, self._bits, self._words = entries, bits, _as_words(codes)
+        self._rows, self._offsets = np.argsort(keys), offsets_of(np.bincount(keys, minlength=1 << len(bits)))
+        self._mask_sizes = np.bitwise_count(np.arange(1 << len(bits)))
+
+    def _candidates(self, keys: np.ndarray, flips: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of an index into ``keys`` and a row whose key differs from that one in exactly ``flips`` bits."""
+        masks = np.flatnonzero(self._mask_sizes == flips)
+        for asked in stretches(np.full(len(keys), len(masks)), STEP_SIZE):
+            lookups = (keys[asked, None] ^ masks).ravel()
+            starts, sizes = self._offsets[lookups], self._offsets[lookups + 1] - self._offsets[lookups]
+            askers = np.repeat(np.arange(asked.start, asked.stop), len(masks))
             for some in stretches(sizes, STEP_SIZE):
-                yield np.repeat(askers[some], sizes[some]), rows[ranges(starts[some], sizes[some])]
+                yield np.repeat(askers[some], sizes[some]), self._rows[ranges(starts[some], sizes[some])]
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distances and rows of each query's ``k`` nearest codes, nearest first."""
-        n, words, keys = len(self._words), self._as_words(queries), list(self._keys(queries))
-        k, unreached = min(k, n), (8 * queries.shape[1] + 1) * n
+    def search(self, probes: pa.RecordBatch, flips: int, k: int) -> pa.RecordBatch:
+        """For each probe, the ``k`` nearest of the candidates that are within its bound."""
+        queries, n = matrix_of(probes["code"], np.uint8), len(self._words)
         # A neighbour is held as distance * n + row, which sorts in the order wanted.
-        best, going = np.tile(unreached + np.arange(k), (len(queries), 1)), np.arange(len(queries))
-        for step in count():
-            radius, table = divmod(step, len(self._tables))
-            for askers, rows in self._candidates(table, keys[table][going], radius):
-                askers = going[askers]
-                found = np.bitwise_count(words[askers] ^ self._words[rows]).sum(axis=1, dtype=np.int64) * n + rows
-                better = found < best[askers, -1]
-                self._merge(best, askers[better], found[better])
-            going = going[best[going, -1] // n > step]
-            if not len(going):
-                return np.divmod(best, n)
+        words, beyond = _as_words(queries), (probes["bound"].to_numpy()[:, None] + 1) * n
+        best = beyond + np.arange(min(k, n))
+        for askers, rows in self._candidates(_number(queries, self._bits), flips):
+            found = np.bitwise_count(words[askers] ^ self._words[rows]).sum(axis=1, dtype=np.int64) * n + rows
+            better = found < best[askers, -1]
+            self._merge(best, askers[better], found[better])
+        askers, places = np.nonzero(best < beyond)
+        distances, rows = np.divmod(best[askers, places], n)
+        neighbours = self._entries.select(["id", "code"]).take(rows).columns
+        return pa.record_batch([probes["code"].take(askers), distances, *neighbours], schema=_FOUND)
 
     @staticmethod
     def _merge(best: np.ndarray, askers: np.ndarray, found: np.ndarray) -> None:
@@ -100,57 +142,95 @@ class SegmentTables:
         best[touched] = found[order[_first_of_runs(opens_run(askers[order]), k)]].reshape(-1, k)
 
 
-def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    if not len(queries) or not len(shard):
-        asked, rows, distances = np.zeros((3, 0), np.int64)
-    else:
-        # Of equal codes only the k lowest ids can be anyone's neighbours, so copies do not swell the tables.
-        shard = shard.sort_by([("code", "ascending"), ("id", "ascending")])
-        shard = shard.filter(_first_of_runs(opens_run(*matrix_of(shard["code"], np.uint8).T), k)).sort_by("id")
-        tables = SegmentTables(matrix_of(shard["code"], np.uint8))
-        distances, rows = tables.search(matrix_of(queries["code"], np.uint8), k)
-        asked = np.repeat(np.arange(len(queries)), rows.shape[1])
-    columns = [*queries.select(["id", "code"]).take(asked).columns, shard["id"].take(rows.ravel()), distances.ravel()]
-    return pa.table(columns, ["query_id", "query_code", "neighbour_id", "distance"])
-
-
-def nearest_codes(
-    codes: DataFrame,
-    queries: DataFrame,
-    k: int = NEIGHBOURS,
-    shard_codes: int = SHARD_CODES,
-    block_queries: int = BLOCK_QUERIES,
-) -> DataFrame:
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, int, pa.RecordBatch]]:
+    """Sorted batches, cut wherever ``cell``, ``part`` or ``flips`` changes, with these three."""
+    for batch in batches:
+        keys = [batch[name].to_numpy() for name in ("cell", "part", "flips")]
+        for start, stop in pairwise([*np.flatnonzero(opens_run(*keys)).tolist(), len(batch)]):
+            yield *(int(key[start]) for key in keys), batch[start:stop]
+
+
+def _search_cells(batches: Iterable[pa.RecordBatch], layout: Layout, k: int) -> Iterator[pa.RecordBatch]:
+    """A cell's entries come first, with negative ``flips``, and are held while its probes stream by."""
+    for (cell, _), runs in groupby(_runs(batches), itemgetter(0, 1)):
+        entries, table = [], None
+        for *_, flips, rows in runs:
+            if flips < 0:
+                entries.append(rows)
+            elif entries:
+                table = table or _Cell(pa.concat_batches(entries), layout.bits_within(cell))
+                yield table.search(rows, flips, k)
+
+
+class _Index:
+    """The stored entries of all tables. A cell with over twice its share of the codes is cut into parts."""
+
+    def __init__(self, codes: DataFrame, n_codes: int, n_bits: int, cell_codes: int):
+        spark, n_cells = codes.sparkSession, n_codes // cell_codes + 1
+        self.layout = Layout(n_bits, n_codes, max(n_cells, spark.sparkContext.defaultParallelism))
+        self._n_tasks = max(task_count(spark), n_cells * len(self.layout.segments))
+        self._entries = write_and_reread(map_batches(codes, self.layout.entries, from_arrow_schema(_ENTRIES)))
+        sizes = self._entries.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_codes)).alias("n_parts"))
+        self._cut_cells = broadcast_if_small(sizes.where(F.col("n_parts") > 1))
+
+    def search(self, queries: DataFrame, radius: int, k: int) -> DataFrame:
+        """What the steps of one radius find for each query's ``code`` within its ``bound``."""
+        n_parts = F.coalesce("n_parts", F.lit(1))
+        entries = self._entries.join(self._cut_cells, "cell", "left")
+        entries = entries.withColumns({"part": F.pmod(F.xxhash64("id"), n_parts), "flips": F.lit(-1)})
+        probes = map_batches(queries, partial(self.layout.probes, radius=radius), from_arrow_schema(_PROBES))
+        probes = probes.join(self._cut_cells, "cell", "left")
+        probes = probes.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        both = entries.unionByName(probes, allowMissingColumns=True).drop("n_parts")
+        cells = both.repartition(self._n_tasks, "cell", "part").sortWithinPartitions("cell", "part", "flips", "id")
+        return map_batches(cells, partial(_search_cells, layout=self.layout, k=k), from_arrow_schema(_FOUND))
+
+
+def _improved(going: DataFrame, found: DataFrame, k: int, n_bits: int) -> DataFrame:
+    """Merge what a pass found into each query's ``best``, and lower its ``bound`` to the k-th distance."""
+    news = found.groupBy("query").agg(F.collect_set(F.struct("distance", "id", "code")).alias("news"))
+    joined = going.join(news.withColumnRenamed("query", "code"), "code", "left")
+    best = F.slice(F.sort_array(F.array_union("best", F.coalesce("news", F.array()))), 1, k)
+    bound = F.coalesce(F.get("best", k - 1)["distance"], F.lit(n_bits))
+    return joined.withColumn("best", best).withColumn("bound", bound).drop("news")
+
+
+def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, cell_codes: int = CELL_CODES) -> DataFrame:
     """Each query's ``k`` nearest codes: ``query_id``, ``rank`` from 1, ``neighbour_id`` and Hamming ``distance``.
 
     Both tables have an integer ``id`` and a binary ``code``. Ties go to the lower id, and a query that is among the
     codes finds itself. Rows with a null id or a null or empty code take no part, repeated rows count once, and shorter
-    codes are filled up with zero bits. With fewer than ``k`` codes all are returned. The two sizes bound a task and do
-    not affect the result.
+    codes are filled up with zero bits. An id with several codes is a neighbour by each of them, and as a query gets a
+    ranking for each. With fewer than ``k`` codes all are returned. ``cell_codes`` bounds what a task holds and does not
+    affect the result.
     """
     if k < 1:
         raise ValueError("k is at least 1")
 
-    def usable(rows: DataFrame) -> tuple[DataFrame, int, int]:
-        present = rows.select(F.col("id").cast("bigint"), "code").where("id is not null and length(code) > 0")
-        stored = write_and_reread(present.distinct())
-        return stored, *stored.agg(F.count("*"), F.coalesce(F.max(F.length("code")), F.lit(1))).first()
-
-    (codes, n_codes, code_bytes), (queries, n_queries, query_bytes) = usable(codes), usable(queries)
-    n_blocks = n_queries // block_queries + 1
-    n_shards = max(n_codes // shard_codes + 1, codes.sparkSession.sparkContext.defaultParallelism // n_blocks)
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("id").cast("bigint"), "code").where("id is not null and length(code) > 0").distinct()
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        code = F.rpad("code", max(code_bytes, query_bytes), F.lit(b"\0")).alias("code")
-        place = F.pmod(F.xxhash64("id", "code"), F.lit(n_own)).cast("int").alias(own)
-        cells = rows.select("id", code, place, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
-        return spread(cells, ["shard", "block"]).groupBy("shard", "block")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k)
+    def measured(rows: DataFrame) -> tuple[DataFrame, int, int]:
+        stored = write_and_reread(rows)
+        return stored, *stored.agg(F.count("*"), F.coalesce(F.max(F.length("code")), F.lit(1))).first()
 
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
-    cells = blocks.cogroup(dealt(codes, "shard", n_shards, "block", n_blocks))
-    found = cells.applyInArrow(search, "query_id bigint, query_code binary, neighbour_id bigint, distance bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbour_id"))
-    return found.select("query_id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)
+    # Of equal codes only the k lowest ids can be anyone's neighbours. Each task drops the others before the shuffle.
+    numbered = usable(codes).withColumn("copy", F.row_number().over(Window.partitionBy("code").orderBy("id")))
+    codes, n_codes, code_bytes = measured(numbered.where(F.col("copy") <= k))
+    queries, _, query_bytes = measured(usable(queries))
+    n_bits, k = 8 * max(code_bytes, query_bytes), max(min(k, n_codes), 1)
+    padded = F.rpad("code", n_bits // 8, F.lit(b"\0")).alias("code")
+    index, queries = _Index(codes.select("id", padded), n_codes, n_bits, cell_codes), queries.select("id", padded)
+
+    going, finished = queries.groupBy("code").agg(F.count("*").alias("n_members")), []
+    going = going.withColumns({"best": F.array(), "bound": F.lit(n_bits).cast("bigint")})
+    for radius in count():
+        state = write_and_reread(_improved(going, index.search(going.select("code", "bound"), radius, k), k, n_bits))
+        covered = F.col("bound") < (radius + 1) * len(index.layout.segments)
+        finished.append(state.where(covered))
+        if (going := state.where(~covered)).isEmpty():
+            break
+    answered = salted_join(queries, reduce(DataFrame.union, finished), ["code"], F.col("id"))
+    ranked = answered.select(F.col("id").alias("query_id"), F.posexplode("best").alias("place", "neighbour"))
+    rank, neighbour = (F.col("place") + 1).alias("rank"), F.col("neighbour.id").alias("neighbour_id")
+    return ranked.select("query_id", rank, neighbour, "neighbour.distance")

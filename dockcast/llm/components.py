@@ -12,6 +12,9 @@ from dockcast.llm.arrays import offsets_of, opens_run, row_sums, rows_of, stretc
 from dockcast.llm.frames import map_batches, salted_join
 from dockcast.runtime import spread, write_and_reread
 
+# A group is cut into no more blocks than this merely to share out its pairs, since every block costs a copy of it.
+SHARED_OUT_BLOCKS = 8
+
 # Says for two arrays of member numbers which of their pairs are linked. Within a tile, all firsts are the same.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Builds that test from the payloads of some members and the number of the tile that each is in.
@@ -103,12 +106,19 @@ def _block(n_blocks: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64("node", "group", F.lit(seed)), n_blocks)
 
 
-def _block_count(weight: Column, n_members: Column, capacity: int) -> Column:
-    """A block holds half a tile."""
-    return F.least(F.ceil(2 * weight / capacity), n_members)
+class _TileSize(NamedTuple):
+    """The weight that a task can hold, and the number of members whose pairs are enough work for it."""
+
+    weight: int
+    members: int
+
+    def block_count(self, weight: Column, n_members: Column) -> Column:
+        """A block holds half a tile."""
+        for_work = F.least(F.ceil(2 * n_members / self.members), F.lit(SHARED_OUT_BLOCKS))
+        return F.least(F.greatest(F.ceil(2 * weight / self.weight), for_work), n_members)
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int, finer: Subgroups | None) -> DataFrame:
+def _remaining_tiles(members: DataFrame, components: DataFrame, size: _TileSize, finer: Subgroups | None) -> DataFrame:
     """Tiles in which any two members of a group meet, unless both are in its largest component already.
 
     A group that would copy each member into more tiles than it has ``finer`` groups is taken by those instead.
@@ -119,8 +129,8 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int, f
     largest = F.max(F.struct("weight", "n", "component"))
     shapes = parts.groupBy("group").agg(
         largest["component"].alias("largest"),
-        _block_count(F.sum("weight") - largest["weight"], F.sum("n") - largest["n"], capacity).alias("n_open"),
-        _block_count(largest["weight"], largest["n"], capacity).alias("n_settled"),
+        size.block_count(F.sum("weight") - largest["weight"], F.sum("n") - largest["n"]).alias("n_open"),
+        size.block_count(largest["weight"], largest["n"]).alias("n_settled"),
         F.sum("n").alias("n_members"),
     )
     n_open, n_settled, settled = F.col("n_open"), F.col("n_settled"), F.col("component") == F.col("largest")
@@ -136,28 +146,35 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int, f
     if finer is None or shaped.where(sprawling).isEmpty():
         return tiles
     regrouped = shaped.where(sprawling).select("node", "weight").join(finer.members, "node")
-    return tiles.unionByName(_remaining_tiles(regrouped, components, capacity, None))
+    return tiles.unionByName(_remaining_tiles(regrouped, components, size, None))
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, capacity: int, finer: Subgroups | None = None
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    capacity: int,
+    finer: Subgroups | None = None,
+    tile_members: int | None = None,
 ) -> DataFrame:
     """The connected components of all linked pairs that share a group, without listing those pairs.
 
     ``members`` has ``group``, ``node`` and a positive ``weight``. ``payloads`` has one row per ``node`` with what
-    ``matcher`` needs. Both are read more than once. A task works on *tiles* of about ``capacity`` weight.
+    ``matcher`` needs. Both are read more than once. A task works on *tiles* of about ``capacity`` weight. Where pairs
+    are dear to test, ``tile_members`` also shares out the groups that are light but have more members than that.
 
     A group beyond that is first dealt into tiles twice over, at random, which joins up a mass of copies at linear
     cost. Then the members left outside its largest component meet all others block by block, so no link is lost.
     """
     totals = members.groupBy("group").agg(F.count("*").alias("n_members"), F.sum("weight").alias("total"))
     totals = write_and_reread(totals.where(F.col("n_members") > 1))
-    sized, too_large = salted_join(members, totals, ["group"], F.col("node")), F.col("total") > capacity
-    n_tiles = F.when(too_large, _block_count(F.col("total"), F.col("n_members"), capacity)).otherwise(1)
+    sized, size = salted_join(members, totals, ["group"], F.col("node")), _TileSize(capacity, tile_members or capacity)
+    too_large = (F.col("total") > size.weight) | (F.col("n_members") > size.members)
+    n_tiles = F.when(too_large, size.block_count(F.col("total"), F.col("n_members"))).otherwise(1)
     tile = F.explode(F.array_distinct(F.array(_block(n_tiles, 0), _block(n_tiles, 1))))
     dealt = sized.select(*members.columns, tile.alias("tile"))
     components = connected_components(_spanning_links(dealt, payloads, matcher, capacity))
     if totals.where(too_large).isEmpty():
         return components
-    dealt = _remaining_tiles(sized.where(too_large).select(*members.columns), components, capacity, finer)
+    dealt = _remaining_tiles(sized.where(too_large).select(*members.columns), components, size, finer)
     return connected_components(components.unionByName(_spanning_links(dealt, payloads, matcher, capacity)))

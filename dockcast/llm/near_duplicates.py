@@ -3,7 +3,8 @@
 1. Each text becomes a set of word shingles and a signature: 16 bits of each of 120 minimum hashes. Two signatures
    differ in a symbol with probability one minus the Jaccard similarity of the sets.
 2. Documents with equal sets collapse into one node, so exact copies cost nothing further.
-3. A multi-index Hamming join finds the neighbourhoods of nodes with close signatures.
+3. A multi-index Hamming join finds the neighbourhoods of nodes with close signatures. Its crowded buckets are first
+   rid of the nodes that provably have no similar partner there, such as pages that share only a template.
 4. Within a neighbourhood, close pairs are confirmed on their full sets, and the links form components.
 
 A confirmed link is never wrong. The only loss is a similar pair whose signatures happen to lie beyond the join's
@@ -12,6 +13,7 @@ radius, which is chosen so that this befalls under one in a million pairs right
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 from math import comb
 
@@ -22,10 +24,11 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import MIB, blocks, matrix_column, offsets_of, opens_run, ranges, row_sums, scramble, stretches
 from dockcast.llm.components import Matcher, PairTest, Subgroups, link_within_groups
+from dockcast.llm.crowds import thin_crowds
 from dockcast.llm.frames import map_batches, salted_join, with_row_key
 from dockcast.llm.hamming_join import SYMBOL, TILE_SIGNATURES, MultiIndex, hamming_components, probe_buckets
 from dockcast.llm.words import Words, word_count
-from dockcast.runtime import broadcast_if_small, write_and_reread
+from dockcast.runtime import broadcast_if_small, run_step, write_and_reread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -33,6 +36,8 @@ SIGNATURE_LENGTH = 120
 MISS_PROBABILITY = 1e-6
 # A text counts as at least this long when a tile is filled, which bounds both its texts and their bytes.
 LEAST_TEXT_BYTES = 1024
+# Texts cost more to compare than signatures: a group of them is a crowd from this fraction of a tile on.
+CROWDS_PER_TILE = 16
 
 
 def miss_probability(index: MultiIndex, similarity: float) -> float:
@@ -109,9 +114,7 @@ def _shared_shingles(texts: pa.Array, tiles: np.ndarray, shingle_words: int) ->
     return sizes, np.cumsum(counts > 1)[numbers[shared]], offsets_of(row_sums(shared, offsets_of(sizes)))
 
 
-def _jaccard_matcher(index: MultiIndex, threshold: float, shingle_words: int) -> Matcher:
-    least = Fraction(threshold).limit_denominator(10**6)
-
+def _jaccard_matcher(index: MultiIndex, least: Fraction, shingle_words: int) -> Matcher:
     def matcher(members: pa.StructArray, tiles: np.ndarray) -> PairTest:
         close = index.closeness(members.field("signature"))
         sizes, shingles, offsets = _shared_shingles(members.field("text"), tiles, shingle_words)
@@ -139,18 +142,21 @@ def _jaccard_matcher(index: MultiIndex, threshold: float, shingle_words: int) ->
 
 def _links(keyed: DataFrame, nodes: DataFrame, threshold: float, shingle_words: int, tile_size: int) -> DataFrame:
     """The ``component`` of every node that is linked to a lower one. Only the texts of candidates are shuffled."""
-    index = index_for(threshold)
-    buckets = probe_buckets(nodes, index)
+    index, least = index_for(threshold), Fraction(threshold).limit_denominator(10**6)
+    texts, crowd_size = keyed.select(F.col("row_key").alias("node"), "text"), max(tile_size // CROWDS_PER_TILE, 4)
+    shingler = partial(shingle_sets, size=shingle_words)
+    buckets = thin_crowds(probe_buckets(nodes, index), nodes, texts, shingler, least, crowd_size)
     near = hamming_components(nodes, buckets, index, tile_size).select("node", F.col("component").alias("group"))
     candidates = near.union(near.select(F.col("group").alias("node"), "group").distinct())
-    texts = keyed.select(F.col("row_key").alias("node"), "text").join(broadcast_if_small(candidates), "node")
+    texts = texts.join(broadcast_if_small(candidates), "node")
     members = write_and_reread(texts.dropDuplicates(["node"]).join(nodes.select("node", "signature", "weight"), "node"))
     return link_within_groups(
         members.select("group", "node", "weight"),
         members.select("node", "signature", "text"),
-        _jaccard_matcher(index, threshold, shingle_words),
+        _jaccard_matcher(index, least, shingle_words),
         tile_size * LEAST_TEXT_BYTES,
         Subgroups(buckets, index.n_probes),
+        crowd_size,
     )
 
 
@@ -161,7 +167,7 @@ def _by_id() -> Column:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One ``node`` for each non-empty set, with the ``first`` of its ``n_copies`` rows."""
-    equal = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "signature")
+    equal = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "signature", "n_shingles")
     sets = equal.agg(F.min(_by_id()).alias("first"), F.max("weight").alias("weight"), F.count("*").alias("n_copies"))
     return sets.withColumn("node", F.col("first.row_key"))
 
@@ -180,9 +186,12 @@ def _group_firsts(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _grouped(keyed: DataFrame, threshold: float, shingle_words: int, tile_size: int) -> DataFrame:
     """Per row: ``row_key``, ``doc_id``, ``n_shingles``, and the ``first`` row of its group by id."""
     sketches = write_and_reread(_sketches(keyed, shingle_words))
-    nodes = write_and_reread(_distinct_sets(sketches))
-    firsts = write_and_reread(_group_firsts(nodes, _links(keyed, nodes, threshold, shingle_words, tile_size)))
-    rows = salted_join(sketches, firsts, ["digest"], F.col("row_key"), "left")
+
+    def firsts() -> DataFrame:
+        nodes = write_and_reread(_distinct_sets(sketches))
+        return _group_firsts(nodes, _links(keyed, nodes, threshold, shingle_words, tile_size))
+
+    rows = salted_join(sketches, run_step(keyed.sparkSession, firsts), ["digest"], F.col("row_key"), "left")
     return rows.select("row_key", "doc_id", "n_shingles", F.coalesce("first", _by_id()).alias("first"))
 
 

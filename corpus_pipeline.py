@@ -7,6 +7,7 @@ last return the columns that they were given. Nulls, repeated rows and empty tab
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from dockcast.llm.near_duplicates import drop_near_duplicates
 from dockcast.llm.queries import WORD_TOKENIZER, read
 from dockcast.llm.substrings import drop_repeated_passages
 from dockcast.llm.vocabularies import vocabulary_path
-from dockcast.runtime import start_session, write_and_reread
+from dockcast.runtime import run_chain, start_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again from there."""
-    docs = read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = write_and_reread(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is reread from Parquet, and removed once the next is written."""
+    return run_chain(read(spark, sf_dir), [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
 
 
 def main() -> None:

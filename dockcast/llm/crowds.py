@@ -90,36 +90,51 @@ def _hopeful(members: DataFrame, threshold: Fraction) -> DataFrame:
     return bounded.where((F.col("smallest") <= F.col("reach")) & (size <= F.col("furthest"))).select("group", "node")
 
 
+def _sizes(buckets: DataFrame) -> DataFrame:
+    return buckets.groupBy("group").agg(F.count("*").alias("n_members"))
+
+
+def _by_outsiders(buckets: DataFrame, crowd: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets that hold nodes of the crowd alone, and all others."""
+    filled = _sizes(buckets.join(crowd, "node", "left_semi")).join(_sizes(buckets), ["group", "n_members"])
+    groups = hint_by_size(write_and_reread(filled.select("group")))
+    return buckets.join(groups, "group", "left_semi"), buckets.join(groups, "group", "left_anti")
+
+
 def thin_crowds(
     buckets: DataFrame, nodes: DataFrame, texts: DataFrame, shingler: Shingler, threshold: Fraction, crowd_size: int
 ) -> DataFrame:
     """Groups that hold every pair of ``buckets`` whose Jaccard similarity reaches ``threshold``, and fewer others.
 
     ``buckets`` has ``group`` and ``node``, as has the result, and ``nodes`` has each one's ``n_shingles``. These
-    are stored tables. ``texts`` has each node's ``text`` once or more often. Only the nodes of buckets with more than
-    ``crowd_size`` members are shingled, and a bucket that holds any other node stays whole.
+    are stored tables, and a node is in a bounded number of buckets. ``texts`` has each node's ``text`` once or more
+    often. Only the nodes of buckets with more than ``crowd_size`` members are shingled, and a bucket that holds any
+    other node is passed on as it is.
     """
-    sizes = buckets.groupBy("group").agg(F.count("*").alias("n_members"))
-    large = write_and_reread(sizes.where(F.col("n_members") > crowd_size))
+    large = write_and_reread(_sizes(buckets).where(F.col("n_members") > crowd_size))
     if large.isEmpty():
         return buckets
 
     def thinned() -> DataFrame:
-        packed = salted_join(buckets, large, ["group"], F.col("node")).select("node").distinct()
+        in_large = salted_join(buckets, large, ["group"], F.col("node"))
+        packed = in_large.groupBy("node").agg(F.collect_list("group").alias("groups"))
         crowd = write_and_reread(nodes.select("node", "n_shingles").join(packed, "node"))
-        crowd_texts = texts.join(hint_by_size(crowd.select("node")), "node")
-        n_shingles = crowd.agg(F.sum("n_shingles")).first()[0]
-        scarce = write_and_reread(_scarce_shingles(crowd_texts, shingler, n_shingles, crowd_size))
+        crowd_nodes, n_shingles = hint_by_size(crowd.select("node")), crowd.agg(F.sum("n_shingles")).first()[0]
+        scarce = write_and_reread(_scarce_shingles(texts.join(crowd_nodes, "node"), shingler, n_shingles, crowd_size))
 
         n_rarer = F.sum("n_scarce").over(Window.partitionBy("node").orderBy("n_holders", "group")) - F.col("n_scarce")
         holders = scarce.join(crowd, "node").withColumn("n_left", F.col("n_shingles") - n_rarer)
         totals = crowd.join(scarce.groupBy("node").agg(F.sum("n_scarce").alias("n_scarce")), "node", "left")
-        commons = totals.withColumn("n_left", F.col("n_shingles") - F.coalesce("n_scarce", F.lit(0))).drop("n_scarce")
+        commons = totals.withColumn("n_left", F.col("n_shingles") - F.coalesce("n_scarce", F.lit(0)))
 
-        members = write_and_reread(buckets.join(commons, "node", "left"))
         small = buckets.join(hint_by_size(large.select("group")), "group", "left_anti")
-        whole = small.join(members.where(F.isnull("n_left")).select("group"), "group", "left_semi")
-        within_crowd = members.dropna().union(holders.where(F.col("n_holders") > 1).select(*members.columns))
-        return whole.union(_hopeful(within_crowd, threshold)).distinct()
+        own, mixed = _by_outsiders(small, crowd_nodes)
+        sizes = ["node", "n_shingles", "n_left"]
+        within_crowd = (
+            commons.select(F.explode("groups").alias("group"), *sizes)
+            .union(own.join(commons, "node").select("group", *sizes))
+            .union(holders.where(F.col("n_holders") > 1).select("group", *sizes))
+        )
+        return mixed.unionByName(_hopeful(within_crowd, threshold))
 
     return run_step(buckets.sparkSession, thinned)

@@ -14,6 +14,8 @@ from dockcast.runtime import spread, write_and_reread
 
 # A group is cut into no more blocks than this merely to share out its pairs, since every block costs a copy of it.
 SHARED_OUT_BLOCKS = 8
+# Random dealing costs two copies however many tiles it fills, and small tiles join a mass of copies just as well.
+DEALT_TILE_SHARE = 0.25
 
 # Says for two arrays of member numbers which of their pairs are linked. Within a tile, all firsts are the same.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -117,6 +119,11 @@ class _TileSize(NamedTuple):
         for_work = F.least(F.ceil(2 * n_members / self.members), F.lit(SHARED_OUT_BLOCKS))
         return F.least(F.greatest(F.ceil(2 * weight / self.weight), for_work), n_members)
 
+    def dealt_count(self, weight: Column, n_members: Column) -> Column:
+        """The number of tiles into which a group is dealt twice over."""
+        for_work = F.ceil(2 * n_members / (DEALT_TILE_SHARE * self.members))
+        return F.greatest(self.block_count(weight, n_members), F.least(for_work, n_members))
+
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, size: _TileSize, finer: Subgroups | None) -> DataFrame:
     """Tiles in which any two members of a group meet, unless both are in its largest component already.
@@ -170,7 +177,7 @@ def link_within_groups(
     totals = write_and_reread(totals.where(F.col("n_members") > 1))
     sized, size = salted_join(members, totals, ["group"], F.col("node")), _TileSize(capacity, tile_members or capacity)
     too_large = (F.col("total") > size.weight) | (F.col("n_members") > size.members)
-    n_tiles = F.when(too_large, size.block_count(F.col("total"), F.col("n_members"))).otherwise(1)
+    n_tiles = F.when(too_large, size.dealt_count(F.col("total"), F.col("n_members"))).otherwise(1)
     tile = F.explode(F.array_distinct(F.array(_block(n_tiles, 0), _block(n_tiles, 1))))
     dealt = sized.select(*members.columns, tile.alias("tile"))
     components = connected_components(_spanning_links(dealt, payloads, matcher, capacity))

@@ -90,6 +90,16 @@ def test_a_sprawling_group_is_linked_through_its_subgroups_at_linear_cost(spark,
     assert shipped.value < 5 * 400
 
 
+def test_a_mass_of_light_copies_is_joined_in_tiles_that_do_not_grow_with_it(frame):
+    def all_linked(members, tiles):
+        assert np.bincount(tiles).max() <= 128
+        return lambda first, second: np.ones(len(first), bool)
+
+    members = frame("group bigint, node bigint, weight int", [(0, node, 1) for node in range(4000)])
+    found = link_within_groups(members, members.select("node"), all_linked, 10**6, tile_members=128)
+    assert tuples(found, "node", "component") == [(node, 0) for node in range(1, 4000)]
+
+
 def test_a_tile_of_copies_costs_one_test_per_member():
     tests = []
 

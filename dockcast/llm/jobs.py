@@ -20,8 +20,9 @@ from dockcast.llm import (
     token_alignment,
     token_shards,
 )
+from dockcast.llm.page_labels import has_cue, learn_cues, visible_text
 from dockcast.llm.quality_classifier import MAX_EXAMPLES, fit_neighbour_model, score_documents
-from dockcast.llm.url_filters import Rule, judge_urls, looks_like_spam
+from dockcast.llm.url_filters import Rule, judge_urls
 
 
 def filter_quality(spark: SparkSession, documents: str, output: str, vocabulary_folder: str | None = None) -> None:
@@ -66,10 +67,16 @@ def scan_licences(spark: SparkSession, documents: str, output: str, more_licence
     licences.scan_licences(spark.read.parquet(documents), catalogue).write.parquet(output)
 
 
-def filter_urls(spark: SparkSession, pages: str, output: str, rules: str | None = None) -> None:
-    """Judge every page's URL; the rules are a JSON file with a list of objects with verdict, host and path."""
+def filter_urls(
+    spark: SparkSession, pages: str, documents: str, labels: str, output: str, rules: str | None = None
+) -> None:
+    """Judge every page's URL by rules, and by how many pages under similar URLs read like the bad documents.
+
+    The labels have doc_id and bad. The rules are a JSON file with a list of objects with verdict, host and path.
+    """
     written = [Rule(**rule) for rule in json.loads(Path(rules).read_text(encoding="utf-8"))] if rules else []
-    judge_urls(spark.read.parquet(pages), looks_like_spam(F.col("html")), written).write.parquet(output)
+    cues = learn_cues(spark.read.parquet(documents), spark.read.parquet(labels))
+    judge_urls(spark.read.parquet(pages), has_cue(visible_text(F.col("html")), cues), written).write.parquet(output)
 
 
 def search_codes(

@@ -1,7 +1,7 @@
 """Ready-made corpus queries, each ``(spark, data_dir) -> DataFrame``, over a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``embeddings`` (vec_id,
-embedding) and ``pages`` (page_id, url, html). Vocabularies are read from the folder that ``TOKENIZER_DIR`` names.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings``
+(vec_id, embedding) and ``pages`` (page_id, url, html). Vocabularies are read from the folder ``TOKENIZER_DIR``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,12 @@ from dockcast.llm.hamming_search import nearest_codes, sign_code
 from dockcast.llm.licences import scan_licences
 from dockcast.llm.mixing import cycling_weights, plan_mix
 from dockcast.llm.near_duplicates import near_duplicate_groups
+from dockcast.llm.page_labels import has_cue, learn_cues, visible_text
 from dockcast.llm.quality_classifier import fit_neighbour_model, score_documents
 from dockcast.llm.repeated_lines import apply_bitmaps, keep_bitmaps
 from dockcast.llm.substrings import cut_repeated_passages
 from dockcast.llm.token_shards import write_token_shards
-from dockcast.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls, looks_like_spam
+from dockcast.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
 from dockcast.llm.vocabularies import vocabulary_path
 from dockcast.llm.words import single_spaced
 from dockcast.runtime import scratch_folder
@@ -40,6 +41,12 @@ def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFr
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def bad_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each labelled ``doc_id``, whether it is ``bad``: of low quality or toxic."""
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    return read(spark, data_dir, "labels").select("doc_id", bad.alias("bad"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.85 between five-word shingles."""
     return near_duplicate_groups(read(spark, data_dir), threshold=0.85)
@@ -77,8 +84,9 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict, by ``URL_RULES`` or else by how many pages of its template look like spam."""
-    return judge_urls(read(spark, data_dir, "pages"), looks_like_spam(F.col("html")), URL_RULES)
+    """Each page's verdict, by ``URL_RULES`` or else by how many pages of its template read like bad documents."""
+    cues = learn_cues(read(spark, data_dir), bad_documents(spark, data_dir))
+    return judge_urls(read(spark, data_dir, "pages"), has_cue(visible_text(F.col("html")), cues), URL_RULES)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

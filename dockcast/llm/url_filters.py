@@ -28,12 +28,6 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Eight or more hexadecimal digits and dashes, a decimal digit and a letter among them: a hash or a UUID.
 _IDENTIFIER = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])(?=[0-9-]*+[a-f])[0-9a-f-]{8,}+(?![a-z])"
 
-# Words that mark a page as gambling, pill or adult spam, and the limits beyond which its text is not prose.
-SPAM_WORDS = ("bets", "casino", "jackpot", "payday", "pills", "porn", "viagra", "xxx")
-LEAST_PAGE_WORDS = 20
-MOST_SYMBOLS_PER_WORD = 0.3
-LEAST_DISTINCT_WORDS = 0.2
-
 
 class Rule(NamedTuple):
     """A verdict for a host and all its subdomains, where the path starts with ``path``."""
@@ -65,22 +59,6 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def looks_like_spam(html: Column) -> Column:
-    """A weak label from a page's visible text: spam words, next to no text, many symbols or few distinct words."""
-    hidden = r"(?is)<(?:script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)|&#?\w++;"
-
-    def judge(text: Column) -> Column:
-        words = F.split(F.trim(text), r"\s+")
-        n_words, n_symbols = F.size(words), F.regexp_count(text, F.lit(r"[#*$%&|!]"))
-        # Prose has ever fewer new words as it goes on, so only so many distinct ones are asked of any text.
-        monotonous = F.size(F.array_distinct(words)) < F.least(LEAST_DISTINCT_WORDS * n_words, F.lit(200))
-        spam = text.rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
-        junk = (n_words < LEAST_PAGE_WORDS) | (n_symbols > MOST_SYMBOLS_PER_WORD * n_words) | monotonous
-        return F.when(text.isNotNull(), junk | spam)
-
-    return F.transform(F.array(F.regexp_replace(html, hidden, " ")), judge)[0]
-
-
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     """The ``rule`` and ``verdict`` of the longest rule that fits. Blocking wins among equally long ones."""
     host, fitting = F.col("host"), []

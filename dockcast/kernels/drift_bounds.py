@@ -23,10 +23,12 @@ class History(NamedTuple):
     least: np.ndarray
     most: np.ndarray
 
-    def spread_until(self, day: int) -> float:
-        """The standard deviation of the values up to a day."""
-        n, mean, variance = (figure[self.day <= day] for figure in (self.n, self.mean, self.variance))
-        return np.sqrt(np.average(variance + (mean - np.average(mean, weights=n)) ** 2, weights=n))
+    def spreads_until(self, days: np.ndarray) -> np.ndarray:
+        """The standard deviation of the values up to each of some days."""
+        counted, n = self.day <= days[:, None], self.n.astype(float)
+        total = counted @ n
+        mean = np.where(counted, self.mean, 0) @ n / total
+        return np.sqrt(np.where(counted, self.variance + (self.mean - mean[:, None]) ** 2, 0) @ n / total)
 
 
 class Bounds(NamedTuple):
@@ -44,7 +46,8 @@ class Bounds(NamedTuple):
 
 def between(history: History, bases: np.ndarray, days: np.ndarray, min_spread: float) -> Bounds:
     """Compare the values up to each of ``bases``, of which there must be some, with those up to the day beside it."""
-    history = History(*[figure[history.day <= days.max()] for figure in history])
+    in_reach = history.day <= days.max()
+    history = History(*[figure[in_reach] for figure in history])
     (cells, cell), wanted = np.unique(history.cell, return_inverse=True), np.union1d(bases, days)
     least, most = np.full(len(cells), np.inf), np.full(len(cells), -np.inf)
     np.minimum.at(least, cell, history.least)
@@ -69,7 +72,7 @@ def between(history: History, bases: np.ndarray, days: np.ndarray, min_spread: f
     doubt = 2 * np.maximum(np.minimum(highest, -lowest), 0) @ width
 
     distinct_bases, base = np.unique(bases, return_inverse=True)
-    spread = np.maximum([history.spread_until(day) for day in distinct_bases], min_spread)[base]
+    spread = np.maximum(history.spreads_until(distinct_bases), min_spread)[base]
     pairs, slack = (n * m).ravel(), _ABSOLUTE_SLACK * max(abs(least[0]), abs(most[-1]))
     least_score = (area / pairs - slack) / spread * (1 - _RELATIVE_SLACK)
     most_score = ((area + doubt) / pairs + slack) / spread * (1 + _RELATIVE_SLACK)

@@ -2,19 +2,26 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockcast.functions import quoted
 from dockcast.functions.numeric import present
 from dockcast.operators.merging import pool
 from dockcast.plans.datasets import report_unread
-from dockcast.runtime import concurrently
+from dockcast.runtime import broadcast_if_small, concurrently
 from dockcast.schemas import STATUS_READINGS, WEATHER_READINGS
 from dockcast.sources.station_csv import read_station_files
 from dockcast.sources.tables import Table
 
-_ORIGIN = ["file_name", "record"]
+
+def _with_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """Number rows from 1 by file and record. A file's records have no gaps, so one count per file replaces a sort."""
+    files = rows.groupBy("file_name").agg(F.count("*").alias("n_records"), F.max("record").alias("last_record"))
+    shift = F.sum("n_records").over(Window.orderBy("file_name")) - F.col("last_record")
+    shifted = rows.join(broadcast_if_small(files.select("file_name", shift.alias(id_column))), "file_name")
+    return shifted.selectExpr(f"{id_column} + record AS {id_column}", *map(quoted, rows.columns))
 
 
 def _import_folder(folder: str, table: Table, raw_schema: str, by_day: str, reports: str) -> DataFrame:
@@ -29,7 +36,7 @@ def _import_folder(folder: str, table: Table, raw_schema: str, by_day: str, repo
         imported = stored.groupBy("file_name").agg(F.max("record").alias("last_record"))
         known = (rows["file_name"] == imported["file_name"]) & (rows["record"] <= imported["last_record"])
         rows = rows.join(imported, known, "left_anti")
-    return table.append_numbered(rows.orderBy(*_ORIGIN), id_field.name, by_day=by_day)
+    return table.append_numbered(_with_ids(rows, id_field.name), id_field.name, has_ids=True, by_day=by_day)
 
 
 def import_raw_archive(

@@ -1,4 +1,5 @@
 from pathlib import Path
+from random import Random
 
 from dockcast.plans.archive import import_raw_archive
 from dockcast.plans.datasets import export_station_csv, merge_station_files
@@ -8,6 +9,7 @@ from dockcast.sources.csv_files import read_csv
 from dockcast.sources.tables import read_table
 from tests.builders import NAN, START_MS, at, element, poll, series
 from tests.compare import tuples
+from tests.shuffles import shuffled_bytes
 
 NAMES = ["A", "a", "A ", "", "007", "_x", ".", "P+R 100% ~*", 'Š/"Č", Ž: a=b', "%41", "ž" * 120]
 
@@ -137,3 +139,16 @@ def test_an_archive_is_imported_record_for_record_and_only_once(spark, frame, tm
     assert sum(name.startswith("Record_") for name in stored.columns) == 1
     assert tuples(read_table(spark, paths[3]), "weather_id", "station", "humidity") == [(1, ".A", None)]
     assert tuples(read_table(spark, f"{paths[4]}/status_skipped")) == [("C.csv", "no_known_column")]
+
+
+def test_an_import_numbers_its_records_without_shuffling_them_into_order(spark, work):
+    # The addresses are made up for the test: random text, which does not shrink in a shuffle.
+    rng, files = Random(0), Path(work, "files")
+    files.mkdir()
+    for name in "BA":
+        lines = [f"{START_MS},{rng.randbytes(500).hex()}" for _ in range(300)]
+        (files / f"{name}.csv").write_text("\n".join(["last_update,address", *lines]))
+    paths = [f"{work}/{name}" for name in ("files", "no_files", "status", "weather", "reports")]
+    assert shuffled_bytes(spark, lambda: import_raw_archive(spark, *paths)) < 1.5 * 600 * 1000
+    expected = [(300 * i + record, name, record) for i, name in enumerate("AB") for record in range(1, 301)]
+    assert sorted(tuples(read_table(spark, f"{work}/status"), "reading_id", "station", "record")) == expected

@@ -5,7 +5,7 @@ import pytest
 from dockcast import cli
 from dockcast.config import RegressorConfig
 from dockcast.plans import ingest, models
-from dockcast.plans.refresh import Workspace, full_refresh, run_stages
+from dockcast.plans.refresh import Workspace, full_refresh, refresh_datasets, run_stages
 from dockcast.queries.ingest import station_positions
 from dockcast.schemas import STATION_HOURS, STATION_POLLS, WEATHER_POLLS
 from dockcast.sources.tables import Table, read_table
@@ -28,6 +28,15 @@ def test_a_failed_stage_stops_the_rest_and_a_restart_goes_on_from_it(spark, work
     assert ran == ["first", "second", "third"] * 2
 
 
+def test_both_splits_are_shown_without_a_join_also_where_the_cut_is_inside_an_hour(spark, frame, work):
+    Table(spark, Workspace(work).combined).replace(frame(STATION_HOURS, series("Z", 15) + series("a", 15)))
+    rows = refresh_datasets(spark, frame(STATION_POLLS, []), frame(WEATHER_POLLS, []), work, "run")
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString()
+    tested = tuples(rows.where("pooled_split = 'test'"), "station", "timestamp", "station_split")
+    assert tested == [("Z", at(14), "test"), ("a", at(13), "train"), ("a", at(14), "test")]
+    assert rows.where("pooled_split = 'train'").count() == 27
+
+
 def test_a_full_refresh_from_nothing_resumes_without_repeating_anything(spark, frame, work, monkeypatch):
     def state(name, hour):
         return element(name, hour * HOUR_MS, hour % 9, available_bike_stands=9 - hour % 9)

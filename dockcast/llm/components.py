@@ -1,6 +1,7 @@
 """Connected components, of given edges and of the links that a test finds within groups of nodes."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -9,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import offsets_of, opens_run, row_sums, rows_of, stretches
-from dockcast.llm.frames import map_batches, salted_join
-from dockcast.runtime import spread, write_and_reread
+from dockcast.llm.frames import join_summary, map_batches
+from dockcast.runtime import hint_by_count, spread, write_and_reread
 
 # A group is cut into no more blocks than this merely to share out its pairs, since every block costs a copy of it.
 SHARED_OUT_BLOCKS = 8
@@ -33,7 +34,9 @@ class Subgroups(NamedTuple):
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     lower = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    joined = edges.join(edges.groupBy("node").agg(F.min("component").alias("lowest")), "node")
+    # One shuffle serves the removal of repeats, the minimum and the join.
+    edges = edges.repartition("node").distinct()
+    joined = edges.hint("merge").join(edges.groupBy("node").agg(F.min("component").alias("lowest")), "node")
     return joined.select(lower.alias("node"), F.col("lowest").alias("component"))
 
 
@@ -57,9 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         unsettled = write_and_reread(_unsettled(edges))
         if unsettled.isEmpty():
             return edges
-        lifted = salted_join(edges, unsettled, ["component"], F.col("node"), "left")
+        lifted = join_summary(edges, unsettled, ["component"], F.col("node"), "left")
         large_star = lifted.select("node", F.coalesce("lowest", "component").alias("component"))
-        edges = _small_star(large_star.distinct())
+        edges = _small_star(large_star)
 
 
 def cluster(tiles: np.ndarray, linked: PairTest) -> np.ndarray:
@@ -125,13 +128,15 @@ class _TileSize(NamedTuple):
         return F.greatest(self.block_count(weight, n_members), F.least(for_work, n_members))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, size: _TileSize, finer: Subgroups | None) -> DataFrame:
-    """Tiles in which any two members of a group meet, unless both are in its largest component already.
+def _remaining_tiles(
+    members: DataFrame, components: DataFrame, size: _TileSize, finer: Subgroups | None
+) -> list[DataFrame]:
+    """Tables of tiles in which any two members of a group meet, unless both are in its largest component already.
 
     A group that would copy each member into more tiles than it has ``finer`` groups is taken by those instead.
     """
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = write_and_reread(placed)
+    placed = members.join(hint_by_count(components), "node", "left")
+    placed = write_and_reread(placed.withColumn("component", F.coalesce("component", "node")))
     parts = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
     largest = F.max(F.struct("weight", "n", "component"))
     shapes = parts.groupBy("group").agg(
@@ -141,7 +146,10 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, size: _TileSize,
         F.sum("n").alias("n_members"),
     )
     n_open, n_settled, settled = F.col("n_open"), F.col("n_settled"), F.col("component") == F.col("largest")
-    shaped = salted_join(placed, write_and_reread(shapes.where(n_open > 0)), ["group"], F.col("node"))
+    shapes = write_and_reread(shapes.where(n_open > 0))
+    if shapes.isEmpty():
+        return []
+    shaped = join_summary(placed, shapes, ["group"], F.col("node"))
     sprawling = F.lit(False) if finer is None else n_open > finer.per_node
     facing = shaped.where(~sprawling).select(
         *members.columns,
@@ -150,10 +158,10 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, size: _TileSize,
     )
     tile = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
     tiles = facing.select(*members.columns, tile.alias("tile"))
-    if finer is None or shaped.where(sprawling).isEmpty():
-        return tiles
+    if finer is None or shapes.where(sprawling).isEmpty():
+        return [tiles]
     regrouped = shaped.where(sprawling).select("node", "weight").join(finer.members, "node")
-    return tiles.unionByName(_remaining_tiles(regrouped, components, size, None))
+    return [tiles, *_remaining_tiles(regrouped, components, size, None)]
 
 
 def link_within_groups(
@@ -175,7 +183,7 @@ def link_within_groups(
     """
     totals = members.groupBy("group").agg(F.count("*").alias("n_members"), F.sum("weight").alias("total"))
     totals = write_and_reread(totals.where(F.col("n_members") > 1))
-    sized, size = salted_join(members, totals, ["group"], F.col("node")), _TileSize(capacity, tile_members or capacity)
+    sized, size = join_summary(members, totals, ["group"], F.col("node")), _TileSize(capacity, tile_members or capacity)
     too_large = (F.col("total") > size.weight) | (F.col("n_members") > size.members)
     n_tiles = F.when(too_large, size.dealt_count(F.col("total"), F.col("n_members"))).otherwise(1)
     tile = F.explode(F.array_distinct(F.array(_block(n_tiles, 0), _block(n_tiles, 1))))
@@ -183,5 +191,8 @@ def link_within_groups(
     components = connected_components(_spanning_links(dealt, payloads, matcher, capacity))
     if totals.where(too_large).isEmpty():
         return components
-    dealt = _remaining_tiles(sized.where(too_large).select(*members.columns), components, size, finer)
+    remaining = _remaining_tiles(sized.where(too_large).select(*members.columns), components, size, finer)
+    if not remaining:
+        return components
+    dealt = reduce(DataFrame.unionByName, remaining)
     return connected_components(components.unionByName(_spanning_links(dealt, payloads, matcher, capacity)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import MIB, blocks, opens_run, row_sums, scramble
-from dockcast.llm.frames import map_batches, salted_join
+from dockcast.llm.frames import join_summary, map_batches
 from dockcast.llm.repeats import PACKETS, Marks, bucket_count, by_bucket, dispatch, lane_count, unpack
 from dockcast.runtime import hint_by_size, run_step, write_and_reread
 
@@ -57,7 +57,7 @@ def _holder_sets(marks: Marks, most_holders: int) -> pa.Table:
 
 
 def _scarce_shingles(texts: DataFrame, shingler: Shingler, n_shingles: int, most_holders: int) -> DataFrame:
-    """Each ``group`` of ``n_holders`` nodes that alone hold ``n_scarce`` shingles, with a row for every ``node``."""
+    """Each ``group`` of ``n_holders`` nodes that alone hold some shingles, with partial counts per ``node``."""
     n_buckets = bucket_count(texts.sparkSession, n_shingles)
     n_lanes = lane_count(n_buckets)
 
@@ -70,8 +70,20 @@ def _scarce_shingles(texts: DataFrame, shingler: Shingler, n_shingles: int, most
         return _holder_sets(unpack(packets), most_holders)
 
     arrived = by_bucket(map_batches(texts.sortWithinPartitions("node"), send, PACKETS), n_lanes)
-    by_task = arrived.applyInArrow(count, "group bigint, n_holders bigint, node bigint, n_scarce bigint")
-    return by_task.repartition("node").groupBy("node", "group", "n_holders").agg(F.sum("n_scarce").alias("n_scarce"))
+    return arrived.applyInArrow(count, "group bigint, n_holders bigint, node bigint, n_scarce bigint")
+
+
+def _with_shingles_left(buckets: DataFrame, scarce: DataFrame, crowd: DataFrame) -> DataFrame:
+    """The members of the buckets and of the groups of several holders, with the ``n_left`` that each has there.
+
+    A bucket stands for the common shingles. It has no ``n_holders``, and comes after all of a node's scarce ones.
+    """
+    by_node = scarce.unionByName(buckets, allowMissingColumns=True).repartition("node")
+    members = by_node.groupBy("node", "group", "n_holders").agg(F.zeroifnull(F.sum("n_scarce")).alias("n_scarce"))
+    rarest_first = Window.partitionBy("node").orderBy(F.asc_nulls_last("n_holders"), "group")
+    ranked = members.withColumn("n_rarer", F.sum("n_scarce").over(rarest_first) - F.col("n_scarce"))
+    sharing = ranked.where(~F.col("n_holders").eqNullSafe(1)).join(crowd, "node")
+    return sharing.withColumn("n_left", F.col("n_shingles") - F.col("n_rarer"))
 
 
 def _hopeful(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -86,18 +98,14 @@ def _hopeful(members: DataFrame, threshold: Fraction) -> DataFrame:
     bounds = able.groupBy("group").agg(
         F.count("*").alias("n_members"), F.min(size).alias("smallest"), F.max("reach").alias("furthest")
     )
-    bounded = salted_join(able, write_and_reread(bounds.where(F.col("n_members") > 1)), ["group"], F.col("node"))
+    bounded = join_summary(able, write_and_reread(bounds.where(F.col("n_members") > 1)), ["group"], F.col("node"))
     return bounded.where((F.col("smallest") <= F.col("reach")) & (size <= F.col("furthest"))).select("group", "node")
 
 
-def _sizes(buckets: DataFrame) -> DataFrame:
-    return buckets.groupBy("group").agg(F.count("*").alias("n_members"))
-
-
 def _by_outsiders(buckets: DataFrame, crowd: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The buckets that hold nodes of the crowd alone, and all others."""
-    filled = _sizes(buckets.join(crowd, "node", "left_semi")).join(_sizes(buckets), ["group", "n_members"])
-    groups = hint_by_size(write_and_reread(filled.select("group")))
+    judged = buckets.join(crowd, "node", "left").groupBy("group").agg(F.every(F.isnotnull("n_shingles")).alias("own"))
+    groups = hint_by_size(write_and_reread(judged.where("own").select("group")))
     return buckets.join(groups, "group", "left_semi"), buckets.join(groups, "group", "left_anti")
 
 
@@ -111,30 +119,18 @@ def thin_crowds(
     often. Only the nodes of buckets with more than ``crowd_size`` members are shingled, and a bucket that holds any
     other node is passed on as it is.
     """
-    large = write_and_reread(_sizes(buckets).where(F.col("n_members") > crowd_size))
+    sizes = buckets.groupBy("group").agg(F.count("*").alias("n_members"))
+    large = write_and_reread(sizes.where(F.col("n_members") > crowd_size))
     if large.isEmpty():
         return buckets
 
     def thinned() -> DataFrame:
-        in_large = salted_join(buckets, large, ["group"], F.col("node"))
-        packed = in_large.groupBy("node").agg(F.collect_list("group").alias("groups"))
-        crowd = write_and_reread(nodes.select("node", "n_shingles").join(packed, "node"))
-        crowd_nodes, n_shingles = hint_by_size(crowd.select("node")), crowd.agg(F.sum("n_shingles")).first()[0]
-        scarce = write_and_reread(_scarce_shingles(texts.join(crowd_nodes, "node"), shingler, n_shingles, crowd_size))
-
-        n_rarer = F.sum("n_scarce").over(Window.partitionBy("node").orderBy("n_holders", "group")) - F.col("n_scarce")
-        holders = scarce.join(crowd, "node").withColumn("n_left", F.col("n_shingles") - n_rarer)
-        totals = crowd.join(scarce.groupBy("node").agg(F.sum("n_scarce").alias("n_scarce")), "node", "left")
-        commons = totals.withColumn("n_left", F.col("n_shingles") - F.coalesce("n_scarce", F.lit(0)))
-
-        small = buckets.join(hint_by_size(large.select("group")), "group", "left_anti")
-        own, mixed = _by_outsiders(small, crowd_nodes)
-        sizes = ["node", "n_shingles", "n_left"]
-        within_crowd = (
-            commons.select(F.explode("groups").alias("group"), *sizes)
-            .union(own.join(commons, "node").select("group", *sizes))
-            .union(holders.where(F.col("n_holders") > 1).select("group", *sizes))
-        )
-        return mixed.unionByName(_hopeful(within_crowd, threshold))
+        sized = join_summary(buckets, large, ["group"], F.col("node"), "left")
+        in_large, small = (sized.where(test("n_members")).drop("n_members") for test in (F.isnotnull, F.isnull))
+        crowd = write_and_reread(nodes.select("node", "n_shingles").join(in_large.select("node").distinct(), "node"))
+        crowd, n_shingles = hint_by_size(crowd), crowd.agg(F.sum("n_shingles")).first()[0]
+        scarce = _scarce_shingles(texts.join(crowd, "node", "left_semi"), shingler, n_shingles, crowd_size)
+        own, mixed = _by_outsiders(small, crowd)
+        return mixed.unionByName(_hopeful(_with_shingles_left(in_large.unionByName(own), scarce, crowd), threshold))
 
     return run_step(buckets.sparkSession, thinned)

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from dockcast.llm.arrays import MIB, blocks, matrix_column, offsets_of, opens_run, ranges, row_sums, scramble, stretches
 from dockcast.llm.components import Matcher, PairTest, Subgroups, link_within_groups
 from dockcast.llm.crowds import thin_crowds
-from dockcast.llm.frames import map_batches, salted_join, with_row_key
+from dockcast.llm.frames import join_summary, map_batches, with_row_key
 from dockcast.llm.hamming_join import SYMBOL, TILE_SIGNATURES, MultiIndex, hamming_components, probe_buckets
 from dockcast.llm.words import Words, word_count
-from dockcast.runtime import broadcast_if_small, run_step, write_and_reread
+from dockcast.runtime import hint_by_count, hint_by_size, run_step, write_and_reread
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -148,7 +148,7 @@ def _links(keyed: DataFrame, nodes: DataFrame, threshold: float, shingle_words:
     buckets = thin_crowds(probe_buckets(nodes, index), nodes, texts, shingler, least, crowd_size)
     near = hamming_components(nodes, buckets, index, tile_size).select("node", F.col("component").alias("group"))
     candidates = near.union(near.select(F.col("group").alias("node"), "group").distinct())
-    texts = texts.join(broadcast_if_small(candidates), "node")
+    texts = texts.join(hint_by_size(write_and_reread(candidates)), "node")
     members = write_and_reread(texts.dropDuplicates(["node"]).join(nodes.select("node", "signature", "weight"), "node"))
     return link_within_groups(
         members.select("group", "node", "weight"),
@@ -174,10 +174,10 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _group_firsts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``digest`` in a group of several rows, the ``first`` row of the whole group."""
-    placed = nodes.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = nodes.join(hint_by_count(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("n_members"))
     linked = write_and_reread(groups.where(F.col("n_members") > 1))
-    led = salted_join(placed, linked, ["component"], F.col("digest"), "left")
+    led = join_summary(placed, linked, ["component"], F.col("digest"), "left")
     return led.where(F.col("leader").isNotNull() | (F.col("n_copies") > 1)).select(
         "digest", F.coalesce("leader", "first").alias("first"), F.col("n_copies").alias("n_members")
     )
@@ -191,7 +191,7 @@ def _grouped(keyed: DataFrame, threshold: float, shingle_words: int, tile_size:
         nodes = write_and_reread(_distinct_sets(sketches))
         return _group_firsts(nodes, _links(keyed, nodes, threshold, shingle_words, tile_size))
 
-    rows = salted_join(sketches, run_step(keyed.sparkSession, firsts), ["digest"], F.col("row_key"), "left")
+    rows = join_summary(sketches, run_step(keyed.sparkSession, firsts), ["digest"], F.col("row_key"), "left")
     return rows.select("row_key", "doc_id", "n_shingles", F.coalesce("first", _by_id()).alias("first"))
 
 
@@ -220,6 +220,6 @@ def drop_near_duplicates(
     keyed = with_row_key(documents)
     grouped = _grouped(keyed, threshold, shingle_words, TILE_SIGNATURES)
     dropped = grouped.where(F.col("row_key") != F.col("first.row_key")).select("row_key")
-    kept = keyed.join(broadcast_if_small(dropped), "row_key", "left_anti")
+    kept = keyed.join(hint_by_size(write_and_reread(dropped)), "row_key", "left_anti")
     may_repeat = ~F.col("own_id") & (word_count(F.col("text")) > 0)
     return kept.where(~may_repeat).unionByName(kept.where(may_repeat).dropDuplicates(["row_key"])).select("row.*")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from glob import glob
 from os.path import getsize
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,19 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     earlier = _shuffle_files(spark)
     action()
     return sum(size for path, size in _shuffle_files(spark).items() if path not in earlier)
+
+
+def shuffle_stages(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many stages of a piece of work read an uncoalesced shuffle. An unusual number of tasks tells them apart."""
+    context, group, n_tasks = spark.sparkContext, uuid4().hex, 13
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(stage.numCompletedTasks == n_tasks for stage in map(tracker.getStageInfo, stages) if stage)

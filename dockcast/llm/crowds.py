@@ -102,11 +102,16 @@ def _hopeful(members: DataFrame, threshold: Fraction) -> DataFrame:
     return bounded.where((F.col("smallest") <= F.col("reach")) & (size <= F.col("furthest"))).select("group", "node")
 
 
-def _by_outsiders(buckets: DataFrame, crowd: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The buckets that hold nodes of the crowd alone, and all others."""
-    judged = buckets.join(crowd, "node", "left").groupBy("group").agg(F.every(F.isnotnull("n_shingles")).alias("own"))
-    groups = hint_by_size(write_and_reread(judged.where("own").select("group")))
-    return buckets.join(groups, "group", "left_semi"), buckets.join(groups, "group", "left_anti")
+def _by_outsiders(buckets: DataFrame, sizes: DataFrame, crowd: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets that hold nodes of the crowd alone, as every large one does, and all others.
+
+    The crowd's own members are counted against each bucket's size, so no outsider's row is joined to find out.
+    """
+    inside = buckets.join(crowd, "node", "left_semi")
+    touched = inside.groupBy("group").agg(F.count("*").alias("n_inside")).join(sizes, "group")
+    filled = write_and_reread(touched.where(F.col("n_inside") == F.col("n_members")).drop("n_inside"))
+    own = join_summary(inside, filled, ["group"], F.col("node"), "left_semi")
+    return own, join_summary(buckets, filled, ["group"], F.col("node"), "left_anti")
 
 
 def thin_crowds(
@@ -125,12 +130,11 @@ def thin_crowds(
         return buckets
 
     def thinned() -> DataFrame:
-        sized = join_summary(buckets, large, ["group"], F.col("node"), "left")
-        in_large, small = (sized.where(test("n_members")).drop("n_members") for test in (F.isnotnull, F.isnull))
+        in_large = join_summary(buckets, large, ["group"], F.col("node"))
         crowd = write_and_reread(nodes.select("node", "n_shingles").join(in_large.select("node").distinct(), "node"))
         crowd, n_shingles = hint_by_size(crowd), crowd.agg(F.sum("n_shingles")).first()[0]
         scarce = _scarce_shingles(texts.join(crowd, "node", "left_semi"), shingler, n_shingles, crowd_size)
-        own, mixed = _by_outsiders(small, crowd)
-        return mixed.unionByName(_hopeful(_with_shingles_left(in_large.unionByName(own), scarce, crowd), threshold))
+        own, mixed = _by_outsiders(buckets, sizes, crowd)
+        return mixed.unionByName(_hopeful(_with_shingles_left(own, scarce, crowd), threshold))
 
     return run_step(buckets.sparkSession, thinned)

@@ -32,3 +32,20 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(repeats, "MARKS_PER_BUCKET", 2000)
     monkeypatch.setattr(repeats, "DIRECT_BUCKETS", 1)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
+
+
+@pytest.fixture
+def before_each_write(monkeypatch):
+    """Start measuring the rows of every scratch table that is written from now on. Gives the list of measures."""
+
+    def start(measure) -> list:
+        measures, store = [], runtime._stored_at
+
+        def measure_and_store(rows, path):
+            measures.append(measure(rows))
+            return store(rows, path)
+
+        monkeypatch.setattr(runtime, "_stored_at", measure_and_store)
+        return measures
+
+    return start

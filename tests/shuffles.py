@@ -6,7 +6,7 @@ from glob import glob
 from os.path import getsize
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _shuffle_files(spark: SparkSession) -> dict[str, int]:
@@ -39,3 +39,18 @@ def shuffle_stages(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     return sum(stage.numCompletedTasks == n_tasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def joined_rows(rows: DataFrame) -> int:
+    """Compute a small table and count the rows that all its joins put out."""
+
+    def count(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return count(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return count(plan.plan())
+        own = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
+        return own + sum(count(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())

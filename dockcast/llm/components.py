@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import offsets_of, opens_run, row_sums, rows_of, stretches
 from dockcast.llm.frames import join_summary, map_batches
-from dockcast.runtime import hint_by_count, spread, write_and_reread
+from dockcast.runtime import hint_by_count, spread, write_and_reread, write_compactly
 
 # A group is cut into no more blocks than this merely to share out its pairs, since every block costs a copy of it.
 SHARED_OUT_BLOCKS = 8
@@ -56,8 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     gathers a node's neighbours, and each round is written to the shared folder.
     """
     while True:
-        edges = write_and_reread(edges.distinct())
-        unsettled = write_and_reread(_unsettled(edges))
+        edges = write_compactly(edges.distinct())
+        unsettled = write_compactly(_unsettled(edges))
         if unsettled.isEmpty():
             return edges
         lifted = join_summary(edges, unsettled, ["component"], F.col("node"), "left")
@@ -146,7 +146,7 @@ def _remaining_tiles(
         F.sum("n").alias("n_members"),
     )
     n_open, n_settled, settled = F.col("n_open"), F.col("n_settled"), F.col("component") == F.col("largest")
-    shapes = write_and_reread(shapes.where(n_open > 0))
+    shapes = write_compactly(shapes.where(n_open > 0))
     if shapes.isEmpty():
         return []
     shaped = join_summary(placed, shapes, ["group"], F.col("node"))
@@ -182,7 +182,7 @@ def link_within_groups(
     cost. Then the members left outside its largest component meet all others block by block, so no link is lost.
     """
     totals = members.groupBy("group").agg(F.count("*").alias("n_members"), F.sum("weight").alias("total"))
-    totals = write_and_reread(totals.where(F.col("n_members") > 1))
+    totals = write_compactly(totals.where(F.col("n_members") > 1))
     sized, size = join_summary(members, totals, ["group"], F.col("node")), _TileSize(capacity, tile_members or capacity)
     too_large = (F.col("total") > size.weight) | (F.col("n_members") > size.members)
     n_tiles = F.when(too_large, size.dealt_count(F.col("total"), F.col("n_members"))).otherwise(1)

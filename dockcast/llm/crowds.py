@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dockcast.llm.arrays import MIB, blocks, opens_run, row_sums, scramble
 from dockcast.llm.frames import join_summary, map_batches
 from dockcast.llm.repeats import PACKETS, Marks, bucket_count, by_bucket, dispatch, lane_count, unpack
-from dockcast.runtime import hint_by_size, run_step, write_and_reread
+from dockcast.runtime import hint_by_size, run_step, write_compactly
 
 # A shingle that more texts of one block hold is common without being counted, so a hot one fills no bucket.
 MOST_HOLDERS_IN_BLOCK = 8
@@ -94,11 +94,11 @@ def _hopeful(members: DataFrame, threshold: Fraction) -> DataFrame:
     size, above, below = F.col("n_shingles"), threshold.numerator, threshold.denominator
     reach = F.call_function("div", F.col("n_left") * (above + below), F.lit(above)) - size
     able = members.where(F.col("n_left") * below >= size * above).select("group", "node", size, reach.alias("reach"))
-    able = write_and_reread(able)
+    able = write_compactly(able)
     bounds = able.groupBy("group").agg(
         F.count("*").alias("n_members"), F.min(size).alias("smallest"), F.max("reach").alias("furthest")
     )
-    bounded = join_summary(able, write_and_reread(bounds.where(F.col("n_members") > 1)), ["group"], F.col("node"))
+    bounded = join_summary(able, write_compactly(bounds.where(F.col("n_members") > 1)), ["group"], F.col("node"))
     return bounded.where((F.col("smallest") <= F.col("reach")) & (size <= F.col("furthest"))).select("group", "node")
 
 
@@ -109,7 +109,7 @@ def _by_outsiders(buckets: DataFrame, sizes: DataFrame, crowd: DataFrame) -> tup
     """
     inside = buckets.join(crowd, "node", "left_semi")
     touched = inside.groupBy("group").agg(F.count("*").alias("n_inside")).join(sizes, "group")
-    filled = write_and_reread(touched.where(F.col("n_inside") == F.col("n_members")).drop("n_inside"))
+    filled = write_compactly(touched.where(F.col("n_inside") == F.col("n_members")).drop("n_inside"))
     own = join_summary(inside, filled, ["group"], F.col("node"), "left_semi")
     return own, join_summary(buckets, filled, ["group"], F.col("node"), "left_anti")
 
@@ -125,13 +125,13 @@ def thin_crowds(
     other node is passed on as it is.
     """
     sizes = buckets.groupBy("group").agg(F.count("*").alias("n_members"))
-    large = write_and_reread(sizes.where(F.col("n_members") > crowd_size))
+    large = write_compactly(sizes.where(F.col("n_members") > crowd_size))
     if large.isEmpty():
         return buckets
 
     def thinned() -> DataFrame:
         in_large = join_summary(buckets, large, ["group"], F.col("node"))
-        crowd = write_and_reread(nodes.select("node", "n_shingles").join(in_large.select("node").distinct(), "node"))
+        crowd = write_compactly(nodes.select("node", "n_shingles").join(in_large.select("node").distinct(), "node"))
         crowd, n_shingles = hint_by_size(crowd), crowd.agg(F.sum("n_shingles")).first()[0]
         scarce = _scarce_shingles(texts.join(crowd, "node", "left_semi"), shingler, n_shingles, crowd_size)
         own, mixed = _by_outsiders(buckets, sizes, crowd)

@@ -28,7 +28,7 @@ from dockcast.llm.crowds import thin_crowds
 from dockcast.llm.frames import join_summary, map_batches, with_row_key
 from dockcast.llm.hamming_join import SYMBOL, TILE_SIGNATURES, MultiIndex, hamming_components, probe_buckets
 from dockcast.llm.words import Words, word_count
-from dockcast.runtime import hint_by_count, hint_by_size, run_step, write_and_reread
+from dockcast.runtime import hint_by_count, hint_by_size, run_step, write_and_reread, write_compactly
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -148,7 +148,7 @@ def _links(keyed: DataFrame, nodes: DataFrame, threshold: float, shingle_words:
     buckets = thin_crowds(probe_buckets(nodes, index), nodes, texts, shingler, least, crowd_size)
     near = hamming_components(nodes, buckets, index, tile_size).select("node", F.col("component").alias("group"))
     candidates = near.union(near.select(F.col("group").alias("node"), "group").distinct())
-    texts = texts.join(hint_by_size(write_and_reread(candidates)), "node")
+    texts = texts.join(hint_by_size(write_compactly(candidates)), "node")
     members = write_and_reread(texts.dropDuplicates(["node"]).join(nodes.select("node", "signature", "weight"), "node"))
     return link_within_groups(
         members.select("group", "node", "weight"),
@@ -176,7 +176,7 @@ def _group_firsts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``digest`` in a group of several rows, the ``first`` row of the whole group."""
     placed = nodes.join(hint_by_count(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = placed.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("n_members"))
-    linked = write_and_reread(groups.where(F.col("n_members") > 1))
+    linked = write_compactly(groups.where(F.col("n_members") > 1))
     led = join_summary(placed, linked, ["component"], F.col("digest"), "left")
     return led.where(F.col("leader").isNotNull() | (F.col("n_copies") > 1)).select(
         "digest", F.coalesce("leader", "first").alias("first"), F.col("n_copies").alias("n_members")
